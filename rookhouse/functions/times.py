@@ -7,6 +7,8 @@ reported as decimal seconds.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from rookhouse.functions.logic import conditional
 from rookhouse.functions.text import matches
 
@@ -27,6 +29,12 @@ TIME_OF_DAY = r"([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]+)?"
 _DATE_AND_TIME = f"[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}([ T]{TIME_OF_DAY})?"
 
 
+def timestamp_literal(moment: datetime) -> str:
+    """A Python datetime as a timestamp. One without a zone is taken to be in UTC."""
+    in_utc = moment.astimezone(timezone.utc).replace(tzinfo=None) if moment.tzinfo else moment
+    return f"TIMESTAMP_NTZ'{in_utc.isoformat(' ')}'"
+
+
 def duration(seconds: str | float) -> str:
     """A number of seconds as a duration."""
     return f"(INTERVAL '1' SECOND * ({seconds}))"

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rookhouse.functions.text import identifier, literal
@@ -61,3 +61,18 @@ def union_selected(tables: Mapping[str, DataFrame], columns: Sequence[str], tag:
 def union_distinct(tables: Iterable[DataFrame]) -> DataFrame:
     """Every row of any of the tables, once."""
     return union_by_name(tables).distinct()
+
+
+def literal_rows(spark: SparkSession, columns: Sequence[str], rows: Iterable[Sequence[str | float]]) -> DataFrame:
+    """A handful of rows stated in code, such as the lines that a report has even when nothing counts."""
+
+    def cell(value: str | float) -> str:
+        return literal(value) if isinstance(value, str) else repr(value)
+
+    values = ", ".join(f"({', '.join(map(cell, row))})" for row in rows)
+    return spark.sql(f"VALUES {values} AS stated({', '.join(columns)})").coalesce(1)
+
+
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty table with the given columns."""
+    return spark.sql(f"SELECT inline(CAST(NULL AS ARRAY<STRUCT<{schema}>>)) WHERE false")

@@ -37,6 +37,18 @@ def running_totals(
     )
 
 
+def greatest_before(rows: DataFrame, keys: Sequence[str], order: str, slice_by: str, value: str, name: str) -> DataFrame:
+    """Add ``name``: the greatest ``value`` on the key's earlier rows, sliced as in :func:`running_totals`.
+
+    ``order`` must be unique within a key. The input is scanned twice: pin a costly one.
+    """
+    sliced, piece = project(rows, "*", _slice=slice_by), [*keys, "_slice"]
+    peaks = summarize(sliced, piece, _peak=f"max({value})")
+    carried = project(peaks, *piece, _carried=f"max(_peak) {over(keys, ['_slice'], BEFORE)}")
+    greatest = f"greatest(_carried, max({value}) {over(piece, [order], BEFORE)})"
+    return project(sliced.join(carried, piece), *rows.columns, **{name: greatest})
+
+
 def distribution(rows: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
     """One row per key and distinct numeric value, with ``frequency``, ``at_or_below`` and ``population``.
 

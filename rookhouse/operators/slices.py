@@ -11,6 +11,7 @@ SLICE_SECONDS = HOUR
 """The most of one key's history that a task has to sort; a year of it makes 8,760 slices."""
 
 _SLICES_PER_E_FOLD = 64
+_SLICES_PER_RANGE = 4096
 
 
 def time_slice(rows: DataFrame, column: str, seconds: int = SLICE_SECONDS) -> str:
@@ -24,3 +25,9 @@ def magnitude_slice(number: str) -> str:
     """The same for numbers of unknown range: slices about 1.6% wide, under 6,000 for all of 64 bits."""
     value = f"CAST({number} AS DOUBLE)"
     return f"CAST(signum({value}) * log1p(abs({value})) * {_SLICES_PER_E_FOLD} AS BIGINT)"
+
+
+def range_slice(rows: DataFrame, column: str) -> str:
+    """The same for a counter: equal parts of the range that it spans in ``rows``, found by one scan."""
+    least, greatest = rows.selectExpr(f"coalesce(min({column}), 0)", f"coalesce(max({column}), 0)").first()
+    return f"({column} div {(greatest - least) // _SLICES_PER_RANGE + 1})"

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from rookhouse.functions.logic import safe_ratio
 from rookhouse.functions.text import literal
-from rookhouse.operators.frames import filter_valid, project, summarize, union_by_name
+from rookhouse.operators.frames import filter_valid, literal_rows, project, summarize, union_by_name
 from rookhouse.sources.store import Table
 
 _log = logging.getLogger(__name__)
@@ -65,7 +65,7 @@ def tally(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame
         raise ValueError("There are no checks to run.")
     spark = tables[checks[0].model].sparkSession
     # These rows count for nothing, and give a check on an empty table its line.
-    evidence = [spark.range(0, len(checks), 1, 1).selectExpr("CAST(id AS INT) AS number")]
+    evidence = [literal_rows(spark, ["number"], zip(range(len(checks))))]
     for model in dict.fromkeys(check.model for check in checks):
         entries = [check.evidence(number) for number, check in enumerate(checks) if check.model == model]
         stacked = f"stack({len(entries)}, {', '.join(entries)}) AS (number, counted, bad, key)"

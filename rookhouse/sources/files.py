@@ -6,6 +6,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rookhouse.operators.frames import no_rows
 from rookhouse.sources.paths import Folder
 from rookhouse.sources.schemas import LOGS, TABLES
 from rookhouse.sources.store import Store, Table
@@ -89,4 +90,4 @@ class Inputs:
 
 def empty_table(spark: SparkSession, name: str) -> DataFrame:
     """A table's declared columns without any rows."""
-    return spark.sql(f"SELECT inline(CAST(array() AS ARRAY<STRUCT<{TABLES[name].schema}>>))")
+    return no_rows(spark, TABLES[name].schema)

@@ -16,7 +16,7 @@ from typing import Any, NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from rookhouse.operators.frames import project, summarize
+from rookhouse.operators.frames import no_rows, project, summarize
 from rookhouse.operators.joins import lookup
 from rookhouse.session import pin, scratch_folder
 from rookhouse.sources.paths import Folder
@@ -69,6 +69,10 @@ class Table:
             raise FileNotFoundError(f"No table has been written at {self._folder.location}.")
         return self._scan(current.schema, current.paths)
 
+    def read_or_empty(self, schema: StructType) -> DataFrame:
+        """The current rows, or none in the given schema if nothing has been written yet."""
+        return self.read() if self.exists() else no_rows(self._spark, schema.toDDL())
+
     def replace(self, rows: DataFrame, notes: Notes | None = None) -> DataFrame:
         """Make ``rows`` the whole table, discarding its earlier schema and notes, and read it back."""
         return self._publish(self._current()._replace(schema=None, paths=[], notes={}), rows, notes)

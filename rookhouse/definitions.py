@@ -2,11 +2,13 @@
 
 Beside each package's code, ``sql/<name>.sql`` states a result in the most direct way, in DuckDB's
 dialect and with no thought for scale. The tests hold every job to its definition. A first line of
-the form ``-- uses: a, b`` names the definitions that a file builds on.
+the form ``-- uses: a, b`` names the definitions that a file builds on, and ``@name`` stands for a
+whole definition, evaluated over whatever the input tables' names mean at that point.
 """
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 _USES = "-- uses:"
@@ -22,4 +24,5 @@ def _dependencies(name: str) -> list[str]:
 def definition(name: str) -> str:
     """One self-contained query over the input tables."""
     parts = [f"{part} AS (\n{_FILES[part].read_text(encoding='utf-8')})" for part in (*_dependencies(name), name)]
-    return "WITH " + ",\n".join(parts) + f"\nSELECT * FROM {name}"
+    query = "WITH " + ",\n".join(parts) + f"\nSELECT * FROM {name}"
+    return re.sub(r"(?<= )@(\w+)", lambda nested: f"({definition(nested[1])})", query)

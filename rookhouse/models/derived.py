@@ -5,19 +5,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from rookhouse.models.activity import game_activity, online_intervals
-from rookhouse.models.games import parse_games
+from rookhouse.models.games import WantedMoves, distinct_games, parse_games, player_games
 from rookhouse.models.profiles import profile_history, snapshot_logins
 from rookhouse.sources.files import Inputs
 
 
+def read_games(inputs: Inputs, moves: WantedMoves = "none") -> DataFrame:
+    """The stored games, parsed."""
+    return parse_games(inputs.game_documents(), moves)
+
+
+def read_player_games(inputs: Inputs) -> DataFrame:
+    """The stored games from the tracked player's side."""
+    return player_games(read_games(inputs))
+
+
+def read_distinct_games(inputs: Inputs) -> DataFrame:
+    """Each real game once."""
+    return distinct_games(read_games(inputs))
+
+
 def logins_from_raw(raw_player: DataFrame, raw_games: DataFrame) -> DataFrame:
     """Logins, reading nothing of a profile but its last-online time."""
     return snapshot_logins(profile_history(raw_player, raw_games, fields=[]))
 
 
 def read_intervals(inputs: Inputs, games: DataFrame | None = None) -> DataFrame:
-    """All logins and game activity of a data folder; ``games`` spares parsing them a second time."""
-    if games is None:
-        games = parse_games(inputs.game_documents(), moves="daily")
+    """All logins and game activity; pass ``games`` if they are already parsed, with their daily moves."""
     logins = logins_from_raw(inputs.table("raw_player"), inputs.table("raw_games"))
-    return online_intervals(logins, game_activity(games))
+    return online_intervals(logins, game_activity(read_games(inputs, "daily") if games is None else games))

@@ -16,6 +16,8 @@ from rookhouse.operators.documents import Field, FieldMapping, typed_projection
 from rookhouse.operators.extremes import flag_extremes
 from rookhouse.operators.frames import project, summarize
 
+WantedMoves = Literal["none", "daily", "all"]
+
 # A game without a time class is neither.
 IS_DAILY = "time_class = 'daily'"
 IS_LIVE = "time_class != 'daily'"
@@ -66,9 +68,7 @@ PLAYER_GAME_COLUMNS = tuple(
 )
 
 
-def parse_games(
-    raw_games: DataFrame, moves: Literal["none", "daily", "all"] = "none", details: bool = False
-) -> DataFrame:
+def parse_games(raw_games: DataFrame, moves: WantedMoves = "none", details: bool = False) -> DataFrame:
     """Type each stored game on its own: no shuffle, so it serves batches and streams alike.
 
     The moves are most of a document and take most of the time to read, so a caller says for which

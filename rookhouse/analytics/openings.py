@@ -41,8 +41,9 @@ def opening_tree(games: DataFrame, max_depth: int = 10) -> DataFrame:
 
 def frequent_sequences(games: DataFrame, support: float = 1e-4) -> DataFrame:
     """The runs of three consecutive half-moves that make up at least the share ``support`` of all such runs."""
-    rounds = project(games, rounds=ORDERED_ROUNDS).selectExpr("rounds", "posexplode_outer(rounds) AS (place, this)")
-    adjacent = project(rounds, "this", next="get(rounds, place + 1)").where("next.round - 1 = this.round")
+    rounds = project(games, rounds=ORDERED_ROUNDS).selectExpr("rounds", "posexplode_outer(rounds) AS (place, played)")
+    followed = rounds.where("get(rounds, place + 1).round - 1 = played.round")
+    adjacent = project(followed, this="played.sides", next="rounds[place + 1].sides")
     sequences = adjacent.selectExpr(
         """stack(2, this.white.move || ' ' || this.black.move || ' ' || next.white.move,
                     this.black.move || ' ' || next.white.move || ' ' || next.black.move) AS sequence"""

@@ -21,6 +21,11 @@ def _dependencies(name: str) -> list[str]:
     return list(dict.fromkeys(needed for used in direct for needed in (*_dependencies(used), used)))
 
 
+def defined_names() -> set[str]:
+    """The names that have a definition: jobs, and the intermediate results that they share."""
+    return set(_FILES)
+
+
 def definition(name: str) -> str:
     """One self-contained query over the input tables."""
     parts = [f"{part} AS (\n{_FILES[part].read_text(encoding='utf-8')})" for part in (*_dependencies(name), name)]

@@ -23,7 +23,8 @@ IS_DAILY = "time_class = 'daily'"
 IS_LIVE = "time_class != 'daily'"
 
 _SIDE = "struct<move: string, clock: string>"
-_MOVES = Field("moves", "parsed_pgn.moves", f"map<string, struct<white: {_SIDE}, black: {_SIDE}>>")
+ROUND_TYPE = f"struct<white: {_SIDE}, black: {_SIDE}>"
+_MOVES = Field("moves", "parsed_pgn.moves", f"map<string, {ROUND_TYPE}>")
 
 _CORE_FIELDS = (
     Field("uuid", "uuid"),

@@ -14,7 +14,7 @@ from rookhouse.functions.chess import clock_to_duration, clock_to_seconds, secon
 from rookhouse.functions.logic import conditional
 from rookhouse.functions.text import surrogate_key
 from rookhouse.functions.times import NO_TIME, duration, in_seconds, seconds_between
-from rookhouse.models.games import IS_DAILY, IS_LIVE
+from rookhouse.models.games import IS_DAILY, IS_LIVE, ROUND_TYPE
 from rookhouse.operators.frames import project, union_by_name
 
 # What stands in for black's move and clock in a last round that black never completed.
@@ -39,13 +39,12 @@ MOVE_COLUMNS = tuple(
     """.split()
 )
 
-ORDERED_ROUNDS = """
-    sort_array(filter(
-        transform(map_entries(moves), entry -> named_struct(
-            'round', try_cast(entry.key AS INT), 'white', entry.value.white, 'black', entry.value.black)),
-        played -> played.round IS NOT NULL))
-"""
-"""A game's ``moves`` as an array of (round, white, black) in numeric order."""
+_NUMBERED_ROUNDS = (
+    "CAST(arrays_zip(try_cast(map_keys(moves) AS ARRAY<INT>), map_values(moves))"
+    f" AS ARRAY<STRUCT<round: INT, sides: {ROUND_TYPE}>>)"
+)
+ORDERED_ROUNDS = f"filter(sort_array({_NUMBERED_ROUNDS}), played -> played.round IS NOT NULL)"
+"""A game's ``moves`` as an array of (round, sides) in numeric order."""
 
 # A time control of over 68 years is read as unknown, which keeps all sums of durations in range.
 _BASE_TIME = duration("try_cast(time_control_seconds AS INT)")
@@ -58,7 +57,7 @@ def was_played(move: str) -> str:
 
 
 def _readings(side: str) -> str:
-    return f"transform(rounds, played -> {clock_to_duration(f'played.{side}.clock')})"
+    return f"transform(rounds.sides.{side}.clock, clock -> {clock_to_duration('clock')})"
 
 
 def _explode_rounds(games: DataFrame, **timing: str) -> DataFrame:
@@ -71,9 +70,9 @@ def _explode_rounds(games: DataFrame, **timing: str) -> DataFrame:
         id=surrogate_key("game_id", "played.round"),
         flag_first_round="played.round = 1",
         flag_last_round="place = last_place",
-        white_move="played.white.move",
-        white_clock="played.white.clock",
-        black_move=f"coalesce(played.black.move, IF(place = last_place, '{NO_MOVE}', NULL))",
+        white_move="played.sides.white.move",
+        white_clock="played.sides.white.clock",
+        black_move=f"coalesce(played.sides.black.move, IF(place = last_place, '{NO_MOVE}', NULL))",
         **timing,
     )
 
@@ -89,7 +88,7 @@ def forward_timeline(games: DataFrame) -> DataFrame:
         before = f"IF(rounds[place].round = 1, base_time, get({side}_left, place - 1))"
         return f"transform({side}_left, (after, place) -> coalesce({before} - after + increment, {NO_TIME}))"
 
-    penultimate = "try_element_at(filter(rounds, played -> played.white.clock IS NOT NULL), -2)"
+    penultimate = "try_element_at(filter(rounds, played -> played.sides.white.clock IS NOT NULL), -2)"
     sequences = project(
         games.where(IS_LIVE),
         "*",
@@ -97,7 +96,7 @@ def forward_timeline(games: DataFrame) -> DataFrame:
         increment=_INCREMENT,
         rounds=ORDERED_ROUNDS,
         last_place="size(rounds) - 1",
-        black_clock_before_last=f"{penultimate}.black.clock",
+        black_clock_before_last=f"{penultimate}.sides.black.clock",
         white_left=_readings("white"),
         black_left=_readings("black"),
         white_thinks=thinks("white"),
@@ -107,7 +106,7 @@ def forward_timeline(games: DataFrame) -> DataFrame:
     )
 
     is_last = "place = last_place"
-    unread = f"{is_last} AND played.black.clock IS NULL"
+    unread = f"{is_last} AND played.sides.black.clock IS NULL"
     no_time_for_black = "black_move_duration_seconds = 0"
     ran_down = f"{clock_to_seconds('black_clock_before_last')} - black_move_duration_seconds"
     return _explode_rounds(
@@ -128,7 +127,7 @@ def forward_timeline(games: DataFrame) -> DataFrame:
         black_clock=conditional(
             unread,
             conditional(no_time_for_black, f"'{STOPPED_CLOCK}'", seconds_to_clock("black_remaining_seconds")),
-            "played.black.clock",
+            "played.sides.black.clock",
         ),
     )
 
@@ -142,7 +141,7 @@ def backward_timeline(games: DataFrame) -> DataFrame:
     sequences = project(
         games,
         "*",
-        rounds=conditional(IS_DAILY, f"filter({ORDERED_ROUNDS}, played -> played.white.clock IS NOT NULL)"),
+        rounds=conditional(IS_DAILY, f"filter({ORDERED_ROUNDS}, played -> played.sides.white.clock IS NOT NULL)"),
         last_place="size(rounds) - 1",
         white_thinks=_readings("white"),
         black_thinks=f"transform({_readings('black')}, spent -> coalesce(spent, {NO_TIME}))",
@@ -151,7 +150,7 @@ def backward_timeline(games: DataFrame) -> DataFrame:
     )
     return _explode_rounds(
         sequences,
-        black_clock=f"coalesce(played.black.clock, IF(place = last_place, '{STOPPED_CLOCK}', NULL))",
+        black_clock=f"coalesce(played.sides.black.clock, IF(place = last_place, '{STOPPED_CLOCK}', NULL))",
         round_start_dt="end_dt - until_end[place]",
         round_end_dt="round_start_dt + round_thinks[place]",
         round_duration_seconds=in_seconds("round_thinks[place]"),

@@ -64,17 +64,15 @@ def newest_polls(log: DataFrame) -> DataFrame:
 
 
 def profile_history(raw_player: DataFrame, raw_games: DataFrame, fields: Sequence[str] | None = None) -> DataFrame:
-    """Parsed polls with ``id``, ``ingested_dt`` and ``last_online_dt``.
+    """Every poll once, parsed, with ``id``, ``ingested_dt`` and ``last_online_dt``.
 
     The site's last-online time lags behind play, so it is raised to the end of the player's latest
-    game as of the poll. That game is found from the two tables' key and time columns alone.
+    game as of the poll. Only the games' player and end time are read.
     """
-    polls = project(raw_player, *POLL_KEY).distinct()
+    polls = parse_profiles(raw_player, None if fields is None else [*fields, "reported_online_dt"]).distinct()
     game_ends = project(raw_games, "username", "end_time_utc")
-    last_games = asof_backward(polls, game_ends, ["username"], "ingested_at_utc", "end_time_utc")
-    profiles = parse_profiles(raw_player, None if fields is None else [*fields, "reported_online_dt"])
     return project(
-        lookup(profiles, last_games, POLL_KEY),
+        asof_backward(polls, game_ends, ["username"], "ingested_at_utc", "end_time_utc"),
         "*",
         ingested_dt=utc_timestamp("ingested_at_utc"),
         id=surrogate_key("username", "ingested_dt"),
@@ -83,11 +81,10 @@ def profile_history(raw_player: DataFrame, raw_games: DataFrame, fields: Sequenc
 
 
 def player_snapshot(raw_player: DataFrame, raw_games: DataFrame) -> DataFrame:
-    """One typed row per poll, failed and repeated ones included, with each player's newest flagged."""
-    flagged = flag_latest(
-        profile_history(raw_player, raw_games), ["username"], ["ingested_dt DESC"], "flag_latest_snapshot"
-    )
-    return project(project(flagged, "*", country=COUNTRY), *SNAPSHOT_COLUMNS)
+    """One typed row per row of the log, failed and repeated ones included, with each player's newest flagged."""
+    logged = flag_latest(project(raw_player, *POLL_KEY), ["username"], ["ingested_at_utc DESC"], "flag_latest_snapshot")
+    history = project(profile_history(raw_player, raw_games), "*", country=COUNTRY)
+    return project(lookup(logged, history, POLL_KEY, "inner"), *SNAPSHOT_COLUMNS)
 
 
 def player_current(snapshots: DataFrame) -> DataFrame:

@@ -31,19 +31,20 @@ def chain_intervals(intervals: DataFrame, keys: Sequence[str], gap_seconds: floa
     """
     piece = [*keys, "_slice"]
     sliced = project(intervals, *keys, "start_dt", "end_dt", _slice=time_slice(intervals, "start_dt"))
-    linked = project(sliced, "*", _previous_end=f"lag(end_dt) {over(piece, ['start_dt', 'end_dt'])}")
+    in_order = over(piece, ["start_dt", "end_dt"])
+    linked = project(sliced, "*", _previous_end=f"lag(end_dt) {in_order}", _next_start=f"lead(start_dt) {in_order}")
     opens_in_slice = f"IF(_previous_end IS NULL, 0, {_opens('_previous_end', gap_seconds)})"
     fragments = summarize(
         project(linked, "*", _fragment=f"sum({opens_in_slice}) {over(piece, ['start_dt'])}"),
         [*piece, "_fragment"],
         start_dt="min(start_dt)",
         end_dt="max(end_dt)",
-        _last_end="max(struct(start_dt, end_dt)).end_dt",
+        _slice_end="max(end_dt) FILTER (WHERE _next_start IS NULL)",
         _openers=f"sum({opens_in_slice})",
         _heads_slice="any(_previous_end IS NULL)",
     )
 
-    opens_slice = _opens(f"lag(_last_end) {over(keys, ['start_dt'])}", gap_seconds)
+    opens_slice = _opens(f"lag(_slice_end) {over(keys, ['start_dt'])}", gap_seconds)
     stitched = project(fragments, "*", _opened=f"_openers + IF(_heads_slice, {opens_slice}, 0)")
     numbered = project(stitched, "*", session_no=f"sum(_opened) {over(keys, ['start_dt'], SO_FAR)}")
     return summarize(numbered, [*keys, "session_no"], start_dt="min(start_dt)", end_dt="max(end_dt)")

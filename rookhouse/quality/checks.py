@@ -48,9 +48,10 @@ class Check:
 
     def evidence(self, number: int) -> str:
         """What one row contributes: the check's number, whether the row counts, whether it is bad, its key."""
-        bad = {"not_null": f"{self.column} IS NULL", "unique": "false", "ratio": self.condition}[self.kind]
+        counted = f"({self.where}) AND {self.column} IS NULL" if self.kind == "not_null" else f"({self.where})"
+        bad = {"not_null": "true", "unique": "false", "ratio": self.condition}[self.kind]
         key = f"CAST({self.column if self.kind == 'unique' else 'NULL'} AS STRING)"
-        return f"{number}, ({self.where}), ({bad}), {key}"
+        return f"{number}, {counted}, ({bad}), {key}"
 
     def description(self) -> str:
         """The check as a struct of the columns that name it in a report."""
@@ -69,17 +70,15 @@ def tally(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame
     for model in dict.fromkeys(check.model for check in checks):
         entries = [check.evidence(number) for number, check in enumerate(checks) if check.model == model]
         stacked = f"stack({len(entries)}, {', '.join(entries)}) AS (number, counted, bad, key)"
-        evidence.append(tables[model].selectExpr(stacked))
-    per_key = summarize(
-        union_by_name(evidence), ["number", "key"], seen="count_if(counted)", bad="count_if(counted AND bad)"
-    )
+        evidence.append(tables[model].selectExpr(stacked).where("counted"))
+    per_key = summarize(union_by_name(evidence), ["number", "key"], seen="count(counted)", bad="count_if(bad)")
     counts = summarize(
         per_key,
         ["number"],
         total_count="sum(seen)",
         bad_count="sum(bad)",
         bad_ratio=safe_ratio("sum(bad)", "sum(seen)"),
-        distinct_keys="count_if(key IS NOT NULL AND seen > 0)",
+        distinct_keys="count(key)",
         repeated_keys="count_if(key IS NOT NULL AND seen > 1)",
         rule=f"array({', '.join(check.description() for check in checks)})[number]",
     )

@@ -23,6 +23,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # The jobs come round every five minutes; with room for their generated code they compile it once.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The streams accept rows however late, so their state belongs on disk and not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (

@@ -29,7 +29,7 @@ def opponent_distance(distinct_games: DataFrame) -> DataFrame:
     sides = project(meetings(distinct_games), source="account", target="opponent")
     edges, _ = write_step(summarize(sides, ["source", "target"], games="count(*)"))
     accounts = summarize(project(edges, "source AS node", "games"), ["node"], games="sum(games)")
-    busiest = summarize(accounts, [], node="min_by(node, struct(-games, node))")
+    busiest = summarize(accounts, [], node="min_by(node, struct(-games, node))").where("node IS NOT NULL")
     distances = accounts.join(shortest_hops(edges, busiest), "node", "left")
     return project(distances, "node AS account", "hops", "via AS via_account")
 

@@ -30,7 +30,8 @@ def play_styles(games: DataFrame) -> DataFrame:
 def cluster_styles(styles: DataFrame, clusters: int, location: str) -> DataFrame:
     """Add ``cluster_id`` by k-means on the standardised traits, saving the scaling and the centres."""
     styles = pin(styles)
-    if styles.isEmpty():
+    if len(styles.select(*_TRAITS).distinct().take(2)) < 2:
+        # With nothing to tell apart there is nothing to fit, and k-means would fail.
         return project(styles, "*", cluster_id="0")
     points = with_features(styles, {trait: trait for trait in _TRAITS})
     scaling = StandardScaler(inputCol="features", outputCol="scaled", withMean=True)

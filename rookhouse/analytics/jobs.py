@@ -49,18 +49,18 @@ def session_gap_sweep(spark: SparkSession, data_dir: str, gaps: Sequence[int] =
 
 def latest_game(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every player's most recent game, with both sides' names, ratings and results."""
-    return players.latest_game(Inputs(spark, data_dir).game_documents())
+    return players.latest_game(Inputs(spark, data_dir).documents("raw_games"))
 
 
 def player_seen_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The earliest and latest sign of life of every known player, across profiles and games."""
     inputs = Inputs(spark, data_dir)
-    return players.player_seen_bounds(inputs.table("raw_player"), inputs.table("raw_games"))
+    return players.player_seen_bounds(inputs.documents("raw_player"), inputs.table("raw_games"))
 
 
 def account_renames(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usernames that belong to one account, so that a renamed player keeps one history."""
-    return players.account_renames(Inputs(spark, data_dir).table("raw_player"))
+    return players.account_renames(Inputs(spark, data_dir).documents("raw_player"))
 
 
 def rolling_active_players(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +106,7 @@ def rating_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 def country_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Players ranked by latest reported rating, overall and within their country, per time class."""
     inputs = Inputs(spark, data_dir)
-    return ratings.country_leaderboard(typed_player_stats(inputs.table("raw_player_stats")), inputs.table("raw_player"))
+    return ratings.country_leaderboard(typed_player_stats(inputs.table("raw_player_stats")), inputs.documents("raw_player"))
 
 
 def player_strength(spark: SparkSession, data_dir: str) -> DataFrame:

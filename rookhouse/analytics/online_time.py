@@ -22,7 +22,7 @@ from rookhouse.operators.frames import literal_rows, over, project, summarize, u
 from rookhouse.operators.intervals import cut_intervals, periods_touched
 from rookhouse.operators.joins import asof_backward
 from rookhouse.operators.ordered import distribution, exact_percentile, running_totals
-from rookhouse.operators.sessions import merge_intervals, padded_bounds
+from rookhouse.operators.sessions import merge_fragments, merge_intervals, padded_bounds
 from rookhouse.session import pin
 
 SWEPT_GAPS = (120, 300, 600, 1800, 3600)
@@ -130,7 +130,7 @@ def session_gap_sweep(intervals: DataFrame, gaps: Sequence[int] = SWEPT_GAPS) ->
     # Sessions of the smallest gap lie within those of any larger one, so they stand in for the intervals.
     finest = merge_intervals(intervals, ["username"], gaps[0])
     trials = project(finest, "*", gap_seconds=f"explode(array({', '.join(map(str, gaps))}))")
-    sessions = project(merge_intervals(trials, ["username", "gap_seconds"], "gap_seconds"), "*", **padded_bounds(PAD_SECONDS))
+    sessions = project(merge_fragments(trials, ["username", "gap_seconds"], "gap_seconds"), "*", **padded_bounds(PAD_SECONDS))
     length = "session_duration_seconds"
     lengths = distribution(sessions, ["gap_seconds"], [length])
     return summarize(

@@ -3,6 +3,11 @@
 from __future__ import annotations
 
 
+def total(values: str, zero: str) -> str:
+    """The sum of an array, counted from a ``zero`` of its type."""
+    return f"aggregate({values}, {zero}, (so_far, term) -> so_far + term)"
+
+
 def running_sums(values: str) -> str:
     """The total of each prefix of an array. Nulls add nothing, and a prefix of nulls gives null."""
     last = "try_element_at(sums, -1)"

@@ -8,10 +8,14 @@ from rookhouse.functions.times import epoch_to_timestamp
 
 EPOCH = "epoch"
 """The type name for epoch seconds, which become a UTC timestamp."""
+JSON = "json"
+"""The type name for a value of any shape, which is read as a variant and kept as JSON text."""
 
 
 def lenient_cast(text: str, type_name: str) -> str:
     """The text as the given type, or null if it doesn't convert."""
+    if type_name == JSON:
+        return f"nullif(to_json({text}), 'null')"
     return epoch_to_timestamp(text) if type_name == EPOCH else f"try_cast({text} AS {type_name})"
 
 

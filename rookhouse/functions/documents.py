@@ -30,9 +30,9 @@ def json_path(variant: str, path: str, type_name: str = "STRING") -> str:
     return f"try_variant_get({variant}, {literal(path)}, {literal(type_name)})"
 
 
-def is_json_object(variant: str, path: str = "$") -> str:
-    """Whether a variant holds an object at the path; never null."""
-    return f"({json_path(variant, path, 'STRUCT<>')} IS NOT NULL)"
+def is_json_object(variant: str) -> str:
+    """Whether a variant is an object; never null."""
+    return f"({json_path(variant, '$', 'STRUCT<>')} IS NOT NULL)"
 
 
 def json_type(variant: str) -> str:

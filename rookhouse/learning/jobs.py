@@ -35,7 +35,7 @@ def accuracy_model(spark: SparkSession, data_dir: str, store_dir: str | None = N
 def return_model(spark: SparkSession, data_dir: str, store_dir: str | None = None, cutoff: datetime = CUTOFF) -> DataFrame:
     """The chance that each player plays in the two weeks after the cutoff, and whether they did."""
     inputs, location = Inputs(spark, data_dir), Store(spark, store_dir).new_artifact("return_model")
-    return returns.predict_returns(inputs.table("raw_games"), inputs.table("raw_player"), cutoff, location)
+    return returns.predict_returns(inputs.table("raw_games"), inputs.documents("raw_player"), cutoff, location)
 
 
 def play_style_clusters(spark: SparkSession, data_dir: str, store_dir: str | None = None, clusters: int = 5) -> DataFrame:

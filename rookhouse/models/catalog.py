@@ -50,8 +50,8 @@ MODELS = tuple(model for layer in LAYERS for model in layer)
 
 
 def read_raw_input(inputs: Inputs, model: Model, name: str) -> DataFrame:
-    """A raw table as the model needs it; only typed games parse the game documents."""
-    return inputs.game_documents() if model.name == "typed_games" else inputs.table_or_empty(name)
+    """A raw table as the model needs it; only its first input has its documents parsed."""
+    return inputs.documents(name) if name == model.inputs[0] else inputs.table(name)
 
 
 def derive_models(inputs: Inputs) -> dict[str, DataFrame]:

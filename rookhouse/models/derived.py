@@ -12,7 +12,7 @@ from rookhouse.sources.files import Inputs
 
 def read_games(inputs: Inputs, moves: WantedMoves = "none") -> DataFrame:
     """The stored games, parsed."""
-    return parse_games(inputs.game_documents(), moves)
+    return parse_games(inputs.documents("raw_games"), moves)
 
 
 def read_player_games(inputs: Inputs) -> DataFrame:
@@ -32,5 +32,5 @@ def logins_from_raw(raw_player: DataFrame, raw_games: DataFrame) -> DataFrame:
 
 def read_intervals(inputs: Inputs, games: DataFrame | None = None) -> DataFrame:
     """All logins and game activity; pass ``games`` if they are already parsed, with their daily moves."""
-    logins = logins_from_raw(inputs.table("raw_player"), inputs.table("raw_games"))
+    logins = logins_from_raw(inputs.documents("raw_player"), inputs.table("raw_games"))
     return online_intervals(logins, game_activity(read_games(inputs, "daily") if games is None else games))

@@ -34,25 +34,25 @@ def _publish(name: str, rows: DataFrame, store_dir: str | None) -> DataFrame:
 
 def typed_games(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """One typed row per player and game. The written table also keeps each game's moves."""
-    typed = games.typed_games(Inputs(spark, data_dir).game_documents())
+    typed = games.typed_games(Inputs(spark, data_dir).documents("raw_games"))
     return select_except(_publish("typed_games", typed, store_dir), ["moves"])
 
 
 def live_game_moves(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """The timeline of every live game, rebuilt forwards from the time left on the clocks."""
-    parsed = parse_games(Inputs(spark, data_dir).game_documents(), moves="all")
+    parsed = parse_games(Inputs(spark, data_dir).documents("raw_games"), moves="all")
     return _publish("live_game_moves", moves.live_game_moves(parsed), store_dir)
 
 
 def daily_game_moves(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """The timeline of every daily game, rebuilt backwards from the time spent on each move."""
-    parsed = parse_games(Inputs(spark, data_dir).game_documents(), moves="daily")
+    parsed = parse_games(Inputs(spark, data_dir).documents("raw_games"), moves="daily")
     return _publish("daily_game_moves", moves.daily_game_moves(parsed), store_dir)
 
 
 def game_moves(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """The timelines of live and daily games in one table."""
-    raw_games = Inputs(spark, data_dir).game_documents()
+    raw_games = Inputs(spark, data_dir).documents("raw_games")
     daily = moves.daily_game_moves(parse_games(raw_games, moves="daily"))
     live = moves.live_game_moves(parse_games(raw_games, moves="all"))
     return _publish("game_moves", moves.game_moves(daily, live), store_dir)
@@ -60,59 +60,58 @@ def game_moves(spark: SparkSession, data_dir: str, store_dir: str | None = None)
 
 def player_games(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Each stored game from the tracked player's side: colour, opponent, ratings and score."""
-    parsed = parse_games(Inputs(spark, data_dir).game_documents())
+    parsed = parse_games(Inputs(spark, data_dir).documents("raw_games"))
     return _publish("player_games", games.player_games(parsed), store_dir)
 
 
 def distinct_games(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """One row per real game, although a game between two tracked players is stored twice."""
-    parsed = parse_games(Inputs(spark, data_dir).game_documents())
+    parsed = parse_games(Inputs(spark, data_dir).documents("raw_games"))
     return _publish("distinct_games", games.distinct_games(parsed), store_dir)
 
 
 def player_snapshot(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Typed profile history, with each last-online time raised to the latest game end as of that poll."""
     inputs = Inputs(spark, data_dir)
-    snapshots = profiles.player_snapshot(inputs.table("raw_player"), inputs.table("raw_games"))
+    snapshots = profiles.player_snapshot(inputs.documents("raw_player"), inputs.table("raw_games"))
     return _publish("player_snapshot", snapshots, store_dir)
 
 
 def player_current(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """The newest snapshot of every player. Older polls are not parsed."""
     inputs = Inputs(spark, data_dir)
-    newest = profiles.newest_polls(inputs.table("raw_player"))
-    current = profiles.player_current(profiles.player_snapshot(newest, inputs.table("raw_games")))
+    current = profiles.current_from_raw(inputs.table("raw_player"), inputs.table("raw_games"))
     return _publish("player_current", current, store_dir)
 
 
 def snapshot_logins(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """One login per player and last-online time, however many polls reported it."""
     inputs = Inputs(spark, data_dir)
-    logins = logins_from_raw(inputs.table("raw_player"), inputs.table("raw_games"))
+    logins = logins_from_raw(inputs.documents("raw_player"), inputs.table("raw_games"))
     return _publish("snapshot_logins", logins, store_dir)
 
 
 def profile_versions(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Profile polls condensed to one row per version, with the period in which it was valid."""
-    versions = profiles.profile_versions(Inputs(spark, data_dir).table("raw_player"))
+    versions = profiles.profile_versions(Inputs(spark, data_dir).documents("raw_player"))
     return _publish("profile_versions", versions, store_dir)
 
 
 def games_with_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each game with the player's profile as it was known when the game ended."""
     inputs = Inputs(spark, data_dir)
-    return profiles.games_with_profile(inputs.table("raw_games"), inputs.table("raw_player"))
+    return profiles.games_with_profile(inputs.table("raw_games"), inputs.documents("raw_player"))
 
 
 def game_activity(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Live games as intervals and the player's own daily moves as points in time."""
-    parsed = parse_games(Inputs(spark, data_dir).game_documents(), moves="daily")
+    parsed = parse_games(Inputs(spark, data_dir).documents("raw_games"), moves="daily")
     return _publish("game_activity", activity.game_activity(parsed), store_dir)
 
 
 def corrected_game_activity(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Game activity that matches names in any case and counts only daily moves really made."""
-    parsed = parse_games(Inputs(spark, data_dir).game_documents(), moves="daily")
+    parsed = parse_games(Inputs(spark, data_dir).documents("raw_games"), moves="daily")
     return _publish("corrected_game_activity", activity.corrected_game_activity(parsed), store_dir)
 
 
@@ -187,7 +186,7 @@ def tournament_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 def pending_daily_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily games that waited for a move, how near the deadline came, and whether they have ended."""
     inputs = Inputs(spark, data_dir)
-    return logs.pending_daily_moves(inputs.table("raw_games_to_move"), inputs.table("raw_games"))
+    return logs.pending_daily_moves(inputs.documents("raw_games_to_move"), inputs.table("raw_games"))
 
 
 def snapshot_log_compaction(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from rookhouse.functions.arrays import remaining_sums, running_sums
+from rookhouse.functions.arrays import remaining_sums, running_sums, total
 from rookhouse.functions.chess import clock_to_duration, clock_to_seconds, seconds_to_clock
 from rookhouse.functions.logic import conditional
 from rookhouse.functions.text import surrogate_key
@@ -60,6 +60,11 @@ def _readings(side: str) -> str:
     return f"transform(rounds.sides.{side}.clock, clock -> {clock_to_duration('clock')})"
 
 
+def _round_start(place: str, time_before: str) -> str:
+    """When a live game's round began; unknown if it is the first on record but not the first played."""
+    return f"CASE WHEN {place} > 0 THEN start_dt + {time_before} WHEN get(rounds, 0).round <= 1 THEN start_dt END"
+
+
 def _explode_rounds(games: DataFrame, **timing: str) -> DataFrame:
     """One row per element of ``rounds``, at ``place``; a game without any keeps one row of nulls."""
     exploded = games.selectExpr("* EXCEPT (id)", "id AS game_id", "posexplode_outer(rounds) AS (place, played)")
@@ -103,6 +108,8 @@ def forward_timeline(games: DataFrame) -> DataFrame:
         black_thinks=thinks("black"),
         round_thinks="zip_with(white_thinks, black_thinks, (white, black) -> white + black)",
         elapsed=running_sums("round_thinks"),
+        # Stated apart from the running sums, which reports that only need durations can then skip.
+        last_round_length=f"end_dt - {_round_start('last_place', total('slice(round_thinks, 1, last_place)', NO_TIME))}",
     )
 
     is_last = "place = last_place"
@@ -111,12 +118,12 @@ def forward_timeline(games: DataFrame) -> DataFrame:
     ran_down = f"{clock_to_seconds('black_clock_before_last')} - black_move_duration_seconds"
     return _explode_rounds(
         sequences,
-        round_start_dt="CASE WHEN place > 0 THEN start_dt + elapsed[place - 1] WHEN round <= 1 THEN start_dt END",
+        round_start_dt=_round_start("place", "elapsed[place - 1]"),
         round_end_dt=conditional(is_last, "end_dt", "round_start_dt + round_thinks[place]"),
         round_duration_seconds=seconds_between("round_start_dt", "round_end_dt"),
         white_move_duration_seconds=in_seconds("white_thinks[place]"),
         black_move_duration_seconds=in_seconds(
-            conditional(is_last, "end_dt - round_start_dt - white_thinks[place]", "black_thinks[place]")
+            conditional(is_last, "last_round_length - white_thinks[place]", "black_thinks[place]")
         ),
         white_remaining_seconds=in_seconds("white_left[place]"),
         black_remaining_seconds=conditional(

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from rookhouse.functions.casts import EPOCH
+from rookhouse.functions.casts import EPOCH, JSON
 from rookhouse.functions.logic import greatest_or_least
 from rookhouse.functions.text import last_path_segment, surrogate_key
 from rookhouse.functions.times import seconds_between, utc_timestamp
@@ -35,7 +35,7 @@ PROFILE_FIELDS = (
     Field("followers", "followers", "bigint"),
     Field("joined_dt", "joined", EPOCH),
     Field("reported_online_dt", "last_online", EPOCH),
-    Field("streaming_platforms", "streaming_platforms"),
+    Field("streaming_platforms", "streaming_platforms", JSON),
 )
 SNAPSHOT_COLUMNS = tuple(
     """
@@ -92,6 +92,12 @@ def player_current(snapshots: DataFrame) -> DataFrame:
     return select_except(filter_valid(snapshots, flag="flag_latest_snapshot"), ["id", "flag_latest_snapshot"])
 
 
+def current_from_raw(raw_player: DataFrame, raw_games: DataFrame) -> DataFrame:
+    """The same without the snapshots, parsing only each player's newest poll."""
+    newest = project(profile_history(newest_polls(raw_player), raw_games), "*", country=COUNTRY, flag_latest_snapshot="true")
+    return player_current(project(newest, *SNAPSHOT_COLUMNS))
+
+
 def snapshot_logins(snapshots: DataFrame) -> DataFrame:
     """One point in time per player and last-online value, under the smallest id that reported it."""
     logins = summarize(filter_valid(snapshots, ["last_online_dt"]), ["username", "last_online_dt"], id="min(id)")

@@ -8,12 +8,12 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from rookhouse.functions.casts import EPOCH, lenient_cast, strict_cast
+from rookhouse.functions.casts import EPOCH, JSON, lenient_cast, strict_cast
 from rookhouse.functions.documents import parse_document
 from rookhouse.functions.text import identifier
 from rookhouse.operators.frames import project
 
-_SCALAR_TYPE = re.compile(f"string|boolean|int|bigint|double|date|timestamp_ntz|{EPOCH}")
+_SCALAR_TYPE = re.compile(f"string|boolean|int|bigint|double|date|timestamp_ntz|{EPOCH}|{JSON}")
 _DECIMAL_TYPE = re.compile(r"decimal\(\d+, ?\d+\)")
 _NESTED_TYPE = re.compile(r"(array|map|struct)<.*>")
 
@@ -23,7 +23,7 @@ class MappingError(ValueError):
 
 
 class Field(NamedTuple):
-    """An output column: its name, its dotted path in the document, and its type or ``epoch``."""
+    """An output column: its name, its dotted path in the document, and its type, ``epoch`` or ``json``."""
 
     name: str
     path: str
@@ -72,6 +72,8 @@ class FieldMapping:
 
     def _parsed_as(self, field: Field) -> str:
         """Scalars are parsed as text, so quoted numbers convert; decimals directly, to keep all digits."""
+        if field.type == JSON:
+            return "variant"
         direct = _NESTED_TYPE.fullmatch(field.type) or (_DECIMAL_TYPE.fullmatch(field.type) and not self.strict)
         return field.type if direct else "string"
 

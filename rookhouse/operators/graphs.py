@@ -79,8 +79,11 @@ def page_rank(edges: DataFrame, damping: float, relative_error: float) -> DataFr
     shares, _ = write_step(project(with_totals, "source", "target", share="weight / weight_out"))
 
     def pass_on(values: DataFrame) -> DataFrame:
+        """Two hops, which halves the number of steps to write; a node that gets nothing in the first is worth 1."""
         sent = lookup(shares, project(values, "node AS source", "value"), ["source"], "inner")
-        return project(sent, node="target", amount="value * share")
+        arrived = summarize(sent, ["target"], arrived="sum(value * share)").withColumnRenamed("target", "source")
+        halfway = f"(1 + {damping}D * coalesce(arrived, 0))"
+        return project(lookup(shares, arrived, ["source"]), node="target", amount=f"{halfway} * share")
 
     tolerance = relative_error / (2 + relative_error)
     solved = fixed_point(project(nodes, "*", value="1D"), "node", pass_on, f"1 + {damping}D * received", tolerance, "1 / (1 + weight_in)")

@@ -9,6 +9,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from rookhouse.functions.arrays import total
 from rookhouse.operators.frames import named, project, summarize
 from rookhouse.session import scratch_folder
 
@@ -79,5 +80,5 @@ def fixed_point(
         products[0] = products[:, 0] = [measured[f"with_{age}"] for age in range(len(products))]
         weights = ", ".join(f"{share:.17e}" for share in _mixing_weights(products))
         terms = f"zip_with(_updates, array({weights}), (updated, share) -> coalesce(updated * share, 0D))"
-        state = project(stepped, *constants, "_updates", "_residuals", value=f"aggregate({terms}, 0D, (a, b) -> a + b)")
+        state = project(stepped, *constants, "_updates", "_residuals", value=total(terms, "0D"))
     raise RuntimeError(f"No fixed point within {tolerance} after {_MAX_STEPS} steps.")

@@ -50,24 +50,33 @@ def chain_intervals(intervals: DataFrame, keys: Sequence[str], gap_seconds: floa
     return summarize(numbered, [*keys, "session_no"], start_dt="min(start_dt)", end_dt="max(end_dt)")
 
 
-def merge_intervals(
-    intervals: DataFrame, keys: Sequence[str], gap_seconds: str | float, sums: Sequence[str] = ()
-) -> DataFrame:
+def _hull(sums: Sequence[str]) -> dict[str, str]:
+    return {"start_dt": "min(start_dt)", "end_dt": "max(end_dt)", **{name: f"sum({name})" for name in sums}}
+
+
+def merge_intervals(intervals: DataFrame, keys: Sequence[str], gap_seconds: float, sums: Sequence[str] = ()) -> DataFrame:
     """Sessions that never overlap: each gap is measured from the furthest end so far.
 
     Intervals that end before they start are left out. ``session_no`` counts from 1 in time order,
-    and the columns in ``sums`` are totalled per session. The gap may be a column among the keys.
+    and the columns in ``sums`` are totalled per session.
     """
-    merged = {"start_dt": "min(start_dt)", "end_dt": "max(end_dt)", **{name: f"sum({name})" for name in sums}}
     # Intervals that start in the same gap-wide cell always connect, so plain aggregation joins them.
-    cell = period_number("start_dt", f"greatest({gap_seconds}, 0.000001)")
+    cell = period_number("start_dt", max(gap_seconds, 1e-6))
     cells = project(intervals.where("end_dt >= start_dt"), "*", _cell=cell)
-    fragments = summarize(cells, [*keys, "_cell"], **merged)
+    return merge_fragments(summarize(cells, [*keys, "_cell"], **_hull(sums)), keys, gap_seconds, sums)
+
 
+def merge_fragments(
+    fragments: DataFrame, keys: Sequence[str], gap_seconds: str | float, sums: Sequence[str] = ()
+) -> DataFrame:
+    """The second half of :func:`merge_intervals`, for intervals that are already spaced out in time.
+
+    The gap may be a column among the keys.
+    """
     reach = f"max(end_dt) {over(keys, ['start_dt'], BEFORE)}"
-    flagged = project(fragments, "*", _opened=_opens(reach, gap_seconds))
+    flagged = project(fragments, *keys, "start_dt", "end_dt", *sums, _opened=_opens(reach, gap_seconds))
     numbered = project(flagged, "*", session_no=f"sum(_opened) {over(keys, ['start_dt'], SO_FAR)}")
-    return summarize(numbered, [*keys, "session_no"], **merged)
+    return summarize(numbered, [*keys, "session_no"], **_hull(sums))
 
 
 def padded_bounds(pad_seconds: float) -> dict[str, str]:

@@ -12,6 +12,7 @@ from rookhouse.models.games import parse_games
 from rookhouse.quality import checks, feeds, games, payloads
 from rookhouse.quality.declared import GAME_RATIO_CHECKS, MODEL_CHECKS
 from rookhouse.sources.files import Inputs
+from rookhouse.sources.schemas import RAW_TABLES
 from rookhouse.sources.store import Store
 
 
@@ -26,34 +27,33 @@ def quality_report(spark: SparkSession, data_dir: str, store_dir: str | None = N
 
 def ratio_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The checks on typed games whose share of bad rows is over its limit."""
-    typed = parse_games(Inputs(spark, data_dir).game_documents())
+    typed = parse_games(Inputs(spark, data_dir).documents("raw_games"))
     return checks.check_ratios({"typed_games": typed}, GAME_RATIO_CHECKS)
 
 
 def failing_keys(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Write the keys behind failed not-null and uniqueness checks, for inspection."""
     inputs = Inputs(spark, data_dir)
-    typed = parse_games(inputs.game_documents())
+    typed = parse_games(inputs.documents("raw_games"))
     keys = games.failing_keys(typed, inputs.table("raw_player"), inputs.table("raw_archives"))
     return Store(spark, store_dir).report("failing_keys").replace(keys)
 
 
 def timeline_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the rebuilt timeline of each live game can be trusted."""
-    return games.timeline_audit(parse_games(Inputs(spark, data_dir).game_documents(), moves="all"))
+    return games.timeline_audit(parse_games(Inputs(spark, data_dir).documents("raw_games"), moves="all"))
 
 
 def strict_cast_audit(spark: SparkSession, data_dir: str, store_dir: str | None = None, strict: bool = False) -> DataFrame:
     """Count and write the payload values that don't fit their declared type; ``strict`` raises on any."""
     inputs, bad_values = Inputs(spark, data_dir), Store(spark, store_dir).report("bad_values")
-    return payloads.strict_cast_audit(inputs.game_documents(), inputs.table("raw_player"), bad_values, strict)
+    return payloads.strict_cast_audit(inputs.documents("raw_games"), inputs.documents("raw_player"), bad_values, strict)
 
 
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which top-level fields the payloads have, with which types, and since when."""
     inputs = Inputs(spark, data_dir)
-    logs = {f"raw_{name}": log for name, log in inputs.logs().items()}
-    return payloads.payload_schema_drift({"raw_games": inputs.game_documents(), **logs})
+    return payloads.payload_schema_drift({f"raw_{name}": inputs.documents(f"raw_{name}") for name in RAW_TABLES})
 
 
 def poll_outages(spark: SparkSession, data_dir: str) -> DataFrame:

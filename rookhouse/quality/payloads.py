@@ -5,9 +5,10 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rookhouse.functions.chess import CLOCK
-from rookhouse.functions.documents import json_type
+from rookhouse.functions.documents import is_json_object, json_type
 from rookhouse.functions.text import literal, matches
 from rookhouse.operators.documents import Field, FieldMapping, typed_projection, with_document
 from rookhouse.operators.frames import literal_rows, project, summarize, union_by_name, union_selected
@@ -95,20 +96,20 @@ def strict_cast_audit(raw_games: DataFrame, raw_player: DataFrame, bad_values: T
 def payload_schema_drift(raw_tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per table, top-level field and JSON type: how many payloads have it, their share, and since when."""
     payloads = union_selected(raw_tables, ["ingested_at_utc", "payload"], "source_table")
-    objects = with_document(payloads, "VARIANT")
-    # One extra member without a name makes the same pass count the objects themselves.
-    members = "map_entries(try_cast(document AS MAP<STRING, VARIANT>))"
-    listed = objects.selectExpr("source_table", "ingested_at_utc", f"inline(array_append({members}, NULL)) AS (field, value)")
+    objects = with_document(payloads, "VARIANT").where(is_json_object("document"))
+    members = objects.lateralJoin(payloads.sparkSession.tvf.variant_explode_outer(F.col("document").outer()))
     counts = pin(
         summarize(
-            project(listed, "*", json_type=json_type("value")),
+            project(members, "*", field="key", json_type=json_type("value")),
             ["source_table", "field", "json_type"],
             row_count="count(*)",
             first_seen_at="min(ingested_at_utc)",
             last_seen_at="max(ingested_at_utc)",
+            # Every object has exactly one first member, or one row without any if it is empty.
+            objects_begun="count_if(coalesce(pos, 0) = 0)",
         )
     )
-    totals = project(counts.where("field IS NULL"), "source_table", objects="row_count")
+    totals = summarize(counts, ["source_table"], objects="sum(objects_begun)")
     return project(
         lookup(counts.where("field IS NOT NULL"), totals, ["source_table"]),
         "source_table",

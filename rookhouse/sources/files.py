@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rookhouse.operators.frames import no_rows
 from rookhouse.sources.paths import Folder
@@ -17,6 +18,7 @@ _FORMAT_OPTIONS = {
     "json": {"mode": "FAILFAST", "timeZone": "UTC"},
     "csv": {"mode": "FAILFAST", "timeZone": "UTC", "header": "true", "multiLine": "true", "escape": '"'},
 }
+_MIN_BYTES_PER_TASK = 128 * 1024
 
 
 class Inputs:
@@ -51,15 +53,9 @@ class Inputs:
         """The snapshot logs by name."""
         return {name: self.table(f"raw_{name}") for name in names}
 
-    def game_documents(self) -> DataFrame:
-        """``raw_games`` for jobs that parse the payloads.
-
-        Parsing costs far more than the compressed size suggests, so a table with too few file
-        splits to occupy the cores is spread over them. A large one is never shuffled for this.
-        """
-        games = self.table("raw_games")
-        cores = self.spark.sparkContext.defaultParallelism
-        return games.repartition(cores, "game_url") if games.rdd.getNumPartitions() * 2 <= cores else games
+    def documents(self, name: str) -> DataFrame:
+        """All rows of a table, for jobs that parse its JSON."""
+        return self._spread(self.table(name), name)
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A table's files as a stream, which picks up the files that land later."""
@@ -71,6 +67,10 @@ class Inputs:
         path = self._folder / f"{{{name}.{kind}}}"
         return self.spark.readStream.load(path, kind, TABLES[name].schema, **_FORMAT_OPTIONS[kind], **pacing)
 
+    def document_stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
+        """The same stream, for jobs that parse its JSON."""
+        return self._spread(self.stream(name, files_per_batch), name)
+
     def stamp(self, name: str) -> str:
         """Text that changes when the table does."""
         if kind := self._format(name):
@@ -78,6 +78,18 @@ class Inputs:
         stored = self._stored(name)
         return stored.stamp() if stored else "absent"
 
+    def _spread(self, rows: DataFrame, name: str) -> DataFrame:
+        """Deal a table with too few file splits out to the idle cores. A large one is never shuffled.
+
+        Repetitive JSON compresses so well that a file which Spark gives to one task can be minutes of parsing.
+        """
+        table, cores = self.table(name), self.spark.sparkContext.defaultParallelism
+        splits = table.rdd.getNumPartitions()
+        if not 0 < splits * 2 <= cores:
+            return rows
+        tasks = min(cores, sum(map(self._folder.size_of, table.inputFiles())) // _MIN_BYTES_PER_TASK)
+        return rows.repartition(tasks, F.expr(TABLES[name].spread_by)) if tasks >= splits * 2 else rows
+
     def _format(self, name: str) -> str | None:
         return next((kind for kind in _FORMAT_OPTIONS if self._folder.has(f"{name}.{kind}")), None)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -38,6 +39,10 @@ class Folder:
         modified = self._files.getFileStatus(path).getModificationTime()
         return f"{content.getLength()}:{content.getFileCount()}:{modified}"
 
+    def size_of(self, file_uri: str) -> int:
+        """The length in bytes of a file on this file system, as named by ``DataFrame.inputFiles``."""
+        return self._files.getFileStatus(self._path_class(unquote(file_uri))).getLen()
+
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         stream = self._files.open(self._path(name))

@@ -6,11 +6,12 @@ from typing import NamedTuple
 
 
 class TableSpec(NamedTuple):
-    """A table's columns, those that must be filled, and those that identify a row."""
+    """A table's columns, those that must be filled, those that identify a row, and an evenly spread value."""
 
     schema: str
     required: tuple[str, ...] = ()
     key: tuple[str, ...] = ()
+    spread_by: str = "hash(*)"
 
 
 LOGS = ("player", "archives", "player_stats", "games_to_move", "tournaments")
@@ -20,11 +21,12 @@ RAW_TABLES = ("games", *LOGS)
 GAME_KEY = ("username", "game_url")
 
 _RESPONSES = TableSpec(
-    "seq BIGINT, method STRING, username STRING, fetched_at TIMESTAMP, body STRING, error STRING"
+    "seq BIGINT, method STRING, username STRING, fetched_at TIMESTAMP, body STRING, error STRING", spread_by="seq"
 )
 _LOG = TableSpec(
     "method STRING, username STRING, ingested_at_utc TIMESTAMP, payload STRING, error STRING",
     required=("method", "username", "ingested_at_utc"),
+    spread_by="hash(username, ingested_at_utc)",
 )
 
 TABLES = {
@@ -37,6 +39,7 @@ TABLES = {
         " ingested_at_utc TIMESTAMP, payload STRING, error STRING",
         required=(*GAME_KEY, "ingested_at_utc"),
         key=GAME_KEY,
+        spread_by="game_url",
     ),
     **{f"raw_{log}": _LOG for log in LOGS},
     "events": TableSpec(

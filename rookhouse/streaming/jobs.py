@@ -33,7 +33,7 @@ def stream_snapshots(
 ) -> DataFrame:
     """Append classified poll responses to the five snapshot logs as they land."""
     store = Store(spark, store_dir)
-    rows = ingestion.log_rows(Inputs(spark, data_dir).stream("snapshot_responses", files_per_batch))
+    rows = ingestion.log_rows(Inputs(spark, data_dir).document_stream("snapshot_responses", files_per_batch))
     run_stream(rows, store, "snapshots", lambda batch: ingestion.append_to_logs(batch, store), keep_running)
     logs = {log: Inputs(spark, store.location).table_or_empty(f"raw_{log}") for log in LOGS}
     return project(union_selected(logs, LOG_COLUMNS, "log_name"), "log_name", *LOG_COLUMNS)
@@ -68,7 +68,7 @@ def stream_sessions(
     """Keep online sessions current as games and profile polls arrive, merging those that late rows bridge."""
     inputs, store = Inputs(spark, data_dir), Store(spark, store_dir)
     table = store.model("live_sessions")
-    signs = sessions.signs_of_life(inputs.stream("raw_games", files_per_batch), inputs.stream("raw_player", files_per_batch))
+    signs = sessions.signs_of_life(inputs.document_stream("raw_games", files_per_batch), inputs.document_stream("raw_player", files_per_batch))
     run_stream(signs, store, "live_sessions", lambda batch: sessions.merge_into_sessions(batch, table), keep_running)
     return table.read_or_empty(sessions.padded(signs).schema)
 
@@ -81,7 +81,7 @@ def stream_game_moves(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Extend the table of timed rounds as games arrive, with the player named on every round."""
-    games = parse_games(Inputs(spark, data_dir).stream("raw_games", files_per_batch), moves="all")
+    games = parse_games(Inputs(spark, data_dir).document_stream("raw_games", files_per_batch), moves="all")
     return stream_to_model(named_game_moves(games), Store(spark, store_dir), "named_game_moves", keep_running)
 
 
@@ -93,7 +93,7 @@ def stream_player_current(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep every player's newest good profile and polling state current as polls arrive."""
-    state = polls.player_state(Inputs(spark, data_dir).stream("raw_player", files_per_batch))
+    state = polls.player_state(Inputs(spark, data_dir).document_stream("raw_player", files_per_batch))
     return stream_to_model(state, Store(spark, store_dir), "player_state", keep_running, keys=["username"])
 
 
@@ -105,7 +105,7 @@ def stream_logins(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Emit each login once, in the batch whose profile poll first reveals it."""
-    logins = polls.reported_logins(Inputs(spark, data_dir).stream("raw_player", files_per_batch))
+    logins = polls.reported_logins(Inputs(spark, data_dir).document_stream("raw_player", files_per_batch))
     return stream_to_model(logins, Store(spark, store_dir), "login_feed", keep_running)
 
 
@@ -131,5 +131,5 @@ def stream_game_confirmation(
 ) -> DataFrame:
     """Match the game and profile feeds, to see whether polls soon after a game show the player online."""
     inputs = Inputs(spark, data_dir)
-    matches = polls.game_confirmations(inputs.stream("raw_games", files_per_batch), inputs.stream("raw_player", files_per_batch))
+    matches = polls.game_confirmations(inputs.stream("raw_games", files_per_batch), inputs.document_stream("raw_player", files_per_batch))
     return stream_to_model(matches, Store(spark, store_dir), "game_confirmations", keep_running)

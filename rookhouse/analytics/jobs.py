@@ -11,7 +11,7 @@ from rookhouse.models.activity import merged_sessions
 from rookhouse.models.derived import read_distinct_games, read_games, read_intervals, read_player_games
 from rookhouse.models.games import player_games
 from rookhouse.models.logs import typed_player_stats
-from rookhouse.session import pin
+from rookhouse.session import stage
 from rookhouse.sources.files import Inputs
 from rookhouse.sources.store import Store
 
@@ -38,7 +38,7 @@ def peak_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
 def session_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each online session went: its games, results and opponents."""
     inputs = Inputs(spark, data_dir)
-    games = pin(read_games(inputs, moves="daily"))
+    games = stage(read_games(inputs, moves="daily"))
     return online_time.session_results(merged_sessions(read_intervals(inputs, games)), player_games(games))
 
 
@@ -83,6 +83,11 @@ def result_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return results.result_streaks(read_player_games(Inputs(spark, data_dir)))
 
 
+def rematch_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of games against the same opponent, and on which result they stopped."""
+    return results.rematch_series(read_player_games(Inputs(spark, data_dir)))
+
+
 def head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
     """The record between every two accounts that have met."""
     return results.head_to_head(read_distinct_games(Inputs(spark, data_dir)))
@@ -134,6 +139,11 @@ def opening_tree(spark: SparkSession, data_dir: str, max_depth: int = 10) -> Dat
     return openings.opening_tree(read_games(Inputs(spark, data_dir), moves="all"), max_depth)
 
 
+def opening_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In which openings each player scores above or below what the ratings predict."""
+    return openings.opening_performance(read_player_games(Inputs(spark, data_dir)))
+
+
 def approx_frequent_sequences(spark: SparkSession, data_dir: str, support: float = 1e-4) -> DataFrame:
     """The most common three-move patterns anywhere in games, among very many rare ones."""
     return openings.frequent_sequences(read_games(Inputs(spark, data_dir), moves="all"), support)
@@ -173,5 +183,5 @@ def simultaneous_games(spark: SparkSession, data_dir: str) -> DataFrame:
 def fair_play_screening(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts scored for review by unusual think-time rhythm, accuracy, rating gain and time online."""
     inputs = Inputs(spark, data_dir)
-    games = pin(read_games(inputs, moves="all"))
+    games = stage(read_games(inputs, moves="all"))
     return fair_play.fair_play_screening(games, merged_sessions(read_intervals(inputs, games)))

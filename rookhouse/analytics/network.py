@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from rookhouse.analytics.results import meetings
 from rookhouse.operators.frames import filter_valid, project, summarize
 from rookhouse.operators.graphs import connected_components, page_rank, shortest_hops
-from rookhouse.operators.iteration import write_step
 from rookhouse.operators.joins import lookup
+from rookhouse.session import stage
 
 DAMPING = 0.85
 RANK_ERROR = 0.001
@@ -27,7 +27,7 @@ def opponent_components(distinct_games: DataFrame) -> DataFrame:
 def opponent_distance(distinct_games: DataFrame) -> DataFrame:
     """How many games separate each account from the busiest one, and through which opponent; null if none do."""
     sides = project(meetings(distinct_games), source="account", target="opponent")
-    edges, _ = write_step(summarize(sides, ["source", "target"], games="count(*)"))
+    edges = stage(summarize(sides, ["source", "target"], games="count(*)"))
     accounts = summarize(project(edges, "source AS node", "games"), ["node"], games="sum(games)")
     busiest = summarize(accounts, [], node="min_by(node, struct(-games, node))").where("node IS NOT NULL")
     distances = accounts.join(shortest_hops(edges, busiest), "node", "left")

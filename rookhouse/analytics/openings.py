@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from rookhouse.analytics.ratings import POINTS_PER_LOGIT
 from rookhouse.models.games import distinct_games
 from rookhouse.models.moves import ORDERED_ROUNDS
 from rookhouse.operators.frames import filter_valid, project, summarize
@@ -39,6 +40,14 @@ def opening_tree(games: DataFrame, max_depth: int = 10) -> DataFrame:
     return project(with_parents, "* EXCEPT (parent_length, parent, parent_games)", share="games / parent_games")
 
 
+def opening_performance(player_games: DataFrame) -> DataFrame:
+    """Per player, colour and opening: the points scored, those the ratings predict, and the ``surplus``."""
+    rated = filter_valid(player_games, ["score", "rating", "opponent_rating"], "eco != ''")
+    expected = f"1 / (1 + exp((double(opponent_rating) - rating) / {POINTS_PER_LOGIT}D))"
+    totals = summarize(rated, ["username", "colour", "eco"], games="count(*)", points="sum(score)", expected_points=f"sum({expected})")
+    return project(totals, "*", surplus="points - expected_points")
+
+
 def frequent_sequences(games: DataFrame, support: float = 1e-4) -> DataFrame:
     """The runs of three consecutive half-moves that make up at least the share ``support`` of all such runs."""
     rounds = project(games, rounds=ORDERED_ROUNDS).selectExpr("rounds", "posexplode_outer(rounds) AS (place, played)")

@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame
 from rookhouse.analytics.results import meetings
 from rookhouse.models.profiles import COUNTRY, newest_polls, parse_profiles
 from rookhouse.operators.frames import filter_valid, over, project, summarize
-from rookhouse.operators.iteration import fixed_point, write_step
+from rookhouse.operators.iteration import fixed_point
 from rookhouse.operators.joins import lookup
 from rookhouse.operators.ordered import rank_descending, running_totals
 from rookhouse.operators.recurrence import BLOCK_ROWS, replay
 from rookhouse.operators.slices import time_slice
-from rookhouse.session import pin
+from rookhouse.session import pin, stage
 
 POINTS_PER_LOGIT = 400 / math.log(10)
 """On the Elo scale, a lead of 400 points means odds of ten to one."""
@@ -91,7 +91,7 @@ def player_strength(distinct_games: DataFrame, tolerance: float = 0.002) -> Data
     over the steepest slope that its expected points can have, which converges from any start.
     """
     scored = filter_valid(meetings(distinct_games), ["score"])
-    pairings, _ = write_step(summarize(scored, ["account", "opponent"], games="count(*)", points="sum(score)"))
+    pairings = stage(summarize(scored, ["account", "opponent"], games="count(*)", points="sum(score)"))
     accounts = summarize(pairings, ["account"], games="sum(games)", points="sum(points)")
 
     def expected_points(strengths: DataFrame) -> DataFrame:

@@ -70,6 +70,29 @@ def result_streaks(player_games: DataFrame) -> DataFrame:
     )
 
 
+def rematch_series(player_games: DataFrame) -> DataFrame:
+    """One row per run of two or more finished games in a row that a player had against one opponent."""
+    series = collapse_runs(
+        filter_valid(player_games, ["score", "end_dt"]),
+        ["username"],
+        ["end_dt", "game_url"],
+        ["opponent"],
+        sums={"points": "score"},
+        lasts={"last_game_url": "game_url", "last_score": "score"},
+    )
+    return project(
+        filter_valid(series, ["opponent"], "run_length > 1"),
+        "username",
+        "last_game_url",
+        "opponent",
+        "first_at AS first_end_dt",
+        "last_at AS last_end_dt",
+        "run_length AS games",
+        "points",
+        "last_score",
+    )
+
+
 def head_to_head(distinct_games: DataFrame) -> DataFrame:
     """The record between every two accounts that have finished a game against each other."""
     once = filter_valid(meetings(distinct_games), ["score"], "account < opponent")

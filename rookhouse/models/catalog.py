@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from rookhouse.models import activity, archives, games, moves, profiles
-from rookhouse.session import pin, side_by_side
+from rookhouse.session import side_by_side, stage
 from rookhouse.sources.files import Inputs
 
 
@@ -55,10 +55,10 @@ def read_raw_input(inputs: Inputs, model: Model, name: str) -> DataFrame:
 
 
 def derive_models(inputs: Inputs) -> dict[str, DataFrame]:
-    """All ten models without publishing any. The first layer is pinned, so that payloads are parsed once."""
+    """All ten models without publishing any. The first layer is staged, so that payloads are parsed once."""
 
     def parse(model: Model) -> tuple[str, DataFrame]:
-        return model.name, pin(model.build(*(read_raw_input(inputs, model, name) for name in model.inputs)))
+        return model.name, stage(model.build(*(read_raw_input(inputs, model, name) for name in model.inputs)))
 
     tables = dict(side_by_side(inputs.spark, parse, LAYERS[0]))
     for model in MODELS[len(tables) :]:

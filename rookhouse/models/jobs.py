@@ -12,8 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rookhouse.models import activity, archives, games, logs, moves, profiles
 from rookhouse.models.activity import GAP_SECONDS, PAD_SECONDS
-from rookhouse.models.derived import logins_from_raw, read_intervals
-from rookhouse.models.games import parse_games
+from rookhouse.models.derived import logins_from_raw, read_games, read_intervals
 from rookhouse.operators.documents import Field, FieldMapping
 from rookhouse.operators.frames import select_except, union_by_name
 from rookhouse.quality.checks import file_report, quality_report
@@ -40,33 +39,31 @@ def typed_games(spark: SparkSession, data_dir: str, store_dir: str | None = None
 
 def live_game_moves(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """The timeline of every live game, rebuilt forwards from the time left on the clocks."""
-    parsed = parse_games(Inputs(spark, data_dir).documents("raw_games"), moves="all")
+    parsed = read_games(Inputs(spark, data_dir), moves="all")
     return _publish("live_game_moves", moves.live_game_moves(parsed), store_dir)
 
 
 def daily_game_moves(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """The timeline of every daily game, rebuilt backwards from the time spent on each move."""
-    parsed = parse_games(Inputs(spark, data_dir).documents("raw_games"), moves="daily")
+    parsed = read_games(Inputs(spark, data_dir), moves="daily")
     return _publish("daily_game_moves", moves.daily_game_moves(parsed), store_dir)
 
 
 def game_moves(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """The timelines of live and daily games in one table."""
-    raw_games = Inputs(spark, data_dir).documents("raw_games")
-    daily = moves.daily_game_moves(parse_games(raw_games, moves="daily"))
-    live = moves.live_game_moves(parse_games(raw_games, moves="all"))
-    return _publish("game_moves", moves.game_moves(daily, live), store_dir)
+    parsed = read_games(Inputs(spark, data_dir), moves="all")
+    return _publish("game_moves", moves.all_game_moves(parsed), store_dir)
 
 
 def player_games(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Each stored game from the tracked player's side: colour, opponent, ratings and score."""
-    parsed = parse_games(Inputs(spark, data_dir).documents("raw_games"))
+    parsed = read_games(Inputs(spark, data_dir))
     return _publish("player_games", games.player_games(parsed), store_dir)
 
 
 def distinct_games(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """One row per real game, although a game between two tracked players is stored twice."""
-    parsed = parse_games(Inputs(spark, data_dir).documents("raw_games"))
+    parsed = read_games(Inputs(spark, data_dir))
     return _publish("distinct_games", games.distinct_games(parsed), store_dir)
 
 
@@ -105,13 +102,13 @@ def games_with_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def game_activity(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Live games as intervals and the player's own daily moves as points in time."""
-    parsed = parse_games(Inputs(spark, data_dir).documents("raw_games"), moves="daily")
+    parsed = read_games(Inputs(spark, data_dir), moves="daily")
     return _publish("game_activity", activity.game_activity(parsed), store_dir)
 
 
 def corrected_game_activity(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Game activity that matches names in any case and counts only daily moves really made."""
-    parsed = parse_games(Inputs(spark, data_dir).documents("raw_games"), moves="daily")
+    parsed = read_games(Inputs(spark, data_dir), moves="daily")
     return _publish("corrected_game_activity", activity.corrected_game_activity(parsed), store_dir)
 
 

@@ -7,7 +7,10 @@ warehouse are thus built without a shuffle, and the same code runs on streams.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rookhouse.functions.arrays import remaining_sums, running_sums, total
 from rookhouse.functions.chess import clock_to_duration, clock_to_seconds, seconds_to_clock
@@ -49,6 +52,7 @@ ORDERED_ROUNDS = f"filter(sort_array({_NUMBERED_ROUNDS}), played -> played.round
 # A time control of over 68 years is read as unknown, which keeps all sums of durations in range.
 _BASE_TIME = duration("try_cast(time_control_seconds AS INT)")
 _INCREMENT = duration("try_cast(time_control_increment_seconds AS INT)")
+_ROUND_THINKS = "zip_with(white_thinks, black_thinks, (white, black) -> white + black)"
 
 
 def was_played(move: str) -> str:
@@ -56,6 +60,10 @@ def was_played(move: str) -> str:
     return f"({move} != '{NO_MOVE}')"
 
 
+def _timed_only(rounds: str) -> str:
+    return f"filter({rounds}, played -> played.sides.white.clock IS NOT NULL)"
+
+
 def _readings(side: str) -> str:
     return f"transform(rounds.sides.{side}.clock, clock -> {clock_to_duration('clock')})"
 
@@ -65,9 +73,93 @@ def _round_start(place: str, time_before: str) -> str:
     return f"CASE WHEN {place} > 0 THEN start_dt + {time_before} WHEN get(rounds, 0).round <= 1 THEN start_dt END"
 
 
-def _explode_rounds(games: DataFrame, **timing: str) -> DataFrame:
-    """One row per element of ``rounds``, at ``place``; a game without any keeps one row of nulls."""
-    exploded = games.selectExpr("* EXCEPT (id)", "id AS game_id", "posexplode_outer(rounds) AS (place, played)")
+def _clock_losses(side: str) -> str:
+    before = f"IF(rounds[place].round = 1, base_time, get({side}_left, place - 1))"
+    return f"transform({side}_left, (after, place) -> coalesce({before} - after + increment, {NO_TIME}))"
+
+
+class _Timing(NamedTuple):
+    """How to time one kind of game: expressions for the game's row, then for each element of its ``rounds``."""
+
+    per_game: dict[str, str]
+    per_round: dict[str, str]
+
+
+def _forwards() -> _Timing:
+    """A live clock shows the time left, so a move took what its side's clock lost, plus the increment.
+
+    The last round runs to the end of the game, and whatever white didn't use of it is black's.
+    """
+    penultimate = f"try_element_at({_timed_only('rounds')}, -2)"
+    last_round_start = _round_start("last_place", total("slice(round_thinks, 1, greatest(last_place, 0))", NO_TIME))
+    per_game = {
+        "base_time": _BASE_TIME,
+        "increment": _INCREMENT,
+        "rounds": ORDERED_ROUNDS,
+        "last_place": "size(rounds) - 1",
+        "black_clock_before_last": f"{penultimate}.sides.black.clock",
+        "white_left": _readings("white"),
+        "black_left": _readings("black"),
+        "white_thinks": _clock_losses("white"),
+        "black_thinks": _clock_losses("black"),
+        "round_thinks": _ROUND_THINKS,
+        "elapsed": running_sums("round_thinks"),
+        # Stated apart from the running sums, which reports that only need durations can then skip.
+        "last_round_length": f"end_dt - {last_round_start}",
+    }
+
+    is_unread = "flag_last_round AND played.sides.black.clock IS NULL"
+    had_no_time = "black_move_duration_seconds = 0"
+    ran_down_to = f"{clock_to_seconds('black_clock_before_last')} - black_move_duration_seconds"
+    imputed_seconds = f"CAST({conditional(had_no_time, '0', ran_down_to)} AS DECIMAL(18,6))"
+    imputed_clock = conditional(had_no_time, f"'{STOPPED_CLOCK}'", seconds_to_clock("black_remaining_seconds"))
+    black_think = conditional("flag_last_round", "last_round_length - white_thinks[place]", "black_thinks[place]")
+    per_round = {
+        "round_start_dt": _round_start("place", "elapsed[place - 1]"),
+        "round_end_dt": conditional("flag_last_round", "end_dt", "round_start_dt + round_thinks[place]"),
+        "round_duration_seconds": seconds_between("round_start_dt", "round_end_dt"),
+        "white_move_duration_seconds": in_seconds("white_thinks[place]"),
+        "black_move_duration_seconds": in_seconds(black_think),
+        "white_remaining_seconds": in_seconds("white_left[place]"),
+        "black_remaining_seconds": conditional(is_unread, imputed_seconds, in_seconds("black_left[place]")),
+        "black_clock": conditional(is_unread, imputed_clock, "played.sides.black.clock"),
+    }
+    return _Timing(per_game, per_round)
+
+
+def _backwards() -> _Timing:
+    """A daily clock shows the time spent on the move, and only the end of a daily game can be relied on."""
+    per_game = {
+        "base_time": _BASE_TIME,
+        "rounds": conditional(IS_DAILY, _timed_only(ORDERED_ROUNDS)),
+        "last_place": "size(rounds) - 1",
+        "white_thinks": _readings("white"),
+        "black_thinks": f"transform({_readings('black')}, spent -> coalesce(spent, {NO_TIME}))",
+        "round_thinks": _ROUND_THINKS,
+        "until_end": remaining_sums("round_thinks"),
+    }
+    per_round = {
+        "round_start_dt": "end_dt - until_end[place]",
+        "round_end_dt": "round_start_dt + round_thinks[place]",
+        "round_duration_seconds": in_seconds("round_thinks[place]"),
+        "white_move_duration_seconds": in_seconds("white_thinks[place]"),
+        "black_move_duration_seconds": in_seconds("black_thinks[place]"),
+        "white_remaining_seconds": in_seconds("base_time - white_thinks[place]"),
+        "black_remaining_seconds": in_seconds("base_time - black_thinks[place]"),
+        "black_clock": f"coalesce(played.sides.black.clock, IF(flag_last_round, '{STOPPED_CLOCK}', NULL))",
+    }
+    return _Timing(per_game, per_round)
+
+
+def _by_time_class(live: dict[str, str], daily: dict[str, str]) -> dict[str, str]:
+    return {name: conditional(IS_DAILY, daily.get(name, "NULL"), live.get(name, "NULL")) for name in live | daily}
+
+
+def _timeline(games: DataFrame, timing: _Timing) -> DataFrame:
+    """One row per round, beside its game's columns; a game without rounds keeps one row of nulls."""
+    exploded = project(games, "*", **timing.per_game).selectExpr(
+        "* EXCEPT (id)", "id AS game_id", "posexplode_outer(rounds) AS (place, played)"
+    )
     return project(
         exploded,
         "*",
@@ -77,95 +169,19 @@ def _explode_rounds(games: DataFrame, **timing: str) -> DataFrame:
         flag_last_round="place = last_place",
         white_move="played.sides.white.move",
         white_clock="played.sides.white.clock",
-        black_move=f"coalesce(played.sides.black.move, IF(place = last_place, '{NO_MOVE}', NULL))",
-        **timing,
+        black_move=f"coalesce(played.sides.black.move, IF(flag_last_round, '{NO_MOVE}', NULL))",
+        **timing.per_round,
     )
 
 
 def forward_timeline(games: DataFrame) -> DataFrame:
-    """Every round of the live games, timed forwards from the start. All game columns are kept.
-
-    A live clock shows the time left, so a move took what its side's clock lost, plus the increment.
-    The last round runs to the end of the game, and whatever white didn't use of it is black's.
-    """
-
-    def thinks(side: str) -> str:
-        before = f"IF(rounds[place].round = 1, base_time, get({side}_left, place - 1))"
-        return f"transform({side}_left, (after, place) -> coalesce({before} - after + increment, {NO_TIME}))"
-
-    penultimate = "try_element_at(filter(rounds, played -> played.sides.white.clock IS NOT NULL), -2)"
-    sequences = project(
-        games.where(IS_LIVE),
-        "*",
-        base_time=_BASE_TIME,
-        increment=_INCREMENT,
-        rounds=ORDERED_ROUNDS,
-        last_place="size(rounds) - 1",
-        black_clock_before_last=f"{penultimate}.sides.black.clock",
-        white_left=_readings("white"),
-        black_left=_readings("black"),
-        white_thinks=thinks("white"),
-        black_thinks=thinks("black"),
-        round_thinks="zip_with(white_thinks, black_thinks, (white, black) -> white + black)",
-        elapsed=running_sums("round_thinks"),
-        # Stated apart from the running sums, which reports that only need durations can then skip.
-        last_round_length=f"end_dt - {_round_start('last_place', total('slice(round_thinks, 1, last_place)', NO_TIME))}",
-    )
-
-    is_last = "place = last_place"
-    unread = f"{is_last} AND played.sides.black.clock IS NULL"
-    no_time_for_black = "black_move_duration_seconds = 0"
-    ran_down = f"{clock_to_seconds('black_clock_before_last')} - black_move_duration_seconds"
-    return _explode_rounds(
-        sequences,
-        round_start_dt=_round_start("place", "elapsed[place - 1]"),
-        round_end_dt=conditional(is_last, "end_dt", "round_start_dt + round_thinks[place]"),
-        round_duration_seconds=seconds_between("round_start_dt", "round_end_dt"),
-        white_move_duration_seconds=in_seconds("white_thinks[place]"),
-        black_move_duration_seconds=in_seconds(
-            conditional(is_last, "last_round_length - white_thinks[place]", "black_thinks[place]")
-        ),
-        white_remaining_seconds=in_seconds("white_left[place]"),
-        black_remaining_seconds=conditional(
-            unread,
-            f"CAST({conditional(no_time_for_black, '0', ran_down)} AS DECIMAL(18,6))",
-            in_seconds("black_left[place]"),
-        ),
-        black_clock=conditional(
-            unread,
-            conditional(no_time_for_black, f"'{STOPPED_CLOCK}'", seconds_to_clock("black_remaining_seconds")),
-            "played.sides.black.clock",
-        ),
-    )
+    """Every round of the live games, timed forwards from the start. All game columns are kept."""
+    return _timeline(games.where(IS_LIVE), _forwards())
 
 
 def backward_timeline(games: DataFrame) -> DataFrame:
-    """The timed rounds of the daily games, counted back from the end. All game columns are kept.
-
-    A daily clock shows the time spent on the move, and a daily game's stated start is unreliable.
-    Other games pass through as one row without a round.
-    """
-    sequences = project(
-        games,
-        "*",
-        rounds=conditional(IS_DAILY, f"filter({ORDERED_ROUNDS}, played -> played.sides.white.clock IS NOT NULL)"),
-        last_place="size(rounds) - 1",
-        white_thinks=_readings("white"),
-        black_thinks=f"transform({_readings('black')}, spent -> coalesce(spent, {NO_TIME}))",
-        round_thinks="zip_with(white_thinks, black_thinks, (white, black) -> white + black)",
-        until_end=remaining_sums("round_thinks"),
-    )
-    return _explode_rounds(
-        sequences,
-        black_clock=f"coalesce(played.sides.black.clock, IF(place = last_place, '{STOPPED_CLOCK}', NULL))",
-        round_start_dt="end_dt - until_end[place]",
-        round_end_dt="round_start_dt + round_thinks[place]",
-        round_duration_seconds=in_seconds("round_thinks[place]"),
-        white_move_duration_seconds=in_seconds("white_thinks[place]"),
-        black_move_duration_seconds=in_seconds("black_thinks[place]"),
-        white_remaining_seconds=in_seconds(f"{_BASE_TIME} - white_thinks[place]"),
-        black_remaining_seconds=in_seconds(f"{_BASE_TIME} - black_thinks[place]"),
-    )
+    """The timed rounds of the daily games, counted back from the end. Any other game stays one row."""
+    return _timeline(games, _backwards())
 
 
 def live_game_moves(games: DataFrame) -> DataFrame:
@@ -183,6 +199,10 @@ def game_moves(daily_moves: DataFrame, live_moves: DataFrame) -> DataFrame:
     return union_by_name([daily_moves, live_moves])
 
 
-def named_game_moves(games: DataFrame) -> DataFrame:
-    """All timed rounds, with the player named on live ones too."""
-    return game_moves(daily_game_moves(games), project(forward_timeline(games).where(IS_TIMED), *MOVE_COLUMNS))
+def all_game_moves(games: DataFrame, name_live_players: bool = False) -> DataFrame:
+    """The same rows in one pass over the games, optionally with the player named on live rounds too."""
+    timing = _Timing(*map(_by_time_class, _forwards(), _backwards()))
+    rounds = project(_timeline(games.where("time_class IS NOT NULL"), timing).where(IS_TIMED), *MOVE_COLUMNS, "time_class")
+    if not name_live_players:
+        rounds = rounds.withColumn("username", F.expr(conditional(IS_DAILY, "username")))
+    return rounds.drop("time_class")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from rookhouse.operators.frames import filter_valid, over, project, summarize
 from rookhouse.operators.joins import lookup
-from rookhouse.session import pin
+from rookhouse.session import pin, stage
 
 
 def top_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int, rank: str) -> DataFrame:
@@ -35,7 +35,8 @@ def flag_latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str], flag
 def flag_extremes(rows: DataFrame, keys: Sequence[str], time: str, first: str, last: str) -> DataFrame:
     """Flag the rows at each key's least and greatest time. Ties are all flagged; no time gives null.
 
-    The bounds are joined back on key and time together, which spreads a busy key over the cluster.
+    If the bounds are too many to broadcast, they are joined back on key and time together, which
+    spreads a busy key over the cluster.
     """
     bounds = summarize(filter_valid(rows, [time]), keys, _least=f"min({time})", _greatest=f"max({time})")
     marks = project(bounds, "*", **{time: "explode(array_distinct(array(_least, _greatest)))"})
@@ -43,4 +44,4 @@ def flag_extremes(rows: DataFrame, keys: Sequence[str], time: str, first: str, l
         first: f"IF({time} IS NULL, NULL, {time} <=> _least)",
         last: f"IF({time} IS NULL, NULL, {time} <=> _greatest)",
     }
-    return project(lookup(rows, marks, [*keys, time]), "* EXCEPT (_least, _greatest)", **flags)
+    return project(lookup(rows, stage(marks), [*keys, time]), "* EXCEPT (_least, _greatest)", **flags)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from rookhouse.operators.frames import project, summarize, union_by_name
 from rookhouse.operators.iteration import fixed_point, write_step
 from rookhouse.operators.joins import lookup
-from rookhouse.session import scratch_folder
+from rookhouse.session import scratch_folder, stage
 
 
 def _large_star(links: DataFrame) -> DataFrame:
@@ -35,7 +35,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     every component is a star. That takes about log n steps even on a chain, and never adds links.
     """
     ordered = project(edges.where("source != target"), high="greatest(source, target)", low="least(source, target)")
-    links, _ = write_step(ordered.distinct())
+    links = stage(ordered.distinct())
     steps, steps_at_rest = cycle([_large_star, _small_star]), 0
     while steps_at_rest < 2:
         rewired = summarize(next(steps)(links), ["high", "low"], moved="any(moved)")
@@ -52,7 +52,7 @@ def shortest_hops(edges: DataFrame, origins: DataFrame) -> DataFrame:
     level can only touch the two before it, so the nodes visited earlier are not read again.
     """
     levels = scratch_folder(edges.sparkSession)
-    frontier, _ = write_step(project(origins, "node", via="nullif(node, node)"), f"{levels}/hops=0")
+    frontier = stage(project(origins, "node", via="nullif(node, node)"), f"{levels}/hops=0")
     behind = frontier
     for hops in count(1):
         leaving = lookup(edges, project(frontier, source="node"), ["source"], "left_semi")
@@ -72,11 +72,11 @@ def page_rank(edges: DataFrame, damping: float, relative_error: float) -> DataFr
     x = 1 + damping * (x passed along the edges), so that is solved and then normalised. If no
     residual exceeds e, each x is within a share e of its true value, and each rank within about 2e.
     """
-    links, _ = write_step(summarize(edges, ["source", "target"], weight="sum(weight)"))
+    links = stage(summarize(edges, ["source", "target"], weight="sum(weight)"))
     ends = links.selectExpr("stack(2, source, 0L, weight, target, weight, 0L) AS (node, weight_in, weight_out)")
-    nodes, _ = write_step(summarize(ends, ["node"], weight_in="sum(weight_in)", weight_out="sum(weight_out)"))
+    nodes = stage(summarize(ends, ["node"], weight_in="sum(weight_in)", weight_out="sum(weight_out)"))
     with_totals = lookup(links, project(nodes, "node AS source", "weight_out"), ["source"])
-    shares, _ = write_step(project(with_totals, "source", "target", share="weight / weight_out"))
+    shares = stage(project(with_totals, "source", "target", share="weight / weight_out"))
 
     def pass_on(values: DataFrame) -> DataFrame:
         """Two hops, which halves the number of steps to write; a node that gets nothing in the first is worth 1."""

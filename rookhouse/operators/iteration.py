@@ -11,22 +11,21 @@ from pyspark.sql import functions as F
 
 from rookhouse.functions.arrays import total
 from rookhouse.operators.frames import named, project, summarize
-from rookhouse.session import scratch_folder
+from rookhouse.session import stage
 
 _REMEMBERED_STEPS = 8
 _MAX_STEPS = 1000
 
 
 def write_step(rows: DataFrame, location: str | None = None, /, **measures: str) -> tuple[DataFrame, dict[str, Any]]:
-    """Write one step to the shared folder; return it read back, with aggregates measured on the way.
+    """Stage one step, and return it with the named aggregates, which are measured as it is written.
 
-    That cuts the lineage, survives lost executors, and gives the next step's joins a true size
-    where a checkpoint would hand on an estimate that compounds from step to step.
+    That cuts the lineage and survives lost executors. A checkpoint would too, but it hands on a
+    size estimate that compounds from step to step.
     """
-    spark, observation = rows.sparkSession, Observation()
-    location = location or scratch_folder(spark)
-    (rows.observe(observation, *map(F.expr, named(measures))) if measures else rows).write.parquet(location)
-    return spark.read.schema(rows.schema).parquet(location), observation.get if measures else {}
+    observation = Observation()
+    staged = stage(rows.observe(observation, *map(F.expr, named(measures))), location)
+    return staged, observation.get
 
 
 def _mixing_weights(products: np.ndarray) -> np.ndarray:

@@ -12,6 +12,7 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 from rookhouse.operators.frames import project
 from rookhouse.operators.iteration import write_step
 from rookhouse.operators.joins import lookup
+from rookhouse.session import stage
 
 BLOCK_ROWS = 20_000
 
@@ -54,10 +55,10 @@ def replay(
     starts = None
     if measured["last"]:
         followed = project(blocked.where(f"({number} - 1) % {block_rows} = 0"), *keys, _block="_block - 1")
-        feeding, _ = write_step(lookup(blocked, followed.where("_block >= 0"), block, "left_semi"))
+        feeding = stage(lookup(blocked, followed.where("_block >= 0"), block, "left_semi"))
         settled = False
         while not settled:
             ends = run(feeding, starts).where(f"{number} % {block_rows} = 0")
-            previous, (starts, _) = starts, write_step(project(ends, *keys, _block="_block + 1", _start=result))
+            previous, starts = starts, stage(project(ends, *keys, _block="_block + 1", _start=result))
             settled = previous is not None and starts.exceptAll(previous).isEmpty()
     return run(blocked, starts).drop("_block", "_start")

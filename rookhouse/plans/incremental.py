@@ -13,7 +13,7 @@ from rookhouse.models.derived import logins_from_raw
 from rookhouse.models.games import parse_games
 from rookhouse.operators.frames import project, union_distinct
 from rookhouse.operators.joins import lookup
-from rookhouse.session import pin
+from rookhouse.session import pin, stage
 from rookhouse.sources.store import Table
 
 
@@ -29,7 +29,7 @@ def refresh_sessions(table: Table, raw_games: DataFrame, raw_player: DataFrame,
     Each changed session is an ``insert``, ``update`` or ``delete``. All are applied in one step, and
     a second refresh finds none.
     """
-    affected = pin(union_distinct(project(rows.where(is_new), "username") for rows in (raw_games, raw_player)))
+    affected = stage(union_distinct(project(rows.where(is_new), "username") for rows in (raw_games, raw_player)))
 
     def of_affected(rows: DataFrame) -> DataFrame:
         return lookup(rows, affected, ["username"], "left_semi")

@@ -6,13 +6,16 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
+from rookhouse.functions.text import literal
 from rookhouse.functions.times import seconds_between, utc_date, utc_timestamp
 from rookhouse.ingest.snapshots import POLL_SECONDS
 from rookhouse.models.archives import listed_archives
 from rookhouse.models.logs import distinct_polls
-from rookhouse.operators.frames import filter_valid, project, summarize, union_by_name
+from rookhouse.operators.frames import filter_valid, over, project, summarize, union_by_name, union_selected
+from rookhouse.operators.joins import lookup
 from rookhouse.operators.ordered import distribution, exact_percentile
 from rookhouse.operators.runs import collapse_runs
+from rookhouse.session import stage
 
 
 def poll_outages(logs: Mapping[str, DataFrame]) -> DataFrame:
@@ -38,10 +41,14 @@ def poll_outages(logs: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def _stored_months(raw_games: DataFrame) -> DataFrame:
+    return project(raw_games, "username", archive_month=f"trunc({utc_date('end_time_utc')}, 'MONTH')")
+
+
 def archive_coverage(raw_archives: DataFrame, raw_games: DataFrame) -> DataFrame:
     """Per player and month: ``covered``, listed by the site but ``missing`` here, or stored but ``unlisted``."""
     listed = project(listed_archives(raw_archives, prefer_success=True), "username", "archive_month", stored="false")
-    stored = project(raw_games, "username", archive_month=f"trunc({utc_date('end_time_utc')}, 'MONTH')", stored="true")
+    stored = project(_stored_months(raw_games), "*", stored="true")
     return summarize(
         filter_valid(union_by_name([listed, stored]), ["archive_month"]),
         ["username", "archive_month"],
@@ -66,3 +73,56 @@ def ingest_lag(raw_games: DataFrame) -> DataFrame:
         p95_seconds=exact_percentile("lag_seconds", 95),
         max_seconds="max(lag_seconds)",
     )
+
+
+def backfill_plan(raw_archives: DataFrame, raw_games: DataFrame, players: DataFrame) -> DataFrame:
+    """The archive URLs of tracked players for whose month no game is stored, newest first per player."""
+    month = ["username", "archive_month"]
+    listed = filter_valid(listed_archives(raw_archives, prefer_success=True), ["archive_month"])
+    urls = summarize(listed, month, archive_url="min(archive_url)").join(players, "username", "left_semi")
+    missing = urls.join(_stored_months(raw_games).distinct(), month, "left_anti")
+    return project(missing, "*", priority=f"row_number() {over(['username'], ['archive_month DESC'])}")
+
+
+def source_freshness(logs: Mapping[str, DataFrame], players: DataFrame, max_age_seconds: int) -> DataFrame:
+    """Per tracked player and log, the last answer and its age at that log's newest poll of anyone.
+
+    The ``status`` is ``fresh``, ``stale`` beyond the allowed age, ``never_answered`` or ``never_polled``.
+    """
+    polls = union_selected(logs, ["username", "ingested_at_utc", "payload IS NOT NULL AS answered"], "log_name")
+    expected = project(players, "username", tracked="true", log_name=f"explode(array({', '.join(map(literal, logs))}))")
+    feeds = summarize(
+        union_by_name([polls, expected]),
+        ["username", "log_name"],
+        tracked="any(tracked)",
+        last_poll_at="max(ingested_at_utc)",
+        last_answer_at="max(ingested_at_utc) FILTER (WHERE answered)",
+    )
+    return project(
+        lookup(feeds.where("tracked"), summarize(polls, ["log_name"], newest_at="max(ingested_at_utc)"), ["log_name"]),
+        "* EXCEPT (tracked, newest_at)",
+        age_seconds=seconds_between(utc_timestamp("last_answer_at"), utc_timestamp("newest_at")),
+        status=f"""CASE WHEN last_poll_at IS NULL THEN 'never_polled' WHEN last_answer_at IS NULL THEN 'never_answered'
+                        WHEN age_seconds > {max_age_seconds} THEN 'stale' ELSE 'fresh' END""",
+    )
+
+
+def stats_reconciliation(player_stats: DataFrame, games: DataFrame) -> DataFrame:
+    """Per player and time class, how far the site's own tally of games grew against the games stored.
+
+    The period runs from the first complete statistics poll, excluded, to the last. A positive
+    ``missing_games`` points at games that a high-water mark skipped.
+    """
+    series = ["username", "time_class"]
+    tallies = filter_valid(project(player_stats, "*", tally="try_add(try_add(wins, losses), draws)"), ["tally"])
+    periods = summarize(
+        tallies,
+        series,
+        from_dt="min(ingested_dt)",
+        until_dt="max(ingested_dt)",
+        reported_games="try_subtract(max_by(tally, ingested_dt), min_by(tally, ingested_dt))",
+    )
+    periods = stage(periods.where("from_dt < until_dt"))
+    within = lookup(project(games, *series, "end_dt"), periods, series, "inner").where("end_dt > from_dt AND end_dt <= until_dt")
+    counted = summarize(union_by_name([within, periods]), periods.columns, stored_games="count(end_dt)")
+    return project(counted, "*", missing_games="reported_games - stored_games")

@@ -8,10 +8,13 @@ from rookhouse.functions.times import seconds_between
 from rookhouse.models.moves import IS_TIMED, forward_timeline
 from rookhouse.models.profiles import POLL_KEY
 from rookhouse.operators.frames import project, summarize, union_selected
+from rookhouse.operators.joins import lookup
 from rookhouse.quality.checks import check_not_null, check_unique
 from rookhouse.session import pin
 from rookhouse.sources.schemas import GAME_KEY
 
+_SHARED_FIELDS = ("uuid", "end_dt", "time_class", "result", "white_elo", "black_elo", "white_accuracy", "black_accuracy")
+
 
 def failing_keys(games: DataFrame, raw_player: DataFrame, raw_archives: DataFrame) -> DataFrame:
     """One row per check and failing key; the key columns that a check doesn't use are null."""
@@ -46,3 +49,21 @@ def timeline_audit(games: DataFrame) -> DataFrame:
     )
     is_sound = "coalesce(finished AND missing_rounds = 0 AND negative_moves = 0 AND unexplained_seconds = 0, false)"
     return project(per_game, "* EXCEPT (game_seconds, finished)", is_sound=is_sound)
+
+
+def copy_conflicts(games: DataFrame, raw_games: DataFrame) -> DataFrame:
+    """One row per real game and field on which its stored copies disagree, a missing value included.
+
+    The raw table's keys tell which of the parsed ``games`` are stored more than once.
+    """
+    values = ", ".join(f"'{field}', CAST({field} AS STRING)" for field in _SHARED_FIELDS)
+    repeated = lookup(games, check_unique(raw_games, ["game_url"]), ["game_url"], "left_semi")
+    compared = summarize(
+        repeated.selectExpr("game_url", f"stack({len(_SHARED_FIELDS)}, {values}) AS (field, value)"),
+        ["game_url", "field"],
+        copies="count(*)",
+        copies_with_value="count(value)",
+        least_value="min(value)",
+        greatest_value="max(value)",
+    )
+    return compared.where("least_value != greatest_value OR copies_with_value BETWEEN 1 AND copies - 1")

@@ -7,8 +7,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rookhouse.functions.times import DAY
+from rookhouse.ingest.roster import tracked_players
 from rookhouse.models.catalog import derive_models
-from rookhouse.models.games import parse_games
+from rookhouse.models.derived import read_games
+from rookhouse.models.logs import typed_player_stats
 from rookhouse.quality import checks, feeds, games, payloads
 from rookhouse.quality.declared import GAME_RATIO_CHECKS, MODEL_CHECKS
 from rookhouse.sources.files import Inputs
@@ -27,21 +30,21 @@ def quality_report(spark: SparkSession, data_dir: str, store_dir: str | None = N
 
 def ratio_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The checks on typed games whose share of bad rows is over its limit."""
-    typed = parse_games(Inputs(spark, data_dir).documents("raw_games"))
+    typed = read_games(Inputs(spark, data_dir))
     return checks.check_ratios({"typed_games": typed}, GAME_RATIO_CHECKS)
 
 
 def failing_keys(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Write the keys behind failed not-null and uniqueness checks, for inspection."""
     inputs = Inputs(spark, data_dir)
-    typed = parse_games(inputs.documents("raw_games"))
+    typed = read_games(inputs)
     keys = games.failing_keys(typed, inputs.table("raw_player"), inputs.table("raw_archives"))
     return Store(spark, store_dir).report("failing_keys").replace(keys)
 
 
 def timeline_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the rebuilt timeline of each live game can be trusted."""
-    return games.timeline_audit(parse_games(Inputs(spark, data_dir).documents("raw_games"), moves="all"))
+    return games.timeline_audit(read_games(Inputs(spark, data_dir), moves="all"))
 
 
 def strict_cast_audit(spark: SparkSession, data_dir: str, store_dir: str | None = None, strict: bool = False) -> DataFrame:
@@ -70,3 +73,28 @@ def archive_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, how long games took to reach the store."""
     return feeds.ingest_lag(Inputs(spark, data_dir).table("raw_games"))
+
+
+def backfill_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archives to fetch so that every month listed for a tracked player has stored games."""
+    inputs = Inputs(spark, data_dir)
+    players = tracked_players(inputs.table("roster"))
+    return feeds.backfill_plan(inputs.table("raw_archives"), inputs.table("raw_games"), players)
+
+
+def source_freshness(spark: SparkSession, data_dir: str, max_age_seconds: int = 7 * DAY) -> DataFrame:
+    """Which feeds of which tracked players have gone stale, or have never delivered."""
+    inputs = Inputs(spark, data_dir)
+    return feeds.source_freshness(inputs.logs(), tracked_players(inputs.table("roster")), max_age_seconds)
+
+
+def stats_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The growth of the site's own game tallies against the games stored, to find missed games."""
+    inputs = Inputs(spark, data_dir)
+    return feeds.stats_reconciliation(typed_player_stats(inputs.table("raw_player_stats")), read_games(inputs))
+
+
+def copy_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the copies of a game between two tracked players disagree."""
+    inputs = Inputs(spark, data_dir)
+    return games.copy_conflicts(read_games(inputs), inputs.table("raw_games"))

@@ -1,0 +1,8 @@
+-- uses: typed_games
+SELECT game_url, field, count(*) AS copies, count(value) AS copies_with_value,
+    min(value) AS least_value, max(value) AS greatest_value
+FROM (SELECT CAST(COLUMNS(*) AS VARCHAR) FROM typed_games)
+UNPIVOT INCLUDE NULLS (
+    value FOR field IN (uuid, end_dt, time_class, result, white_elo, black_elo, white_accuracy, black_accuracy))
+GROUP BY game_url, field
+HAVING count(DISTINCT [value]) > 1

@@ -67,6 +67,17 @@ def pin(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stage(rows: DataFrame, location: str | None = None) -> DataFrame:
+    """Like :func:`pin`, but as Parquet, which Spark does not clean up by itself.
+
+    Readers can then skip columns, and joins know the true size: a staged table that turns out small
+    is broadcast before the other side has been shuffled.
+    """
+    location = location or scratch_folder(rows.sparkSession)
+    rows.write.parquet(location)
+    return rows.sparkSession.read.schema(rows.schema).parquet(location)
+
+
 def side_by_side(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Submit the Spark jobs of a few independent tables together, so that none leaves cores idle."""
     items = list(items)

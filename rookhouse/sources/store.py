@@ -17,13 +17,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from rookhouse.operators.frames import no_rows, project, summarize
+from rookhouse.operators.iteration import write_step
 from rookhouse.operators.joins import lookup
-from rookhouse.session import pin, scratch_folder
+from rookhouse.session import scratch_folder
 from rookhouse.sources.paths import Folder
 from rookhouse.sources.schemas import TABLES
 
 Notes = Mapping[str, Any]
 
+_SMALL_FILE_BYTES = 16 * 1024 * 1024
+
 
 class ConstraintError(ValueError):
     """Rows break a table's required columns or its key; the table was left as it was."""
@@ -36,6 +39,11 @@ class _Version(NamedTuple):
     notes: dict
 
 
+def _relative(file: str) -> str:
+    """A data file's path within its table."""
+    return "/".join(file.split("/")[-2:])
+
+
 class Table:
     """One table of the store.
 
@@ -67,7 +75,7 @@ class Table:
         current = self._current()
         if not current.number:
             raise FileNotFoundError(f"No table has been written at {self._folder.location}.")
-        return self._scan(current.schema, current.paths)
+        return self._scan(current)
 
     def read_or_empty(self, schema: StructType) -> DataFrame:
         """The current rows, or none in the given schema if nothing has been written yet."""
@@ -75,41 +83,40 @@ class Table:
 
     def replace(self, rows: DataFrame, notes: Notes | None = None) -> DataFrame:
         """Make ``rows`` the whole table, discarding its earlier schema and notes, and read it back."""
-        return self._publish(self._current()._replace(schema=None, paths=[], notes={}), rows, notes)
+        blank = _Version(self._current().number, None, [], {})
+        return self._publish(self._with_rows(blank, rows), notes)
 
     def append(self, rows: DataFrame, notes: Notes | None = None) -> DataFrame:
         """Add ``rows``, all of them or none, and read the table back."""
-        if self._key:
-            raise ConstraintError("A keyed table is added to by upsert, which keeps the key unique.")
-        return self._publish(self._current(), rows, notes)
+        self._require_no_key()
+        return self._publish(self._with_rows(self._current(), rows), notes)
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str], notes: Notes | None = None) -> DataFrame:
-        """Add ``rows`` in place of all stored rows with the same keys, and read the table back."""
-        if not self.exists():
-            return self.replace(rows, notes)
-        rows = pin(rows)
-        return self.exchange(rows.select(*keys), rows, notes)
+    def upsert(self, rows: DataFrame, notes: Notes | None = None) -> DataFrame:
+        """Add ``rows`` in place of the stored rows with the same key, and read the table back."""
+        if not self._key:
+            raise ConstraintError("Only a table with a key can be upserted.")
+        current = self._current()
+        batch = self._with_rows(current._replace(paths=[]), rows)
+        kept = self._paths_without(current, self._scan(batch).select(*self._key))
+        return self._publish(batch._replace(paths=kept + batch.paths), notes)
 
     def exchange(self, outgoing: DataFrame, incoming: DataFrame, notes: Notes | None = None) -> DataFrame:
-        """In one step, remove the rows that equal a row of ``outgoing`` in its columns and add ``incoming``.
-
-        One scan of those columns finds the files that hold such a row. Only they are rewritten.
-        """
-        current, keys = self._current(), outgoing.columns
-        if not current.number:
-            return self._publish(current, incoming, notes)
-        stored = self._scan(current.schema, current.paths)
-        located = lookup(project(stored, *keys, file="_metadata.file_path"), outgoing, keys, "left_semi")
-        touched = {self._relative(row.file) for row in located.select("file").distinct().collect()}
-        if touched:
-            survivors = lookup(self._scan(current.schema, sorted(touched)), outgoing, keys, "left_anti")
-            incoming = survivors.unionByName(incoming)
-            current = current._replace(paths=sorted(set(map(self._relative, stored.inputFiles())) - touched))
-        return self._publish(current, incoming, notes)
+        """In one step, remove the rows that equal a row of ``outgoing`` in its columns and add ``incoming``."""
+        self._require_no_key()
+        current = self._current()
+        remainder = current._replace(paths=self._paths_without(current, outgoing))
+        return self._publish(self._with_rows(remainder, incoming), notes)
 
     def compact(self) -> DataFrame:
-        """Rewrite the many small files that frequent writes leave into few, keeping rows and notes."""
-        return self._publish(self._current()._replace(paths=[]), self.read().hint("rebalance"), None)
+        """Merge the small files that frequent writes leave behind. Rows, notes and large files stay."""
+        current = self._current()
+        sized = project(self.read(), file="_metadata.file_path", size="_metadata.file_size")
+        large = {_relative(row.file) for row in sized.where(f"size >= {_SMALL_FILE_BYTES}").distinct().collect()}
+        small = sorted(self._files(current) - large)
+        if len(small) < 2:
+            return self._scan(current)
+        merged = self._write(current, self._scan(current._replace(paths=small)).hint("rebalance"))
+        return self._publish(current._replace(paths=[*sorted(large), merged]), None)
 
     def unused_folders(self) -> list[str]:
         """Folders without a current row, which an operator may expire while no job is running."""
@@ -122,23 +129,54 @@ class Table:
             return _Version(0, None, [], {})
         return _Version(**json.loads(self._folder.read_text(f"_versions/{name}")))
 
-    def _scan(self, schema: dict, paths: Sequence[str]) -> DataFrame:
-        reader = self._spark.read.schema(StructType.fromJson(schema))
-        return reader.parquet(*(self._folder / path for path in paths))
+    def _scan(self, version: _Version) -> DataFrame:
+        reader = self._spark.read.schema(StructType.fromJson(version.schema))
+        return reader.parquet(*(self._folder / path for path in version.paths))
+
+    def _files(self, version: _Version) -> set[str]:
+        return set(map(_relative, self._scan(version).inputFiles()))
+
+    def _write(self, base: _Version, rows: DataFrame) -> str:
+        """Write rows to a new folder, where no reader sees them yet, and return its name."""
+        name = f"rows-{base.number + 1:08d}-{uuid.uuid4().hex[:12]}"
+        rows.write.parquet(self._folder / name)
+        return name
 
-    def _publish(self, base: _Version, rows: DataFrame, notes: Notes | None) -> DataFrame:
+    def _with_rows(self, base: _Version, rows: DataFrame) -> _Version:
+        """An unpublished version that also holds ``rows``, provided that they meet the constraints."""
         schema = base.schema or rows.schema.jsonValue()
         expected = {field.name: field.dataType.simpleString() for field in StructType.fromJson(schema)}
         if dict(rows.dtypes) != expected:
             raise ConstraintError(f"{self._folder.location} has the columns {expected}, not {rows.dtypes}.")
-        number = base.number + 1
-        added = f"rows-{number:08d}-{uuid.uuid4().hex[:12]}"
-        rows.write.parquet(self._folder / added)
+        added = base._replace(schema=schema, paths=[self._write(base, rows)])
         if self._required or self._key:
-            self._enforce_constraints(self._scan(schema, [added]))
-        version = _Version(number, schema, [*base.paths, added], {**base.notes, **(notes or {})})
-        self._folder.publish_text(f"_versions/{number:08d}.json", json.dumps(version._asdict()))
-        return self._scan(schema, version.paths)
+            self._enforce_constraints(self._scan(added))
+        return added._replace(paths=base.paths + added.paths)
+
+    def _paths_without(self, version: _Version, outgoing: DataFrame) -> list[str]:
+        """Where the version's rows are once those matching ``outgoing`` are gone.
+
+        One scan of the matching columns finds the files that hold such a row. Only they are rewritten.
+        """
+        if not version.paths:
+            return []
+        keys = outgoing.columns
+        stored = project(self._scan(version), *keys, _file="_metadata.file_path")
+        matched, found = write_step(lookup(stored, outgoing, keys, "left_semi"), files="to_json(collect_set(_file))")
+        touched = set(map(_relative, json.loads(found["files"])))
+        if not touched:
+            return version.paths
+        survivors = lookup(self._scan(version._replace(paths=sorted(touched))), matched, keys, "left_anti")
+        return [*sorted(self._files(version) - touched), self._write(version, survivors)]
+
+    def _publish(self, draft: _Version, notes: Notes | None) -> DataFrame:
+        version = draft._replace(number=draft.number + 1, notes={**draft.notes, **(notes or {})})
+        self._folder.publish_text(f"_versions/{version.number:08d}.json", json.dumps(version._asdict()))
+        return self._scan(version)
+
+    def _require_no_key(self) -> None:
+        if self._key:
+            raise ConstraintError("A table with a key is changed by upsert, which keeps the key unique.")
 
     def _enforce_constraints(self, written: DataFrame) -> None:
         unfilled = " OR ".join(f"{column} IS NULL" for column in (*self._required, *self._key))
@@ -150,10 +188,6 @@ class Table:
             rule = f"required {list(self._required)}, unique {list(self._key)}"
             raise ConstraintError(f"Refused rows for {self._folder.location} ({rule}), such as {example[0]}.")
 
-    @staticmethod
-    def _relative(file: str) -> str:
-        return "/".join(file.split("/")[-2:])
-
 
 class Store:
     """The folder that holds everything the jobs write. Without a location, a new scratch folder."""
@@ -167,9 +201,9 @@ class Store:
         spec = TABLES[f"raw_{name}"]
         return Table(self.spark, f"{self.location}/raw/{name}", spec.required, spec.key)
 
-    def model(self, name: str) -> Table:
-        """A table derived from the raw ones."""
-        return Table(self.spark, f"{self.location}/models/{name}")
+    def model(self, name: str, key: Sequence[str] = ()) -> Table:
+        """A table derived from the raw ones; it needs a ``key`` only to be upserted."""
+        return Table(self.spark, f"{self.location}/models/{name}", key=key)
 
     def report(self, name: str) -> Table:
         """The findings of a check, kept for inspection."""
@@ -179,6 +213,12 @@ class Store:
         """A table that steers ingestion, such as the roster."""
         return Table(self.spark, f"{self.location}/control/{name}")
 
+    def tables(self) -> dict[str, Table]:
+        """Every table that has been written, by its path within the store."""
+        folder = Folder(self.spark, self.location)
+        paths = [f"{area}/{name}" for area in ("raw", "models", "reports", "control") for name in folder.names(f"{area}/*")]
+        return {path: table for path in paths if (table := Table(self.spark, folder / path)).exists()}
+
     def stream_checkpoint(self, name: str) -> str:
         """Where a stream keeps its progress and state."""
         return f"{self.location}/streams/{name}"

@@ -13,7 +13,7 @@ from rookhouse.operators.joins import lookup
 from rookhouse.operators.ordered import greatest_before
 from rookhouse.operators.slices import range_slice
 from rookhouse.session import pin, side_by_side
-from rookhouse.sources.schemas import GAME_KEY, LOGS
+from rookhouse.sources.schemas import LOGS
 from rookhouse.sources.store import Store, Table
 from rookhouse.streaming.sinks import Batch
 
@@ -74,4 +74,4 @@ def fold_games(batch: Batch, players: DataFrame, games_table: Table, ledger: Tab
     if not batch.is_in(games_table):
         marks = project(ledger.read().where(f"batch = {this_batch}"), "seq", "high_water_mark")
         accepted = lookup(games, marks, ["seq"], "inner").where(is_in_range())
-        games_table.upsert(shape_game_rows(accepted), GAME_KEY, batch.receipt)
+        games_table.upsert(shape_game_rows(accepted), batch.receipt)

@@ -47,14 +47,14 @@ def stream_to_model(
     rows: DataFrame, store: Store, name: str, keep_running: bool, keys: Sequence[str] = ()
 ) -> DataFrame:
     """Append a stream's rows to a model's table, or with ``keys`` upsert its updates; read the table back."""
-    table = store.model(name)
+    table = store.model(name, keys)
 
     def write(batch: Batch) -> None:
         if batch.is_in(table):
             # The rows are not needed again, but the stream's state only advances by computing them.
             batch.rows.write.save(format="noop", mode="append")
         elif keys:
-            table.upsert(batch.rows, keys, batch.receipt)
+            table.upsert(batch.rows, batch.receipt)
         else:
             table.append(batch.rows, batch.receipt)
 

@@ -6,6 +6,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from rookhouse.plans.jobs import store_maintenance
 from rookhouse.session import shared_folder
 from rookhouse.sources.files import Inputs
 from rookhouse.sources.paths import Folder
@@ -29,24 +30,25 @@ def test_a_failed_write_leaves_the_previous_table(spark, store_dir):
 
 
 def test_an_upsert_rewrites_only_the_files_it_touches(spark, tmp_path):
-    table = Table(spark, str(tmp_path / "a table"))
-    untouched = set(table.replace(frame(spark, PAIRS, [("a", 1)]).coalesce(1)).inputFiles())
-    table.append(frame(spark, PAIRS, [("b", 2), ("c", 3)]).coalesce(1))
+    table = Table(spark, str(tmp_path / "a table"), key=["key"])
+    untouched = set(table.upsert(frame(spark, PAIRS, [("a", 1)]).coalesce(1)).inputFiles())
+    table.upsert(frame(spark, PAIRS, [("b", 2), ("c", 3)]).coalesce(1))
     for _ in range(2):
-        result = table.upsert(frame(spark, PAIRS, [("b", None), ("d", 4)]), ["key"])
+        result = table.upsert(frame(spark, PAIRS, [("b", None), ("d", 4)]))
         assert rows_of(result) == [("a", 1), ("b", None), ("c", 3), ("d", 4)]
         assert untouched < set(result.inputFiles())
     assert not any(Path(folder).name in file for folder in table.unused_folders() for file in result.inputFiles())
     assert table.unused_folders()
 
 
-def test_compaction_keeps_rows_and_notes(spark, store_dir):
-    table = Table(spark, store_dir)
+def test_maintenance_merges_small_files_and_keeps_rows_and_notes(spark, store_dir):
+    table = Store(spark, store_dir).control("pairs")
     for number in range(3):
         table.append(frame(spark, PAIRS, [("a", number)]), {"batch": number})
-    compacted = table.compact()
-    assert (rows_of(compacted), table.notes()) == ([("a", 0), ("a", 1), ("a", 2)], {"batch": 2})
-    assert len(compacted.inputFiles()) == 1
+    unused = rows_of(store_maintenance(spark, store_dir))
+    assert (rows_of(table.read()), table.notes()) == ([("a", 0), ("a", 1), ("a", 2)], {"batch": 2})
+    assert len(table.read().inputFiles()) == 1
+    assert [name for name, folder in unused if Path(folder).exists()] == ["control/pairs"] * 3
 
 
 @pytest.mark.parametrize(
@@ -56,7 +58,7 @@ def test_rows_that_break_a_constraint_are_refused(spark, store_dir, schema, rows
     table = Table(spark, store_dir, required=["value"], key=["key"])
     table.replace(frame(spark, PAIRS, [("a", 1)]))
     with pytest.raises(ConstraintError):
-        table.upsert(frame(spark, schema, rows), ["key"])
+        table.upsert(frame(spark, schema, rows))
     assert rows_of(table.read()) == [("a", 1)]
 
 

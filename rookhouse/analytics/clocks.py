@@ -53,7 +53,7 @@ def time_trouble(games: DataFrame) -> DataFrame:
 
 def longest_thinks(games: DataFrame, count: int = 5) -> DataFrame:
     """Each player's longest thinks, and where they were played."""
-    thinks = project(own_moves(games), "username", "game_url", "round", "move", "think_seconds").where("think_seconds > 0")
+    thinks = own_moves(games).where("think_seconds > 0")
     longest = top_rows(thinks, ["username"], ["think_seconds DESC", "game_url", "round"], count, "think_rank")
     return project(longest, "username", "think_rank", "game_url", "round", "move", "think_seconds")
 

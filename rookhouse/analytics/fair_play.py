@@ -63,11 +63,18 @@ def fair_play_screening(games: DataFrame, sessions: DataFrame) -> DataFrame:
     where it rests on little evidence. The review score is the root of the sum of their squares.
     """
     signals = _signals(games, sessions)
-    readings = pin(union_selected(signals, ["username", "value", "evidence"], "signal"))
-    norms = summarize(readings, ["signal"], quartiles="percentile_approx(value, array(0.25D, 0.5D, 0.75D))", spread="stddev_pop(value)")
+    # Time online varies by factors and not by amounts, so it is compared on a logarithmic scale.
+    level = "IF(signal = 'daily_hours', ln(value), value)"
+    readings = pin(project(union_selected(signals, ["username", "value", "evidence"], "signal"), "*", level=level))
+    norms = summarize(
+        readings,
+        ["signal"],
+        quartiles="percentile_approx(level, array(0.25D, 0.5D, 0.75D))",
+        spread="stddev_pop(level)",
+    )
     scale = f"coalesce(nullif(quartiles[2] - quartiles[0], 0) / {_NORMAL_IQR}, spread)"
     trust = f"evidence / (evidence + {_HALF_TRUST_EVIDENCE})"
-    excess = f"greatest({safe_ratio('value - quartiles[1]', scale)}, 0) * {trust}"
+    excess = f"greatest({safe_ratio('level - quartiles[1]', scale)}, 0) * {trust}"
     screened = summarize(
         project(lookup(readings, norms, ["signal"]), "*", excess=excess),
         ["username"],

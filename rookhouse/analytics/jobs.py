@@ -111,7 +111,9 @@ def rating_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 def country_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Players ranked by latest reported rating, overall and within their country, per time class."""
     inputs = Inputs(spark, data_dir)
-    return ratings.country_leaderboard(typed_player_stats(inputs.table("raw_player_stats")), inputs.documents("raw_player"))
+    return ratings.country_leaderboard(
+        typed_player_stats(inputs.table("raw_player_stats")), inputs.documents("raw_player")
+    )
 
 
 def player_strength(spark: SparkSession, data_dir: str) -> DataFrame:

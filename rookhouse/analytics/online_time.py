@@ -58,9 +58,8 @@ def weekly_activity_profile(sessions: DataFrame) -> DataFrame:
 
     A session yields at most one week of rows: the whole weeks of a longer one are multiplied in.
     """
-    slots = project(
-        _with_hours(sessions), "*", hour=f"explode(sequence(first_hour, least(last_hour, first_hour + {_WEEK_HOURS - 1})))"
-    )
+    one_week = f"sequence(first_hour, least(last_hour, first_hour + {_WEEK_HOURS - 1}))"
+    slots = project(_with_hours(sessions), "*", hour=f"explode({one_week})")
     before_start = f"IF(hour = first_hour, start_dt - {period_start('first_hour', HOUR)}, {NO_TIME})"
     after_end = f"IF((last_hour - hour) % {_WEEK_HOURS} = 0, {period_start('last_hour + 1', HOUR)} - end_dt, {NO_TIME})"
     pieces = project(
@@ -73,7 +72,10 @@ def weekly_activity_profile(sessions: DataFrame) -> DataFrame:
         new_dates="weeks - IF(hour = first_hour, shared, 0)",
     )
     profile = summarize(
-        pieces, ["username", "weekday", "hour_of_day"], online_seconds=in_seconds("sum(covered)"), active_dates="sum(new_dates)"
+        pieces,
+        ["username", "weekday", "hour_of_day"],
+        online_seconds=in_seconds("sum(covered)"),
+        active_dates="sum(new_dates)",
     )
     return project(profile, "*", share=f"double(online_seconds) / double(sum(online_seconds) {over(['username'])})")
 
@@ -91,8 +93,12 @@ def peak_concurrency(sessions: DataFrame) -> DataFrame:
         ) AS (start_dt, end_dt, is_online, is_present)"""
     )
     # The third point, without a time, collapses to one per week and stands for that week's hours.
-    points = cut_intervals(spans, week).selectExpr("*", "stack(3, start_dt, 1, end_dt, -1, NULL, 0) AS (changed_dt, sign)")
-    changes = summarize(points, ["period", "changed_dt"], came_online="sum(sign * is_online)", appeared="sum(sign * is_present)")
+    points = cut_intervals(spans, week).selectExpr(
+        "*", "stack(3, start_dt, 1, end_dt, -1, NULL, 0) AS (changed_dt, sign)"
+    )
+    changes = summarize(
+        points, ["period", "changed_dt"], came_online="sum(sign * is_online)", appeared="sum(sign * is_present)"
+    )
     hours = f"transform(sequence(0, {_WEEK_HOURS - 1}), hour -> {period_start(f'period * {_WEEK_HOURS} + hour', HOUR)})"
     readings = project(changes, "*", at=f"explode(IF(changed_dt IS NULL, {hours}, array(changed_dt)))")
     levels = running_totals(
@@ -111,9 +117,9 @@ def session_results(sessions: DataFrame, player_games: DataFrame) -> DataFrame:
     """Every session with the live games that ended in it. The games are scanned twice: pin costly ones."""
     sessions = pin(project(sessions, "username", "session_start_dt", "session_end_dt", "session_id"))
     games = project(player_games.where(IS_LIVE), "username", "game_url", "end_dt", "opponent", "score")
-    placed = asof_backward(games, sessions, ["username"], "end_dt", "session_start_dt").where("end_dt <= session_end_dt")
+    placed = asof_backward(games, sessions, ["username"], "end_dt", "session_start_dt")
     return summarize(
-        union_by_name([placed, sessions]),
+        union_by_name([placed.where("end_dt <= session_end_dt"), sessions]),
         ["username", "session_id"],
         games="count(end_dt)",
         wins="count_if(score = 1)",
@@ -130,9 +136,9 @@ def session_gap_sweep(intervals: DataFrame, gaps: Sequence[int] = SWEPT_GAPS) ->
     # Sessions of the smallest gap lie within those of any larger one, so they stand in for the intervals.
     finest = merge_intervals(intervals, ["username"], gaps[0])
     trials = project(finest, "*", gap_seconds=f"explode(array({', '.join(map(str, gaps))}))")
-    sessions = project(merge_fragments(trials, ["username", "gap_seconds"], "gap_seconds"), "*", **padded_bounds(PAD_SECONDS))
+    sessions = merge_fragments(trials, ["username", "gap_seconds"], "gap_seconds")
     length = "session_duration_seconds"
-    lengths = distribution(sessions, ["gap_seconds"], [length])
+    lengths = distribution(project(sessions, "*", **padded_bounds(PAD_SECONDS)), ["gap_seconds"], [length])
     return summarize(
         union_by_name([lengths, literal_rows(intervals.sparkSession, ["gap_seconds"], zip(gaps))]),
         ["gap_seconds"],

@@ -44,7 +44,9 @@ def opening_performance(player_games: DataFrame) -> DataFrame:
     """Per player, colour and opening: the points scored, those the ratings predict, and the ``surplus``."""
     rated = filter_valid(player_games, ["score", "rating", "opponent_rating"], "eco != ''")
     expected = f"1 / (1 + exp((double(opponent_rating) - rating) / {POINTS_PER_LOGIT}D))"
-    totals = summarize(rated, ["username", "colour", "eco"], games="count(*)", points="sum(score)", expected_points=f"sum({expected})")
+    totals = summarize(
+        rated, ["username", "colour", "eco"], games="count(*)", points="sum(score)", expected_points=f"sum({expected})"
+    )
     return project(totals, "*", surplus="points - expected_points")
 
 

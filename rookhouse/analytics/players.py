@@ -33,9 +33,8 @@ def latest_game(raw_games: DataFrame) -> DataFrame:
         latest_dt=f"IF(seconds > 0, {epoch_to_timestamp('seconds')}, NULL)",
     )
     latest = pick_row(filter_valid(timed, ["latest_dt"]), ["username"], ["latest_dt DESC", "game_url"])
-    return project(
-        latest, "username", "game_url", f"{iso_utc('latest_dt')} AS latest_time_utc", *(field.name for field in _SIDE_FIELDS)
-    )
+    sides = [field.name for field in _SIDE_FIELDS]
+    return project(latest, "username", "game_url", f"{iso_utc('latest_dt')} AS latest_time_utc", *sides)
 
 
 def player_seen_bounds(raw_player: DataFrame, raw_games: DataFrame) -> DataFrame:
@@ -59,10 +58,10 @@ def player_seen_bounds(raw_player: DataFrame, raw_games: DataFrame) -> DataFrame
 def account_renames(raw_player: DataFrame) -> DataFrame:
     """The usernames of every account seen under more than one, with the one it goes by now."""
     polls = filter_valid(parse_profiles(raw_player, ["player_id"]), ["player_id"])
-    names = pin(summarize(polls, ["player_id", "username"], first_seen_at="min(ingested_at_utc)", last_seen_at="max(ingested_at_utc)"))
-    accounts = summarize(
-        names, ["player_id"], names="count(*)", current_username="min_by(username, struct(-unix_micros(last_seen_at), username))"
-    )
+    seen = {"first_seen_at": "min(ingested_at_utc)", "last_seen_at": "max(ingested_at_utc)"}
+    names = pin(summarize(polls, ["player_id", "username"], **seen))
+    seen_last = "min_by(username, struct(-unix_micros(last_seen_at), username))"
+    accounts = summarize(names, ["player_id"], names="count(*)", current_username=seen_last)
     return lookup(names, accounts.where("names > 1").drop("names"), ["player_id"], "inner")
 
 
@@ -87,7 +86,9 @@ def rolling_active_players(raw_games: DataFrame) -> DataFrame:
     aged = project(spells, "*", age="explode(sequence(0, spell - 1))")
 
     span = summarize(_game_dates(raw_games), [], first_date="min(game_date)", last_date="max(game_date)")
-    calendar = project(span, activity_date="explode(transform(sequence(0, datediff(last_date, first_date)), day -> first_date + day))")
+    calendar = project(
+        span, activity_date="explode(transform(sequence(0, datediff(last_date, first_date)), day -> first_date + day))"
+    )
     return summarize(
         calendar.join(project(aged, "*", activity_date="game_date + age"), "activity_date", "left"),
         ["activity_date"],
@@ -103,7 +104,9 @@ def retention_cohorts(raw_games: DataFrame) -> DataFrame:
     active = summarize(placed, ["cohort_week", "week"], players="count(*)")
     cohorts = project(active.where("week = cohort_week"), "cohort_week", cohort_size="players")
     horizon = cohorts.withColumn("last_week", summarize(weeks, [], last_week="max(week)").scalar())
-    grid = project(horizon, "*", weeks_since="explode(sequence(0, CAST(datediff(last_week, cohort_week) div 7 AS INT)))")
+    grid = project(
+        horizon, "*", weeks_since="explode(sequence(0, CAST(datediff(last_week, cohort_week) div 7 AS INT)))"
+    )
     return project(
         project(grid, "*", week="cohort_week + 7 * weeks_since").join(active, ["cohort_week", "week"], "left"),
         "cohort_week",

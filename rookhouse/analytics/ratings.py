@@ -66,7 +66,9 @@ def rating_replay(player_games: DataFrame, block_rows: int = BLOCK_ROWS) -> Data
         expected = (1 + math.tanh((rating - opponent_rating) / (2 * POINTS_PER_LOGIT))) / 2
         return rating + K_FACTOR * (score - expected)
 
-    replayed = replay(numbered, series, "game_no", "rating", after_game, ["score", "opponent_rating"], "replayed_rating", block_rows)
+    replayed = replay(
+        numbered, series, "game_no", "rating", after_game, ["score", "opponent_rating"], "replayed_rating", block_rows
+    )
     return project(replayed, "username", "game_url", "time_class", "game_no", "rating", "replayed_rating")
 
 
@@ -79,9 +81,8 @@ def country_leaderboard(player_stats: DataFrame, raw_player: DataFrame) -> DataF
     overall = rank_descending(players, ["time_class"], ["rating"], "overall_rank")
     national = rank_descending(players, ["time_class", "country"], ["rating"], "country_rank")
     ranked = overall.join(project(national, "username", "time_class", "country_rank"), ["username", "time_class"])
-    return project(
-        ranked, "username", "time_class", "country", "rating", "overall_rank", "country_rank", percentile="overall_rank_percentile"
-    )
+    columns = ["username", "time_class", "country", "rating", "overall_rank", "country_rank"]
+    return project(ranked, *columns, percentile="overall_rank_percentile")
 
 
 def player_strength(distinct_games: DataFrame, tolerance: float = 0.002) -> DataFrame:

@@ -25,7 +25,12 @@ def meetings(distinct_games: DataFrame) -> DataFrame:
 def results_rollup(player_games: DataFrame) -> DataFrame:
     """Results by player, time class and colour with every subtotal; ``totalled`` has a bit per column left out."""
     dimensions = ["username", "time_class", "colour"]
-    counts = {"games": "count(*)", "wins": "count_if(score = 1)", "draws": "count_if(score = 0.5)", "losses": "count_if(score = 0)"}
+    counts = {
+        "games": "count(*)",
+        "wins": "count_if(score = 1)",
+        "draws": "count_if(score = 0.5)",
+        "losses": "count_if(score = 0)",
+    }
     # The cube copies its input eight times, so it gets the finest groups and not the games.
     finest = summarize(
         filter_valid(player_games, ["score"]),

@@ -13,32 +13,40 @@ from pyspark.sql import DataFrame, SparkSession
 from rookhouse.functions.times import timestamp_literal
 from rookhouse.learning import accuracy, outcomes, recommendations, returns, styles
 from rookhouse.models.derived import read_distinct_games, read_games, read_player_games
-from rookhouse.session import pin
+from rookhouse.session import stage
 from rookhouse.sources.files import Inputs
 from rookhouse.sources.store import Store
 
 CUTOFF = datetime(2024, 3, 1)
 
 
-def outcome_model(spark: SparkSession, data_dir: str, store_dir: str | None = None, cutoff: datetime = CUTOFF) -> DataFrame:
+def outcome_model(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, cutoff: datetime = CUTOFF
+) -> DataFrame:
     """The chances of win, draw and loss in each later game, from what was known before it."""
     location = Store(spark, store_dir).new_artifact("outcome_model")
     return outcomes.predict_outcomes(read_distinct_games(Inputs(spark, data_dir)), cutoff, location)
 
 
-def accuracy_model(spark: SparkSession, data_dir: str, store_dir: str | None = None, cutoff: datetime = CUTOFF) -> DataFrame:
+def accuracy_model(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, cutoff: datetime = CUTOFF
+) -> DataFrame:
     """The player's estimated accuracy in every game that was not learnt from."""
     location = Store(spark, store_dir).new_artifact("accuracy_model")
     return accuracy.predict_accuracy(read_games(Inputs(spark, data_dir), moves="all"), cutoff, location)
 
 
-def return_model(spark: SparkSession, data_dir: str, store_dir: str | None = None, cutoff: datetime = CUTOFF) -> DataFrame:
+def return_model(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, cutoff: datetime = CUTOFF
+) -> DataFrame:
     """The chance that each player plays in the two weeks after the cutoff, and whether they did."""
     inputs, location = Inputs(spark, data_dir), Store(spark, store_dir).new_artifact("return_model")
     return returns.predict_returns(inputs.table("raw_games"), inputs.documents("raw_player"), cutoff, location)
 
 
-def play_style_clusters(spark: SparkSession, data_dir: str, store_dir: str | None = None, clusters: int = 5) -> DataFrame:
+def play_style_clusters(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, clusters: int = 5
+) -> DataFrame:
     """Players grouped into styles by time control, clock use and game length."""
     traits = styles.play_styles(read_games(Inputs(spark, data_dir), moves="all"))
     return styles.cluster_styles(traits, clusters, Store(spark, store_dir).new_artifact("play_styles"))
@@ -50,7 +58,7 @@ def opening_recommendations(
     """Write for each player the openings they haven't played that similar players play most."""
     store = Store(spark, store_dir)
     past_games = read_player_games(Inputs(spark, data_dir)).where(f"end_dt < {timestamp_literal(cutoff)}")
-    played = pin(recommendations.repertoires(past_games))
-    companions = store.model("opening_companions").replace(recommendations.fit_companions(played))
-    popularity = store.model("opening_popularity").replace(recommendations.fit_popularity(played))
-    return store.model("opening_recommendations").replace(recommendations.recommend(played, companions, popularity, picks))
+    played = stage(recommendations.repertoires(past_games))
+    schools = store.model("opening_schools").replace(recommendations.fit_schools(played))
+    charts = store.model("opening_charts").replace(recommendations.fit_charts(played, schools))
+    return store.model("opening_recommendations").replace(recommendations.recommend(played, schools, charts, picks))

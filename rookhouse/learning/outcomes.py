@@ -32,7 +32,10 @@ def with_known_ratings(distinct_games: DataFrame) -> DataFrame:
     games = filter_valid(distinct_games, ["end_dt", "white_score", "white_account", "black_account"])
     game = ["game_url", "end_dt", "white_score"]
     sides = pin(
-        games.selectExpr(*game, "stack(2, true, white_account, white_elo, false, black_account, black_elo) AS (is_white, account, elo)")
+        games.selectExpr(
+            *game,
+            "stack(2, true, white_account, white_elo, false, black_account, black_elo) AS (is_white, account, elo)",
+        )
     )
     ratings = project(filter_valid(sides, ["elo"]), "account", rated_dt="end_dt", known="double(elo)")
     return summarize(
@@ -53,4 +56,6 @@ def predict_outcomes(distinct_games: DataFrame, cutoff: datetime, location: str)
         name: f"{_LEAST_CHANCE}D + (1 - 3 * {_LEAST_CHANCE}D) * chances[{label}]"
         for label, name in enumerate(["p_white", "p_draw", "p_black"])
     }
-    return project(with_chances(classifier, games.where(f"NOT {is_past}"), _FEATURES), "game_url", "white_score", **chances)
+    return project(
+        with_chances(classifier, games.where(f"NOT {is_past}"), _FEATURES), "game_url", "white_score", **chances
+    )

@@ -1,8 +1,8 @@
-"""Recommending openings from what players with the same favourites play.
+"""Recommending openings from what similar players play.
 
-A player is described by their few favourite openings. The fit records, for each opening, what the
-players who favour it play most. Both fitting and scoring are thus linear in the size of a
-repertoire, and no player is ever scored against the whole catalogue.
+Players are sorted into schools by label propagation between players and openings, and each school
+gets a chart of its openings. Every step is linear in the size of the repertoires: no two players
+are compared, and nobody is scored against the whole catalogue.
 """
 
 from __future__ import annotations
@@ -14,9 +14,10 @@ from rookhouse.operators.frames import project, summarize, union_by_name
 from rookhouse.operators.joins import lookup
 from rookhouse.operators.ordered import running_totals
 
-FAVOURITES = 10
-COMPANIONS = 50
-_TIE_BUCKETS = 64
+# Schools are named after an opening, so the empty name is free for the school of all players.
+_OWN_AND_GENERAL_SCHOOL = "stack(2, school, false, '', true) AS (school, is_general)"
+# Openings with equally many players are charted in this many slices, since most have very few.
+_TIE_SLICES = 64
 
 
 def repertoires(player_games: DataFrame) -> DataFrame:
@@ -24,47 +25,46 @@ def repertoires(player_games: DataFrame) -> DataFrame:
     return summarize(player_games.where("eco != ''"), ["username", "eco"], games="count(*)")
 
 
-def _favourites(played: DataFrame) -> DataFrame:
-    most_played = top_rows(played, ["username"], ["games DESC", "hash(username, eco)", "eco"], FAVOURITES, "place")
-    return project(most_played, "username", favourite="eco", liking="log1p(games)")
+def fit_schools(played: DataFrame) -> DataFrame:
+    """Each player's ``school`` and the ``breadth`` of their repertoire.
 
-
-def fit_companions(played: DataFrame) -> DataFrame:
-    """For each ``favourite``, the openings most played beside it, with their ``affinity``.
-
-    Affinity is the chance of reaching the opening by picking a player with that favourite and then
-    one of their openings, so accounts that play everything say little about anything.
+    Players start in the school of their favourite opening. An opening then goes to the school that
+    plays it most, and a player to the school that their openings vote for. An opening's vote counts
+    by how much it belongs to that school, so one that everybody plays decides nothing.
     """
-    breadths = summarize(played, ["username"], breadth="count(*)")
-    fans = _favourites(played).join(breadths, "username")
-    together = summarize(lookup(played, fans, ["username"], "inner"), ["favourite", "eco"], votes="sum(1 / breadth)")
-    strongest = top_rows(together.where("eco != favourite"), ["favourite"], ["round(votes, 9) DESC", "eco"], COMPANIONS, "place")
-    counted = strongest.join(summarize(fans, ["favourite"], fans="count(*)"), "favourite")
-    return project(counted, "favourite", "eco", affinity="votes / fans")
-
-
-def fit_popularity(played: DataFrame) -> DataFrame:
-    """Every opening with its ``place``, from 1, by number of players."""
-    counted = project(summarize(played, ["eco"], players="count(*)"), "eco", standing=f"pmod(hash(eco), {_TIE_BUCKETS}) - players * {_TIE_BUCKETS}")
-    chart = project(counted, "*", chart="'players'")
-    return project(running_totals(chart, ["chart"], ["standing", "eco"], "standing", {"place": "1"}), "eco", "place")
-
-
-def recommend(played: DataFrame, companions: DataFrame, popularity: DataFrame, picks: int) -> DataFrame:
-    """Each player's best unplayed openings by total affinity, with ``pick_rank`` from 1.
-
-    Popular openings fill the remaining picks. Someone who has played n openings has ``picks`` new
-    ones among the n + ``picks`` most popular, so everyone gets a full list if the catalogue allows.
+    winner = "min_by(school, struct(-round(votes, 9), school))"
+    favourites = summarize(played, ["username"], school="min_by(eco, struct(-games, eco))")
+    claims = summarize(lookup(played, favourites, ["username"]), ["eco", "school"], votes="count(*)")
+    openings = summarize(claims, ["eco"], school=winner, loyalty="max(votes) / sum(votes)")
+    ballots = summarize(
+        lookup(played, openings, ["eco"]), ["username", "school"], votes="sum(loyalty)", openings="count(*)"
+    )
+    return summarize(ballots, ["username"], school=winner, breadth="sum(openings)")
+
+
+def fit_charts(played: DataFrame, schools: DataFrame) -> DataFrame:
+    """Every opening's ``place``, from 1 by number of players, in each school and among all players."""
+    entries = lookup(played, schools, ["username"]).selectExpr("eco", _OWN_AND_GENERAL_SCHOOL)
+    standing = f"pmod(hash(eco), {_TIE_SLICES}) - count(*) * {_TIE_SLICES}"
+    standings = summarize(entries, ["school", "eco"], standing=standing)
+    charts = running_totals(standings, ["school"], ["standing", "eco"], "standing", {"place": "1"})
+    return project(charts, "school", "place", "eco")
+
+
+def recommend(played: DataFrame, schools: DataFrame, charts: DataFrame, picks: int) -> DataFrame:
+    """Each player's best placed unplayed openings, from their school's chart and then the general one.
+
+    Someone who has played n openings finds a chart's best ``picks`` new ones within its first
+    n + ``picks`` places, so reading no further than that loses nothing.
     """
-    liked = project(lookup(_favourites(played), companions, ["favourite"], "inner"), "username", "eco", score="liking * affinity")
-    places = project(summarize(played, ["username"], breadth="count(*)"), "username", place=f"explode(sequence(1L, breadth + {picks}))")
-    popular = lookup(places, popularity, ["place"], "inner")
-    candidates = summarize(
-        union_by_name([liked, popular, played]),
+    readers = schools.selectExpr("username", "breadth", _OWN_AND_GENERAL_SCHOOL)
+    places = project(readers, "*", place=f"explode(sequence(1L, breadth + {picks}))")
+    offers = summarize(
+        union_by_name([lookup(places, charts, ["school", "place"], "inner"), played]),
         ["username", "eco"],
-        score="round(sum(score), 9)",
-        place="min(place)",
+        own_place="min(place) FILTER (WHERE NOT is_general)",
+        any_place="min(place)",
         is_new="count(games) = 0",
-    ).where("is_new")
-    best = top_rows(candidates, ["username"], ["score DESC NULLS LAST", "place NULLS LAST", "eco"], picks, "pick_rank")
+    )
+    best = top_rows(offers.where("is_new"), ["username"], ["own_place NULLS LAST", "any_place"], picks, "pick_rank")
     return project(best, "username", "pick_rank", "eco")

@@ -34,7 +34,9 @@ def activity_at_cutoffs(raw_games: DataFrame, raw_player: DataFrame, cutoff: dat
     ``back`` counts horizons before the real cutoff. The outcomes of all rows with ``back`` above 0
     were known by the real cutoff, so they can be learnt from.
     """
-    games = project(filter_valid(raw_games, ["end_time_utc"]), "username", at=utc_timestamp("end_time_utc"), is_game="true")
+    games = project(
+        filter_valid(raw_games, ["end_time_utc"]), "username", at=utc_timestamp("end_time_utc"), is_game="true"
+    )
     profiles = parse_profiles(raw_player, ["reported_online_dt"])
     polls = project(profiles, "username", "reported_online_dt", at=utc_timestamp("ingested_at_utc"), is_game="false")
     replayed = project(union_by_name([games, polls]), "*", back=f"explode(sequence(0, {_TRAINING_CUTOFFS}))")

@@ -202,7 +202,9 @@ def game_moves(daily_moves: DataFrame, live_moves: DataFrame) -> DataFrame:
 def all_game_moves(games: DataFrame, name_live_players: bool = False) -> DataFrame:
     """The same rows in one pass over the games, optionally with the player named on live rounds too."""
     timing = _Timing(*map(_by_time_class, _forwards(), _backwards()))
-    rounds = project(_timeline(games.where("time_class IS NOT NULL"), timing).where(IS_TIMED), *MOVE_COLUMNS, "time_class")
+    rounds = project(
+        _timeline(games.where("time_class IS NOT NULL"), timing).where(IS_TIMED), *MOVE_COLUMNS, "time_class"
+    )
     if not name_live_players:
         rounds = rounds.withColumn("username", F.expr(conditional(IS_DAILY, "username")))
     return rounds.drop("time_class")

@@ -94,7 +94,9 @@ def player_current(snapshots: DataFrame) -> DataFrame:
 
 def current_from_raw(raw_player: DataFrame, raw_games: DataFrame) -> DataFrame:
     """The same without the snapshots, parsing only each player's newest poll."""
-    newest = project(profile_history(newest_polls(raw_player), raw_games), "*", country=COUNTRY, flag_latest_snapshot="true")
+    newest = project(
+        profile_history(newest_polls(raw_player), raw_games), "*", country=COUNTRY, flag_latest_snapshot="true"
+    )
     return player_current(project(newest, *SNAPSHOT_COLUMNS))
 
 

@@ -59,7 +59,9 @@ def shortest_hops(edges: DataFrame, origins: DataFrame) -> DataFrame:
         touched = union_by_name([project(leaving, node="target", via="source", is_new="true"), frontier, behind])
         reached = summarize(touched, ["node"], via="min(via)", is_new="every(is_new <=> true)")
         behind = frontier
-        frontier, measured = write_step(reached.where("is_new").drop("is_new"), f"{levels}/hops={hops}", nodes="count(*)")
+        frontier, measured = write_step(
+            reached.where("is_new").drop("is_new"), f"{levels}/hops={hops}", nodes="count(*)"
+        )
         if not measured["nodes"]:
             break
     return project(edges.sparkSession.read.parquet(levels), "node", "CAST(hops AS INT) AS hops", "via")
@@ -86,6 +88,8 @@ def page_rank(edges: DataFrame, damping: float, relative_error: float) -> DataFr
         return project(lookup(shares, arrived, ["source"]), node="target", amount=f"{halfway} * share")
 
     tolerance = relative_error / (2 + relative_error)
-    solved = fixed_point(project(nodes, "*", value="1D"), "node", pass_on, f"1 + {damping}D * received", tolerance, "1 / (1 + weight_in)")
+    solved = fixed_point(
+        project(nodes, "*", value="1D"), "node", pass_on, f"1 + {damping}D * received", tolerance, "1 / (1 + weight_in)"
+    )
     total = summarize(solved, [], total="sum(value)").scalar()
     return project(solved.withColumn("total", total), *nodes.columns, rank="value / total")

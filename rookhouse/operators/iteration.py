@@ -56,7 +56,9 @@ def fixed_point(
     constants = [column for column in nodes.columns if column != "value"]
     state = project(nodes, "*", _updates="CAST(array() AS ARRAY<DOUBLE>)", _residuals="_updates")
     products = np.zeros((0, 0))
-    measures = {f"with_{age}": f"sum({weight} * _residuals[0] * get(_residuals, {age}))" for age in range(_REMEMBERED_STEPS)}
+    measures = {
+        f"with_{age}": f"sum({weight} * _residuals[0] * get(_residuals, {age}))" for age in range(_REMEMBERED_STEPS)
+    }
 
     for _ in range(_MAX_STEPS):
         totals = summarize(send(project(state, key, "value")), [key], _total="sum(amount)")

@@ -14,7 +14,7 @@ from rookhouse.operators.slices import time_slice
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Enrich ``rows`` from a table with one row per key. Null keys match each other, as in a grouping.
+    """Join ``rows``, in which a key may be hot, to a table. Null keys match each other, as in a grouping.
 
     Adaptive execution splits a hot join partition only if both sides come straight from a shuffle
     and nothing downstream relies on the join's partitioning, which rules out the usual join back

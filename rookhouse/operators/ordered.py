@@ -37,7 +37,9 @@ def running_totals(
     )
 
 
-def greatest_before(rows: DataFrame, keys: Sequence[str], order: str, slice_by: str, value: str, name: str) -> DataFrame:
+def greatest_before(
+    rows: DataFrame, keys: Sequence[str], order: str, slice_by: str, value: str, name: str
+) -> DataFrame:
     """Add ``name``: the greatest ``value`` on the key's earlier rows, sliced as in :func:`running_totals`.
 
     ``order`` must be unique within a key. The input is scanned twice: pin a costly one.

@@ -39,8 +39,9 @@ def replay(
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         value = math.nan
         for batch in batches:
+            columns = [batch[name].to_pylist() for name in (number, "_start", initial, *arguments)]
             values = []
-            for place, start, guess, *inputs in zip(*(batch[name].to_pylist() for name in (number, "_start", initial, *arguments))):
+            for place, start, guess, *inputs in zip(*columns):
                 if (place - 1) % block_rows == 0:
                     value = start
                 value = float(guess) if value is None else step(value, *inputs)

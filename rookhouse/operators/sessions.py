@@ -54,7 +54,9 @@ def _hull(sums: Sequence[str]) -> dict[str, str]:
     return {"start_dt": "min(start_dt)", "end_dt": "max(end_dt)", **{name: f"sum({name})" for name in sums}}
 
 
-def merge_intervals(intervals: DataFrame, keys: Sequence[str], gap_seconds: float, sums: Sequence[str] = ()) -> DataFrame:
+def merge_intervals(
+    intervals: DataFrame, keys: Sequence[str], gap_seconds: float, sums: Sequence[str] = ()
+) -> DataFrame:
     """Sessions that never overlap: each gap is measured from the furthest end so far.
 
     Intervals that end before they start are left out. ``session_no`` counts from 1 in time order,

@@ -54,7 +54,9 @@ def similar_sets(members: DataFrame, threshold: float, min_size: int = 1) -> Dat
 
     bands = math.ceil(math.log(_MISS_RATE) / math.log1p(-(threshold**_HASHES_PER_BAND)))
     minima = ", ".join(f"min(xxhash64(token, band, {row}))" for row in range(_HASHES_PER_BAND))
-    banded = project(project(items, "owner", "size", token="xxhash64(item)"), "*", band=f"explode(sequence(1, {bands}))")
+    banded = project(
+        project(items, "owner", "size", token="xxhash64(item)"), "*", band=f"explode(sequence(1, {bands}))"
+    )
     signatures = summarize(banded, ["owner", "size", "band"], signature=f"xxhash64({minima})")
     comparable = f"least(a.size, b.size) / greatest(a.size, b.size) >= {threshold}"
     candidates = _collisions(signatures, "signature").where(comparable).distinct()
@@ -62,8 +64,14 @@ def similar_sets(members: DataFrame, threshold: float, min_size: int = 1) -> Dat
     items_of_a = lookup(project(candidates, "*", owner="a.owner"), members, ["owner"], "inner")
     common = project(items_of_a, "a", "b", "item", owner="b.owner").join(members, ["owner", "item"], "left_semi")
     scored = summarize(common, ["a", "b"], shared="count(*)", similarity="count(*) / (a.size + b.size - count(*))")
-    similar = project(scored.where(f"similarity >= {threshold}"), "shared", "similarity", set_a="a.owner", set_b="b.owner")
+    similar = project(
+        scored.where(f"similarity >= {threshold}"), "shared", "similarity", set_a="a.owner", set_b="b.owner"
+    )
     for side in "ab":
-        similar = lookup(similar, project(owners, f"owner AS {side}", f"stand_in AS set_{side}"), [f"set_{side}"], "inner")
+        similar = lookup(
+            similar, project(owners, f"owner AS {side}", f"stand_in AS set_{side}"), [f"set_{side}"], "inner"
+        )
     equal = project(_collisions(owners, "fingerprint"), shared="a.size", similarity="1D", a="a.owner", b="b.owner")
-    return project(union_by_name([similar, equal]), "least(a, b) AS owner_a", "greatest(a, b) AS owner_b", "shared", "similarity")
+    return project(
+        union_by_name([similar, equal]), "least(a, b) AS owner_a", "greatest(a, b) AS owner_b", "shared", "similarity"
+    )

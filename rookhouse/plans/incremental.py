@@ -8,14 +8,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from rookhouse.functions.times import seconds_between
 from rookhouse.models.activity import game_activity, online_intervals, online_sessions
 from rookhouse.models.derived import logins_from_raw
 from rookhouse.models.games import parse_games
-from rookhouse.operators.frames import project, union_distinct
+from rookhouse.operators.frames import filter_valid, project, union_distinct
 from rookhouse.operators.joins import lookup
-from rookhouse.session import pin, stage
+from rookhouse.session import stage
 from rookhouse.sources.store import Table
 
+_IDENTITY = ["id", "username", "session_id"]
+
 
 def sessions_from_raw(raw_games: DataFrame, raw_player: DataFrame) -> DataFrame:
     """Online sessions of the given raw rows."""
@@ -23,31 +26,33 @@ def sessions_from_raw(raw_games: DataFrame, raw_player: DataFrame) -> DataFrame:
     return online_sessions(online_intervals(logins_from_raw(raw_player, raw_games), activity))
 
 
-def refresh_sessions(table: Table, raw_games: DataFrame, raw_player: DataFrame, is_new: str) -> DataFrame:
-    """Recompute the players who have a raw row meeting ``is_new``; apply and return the differences.
+def session_changes(sessions: DataFrame, raw_games: DataFrame, raw_player: DataFrame, is_new: str) -> DataFrame:
+    """Recompute the players who have a raw row meeting ``is_new``, and compare with their stored sessions.
 
-    Each changed session is an ``insert``, ``update`` or ``delete``. All are applied in one step, and
-    a second refresh finds none.
+    One row per session that differs: an ``insert``, ``update`` or ``delete``, with old and new bounds.
     """
     affected = stage(union_distinct(project(rows.where(is_new), "username") for rows in (raw_games, raw_player)))
 
     def of_affected(rows: DataFrame) -> DataFrame:
         return lookup(rows, affected, ["username"], "left_semi")
 
-    identity = ["id", "username", "session_id"]
-    old = project(of_affected(table.read()), *identity, old_start_dt="session_start_dt", old_end_dt="session_end_dt")
-    new = sessions_from_raw(of_affected(raw_games), of_affected(raw_player))
-    unchanged = "old_start_dt <=> session_start_dt AND old_end_dt <=> session_end_dt"
-    changes = pin(old.join(new, identity, "full").where(f"NOT ({unchanged})"))
-
-    table.exchange(project(changes, "id"), project(changes.where("session_start_dt IS NOT NULL"), *new.columns))
-    return project(
-        changes,
-        *identity,
-        "CASE WHEN old_start_dt IS NULL THEN 'insert' WHEN session_start_dt IS NULL THEN 'delete'"
-        " ELSE 'update' END AS change_type",
-        "old_start_dt",
-        "old_end_dt",
-        new_start_dt="session_start_dt",
-        new_end_dt="session_end_dt",
+    rebuilt = sessions_from_raw(of_affected(raw_games), of_affected(raw_player))
+    old = project(of_affected(sessions), *_IDENTITY, old_start_dt="session_start_dt", old_end_dt="session_end_dt")
+    new = project(rebuilt, *_IDENTITY, new_start_dt="session_start_dt", new_end_dt="session_end_dt")
+    change_type = """
+        CASE WHEN old_start_dt IS NULL THEN 'insert' WHEN new_start_dt IS NULL THEN 'delete'
+             WHEN old_start_dt != new_start_dt OR old_end_dt != new_end_dt THEN 'update' END AS change_type"""
+    bounds = ["old_start_dt", "old_end_dt", "new_start_dt", "new_end_dt"]
+    return filter_valid(project(old.join(new, _IDENTITY, "full"), *_IDENTITY, change_type, *bounds), ["change_type"])
+
+
+def apply_changes(table: Table, changes: DataFrame) -> None:
+    """Apply all inserts, updates and deletes in one step. Applying them again changes nothing."""
+    sessions = project(
+        changes.where("change_type != 'delete'"),
+        *_IDENTITY,
+        session_start_dt="new_start_dt",
+        session_end_dt="new_end_dt",
+        session_duration_seconds=seconds_between("new_start_dt", "new_end_dt"),
     )
+    table.exchange(project(changes, "id"), sessions)

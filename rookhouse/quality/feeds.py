@@ -123,6 +123,7 @@ def stats_reconciliation(player_stats: DataFrame, games: DataFrame) -> DataFrame
         reported_games="try_subtract(max_by(tally, ingested_dt), min_by(tally, ingested_dt))",
     )
     periods = stage(periods.where("from_dt < until_dt"))
-    within = lookup(project(games, *series, "end_dt"), periods, series, "inner").where("end_dt > from_dt AND end_dt <= until_dt")
+    ends = project(games, *series, "end_dt")
+    within = lookup(ends, periods, series, "inner").where("end_dt > from_dt AND end_dt <= until_dt")
     counted = summarize(union_by_name([within, periods]), periods.columns, stored_games="count(end_dt)")
     return project(counted, "*", missing_games="reported_games - stored_games")

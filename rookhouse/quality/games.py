@@ -13,7 +13,16 @@ from rookhouse.quality.checks import check_not_null, check_unique
 from rookhouse.session import pin
 from rookhouse.sources.schemas import GAME_KEY
 
-_SHARED_FIELDS = ("uuid", "end_dt", "time_class", "result", "white_elo", "black_elo", "white_accuracy", "black_accuracy")
+_SHARED_FIELDS = (
+    "uuid",
+    "end_dt",
+    "time_class",
+    "result",
+    "white_elo",
+    "black_elo",
+    "white_accuracy",
+    "black_accuracy",
+)
 
 
 def failing_keys(games: DataFrame, raw_player: DataFrame, raw_archives: DataFrame) -> DataFrame:
@@ -31,7 +40,9 @@ def failing_keys(games: DataFrame, raw_player: DataFrame, raw_archives: DataFram
         "end_not_null": games_without("end_dt"),
         "uuid_not_null": games_without("uuid"),
     }
-    return project(union_selected(failures, ["*"], "check_name"), "check_name", *POLL_KEY, "game_url", "uuid", "row_count")
+    return project(
+        union_selected(failures, ["*"], "check_name"), "check_name", *POLL_KEY, "game_url", "uuid", "row_count"
+    )
 
 
 def timeline_audit(games: DataFrame) -> DataFrame:

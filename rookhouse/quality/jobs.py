@@ -47,7 +47,9 @@ def timeline_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return games.timeline_audit(read_games(Inputs(spark, data_dir), moves="all"))
 
 
-def strict_cast_audit(spark: SparkSession, data_dir: str, store_dir: str | None = None, strict: bool = False) -> DataFrame:
+def strict_cast_audit(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, strict: bool = False
+) -> DataFrame:
     """Count and write the payload values that don't fit their declared type; ``strict`` raises on any."""
     inputs, bad_values = Inputs(spark, data_dir), Store(spark, store_dir).report("bad_values")
     return payloads.strict_cast_audit(inputs.documents("raw_games"), inputs.documents("raw_player"), bad_values, strict)

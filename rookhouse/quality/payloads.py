@@ -48,22 +48,23 @@ class BadValuesError(ValueError):
 
 def _inspect_values(rows: DataFrame, source_table: str, forms: tuple[tuple[str, str, str], ...]) -> DataFrame:
     """Per row and field, how many values are ``present`` and which of them are ``bad``."""
-    mapping = FieldMapping(
-        [Field(f"value_{place}", path, _ROUND_CLOCKS if form == "clock" else "string") for place, (_, path, form) in enumerate(forms)]
-    )
-    findings = []
-    for (name, _, form), field in zip(forms, mapping.fields):
-        clocks = f"flatten(transform(map_values({field.name}), played -> array(played.white.clock, played.black.clock)))"
-        values = f"array_compact({clocks if form == 'clock' else f'array({field.name})'})"
+    fields, findings = [], []
+    for name, path, form in forms:
+        column = name.replace(".", "_")
+        fields.append(Field(column, path, _ROUND_CLOCKS if form == "clock" else "string"))
+        both_sides = f"concat(map_values({column}).white.clock, map_values({column}).black.clock)"
+        values = f"array_compact({both_sides if form == 'clock' else f'array({column})'})"
         findings.append(f"{literal(name)}, array_size({values}), filter({values}, text -> NOT {_FITS[form]('text')})")
-    return typed_projection(rows, mapping).selectExpr(
+    return typed_projection(rows, FieldMapping(fields)).selectExpr(
         f"'{source_table}' AS source_table",
         "struct(username, game_url, ingested_at_utc) AS row_key",
         f"stack({len(forms)}, {', '.join(findings)}) AS (field, present, bad)",
     )
 
 
-def strict_cast_audit(raw_games: DataFrame, raw_player: DataFrame, bad_values: Table, strict: bool = False) -> DataFrame:
+def strict_cast_audit(
+    raw_games: DataFrame, raw_player: DataFrame, bad_values: Table, strict: bool = False
+) -> DataFrame:
     """Count the present and the ill-formed values of each converted field, in one pass.
 
     The models read an ill-formed value as null. Here each is written to ``bad_values`` with its
@@ -80,7 +81,9 @@ def strict_cast_audit(raw_games: DataFrame, raw_player: DataFrame, bad_values: T
     )
     # Only rows with a bad value keep their key, so all the sound ones collapse before the shuffle.
     suspects = project(inspected, "source_table", "field", "present", "bad", row_key="IF(size(bad) > 0, row_key, NULL)")
-    found = pin(summarize(suspects, ["source_table", "field", "row_key", "bad"], copies="count(*)", present="sum(present)"))
+    found = pin(
+        summarize(suspects, ["source_table", "field", "row_key", "bad"], copies="count(*)", present="sum(present)")
+    )
 
     written = bad_values.replace(project(found, "source_table", "field", "row_key.*", "copies", value="explode(bad)"))
     if strict and (example := written.take(1)):

@@ -216,7 +216,9 @@ class Store:
     def tables(self) -> dict[str, Table]:
         """Every table that has been written, by its path within the store."""
         folder = Folder(self.spark, self.location)
-        paths = [f"{area}/{name}" for area in ("raw", "models", "reports", "control") for name in folder.names(f"{area}/*")]
+        paths = [
+            f"{area}/{name}" for area in ("raw", "models", "reports", "control") for name in folder.names(f"{area}/*")
+        ]
         return {path: table for path in paths if (table := Table(self.spark, folder / path)).exists()}
 
     def stream_checkpoint(self, name: str) -> str:

@@ -68,7 +68,9 @@ def stream_sessions(
     """Keep online sessions current as games and profile polls arrive, merging those that late rows bridge."""
     inputs, store = Inputs(spark, data_dir), Store(spark, store_dir)
     table = store.model("live_sessions")
-    signs = sessions.signs_of_life(inputs.document_stream("raw_games", files_per_batch), inputs.document_stream("raw_player", files_per_batch))
+    signs = sessions.signs_of_life(
+        inputs.document_stream("raw_games", files_per_batch), inputs.document_stream("raw_player", files_per_batch)
+    )
     run_stream(signs, store, "live_sessions", lambda batch: sessions.merge_into_sessions(batch, table), keep_running)
     return table.read_or_empty(sessions.padded(signs).schema)
 
@@ -132,5 +134,7 @@ def stream_game_confirmation(
 ) -> DataFrame:
     """Match the game and profile feeds, to see whether polls soon after a game show the player online."""
     inputs = Inputs(spark, data_dir)
-    matches = polls.game_confirmations(inputs.stream("raw_games", files_per_batch), inputs.document_stream("raw_player", files_per_batch))
+    matches = polls.game_confirmations(
+        inputs.stream("raw_games", files_per_batch), inputs.document_stream("raw_player", files_per_batch)
+    )
     return stream_to_model(matches, Store(spark, store_dir), "game_confirmations", keep_running)

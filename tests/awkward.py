@@ -14,7 +14,19 @@ from rookhouse.sources.schemas import LOGS
 from tests.builders import at, epoch, game, poll, stored
 
 PLAYERS = ["busy", "busy", "busy", "Ann", "ann", "zoë", "\U0001f434 o'neil", "～end"]
-NOT_OBJECTS = ["null", "[1, 2]", '[{"name": "x"}]', '"text"', "7", "", "<html>", '{"name": "cut', '{"name": "x"} tail', "{'name': 'x'}", '{"name": "x"}}']
+NOT_OBJECTS = [
+    "null",
+    "[1, 2]",
+    '[{"name": "x"}]',
+    '"text"',
+    "7",
+    "",
+    "<html>",
+    '{"name": "cut',
+    '{"name": "x"} tail',
+    "{'name': 'x'}",
+    '{"name": "x"}}',
+]
 NOTICES = [
     {"message": "Player NOT Found"},
     {"message": False, "error": "not found"},
@@ -39,7 +51,9 @@ class _Generator:
 
     def moment(self) -> datetime:
         midnight = at("00:00:00", self.pick("2024-03-01", "2024-03-04", "2024-03-15"))
-        return midnight + timedelta(minutes=5 * self.random.randint(-40, 40), seconds=self.mostly(0, 1, -1, 60, -60, 0.25))
+        return midnight + timedelta(
+            minutes=5 * self.random.randint(-40, 40), seconds=self.mostly(0, 1, -1, 60, -60, 0.25)
+        )
 
     def clock(self) -> str | None:
         usual = f"0:0{self.random.randint(0, 3)}:{self.random.randint(0, 59):02d}{self.pick('', '.5', '.25')}"
@@ -50,7 +64,10 @@ class _Generator:
         self.random.shuffle(numbers)
         played = {}
         for number in numbers:
-            sides = {side: {"move": self.mostly(self.pick("e4", "d4"), None, "TERMINATION"), "clock": self.clock()} for side in ("white", "black")}
+            sides = {
+                side: {"move": self.mostly(self.pick("e4", "d4"), None, "TERMINATION"), "clock": self.clock()}
+                for side in ("white", "black")
+            }
             if number == max(numbers) and self.pick(True, False):
                 del sides["black"]
             played[str(number)] = self.mostly(sides, sides, sides, None, {}, 7, {**sides, "black": "resigns"})
@@ -59,7 +76,10 @@ class _Generator:
     def game(self, url: str, username: str) -> dict:
         end = self.moment()
         start = end - timedelta(seconds=self.mostly(self.pick(0, 300, 600, 1500, 4500), -900, -30, 7))
-        names = [self.mostly(username, username.upper(), "stranger", None), self.mostly(self.pick(*PLAYERS, "guest"), None)]
+        names = [
+            self.mostly(username, username.upper(), "stranger", None),
+            self.mostly(self.pick(*PLAYERS, "guest"), None),
+        ]
         self.random.shuffle(names)
         document = game(
             url,
@@ -71,7 +91,14 @@ class _Generator:
             elos=[self.mostly(str(self.pick(1400, 1500, 1600)), "?", None, 1700) for _ in names],
             uuid=self.mostly(f"uuid-{url}", None, ""),
             end_time=self.mostly(epoch(end), None, str(int(epoch(end)))),
-            start_time=self.mostly(None, None, epoch(start), str(int(epoch(start))), "never", *([epoch(end) - 20 * 86400] * (username == "Ann"))),
+            start_time=self.mostly(
+                None,
+                None,
+                epoch(start),
+                str(int(epoch(start))),
+                "never",
+                *([epoch(end) - 20 * 86400] * (username == "Ann")),
+            ),
             time_class=self.mostly(self.pick("blitz", "bullet", "daily"), None, "Daily", ""),
             time_control=self.mostly(self.pick("180+2", "600", "1/86400"), "10+0.1", "-", "", "60\n", None, "0", 300),
             rated=self.pick(True, False, None),
@@ -82,7 +109,9 @@ class _Generator:
         return {**document, "white": {"username": names[0], "rating": self.pick(1500, "1500", "?")}, "black": 7}
 
     def answer(self, log: str) -> object:
-        seen = self.mostly(int(epoch(self.moment())), None, "yesterday", str(int(epoch(self.moment()))), epoch(self.moment()))
+        seen = self.mostly(
+            int(epoch(self.moment())), None, "yesterday", str(int(epoch(self.moment()))), epoch(self.moment())
+        )
         answers = {
             "player": {
                 "player_id": self.mostly(7, "7", 8, None),
@@ -96,24 +125,53 @@ class _Generator:
             },
             "archives": {
                 "archives": self.mostly(
-                    [self.pick("p/games/2024/03", "p/games/2024/2", "p/games/2024/13", "games/x/games/2023/01", None) for _ in range(self.pick(0, 1, 4))],
+                    [
+                        self.pick("p/games/2024/03", "p/games/2024/2", "p/games/2024/13", "games/x/games/2023/01", None)
+                        for _ in range(self.pick(0, 1, 4))
+                    ],
                     None,
                     "p/games/2024/03",
                 )
             },
             "player_stats": {
-                "blitz": self.mostly({"last": {"rating": self.pick(1500, "1500", 1600, "?"), "date": seen}, "record": 5}, {}, 7, None),
+                "blitz": self.mostly(
+                    {"last": {"rating": self.pick(1500, "1500", 1600, "?"), "date": seen}, "record": 5}, {}, 7, None
+                ),
                 "Rapid": {"last": {"rating": 1}},
             },
             "games_to_move": {
                 "games": [
-                    self.mostly({"url": self.pick("odd-1", "odd-2", "", None), "move_by": self.pick(0, None, seen), "last_activity": self.pick(1, 2, None)}, None, 5)
+                    self.mostly(
+                        {
+                            "url": self.pick("odd-1", "odd-2", "", None),
+                            "move_by": self.pick(0, None, seen),
+                            "last_activity": self.pick(1, 2, None),
+                        },
+                        None,
+                        5,
+                    )
                     for _ in range(self.mostly(0, 1, 3))
                 ]
             },
             "tournaments": {
                 "finished": [
-                    self.mostly({"url": "cup", "entered_at": self.pick("20240301", 1709251200, "2024-02-30", "2024-02-29T23:59:59.5", " 2024-03-01", "2024-3-1", "", None)}, None, 5)
+                    self.mostly(
+                        {
+                            "url": "cup",
+                            "entered_at": self.pick(
+                                "20240301",
+                                1709251200,
+                                "2024-02-30",
+                                "2024-02-29T23:59:59.5",
+                                " 2024-03-01",
+                                "2024-3-1",
+                                "",
+                                None,
+                            ),
+                        },
+                        None,
+                        5,
+                    )
                     for _ in range(self.pick(0, 3))
                 ],
                 "registered": self.pick(None, [], "soon"),
@@ -132,7 +190,9 @@ class _Generator:
                 "seq": seq,
                 "method": method,
                 "username": username,
-                "fetched_at": self.moment() + timedelta(days=11) if method == "get_games" else at(self.pick("00:04:59.999999", "00:05:00")),
+                "fetched_at": self.moment() + timedelta(days=11) if method == "get_games" else at(
+                    self.pick("00:04:59.999999", "00:05:00")
+                ),
                 "body": body if body is None or isinstance(body, str) else json.dumps(body),
                 "error": self.mostly(None, None, "", "timed out"),
             }
@@ -166,12 +226,19 @@ def awkward_tables(seed: int = 0) -> dict[str, list]:
             (-3, "unlisted", "elsewhere", " "),
         ],
         "ingest_requests": [
-            (-number, at("00:00:00"), allowed) for number, allowed in enumerate([None, [], [None], ["busy", "busy", " ann", "Ann"]], 1)
+            (-number, at("00:00:00"), allowed) for number, allowed in enumerate(
+                [None, [], [None], ["busy", "busy", " ann", "Ann"]], 1
+            )
         ],
         "snapshot_responses": make.responses(
-            [(f"get_{log}", name, make.pick(make.answer("player"), make.pick(*NOTICES, *NOT_OBJECTS))) for log, name in polled]
+            [
+                (f"get_{log}", name, make.pick(make.answer("player"), make.pick(*NOTICES, *NOT_OBJECTS)))
+                for log, name in polled
+            ]
+        ),
+        "game_responses": make.responses(
+            [("get_games", name, make.games_body(name)) for name in make.random.choices([*names, "unlisted"], k=60)]
         ),
-        "game_responses": make.responses([("get_games", name, make.games_body(name)) for name in make.random.choices([*names, "unlisted"], k=60)]),
         "raw_games": games,
         **{f"raw_{log}": make.log(log) for log in LOGS},
         "events": [(0, make.mostly(make.moment(), None), make.mostly(-1, -2, None)) for _ in range(150)],

@@ -63,7 +63,9 @@ def land(folder: Path, **tables: Iterable[tuple | Mapping]) -> str:
 def rounds(*clocks: tuple) -> dict:
     """Rounds from 1 with the given (white, black) clocks; with one clock, black did not move."""
     return {
-        str(number): {side: {"move": f"{side[0]}{number}", "clock": clock} for side, clock in zip(("white", "black"), pair)}
+        str(number): {
+            side: {"move": f"{side[0]}{number}", "clock": clock} for side, clock in zip(("white", "black"), pair)
+        }
         for number, pair in enumerate(clocks, 1)
     }
 
@@ -95,7 +97,7 @@ def game(
 def stored(username: str, document: dict, ingested: datetime | None = None) -> dict:
     """A row of the games table."""
     end_time = document.get("end_time")
-    end = datetime.fromtimestamp(end_time, timezone.utc).replace(tzinfo=None) if isinstance(end_time, (int, float)) else None
+    end = datetime.fromtimestamp(end_time, timezone.utc) if isinstance(end_time, (int, float)) else None
     return {
         "username": username,
         "game_url": document["url"],

@@ -27,17 +27,32 @@ def test_replayed_ratings(spark, data_dir, player_games):
         history = histories[row["username"], row["time_class"]]
         chance = history and 1 / (1 + 10 ** ((row["opponent_rating"] - history[-1]) / 400))
         history.append(history[-1] + 16 * (row["score"] - chance) if history else row["rating"])
-        expected.append((row["username"], row["game_url"], row["time_class"], len(history), row["rating"], pytest.approx(history[-1], rel=1e-12)))
+        expected.append(
+            (
+                row["username"],
+                row["game_url"],
+                row["time_class"],
+                len(history),
+                row["rating"],
+                pytest.approx(history[-1], rel=1e-12),
+            )
+        )
     assert rows_of(jobs.rating_replay(spark, data_dir)) == sorted(expected)
 
 
 def test_distinct_opponents(spark, data_dir, player_games):
     met = defaultdict(list)
     for row in filled(player_games, "opponent", "time_class", "end_dt"):
-        for group in ((row["time_class"], row["end_dt"].date().replace(day=1)), (row["time_class"], None), (None, None)):
+        for group in (
+            (row["time_class"], row["end_dt"].date().replace(day=1)),
+            (row["time_class"], None),
+            (None, None),
+        ):
             met[group].append(row["opponent"])
     estimates = {row[:2]: row[2:] for row in rows_of(jobs.approx_distinct_opponents(spark, data_dir))}
-    assert estimates == {group: (len(names), pytest.approx(len(set(names)), rel=0.05, abs=2)) for group, names in met.items()}
+    assert estimates == {
+        group: (len(names), pytest.approx(len(set(names)), rel=0.05, abs=2)) for group, names in met.items()
+    }
 
 
 def test_think_time_quantiles(spark, data_dir):
@@ -53,7 +68,8 @@ def test_think_time_quantiles(spark, data_dir):
     for control, stage, moves, *estimates in estimated:
         values = sorted(thinks[control, stage])
         for share, estimate in zip((0.5, 0.9, 0.99), estimates):
-            assert bisect_left(values, estimate) / moves - 0.005 <= share <= bisect_right(values, estimate) / moves + 0.005
+            assert bisect_left(values, estimate) / moves <= share + 0.005
+            assert bisect_right(values, estimate) / moves >= share - 0.005
 
 
 def test_frequent_sequences(spark, data_dir):

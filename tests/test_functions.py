@@ -32,7 +32,14 @@ def test_clocks_are_read_exactly(spark):
 
 
 def test_a_written_clock_loses_its_first_character(spark):
-    expected = {"164": "0:02:44", "160": "0:02:40", "0.25": "0:00:00.25", "-1": "00:00:01", "39600": "1:00:00", None: None}
+    expected = {
+        "164": "0:02:44",
+        "160": "0:02:40",
+        "0.25": "0:00:00.25",
+        "-1": "00:00:01",
+        "39600": "1:00:00",
+        None: None,
+    }
     assert_maps(spark, chess.seconds_to_clock("CAST(x AS DECIMAL(18,6))"), expected)
 
 
@@ -44,7 +51,11 @@ def test_a_start_is_inferred_by_comparing_hours(spark):
 
 def test_archive_months(spark):
     without = dict.fromkeys(["p/games/2024/13", "games/older", "games/a/games/2024/01", "p/games/2024/01/", None])
-    assert_maps(spark, chess.archive_month("x"), {"p/games/2023/12": date(2023, 12, 1), "games/2024/3": date(2024, 3, 1), **without})
+    assert_maps(
+        spark,
+        chess.archive_month("x"),
+        {"p/games/2023/12": date(2023, 12, 1), "games/2024/3": date(2024, 3, 1), **without},
+    )
 
 
 def test_digits_are_epoch_seconds_and_other_text_is_a_date(spark):
@@ -73,7 +84,9 @@ def test_shifts_and_differences_keep_fraction_and_sign(spark):
 
 def test_surrogate_keys_tell_null_from_empty(spark):
     hashed = "md5(concat('a-', coalesce(x, '_dbt_utils_surrogate_key_null_'), '-7'))"
-    assert_maps(spark, f"{text.surrogate_key(text.literal('a'), 'x', '7')} = {hashed}", {"b": True, "": True, None: True})
+    assert_maps(
+        spark, f"{text.surrogate_key(text.literal('a'), 'x', '7')} = {hashed}", {"b": True, "": True, None: True}
+    )
 
 
 def test_stripping_knows_unicode_white_space(spark):

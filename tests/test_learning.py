@@ -68,7 +68,9 @@ def test_returning_players_are_ranked_above_the_others(spark, large_dir):
 
 
 def test_rows_after_the_cutoff_only_decide_who_returned(spark):
-    past = [stored(name, game(day, at("10:00:00", day))) for name in ("ann", "bob") for day in ("2024-01-05", "2024-02-20")]
+    past = [
+        stored(name, game(day, at("10:00:00", day))) for name in ("ann", "bob") for day in ("2024-01-05", "2024-02-20")
+    ]
     later = [stored("ann", game("on time", CUTOFF)), stored("bob", game("too late", at("00:00:00", "2024-03-15")))]
     later_polls = [poll("ann", CUTOFF, {"last_online": epoch(at("10:00:00", "2024-02-28"))})]
     without, with_later = (
@@ -77,7 +79,9 @@ def test_rows_after_the_cutoff_only_decide_who_returned(spark):
     )
     known = ["* EXCEPT (returned)", "returned AND back > 0"]
     assert rows_of(with_later, *known) == rows_of(without, *known)
-    assert rows_of(with_later.where("back = 0"), "username", "past_games", "returned") == [("ann", 2, True), ("bob", 2, False)]
+    assert rows_of(
+        with_later.where("back = 0"), "username", "past_games", "returned"
+    ) == [("ann", 2, True), ("bob", 2, False)]
 
 
 def test_styles_form_five_tight_clusters(spark, large_dir):
@@ -103,7 +107,9 @@ def test_recommendations_beat_the_most_popular_openings(spark, large_dir, player
             later.add((username, eco))
     players = Counter(eco for openings in played.values() for eco in openings)
     chart = sorted(players, key=lambda eco: (-players[eco], eco))
-    popular = {(username, eco) for username, own in played.items() for eco in [eco for eco in chart if eco not in own][:5]}
+    popular = {
+        (username, eco) for username, own in played.items() for eco in [eco for eco in chart if eco not in own][:5]
+    }
 
     picks = rows_of(jobs.opening_recommendations(spark, large_dir))
     assert [row[:2] for row in picks] == [(username, rank) for username in sorted(played) for rank in range(1, 6)]

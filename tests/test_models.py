@@ -12,7 +12,9 @@ from tests.builders import at, epoch, frame, game, land, poll, rounds, stored
 from tests.comparison import rows_of
 
 OPENING = [("0:03:01", "0:03:00.5"), ("0:02:58", "0:02:55.5")]
-DAILY = game("d", at("12:00:00"), time_class="daily", time_control="1/86400", moves=rounds(("1:00:00", "2:00:00"), ("0:30:00",)))
+DAILY = game(
+    "d", at("12:00:00"), time_class="daily", time_control="1/86400", moves=rounds(("1:00:00", "2:00:00"), ("0:30:00",))
+)
 
 
 def live_game(url, end="12:00:30", last_clock="0:02:56"):
@@ -43,7 +45,10 @@ def test_a_live_game_is_timed_forwards(spark):
 
 def test_blacks_last_clock_is_imputed_from_the_time_left_over(spark):
     games = parsed(
-        spark, live_game("no time over", last_clock="0:02:44.5"), live_game("overdrawn", end="12:03:15"), live_game("untimed", last_clock=None)
+        spark,
+        live_game("no time over", last_clock="0:02:44.5"),
+        live_game("overdrawn", end="12:03:15"),
+        live_game("untimed", last_clock=None),
     )
     last_rounds = moves.forward_timeline(games).where(f"{moves.IS_TIMED} AND flag_last_round")
     assert rows_of(last_rounds, "game_url", "black_clock", "black_remaining_seconds") == [
@@ -54,7 +59,9 @@ def test_blacks_last_clock_is_imputed_from_the_time_left_over(spark):
 
 def test_a_daily_game_is_timed_backwards(spark):
     timeline = moves.daily_game_moves(parsed(spark, stored("ann", DAILY)))
-    assert rows_of(timeline, "round_start_dt", "round_end_dt", "black_clock", "white_remaining_seconds", "black_remaining_seconds") == [
+    assert rows_of(
+        timeline, "round_start_dt", "round_end_dt", "black_clock", "white_remaining_seconds", "black_remaining_seconds"
+    ) == [
         (at("08:30:00"), at("11:30:00"), "2:00:00", 82800, 79200),
         (at("11:30:00"), at("12:00:00"), "0:00:00.0", 84600, 86400),
     ]
@@ -62,7 +69,10 @@ def test_a_daily_game_is_timed_backwards(spark):
 
 def test_plain_and_corrected_activity_differ_in_case_and_unmade_moves(spark):
     games = parsed(spark, stored("Ann", DAILY), stored("bob", DAILY))
-    assert rows_of(activity.game_activity(games), "username", "start_dt") == [("bob", at("11:30:00")), ("bob", at("12:00:00"))]
+    assert rows_of(activity.game_activity(games), "username", "start_dt") == [
+        ("bob", at("11:30:00")),
+        ("bob", at("12:00:00")),
+    ]
     assert rows_of(activity.corrected_game_activity(games), "username", "start_dt") == [
         ("Ann", at("08:30:00")),
         ("Ann", at("11:30:00")),
@@ -92,7 +102,10 @@ def test_the_two_session_rules_differ_on_nested_intervals(spark):
 def test_last_online_rises_to_a_game_end_from_that_instant_on(spark):
     polls = [poll("ann", at(clock), {"last_online": epoch(at("11:00:00"))}) for clock in ("12:00:29", "12:00:30")]
     history = profiles.profile_history(frame(spark, "raw_player", polls), frame(spark, "raw_games", [live_game("g")]))
-    assert rows_of(history, "ingested_dt", "last_online_dt") == [(at("12:00:29"), at("11:00:00")), (at("12:00:30"), at("12:00:30"))]
+    assert rows_of(history, "ingested_dt", "last_online_dt") == [
+        (at("12:00:29"), at("11:00:00")),
+        (at("12:00:30"), at("12:00:30")),
+    ]
 
 
 def test_one_failed_poll_erases_archives_unless_success_is_preferred(spark):
@@ -100,7 +113,10 @@ def test_one_failed_poll_erases_archives_unless_success_is_preferred(spark):
     log = frame(spark, "raw_archives", [poll("ann", at("10:00:00"), None), poll("ann", at("11:00:00"), listed)])
     assert archives.game_archives(log).isEmpty()
     kept = archives.game_archives(log, prefer_success=True)
-    assert rows_of(kept, "archive_month", "flag_most_recent_archive") == [(date(2023, 12, 1), False), (date(2024, 3, 1), True)]
+    assert rows_of(kept, "archive_month", "flag_most_recent_archive") == [
+        (date(2023, 12, 1), False),
+        (date(2024, 3, 1), True),
+    ]
 
 
 def test_a_published_model_keeps_its_moves_and_reports_its_checks(spark, tmp_path, store_dir, caplog):
@@ -108,7 +124,11 @@ def test_a_published_model_keeps_its_moves_and_reports_its_checks(spark, tmp_pat
     assert "moves" not in jobs.typed_games(spark, data_dir, store_dir).columns
     store = Store(spark, store_dir)
     assert rows_of(store.model("typed_games").read(), "game_url", "size(moves)") == [("d", 2), ("g", 3)]
-    assert rows_of(store.report("typed_games").read(), "check_name", "status") == [("not_null", "pass"), ("ratio", "warn"), ("unique", "pass")]
+    assert rows_of(store.report("typed_games").read(), "check_name", "status") == [
+        ("not_null", "pass"),
+        ("ratio", "warn"),
+        ("unique", "pass"),
+    ]
     assert "typed_games: ratio on id" in caplog.text
 
 

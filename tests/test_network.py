@@ -66,7 +66,9 @@ def test_distances_from_the_busiest_account(spark):
     def via(account):
         return min((opponent for opponent in neighbours[account] if hops[opponent] == hops[account] - 1), default=None)
 
-    expected = [(account, hops[account], via(account)) if account in hops else (account, None, None) for account in neighbours]
+    expected = [
+        (account, hops[account], via(account)) if account in hops else (account, None, None) for account in neighbours
+    ]
     assert rows_of(network.opponent_distance(frame(spark, GAMES, games))) == expected
 
 
@@ -76,11 +78,19 @@ def test_ranks_solve_the_linear_system(spark):
     losses, wins = Counter(loser for loser, _ in defeats), Counter(winner for _, winner in defeats)
     accounts = sorted({*wins, *losses})
     size = len(accounts)
-    passed = np.array([[defeats.count((loser, winner)) / losses[loser] if losses[loser] else 1 / size for loser in accounts] for winner in accounts])
+    passed = np.array(
+        [
+            [defeats.count((loser, winner)) / losses[loser] if losses[loser] else 1 / size for loser in accounts]
+            for winner in accounts
+        ]
+    )
     exact = np.linalg.solve(np.eye(size) - 0.85 * passed, np.full(size, 0.15 / size))
 
     ranked = rows_of(network.win_graph_rank(frame(spark, GAMES, games)))
-    assert ranked == [(account, wins[account], losses[account], pytest.approx(rank, rel=0.001)) for account, rank in zip(accounts, exact)]
+    assert ranked == [
+        (account, wins[account], losses[account], pytest.approx(rank, rel=0.001))
+        for account, rank in zip(accounts, exact)
+    ]
     assert sum(row[3] for row in ranked) == pytest.approx(1)
 
 
@@ -100,6 +110,8 @@ def test_strengths_balance_the_results(spark):
         assert abs(expected - points - 2) <= 0.005 * (count + 4)
 
 
-@pytest.mark.parametrize("report", [network.opponent_components, network.opponent_distance, network.win_graph_rank, ratings.player_strength])
+@pytest.mark.parametrize(
+    "report", [network.opponent_components, network.opponent_distance, network.win_graph_rank, ratings.player_strength]
+)
 def test_no_games_give_no_rows(spark, report):
     assert report(frame(spark, GAMES, [("alone", "alone", 1.0)])).isEmpty()

@@ -37,8 +37,13 @@ def moment(chance):
 
 @pytest.mark.parametrize("inclusive", [True, False])
 def test_asof_join_equals_the_inequality_join(spark, chance, inclusive):
-    left = [(number, chance.choice([*KEYS, "alone", None]), chance.choice([moment(chance)] * 9 + [None])) for number in range(300)]
-    right = [(chance.choice([*KEYS, None]), chance.choice([moment(chance)] * 9 + [None]), number) for number in range(40)]
+    left = [
+        (number, chance.choice([*KEYS, "alone", None]), chance.choice([moment(chance)] * 9 + [None]))
+        for number in range(300)
+    ]
+    right = [
+        (chance.choice([*KEYS, None]), chance.choice([moment(chance)] * 9 + [None]), number) for number in range(40)
+    ]
 
     def latest(key, time):
         dated = [(seen, value) for other, seen, value in right if key and other == key and seen and time]
@@ -56,13 +61,17 @@ def test_asof_join_equals_the_inequality_join(spark, chance, inclusive):
 
 
 def test_lookup_matches_null_keys_and_keeps_unmatched_rows(spark):
-    rows, table = frame(spark, "key INT", [(1,), (2,), (None,)]), frame(spark, "key INT, name STRING", [(1, "one"), (None, "none")])
+    rows, table = frame(spark, "key INT", [(1,), (2,), (None,)]), frame(
+        spark, "key INT, name STRING", [(1, "one"), (None, "none")]
+    )
     assert rows_of(lookup(rows, table, ["key"])) == [(1, "one"), (2, None), (None, "none")]
 
 
 def test_fan_out_reaches_every_member_once(spark):
     addressed = fan_out(spark.range(3).toDF("request"), spark.range(100).toDF("member"), "member")
-    assert rows_of(addressed, "request", "member") == [(request, member) for request in range(3) for member in range(100)]
+    assert rows_of(addressed, "request", "member") == [
+        (request, member) for request in range(3) for member in range(100)
+    ]
 
 
 def test_runs_continue_across_slices(spark, chance):
@@ -70,38 +79,64 @@ def test_runs_continue_across_slices(spark, chance):
     rows = [(key, time, chance.choice(["a"] * 8 + ["", None]), number) for number, (key, time) in enumerate(history)]
     runs = [list(run) for _, run in groupby(rows, lambda row: (row[0], row[2]))]
     expected = [
-        (*run[0][:3], run[-1][1], len(run), sum(row[3] for row in run), run[-1][3], after[0][1] if after[0][0] == run[0][0] else None)
+        (
+            *run[0][:3],
+            run[-1][1],
+            len(run),
+            sum(row[3] for row in run),
+            run[-1][3],
+            after[0][1] if after[0][0] == run[0][0] else None,
+        )
         for run, after in zip(runs, [*runs[1:], [(None, None)]])
     ]
     table = frame(spark, "key STRING, time TIMESTAMP_NTZ, value STRING, n INT", chance.sample(rows, len(rows)))
     found = collapse_runs(table, ["key"], ["time"], ["value"], sums={"total": "n"}, lasts={"final": "n"})
-    assert rows_of(found, "key", "first_at", "value", "last_at", "run_length", "total", "final", "next_run.first_at AS next") == expected
+    assert rows_of(
+        found, "key", "first_at", "value", "last_at", "run_length", "total", "final", "next_run.first_at AS next"
+    ) == expected
 
 
 def test_ranks_and_percentiles_are_exact(spark, chance):
-    rows = [(number, chance.choice(KEYS), int(chance.gauss(0, 4) ** 5) // 7, chance.randrange(2)) for number in range(400)]
+    rows = [
+        (number, chance.choice(KEYS), int(chance.gauss(0, 4) ** 5) // 7, chance.randrange(2)) for number in range(400)
+    ]
     table = frame(spark, "n INT, key STRING, value BIGINT, tiebreak INT", rows)
     ranks = [(row[0], 1 + sum(other[1] == row[1] and other[2:] > row[2:] for other in rows)) for row in rows]
     assert rows_of(rank_descending(table, ["key"], ["value", "tiebreak"], "place"), "n", "place") == ranks
 
     ordered = {key: sorted(row[2] for row in rows if row[1] == key) for key in sorted(set(KEYS))}
     percentiles = summarize(distribution(table, ["key"], ["value"]), ["key"], p95=exact_percentile("value", 95))
-    assert rows_of(percentiles) == [(key, values[(len(values) * 95 + 99) // 100 - 1]) for key, values in ordered.items()]
+    assert rows_of(percentiles) == [
+        (key, values[(len(values) * 95 + 99) // 100 - 1]) for key, values in ordered.items()
+    ]
 
 
 def test_greatest_before_looks_at_strictly_earlier_rows(spark, chance):
-    rows = [(seq**3 - 5000, chance.choice(KEYS), chance.choice([None, seq + chance.randrange(50)])) for seq in range(200)]
+    rows = [
+        (seq**3 - 5000, chance.choice(KEYS), chance.choice([None, seq + chance.randrange(50)])) for seq in range(200)
+    ]
     table = frame(spark, "seq BIGINT, key STRING, value INT", rows)
     expected = [
-        (seq, max((value for before, other, value in rows if other == key and before < seq and value is not None), default=None))
+        (
+            seq,
+            max(
+                (value for before, other, value in rows if other == key and before < seq and value is not None),
+                default=None,
+            ),
+        )
         for seq, key, _ in rows
     ]
-    assert rows_of(greatest_before(table, ["key"], "seq", range_slice(table, "seq"), "value", "peak"), "seq", "peak") == expected
+    assert rows_of(
+        greatest_before(table, ["key"], "seq", range_slice(table, "seq"), "value", "peak"), "seq", "peak"
+    ) == expected
 
 
 def test_overlaps_are_counted_without_pairs(spark, chance):
     starts = [moment(chance) for _ in range(200)]
-    rows = [(chance.choice(KEYS), number, start, start + timedelta(minutes=chance.choice([-5, 0, 5, 30, 200]))) for number, start in enumerate(starts)]
+    rows = [
+        (chance.choice(KEYS), number, start, start + timedelta(minutes=chance.choice([-5, 0, 5, 30, 200])))
+        for number, start in enumerate(starts)
+    ]
     proper = [row for row in rows if row[2] < row[3]]
     expected = []
     for key, number, start, end in proper:
@@ -133,7 +168,9 @@ def test_flags_on_ties_copies_and_nulls(spark):
 
 def test_a_replay_in_blocks_equals_a_sequential_one(spark, chance):
     lengths = {"hot": 400, "even": 200, "cold": 1}
-    rows = [(key, number, chance.random()) for key, length in sorted(lengths.items()) for number in range(1, length + 1)]
+    rows = [
+        (key, number, chance.random()) for key, length in sorted(lengths.items()) for number in range(1, length + 1)
+    ]
 
     def step(previous, value):
         return math.cos(previous) / 2 + value
@@ -141,7 +178,16 @@ def test_a_replay_in_blocks_equals_a_sequential_one(spark, chance):
     expected = []
     for key, number, value in rows:
         expected.append((key, number, value if number == 1 else step(expected[-1][2], value)))
-    replayed = replay(frame(spark, "key STRING, n BIGINT, value DOUBLE", rows), ["key"], "n", "value", step, ["value"], "state", block_rows=100)
+    replayed = replay(
+        frame(spark, "key STRING, n BIGINT, value DOUBLE", rows),
+        ["key"],
+        "n",
+        "value",
+        step,
+        ["value"],
+        "state",
+        block_rows=100,
+    )
     assert rows_of(replayed, "key", "n", "state") == expected
 
 

@@ -18,7 +18,11 @@ def test_seeded_faults_are_counted_and_only_errors_raise(spark, store_dir):
     file_report(quality_report(tables, [warning]), written, strict=True)
     with pytest.raises(ChecksFailed, match="unique on id"):
         file_report(quality_report(tables, checks), written, strict=True)
-    assert rows_of(written.read(), "check_name", "failures", "status") == [("not_null", 2, "error"), ("ratio", 1, "warn"), ("unique", 1, "error")]
+    assert rows_of(written.read(), "check_name", "failures", "status") == [
+        ("not_null", 2, "error"),
+        ("ratio", 1, "warn"),
+        ("unique", 1, "error"),
+    ]
 
 
 def test_a_ratio_must_be_strictly_over_its_limit(spark):
@@ -31,7 +35,9 @@ def test_a_ratio_must_be_strictly_over_its_limit(spark):
     assert rows_of(check_ratios({"numbers": spark.range(100)}, checks)) == [("two in a hundred", 2, 100, 0.02)]
 
 
-@pytest.mark.parametrize("arguments", [("sorted", "id"), ("unique", "id", "fatal"), ("ratio", "id"), ("unique", "id", "warn", "true")])
+@pytest.mark.parametrize(
+    "arguments", [("sorted", "id"), ("unique", "id", "fatal"), ("ratio", "id"), ("unique", "id", "warn", "true")]
+)
 def test_a_malformed_check_is_rejected(arguments):
     with pytest.raises(ValueError):
         Check("things", *arguments)
@@ -44,7 +50,9 @@ def test_bad_values_are_written_with_their_keys_and_fail_a_strict_audit(spark, t
     data_dir = land(tmp_path, raw_games=[stored("ann", garbled)], raw_player=[profile, profile])
     with pytest.raises(BadValuesError):
         jobs.strict_cast_audit(spark, data_dir, store_dir, strict=True)
-    assert rows_of(Store(spark, store_dir).report("bad_values").read(), "field", "username", "game_url", "value", "copies") == [
+    assert rows_of(
+        Store(spark, store_dir).report("bad_values").read(), "field", "username", "game_url", "value", "copies"
+    ) == [
         ("WhiteElo", "ann", "g", "?", 1),
         ("clock", "ann", "g", "-:--:--", 1),
         ("followers", "ann", None, "12.0", 2),

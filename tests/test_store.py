@@ -52,7 +52,12 @@ def test_maintenance_merges_small_files_and_keeps_rows_and_notes(spark, store_di
 
 
 @pytest.mark.parametrize(
-    "schema, rows", [(PAIRS, [("b", 1), ("b", 2)]), (PAIRS, [(None, 1)]), (PAIRS, [("b", None)]), ("key STRING, value STRING", [("b", "1")])]
+    "schema, rows", [
+        (PAIRS, [("b", 1), ("b", 2)]),
+        (PAIRS, [(None, 1)]),
+        (PAIRS, [("b", None)]),
+        ("key STRING, value STRING", [("b", "1")]),
+    ]
 )
 def test_rows_that_break_a_constraint_are_refused(spark, store_dir, schema, rows):
     table = Table(spark, store_dir, required=["value"], key=["key"])
@@ -85,7 +90,9 @@ def test_inputs_come_from_any_supported_format_or_from_a_store(spark, tmp_path):
 
 def test_a_cluster_must_name_its_shared_folder():
     def cluster(settings):
-        return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+        return SimpleNamespace(
+            conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+        )
 
     assert shared_folder(cluster({"spark.checkpoint.dir": "hdfs:///shared/"})) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -40,7 +40,12 @@ def test_a_stream_stopped_between_writing_and_committing_ends_as_defined(spark,
 def test_marks_never_move_back_and_a_response_delivered_again_is_ignored(spark, tmp_path, store_dir):
     first = delivery(1, "ann", at("13:00:00"), game("newest", None, result="*"))
     second = delivery(2, "ann", at("13:05:00"), game("newest", None, result="0-1"), game("missed", at("11:00:00")))
-    data_dir = land(tmp_path, roster=[(1, "ann", None, None)], raw_games=[stored("ann", game("newest", at("12:00:00")))], game_responses=[first])
+    data_dir = land(
+        tmp_path,
+        roster=[(1, "ann", None, None)],
+        raw_games=[stored("ann", game("newest", at("12:00:00")))],
+        game_responses=[first],
+    )
     land(data_dir, game_responses=[second])
     land(data_dir, game_responses=[first])
     table = jobs.stream_games(spark, data_dir, store_dir, files_per_batch=1)

@@ -7,7 +7,7 @@ import math
 from pyspark.sql import DataFrame
 
 from rookhouse.analytics.results import meetings
-from rookhouse.models.profiles import COUNTRY, newest_polls, parse_profiles
+from rookhouse.models.profiles import COUNTRY, answered_polls, newest_polls
 from rookhouse.operators.frames import filter_valid, over, project, summarize
 from rookhouse.operators.iteration import fixed_point
 from rookhouse.operators.joins import lookup
@@ -76,7 +76,7 @@ def country_leaderboard(player_stats: DataFrame, raw_player: DataFrame) -> DataF
     """Players ranked per time class by their latest reported rating, overall and within their country."""
     rated = filter_valid(player_stats, ["rating"])
     ratings = summarize(rated, ["username", "time_class"], rating="max_by(rating, ingested_dt)")
-    profiles = newest_polls(parse_profiles(raw_player, ["country_url"]).where("is_object"))
+    profiles = newest_polls(answered_polls(raw_player, ["country_url"]))
     players = pin(ratings.join(project(profiles, "username", country=COUNTRY), "username", "left"))
     overall = rank_descending(players, ["time_class"], ["rating"], "overall_rank")
     national = rank_descending(players, ["time_class", "country"], ["rating"], "country_rank")

@@ -1,6 +1,7 @@
 """Scalar building blocks.
 
 Every function here takes Spark SQL expressions as text and returns one, so they nest freely and
-fit ``selectExpr``, ``where``, ``functions.expr`` and ``spark.sql`` alike. They use built-in
-functions only, and depend on neither the session's time zone nor its ANSI setting.
+fit ``selectExpr``, ``where``, ``functions.expr`` and ``spark.sql`` alike. Text also reaches the JVM
+in one call, where a ``Column`` costs a dozen per node, which adds up to seconds on the larger models.
+They use built-in functions only, and depend on neither the session's time zone nor its ANSI setting.
 """

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 
 from rookhouse.models.activity import game_activity, online_intervals
 from rookhouse.models.games import WantedMoves, distinct_games, parse_games, player_games
-from rookhouse.models.profiles import profile_history, snapshot_logins
+from rookhouse.models.profiles import profile_history
+from rookhouse.operators.frames import filter_valid, project
 from rookhouse.sources.files import Inputs
 
 
@@ -25,12 +26,17 @@ def read_distinct_games(inputs: Inputs) -> DataFrame:
     return distinct_games(read_games(inputs))
 
 
-def logins_from_raw(raw_player: DataFrame, raw_games: DataFrame) -> DataFrame:
-    """Logins, reading nothing of a profile but its last-online time."""
-    return snapshot_logins(profile_history(raw_player, raw_games, fields=[]))
+def intervals_from_raw(games: DataFrame, raw_player: DataFrame, raw_games: DataFrame) -> DataFrame:
+    """The input of sessions, given ``games`` parsed with their daily moves.
+
+    A login stays repeated once per poll that reports it, since a repeated point changes no session.
+    """
+    polls = filter_valid(profile_history(raw_player, raw_games, fields=[]), ["last_online_dt"])
+    logins = project(polls, "username", start_dt="last_online_dt", end_dt="last_online_dt")
+    return online_intervals(logins, game_activity(games))
 
 
 def read_intervals(inputs: Inputs, games: DataFrame | None = None) -> DataFrame:
-    """All logins and game activity; pass ``games`` if they are already parsed, with their daily moves."""
-    logins = logins_from_raw(inputs.documents("raw_player"), inputs.table("raw_games"))
-    return online_intervals(logins, game_activity(read_games(inputs, "daily") if games is None else games))
+    """The same for a data folder; pass ``games`` if they are already parsed."""
+    games = read_games(inputs, "daily") if games is None else games
+    return intervals_from_raw(games, inputs.documents("raw_player"), inputs.table("raw_games"))

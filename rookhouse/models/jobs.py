@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rookhouse.models import activity, archives, games, logs, moves, profiles
 from rookhouse.models.activity import GAP_SECONDS, PAD_SECONDS
-from rookhouse.models.derived import logins_from_raw, read_games, read_intervals
+from rookhouse.models.derived import read_games, read_intervals
 from rookhouse.operators.documents import Field, FieldMapping
 from rookhouse.operators.frames import select_except, union_by_name
 from rookhouse.quality.checks import file_report, quality_report
@@ -52,7 +52,7 @@ def daily_game_moves(spark: SparkSession, data_dir: str, store_dir: str | None =
 def game_moves(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """The timelines of live and daily games in one table."""
     parsed = read_games(Inputs(spark, data_dir), moves="all")
-    return _publish("game_moves", moves.all_game_moves(parsed), store_dir)
+    return _publish("game_moves", moves.game_moves_from_games(parsed), store_dir)
 
 
 def player_games(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -84,8 +84,8 @@ def player_current(spark: SparkSession, data_dir: str, store_dir: str | None = N
 def snapshot_logins(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """One login per player and last-online time, however many polls reported it."""
     inputs = Inputs(spark, data_dir)
-    logins = logins_from_raw(inputs.documents("raw_player"), inputs.table("raw_games"))
-    return _publish("snapshot_logins", logins, store_dir)
+    history = profiles.profile_history(inputs.documents("raw_player"), inputs.table("raw_games"), fields=[])
+    return _publish("snapshot_logins", profiles.snapshot_logins(history), store_dir)
 
 
 def profile_versions(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:

@@ -10,7 +10,6 @@ from __future__ import annotations
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from rookhouse.functions.arrays import remaining_sums, running_sums, total
 from rookhouse.functions.chess import clock_to_duration, clock_to_seconds, seconds_to_clock
@@ -199,12 +198,13 @@ def game_moves(daily_moves: DataFrame, live_moves: DataFrame) -> DataFrame:
     return union_by_name([daily_moves, live_moves])
 
 
-def all_game_moves(games: DataFrame, name_live_players: bool = False) -> DataFrame:
-    """The same rows in one pass over the games, optionally with the player named on live rounds too."""
+def timed_rounds(games: DataFrame) -> DataFrame:
+    """The timed rounds of live and daily games alike, from one pass. All game columns are kept."""
     timing = _Timing(*map(_by_time_class, _forwards(), _backwards()))
-    rounds = project(
-        _timeline(games.where("time_class IS NOT NULL"), timing).where(IS_TIMED), *MOVE_COLUMNS, "time_class"
-    )
-    if not name_live_players:
-        rounds = rounds.withColumn("username", F.expr(conditional(IS_DAILY, "username")))
-    return rounds.drop("time_class")
+    return _timeline(games.where("time_class IS NOT NULL"), timing).where(IS_TIMED)
+
+
+def game_moves_from_games(games: DataFrame) -> DataFrame:
+    """The rows of :func:`game_moves` without building its two parts first."""
+    columns = {name: name for name in MOVE_COLUMNS} | {"username": conditional(IS_DAILY, "username")}
+    return project(timed_rounds(games), **columns)

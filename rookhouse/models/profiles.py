@@ -17,7 +17,6 @@ from rookhouse.operators.joins import asof_backward, lookup
 from rookhouse.operators.ordered import running_totals
 from rookhouse.operators.runs import collapse_runs
 from rookhouse.operators.slices import time_slice
-from rookhouse.session import pin
 
 POLL_KEY = ("username", "ingested_at_utc")
 
@@ -54,8 +53,8 @@ def parse_profiles(raw_player: DataFrame, fields: Sequence[str] | None = None) -
 
 
 def answered_polls(raw_player: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """The named fields of every poll that returned a profile, once per poll."""
-    return project(parse_profiles(raw_player, fields).where("is_object"), *POLL_KEY, *fields).distinct()
+    """The key and the named fields of every poll that returned a profile."""
+    return project(parse_profiles(raw_player, fields).where("is_object"), *POLL_KEY, *fields)
 
 
 def newest_polls(log: DataFrame) -> DataFrame:
@@ -110,7 +109,7 @@ def profile_versions(raw_player: DataFrame) -> DataFrame:
     """One row per period in which a player's name, league, status and country stayed the same."""
     tracked = ["name", "league", "status", "country"]
     polls = project(answered_polls(raw_player, ["name", "league", "status", "country_url"]), "*", country=COUNTRY)
-    runs = collapse_runs(polls, ["username"], ["ingested_at_utc"], tracked)
+    runs = collapse_runs(polls.distinct(), ["username"], ["ingested_at_utc"], tracked)
     numbered = running_totals(runs, ["username"], ["first_at"], time_slice(runs, "first_at"), {"number": "1"})
     return project(
         numbered,
@@ -128,7 +127,7 @@ def games_with_profile(raw_games: DataFrame, raw_player: DataFrame) -> DataFrame
     """Each stored game with the player's last profile polled at or before its end, and that poll's age."""
     games = project(raw_games, "username", "game_url", "end_time_utc")
     polls = answered_polls(raw_player, ["league", "status", "followers"])
-    profiles = pin(polls.withColumnRenamed("ingested_at_utc", "profile_at"))
+    profiles = polls.withColumnRenamed("ingested_at_utc", "profile_at")
     matched = asof_backward(games, profiles, ["username"], "end_time_utc", "profile_at")
     age = seconds_between(utc_timestamp("profile_at"), utc_timestamp("end_time_utc"))
     return project(matched, "*", age_seconds=age)

@@ -37,6 +37,12 @@ def fan_out(orders: DataFrame, members: DataFrame, member_key: str) -> DataFrame
     return dealt.join(project(orders, "*", _lane=f"explode(sequence(0, {lanes - 1}))"), "_lane").drop("_lane")
 
 
+def _row_hash(rows: DataFrame) -> str:
+    """A hash of all columns that can be hashed."""
+    plain = [field for field in rows.schema if isinstance(field.dataType, AtomicType)]
+    return f"hash({', '.join(identifier(field.name) for field in plain if field.dataType != VariantType())})"
+
+
 def asof_backward(
     left: DataFrame,
     right: DataFrame,
@@ -52,30 +58,22 @@ def asof_backward(
     without a time, gets nulls. Both times must be of one type.
 
     The two sides are interleaved per key and time slice, and each slice is seeded with the last
-    right row before it, so no pairs are formed. Both inputs are scanned twice: pin costly ones.
+    right row before it, so no pairs are formed. The left side is scanned twice: pin a costly one.
     """
     if left.schema[left_time].dataType != right.schema[right_time].dataType:
         raise TypeError(f"{left_time} and {right_time} must have the same type.")
     attached = [right_time, *(column for column in right.columns if column not in (*keys, right_time))]
-    facts = project(
-        filter_valid(right, [*keys, right_time]),
-        *keys,
-        _slice=time_slice(right, right_time),
-        _at=right_time,
-        _match=f"struct({', '.join(attached)})",
-    )
-    hashable = [
-        identifier(field.name)
-        for field in left.schema
-        if isinstance(field.dataType, AtomicType) and not isinstance(field.dataType, VariantType)
-    ]
+    dated = filter_valid(right, [*keys, right_time])
+    per_instant = summarize(dated, [*keys, right_time], _match=f"max(struct({', '.join(attached)}))")
+    facts = project(per_instant, *keys, "_match", _slice=time_slice(right, right_time), _at=right_time)
     probes = project(
         left,
         "*",
         _slice=time_slice(left, left_time),
         _at=left_time,
         _probe="true",
-        _undated=f"IF({left_time} IS NULL, hash({', '.join(hashable)}), NULL)",
+        # Rows without a time have no slice, and are scattered so that they don't form one.
+        _undated=f"IF({left_time} IS NULL, {_row_hash(left)}, NULL)",
     )
     both = union_by_name([probes, facts])
 
@@ -84,6 +82,6 @@ def asof_backward(
     seeds = filter_valid(seeds, ["_match"], "_probed")
 
     order = ["_at NULLS FIRST", "_probe NULLS FIRST" if inclusive else "_probe NULLS LAST"]
-    latest = f"last(_match, true) {over([*keys, '_slice', '_undated'], [*order, '_match'], SO_FAR)}"
+    latest = f"last(_match, true) {over([*keys, '_slice', '_undated'], order, SO_FAR)}"
     matched = project(union_by_name([both, seeds]), "*", _latest=latest).where("_probe")
     return project(matched, *map(identifier, left.columns), "_latest.*")

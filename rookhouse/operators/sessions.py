@@ -30,10 +30,13 @@ def chain_intervals(intervals: DataFrame, keys: Sequence[str], gap_seconds: floa
     inside a long interval can end a session early, and sessions can overlap.
     """
     piece = [*keys, "_slice"]
-    sliced = project(intervals, *keys, "start_dt", "end_dt", _slice=time_slice(intervals, "start_dt"))
+    distinct = summarize(intervals, [*keys, "start_dt", "end_dt"], _copies="count(*)")
+    sliced = project(distinct, "*", _slice=time_slice(distinct, "start_dt"))
     in_order = over(piece, ["start_dt", "end_dt"])
     linked = project(sliced, "*", _previous_end=f"lag(end_dt) {in_order}", _next_start=f"lead(start_dt) {in_order}")
-    opens_in_slice = f"IF(_previous_end IS NULL, 0, {_opens('_previous_end', gap_seconds)})"
+    # Every copy but the first follows its twin, which opens a session if it ends long before it starts.
+    opened_by_copies = f"(_copies - 1) * {_opens('end_dt', gap_seconds)}"
+    opens_in_slice = f"IF(_previous_end IS NULL, 0, {_opens('_previous_end', gap_seconds)}) + {opened_by_copies}"
     fragments = summarize(
         project(linked, "*", _fragment=f"sum({opens_in_slice}) {over(piece, ['start_dt'])}"),
         [*piece, "_fragment"],

@@ -1,58 +1,107 @@
-"""Keeping a stored sessions table current without rebuilding it.
+"""Keeping stored models current by recomputing only the part that new raw rows can reach.
 
-Sessions are numbered per player, and one late game can merge or renumber any of that player's
-sessions, but nobody else's. The player is therefore the unit of refresh.
+Rows are appended late and games are overwritten, so a time alone can't tell what is new. Each
+refresh instead keeps a fingerprint of the raw rows behind every player or game, taken from their
+key and time columns, and recomputes where that differs. The fingerprints are saved last, so a
+stopped refresh is simply done again.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 
+from rookhouse.functions.logic import is_distinct_from
 from rookhouse.functions.times import seconds_between
-from rookhouse.models.activity import game_activity, online_intervals, online_sessions
-from rookhouse.models.derived import logins_from_raw
+from rookhouse.models.activity import online_sessions
+from rookhouse.models.derived import intervals_from_raw
 from rookhouse.models.games import parse_games
-from rookhouse.operators.frames import filter_valid, project, union_distinct
+from rookhouse.models.moves import MOVE_COLUMNS, timed_rounds
+from rookhouse.models.profiles import POLL_KEY
+from rookhouse.operators.frames import filter_valid, project, summarize, union_distinct
 from rookhouse.operators.joins import lookup
 from rookhouse.session import stage
-from rookhouse.sources.store import Table
+from rookhouse.sources.schemas import GAME_KEY
+from rookhouse.sources.store import Store, Table
 
-_IDENTITY = ["id", "username", "session_id"]
+SESSIONS = "online_sessions"
+ROUNDS = "current_game_moves"
 
+_GAME_VERSION = (*GAME_KEY, "ingested_at_utc", "end_time_utc")
+_ROW_HASH = f"xxhash64({', '.join(_GAME_VERSION)})"
+_SESSION_KEY = ["id", "username", "session_id"]
 
-def sessions_from_raw(raw_games: DataFrame, raw_player: DataFrame) -> DataFrame:
-    """Online sessions of the given raw rows."""
-    activity = game_activity(parse_games(raw_games, moves="daily"))
-    return online_sessions(online_intervals(logins_from_raw(raw_player, raw_games), activity))
 
+@contextmanager
+def _outdated_keys(fingerprints: DataFrame, keys: Sequence[str], ledger: Table) -> Iterator[DataFrame]:
+    """The keys whose ``fingerprint`` is new, changed or gone. The ledger follows if the block succeeds."""
+    recorded = project(ledger.read_or_empty(fingerprints.schema), *keys, recorded="fingerprint")
+    compared = fingerprints.join(recorded, list(keys), "full")
+    differing = stage(compared.where(is_distinct_from("fingerprint", "recorded")).drop("recorded"))
+    yield project(differing, *keys)
+    ledger.exchange(project(differing, *keys), filter_valid(differing, ["fingerprint"]))
 
-def session_changes(sessions: DataFrame, raw_games: DataFrame, raw_player: DataFrame, is_new: str) -> DataFrame:
-    """Recompute the players who have a raw row meeting ``is_new``, and compare with their stored sessions.
 
-    One row per session that differs: an ``insert``, ``update`` or ``delete``, with old and new bounds.
-    """
-    affected = stage(union_distinct(project(rows.where(is_new), "username") for rows in (raw_games, raw_player)))
+def _player_fingerprints(raw_games: DataFrame, raw_player: DataFrame) -> DataFrame:
+    rows = union_distinct([project(raw_games, *_GAME_VERSION), project(raw_player, *POLL_KEY)])
+    return summarize(rows, ["username"], fingerprint=f"bit_xor({_ROW_HASH})")
+
 
-    def of_affected(rows: DataFrame) -> DataFrame:
-        return lookup(rows, affected, ["username"], "left_semi")
+def _sessions(raw_games: DataFrame, raw_player: DataFrame) -> DataFrame:
+    return online_sessions(intervals_from_raw(parse_games(raw_games, moves="daily"), raw_player, raw_games))
 
-    rebuilt = sessions_from_raw(of_affected(raw_games), of_affected(raw_player))
-    old = project(of_affected(sessions), *_IDENTITY, old_start_dt="session_start_dt", old_end_dt="session_end_dt")
-    new = project(rebuilt, *_IDENTITY, new_start_dt="session_start_dt", new_end_dt="session_end_dt")
+
+def session_changes(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
+    """One row per session that differs: an ``insert``, ``update`` or ``delete``, with old and new bounds."""
+    old = project(stored, *_SESSION_KEY, old_start_dt="session_start_dt", old_end_dt="session_end_dt")
+    new = project(rebuilt, *_SESSION_KEY, new_start_dt="session_start_dt", new_end_dt="session_end_dt")
     change_type = """
         CASE WHEN old_start_dt IS NULL THEN 'insert' WHEN new_start_dt IS NULL THEN 'delete'
              WHEN old_start_dt != new_start_dt OR old_end_dt != new_end_dt THEN 'update' END AS change_type"""
     bounds = ["old_start_dt", "old_end_dt", "new_start_dt", "new_end_dt"]
-    return filter_valid(project(old.join(new, _IDENTITY, "full"), *_IDENTITY, change_type, *bounds), ["change_type"])
+    compared = project(old.join(new, _SESSION_KEY, "full"), *_SESSION_KEY, change_type, *bounds)
+    return filter_valid(compared, ["change_type"])
 
 
-def apply_changes(table: Table, changes: DataFrame) -> None:
+def apply_session_changes(table: Table, changes: DataFrame) -> None:
     """Apply all inserts, updates and deletes in one step. Applying them again changes nothing."""
     sessions = project(
         changes.where("change_type != 'delete'"),
-        *_IDENTITY,
+        *_SESSION_KEY,
         session_start_dt="new_start_dt",
         session_end_dt="new_end_dt",
         session_duration_seconds=seconds_between("new_start_dt", "new_end_dt"),
     )
     table.exchange(project(changes, "id"), sessions)
+
+
+def build_sessions(store: Store, raw_games: DataFrame, raw_player: DataFrame) -> None:
+    """Write the sessions of all players, as the starting point for refreshes."""
+    store.model(SESSIONS).replace(_sessions(raw_games, raw_player))
+    store.control(f"{SESSIONS}_inputs").replace(_player_fingerprints(raw_games, raw_player))
+
+
+def refresh_sessions(store: Store, raw_games: DataFrame, raw_player: DataFrame) -> DataFrame:
+    """Bring the stored sessions up to date, and write and return what changed.
+
+    Sessions are numbered per player, and one late game can merge or renumber any of that player's
+    sessions but nobody else's, so the player is the unit of refresh.
+    """
+    table, fingerprints = store.model(SESSIONS), _player_fingerprints(raw_games, raw_player)
+    with _outdated_keys(fingerprints, ["username"], store.control(f"{SESSIONS}_inputs")) as players:
+        stored, games, polls = (
+            lookup(rows, players, ["username"], "left_semi") for rows in (table.read(), raw_games, raw_player)
+        )
+        changes = store.report("session_changes").replace(session_changes(stored, _sessions(games, polls)))
+        apply_session_changes(table, changes)
+    return changes
+
+
+def refresh_game_moves(store: Store, raw_games: DataFrame) -> DataFrame:
+    """Time the games that are new or were overwritten, replace their stored rounds, and return all rounds."""
+    fingerprints = project(raw_games, *GAME_KEY, fingerprint=_ROW_HASH)
+    with _outdated_keys(fingerprints, GAME_KEY, store.control(f"{ROUNDS}_inputs")) as games:
+        parsed = parse_games(lookup(raw_games, games, GAME_KEY, "left_semi"), moves="all")
+        return store.model(ROUNDS).exchange(games, project(timed_rounds(parsed), "game_url", *MOVE_COLUMNS))

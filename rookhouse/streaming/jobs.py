@@ -15,7 +15,7 @@ from rookhouse.ingest.games import with_accuracy_flag
 from rookhouse.ingest.roster import tracked_players
 from rookhouse.ingest.snapshots import LOG_COLUMNS
 from rookhouse.models.games import parse_games
-from rookhouse.models.moves import all_game_moves
+from rookhouse.models.moves import MOVE_COLUMNS, timed_rounds
 from rookhouse.operators.frames import project, union_selected
 from rookhouse.sources.files import Inputs
 from rookhouse.sources.schemas import LOGS
@@ -84,7 +84,7 @@ def stream_game_moves(
 ) -> DataFrame:
     """Extend the table of timed rounds as games arrive, with the player named on every round."""
     games = parse_games(Inputs(spark, data_dir).document_stream("raw_games", files_per_batch), moves="all")
-    rounds = all_game_moves(games, name_live_players=True)
+    rounds = project(timed_rounds(games), *MOVE_COLUMNS)
     return stream_to_model(rounds, Store(spark, store_dir), "named_game_moves", keep_running)
 
 

@@ -177,7 +177,7 @@ class _Generator:
                 "registered": self.pick(None, [], "soon"),
             },
         }
-        return self.mostly(self.mostly(answers[log], {}, *NOT_OBJECTS), None)
+        return self.mostly(self.mostly(answers[log], {}, '{"flair": 1, "flair": [2]}', *NOT_OBJECTS), None)
 
     def log(self, log: str) -> list[dict]:
         keys = dict.fromkeys((self.pick(*PLAYERS), self.moment()) for _ in range(40 if log == "archives" else 400))

@@ -2,9 +2,9 @@
 
 import math
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 from datetime import timedelta
-from itertools import combinations, groupby
+from itertools import combinations, groupby, pairwise
 
 import pytest
 
@@ -18,6 +18,7 @@ from rookhouse.operators.joins import asof_backward, fan_out, lookup
 from rookhouse.operators.ordered import distribution, exact_percentile, greatest_before, rank_descending
 from rookhouse.operators.recurrence import replay
 from rookhouse.operators.runs import collapse_runs
+from rookhouse.operators.sessions import chain_intervals, merge_intervals
 from rookhouse.operators.slices import range_slice
 from tests.builders import at, frame
 from tests.comparison import rows_of
@@ -74,6 +75,31 @@ def test_fan_out_reaches_every_member_once(spark):
     ]
 
 
+def test_both_session_rules_on_copies_ties_and_inverted_intervals(spark, chance):
+    starts = [moment(chance) for _ in range(90)]
+    lengths = [timedelta(minutes=minutes) for minutes in (-30, -5, 0, 0, 0, 5, 5, 70)]
+    rows = [(chance.choice(KEYS), start, start + chance.choice(lengths)) for start in starts]
+    rows += chance.choices(rows, k=40)
+    gap, chained, merged = timedelta(minutes=10), defaultdict(list), []
+    for key, group in groupby(sorted(rows), lambda row: row[0]):
+        history = [row[1:] for row in group]
+        openers = [history[0][0], *(start for (_, end), (start, _) in pairwise(history) if start - end > gap)]
+        sessions = []
+        for start, end in history:
+            chained[key, sum(opener <= start for opener in openers)].append((start, end))
+            if start <= end and sessions and start - sessions[-1][1] <= gap:
+                sessions[-1][1] = max(sessions[-1][1], end)
+            elif start <= end:
+                sessions.append([start, end])
+        merged += [(key, number, *bounds) for number, bounds in enumerate(sessions, 1)]
+
+    table = frame(spark, "key STRING, start_dt TIMESTAMP_NTZ, end_dt TIMESTAMP_NTZ", rows)
+    assert rows_of(merge_intervals(table, ["key"], 600)) == merged
+    assert rows_of(chain_intervals(table, ["key"], 600)) == [
+        (*session, members[0][0], max(end for _, end in members)) for session, members in chained.items()
+    ]
+
+
 def test_runs_continue_across_slices(spark, chance):
     history = sorted({(chance.choice(KEYS), moment(chance)) for _ in range(250)})
     rows = [(key, time, chance.choice(["a"] * 8 + ["", None]), number) for number, (key, time) in enumerate(history)]

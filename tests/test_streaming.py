@@ -1,13 +1,14 @@
 """Arrival order, batch boundaries and replayed batches don't change what a stream writes."""
 
 import random
+from concurrent.futures import ThreadPoolExecutor, wait
 
 import pytest
 
 from rookhouse.sources.schemas import LOGS
 from rookhouse.streaming import jobs
 from tests.awkward import awkward_tables
-from tests.builders import at, delivery, game, land, stored
+from tests.builders import at, delivery, epoch, game, land, poll, stored
 from tests.comparison import assert_matches_definition, rows_of
 from tests.faults import stop_before_writing
 
@@ -56,3 +57,14 @@ def test_a_stream_with_nothing_landed_returns_an_empty_table(spark, tmp_path):
     (tmp_path / "raw_player.parquet").mkdir()
     logins = jobs.stream_logins(spark, str(tmp_path))
     assert logins.columns == ["username", "login_dt"] and logins.isEmpty()
+
+
+def test_a_stream_that_keeps_running_waits_for_the_next_poll(spark, tmp_path, store_dir):
+    data_dir = land(tmp_path, raw_player=[poll("ann", at("10:00:00"), {"last_online": epoch(at("09:00:00"))})])
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(jobs.stream_logins, spark, data_dir, store_dir, keep_running=True)
+        while not running.done() and not any(query.lastProgress for query in spark.streams.active):
+            wait([running], timeout=0.2)
+        assert not running.done()
+        spark.streams.active[0].stop()
+        assert rows_of(running.result()) == [("ann", at("09:00:00"))]

@@ -35,7 +35,8 @@ def seconds_to_clock(seconds: str) -> str:
     """
     whole = f"CAST(abs({seconds}) AS BIGINT)"
     sign = conditional(f"{seconds} < 0", "'-'", "''")
-    fraction = f"rtrim('.', rtrim('0', substr(CAST(CAST({seconds} AS DECIMAL(18,6)) AS STRING), -7)))"
+    six_places = f"right(CAST(CAST({seconds} AS DECIMAL(18,6)) AS STRING), 7)"
+    fraction = f"regexp_replace({six_places}, '[.]?0+$', '')"
     digits = f"format_string('%02d:%02d:%02d', {whole} div {HOUR}, {whole} div 60 % 60, {whole} % 60)"
     return f"substr(concat({sign}, {digits}, {fraction}), 2)"
 

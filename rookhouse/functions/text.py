@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import re
+
 # What a null contributes to a surrogate key. Keys already stored elsewhere depend on this text.
 NULL_IN_KEY = "_dbt_utils_surrogate_key_null_"
 
 
 def literal(value: str) -> str:
-    """A Python string as a SQL string literal."""
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """A Python string as a SQL string literal. Braces are escaped too, or ``${name}`` would be substituted."""
+    return "'" + re.sub(r"[\\'{]", r"\\\g<0>", value) + "'"
 
 
 def identifier(name: str) -> str:

@@ -24,8 +24,8 @@ _MIN_BYTES_PER_TASK = 128 * 1024
 class Inputs:
     """A data folder in which the table ``x`` is the file or folder ``x.parquet`` (or orc, json, csv).
 
-    The folder may also be a store, whose raw tables are then read, so that every job can run on
-    what ingestion has written.
+    The folder may also be a store, whose raw tables and roster are then read, so that every job can
+    run on what ingestion has written.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str):
@@ -85,18 +85,17 @@ class Inputs:
         """
         table, cores = self.table(name), self.spark.sparkContext.defaultParallelism
         splits = table.rdd.getNumPartitions()
-        if not 0 < splits * 2 <= cores:
+        if not 0 < splits < cores:
             return rows
         tasks = min(cores, sum(map(self._folder.size_of, table.inputFiles())) // _MIN_BYTES_PER_TASK)
-        return rows.repartition(tasks, F.expr(TABLES[name].spread_by)) if tasks >= splits * 2 else rows
+        return rows.repartition(tasks, F.expr(TABLES[name].spread_by)) if tasks > splits else rows
 
     def _format(self, name: str) -> str | None:
         return next((kind for kind in _FORMAT_OPTIONS if self._folder.has(f"{name}.{kind}")), None)
 
     def _stored(self, name: str) -> Table | None:
-        if not name.startswith("raw_"):
-            return None
-        table = Store(self.spark, self._folder.location).raw(name.removeprefix("raw_"))
+        store = Store(self.spark, self._folder.location)
+        table = store.raw(name.removeprefix("raw_")) if name.startswith("raw_") else store.control(name)
         return table if table.exists() else None
 
 

@@ -54,7 +54,7 @@ def stream_games(
         players = tracked_players(inputs.table("roster"))
         ingestion.fold_games(batch, players, store.raw("games"), store.control("response_marks"))
 
-    run_stream(inputs.stream("game_responses", files_per_batch), store, "games", fold, keep_running)
+    run_stream(inputs.document_stream("game_responses", files_per_batch), store, "games", fold, keep_running)
     return with_accuracy_flag(store.raw("games").read())
 
 

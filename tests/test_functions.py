@@ -94,7 +94,7 @@ def test_stripping_knows_unicode_white_space(spark):
 
 
 def test_literals_cannot_break_out_of_their_quotes(spark):
-    names = ["o'neil", "back\\slash", "') OR true --"]
+    names = ["o'neil", "back\\slash", "') OR true --", "${spark.master}"]
     assert_maps(spark, logic.is_one_of("x", names), {**dict.fromkeys(names, True), "other": False})
 
 

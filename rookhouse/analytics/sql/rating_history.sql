@@ -15,5 +15,6 @@ WITH rated AS (
     WHERE game_date <= rating_date
     GROUP BY username, time_class, rating_date
 )
-SELECT *, close_rating - lag(close_rating) OVER (PARTITION BY username, time_class ORDER BY rating_date) AS rating_change
+SELECT *, close_rating - lag(close_rating) OVER (PARTITION BY username, time_class ORDER BY rating_date)
+    AS rating_change
 FROM days

@@ -7,8 +7,10 @@ WITH gaps AS (
     WINDOW earlier AS (
         PARTITION BY gap_seconds, username ORDER BY start_dt ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
 ), lengths AS (
-    SELECT gap_seconds, CAST((epoch_us(max(end_dt)) - epoch_us(min(start_dt))) * 0.000001 + 120 AS DECIMAL(18,6)) AS length
-    FROM (SELECT *, count(*) FILTER (opens) OVER (PARTITION BY gap_seconds, username ORDER BY start_dt) AS n FROM flagged)
+    SELECT gap_seconds, CAST((epoch_us(max(end_dt)) - epoch_us(min(start_dt))) * 0.000001 + 120 AS DECIMAL(18,6))
+        AS length
+    FROM (SELECT *, count(*) FILTER (opens) OVER (PARTITION BY gap_seconds, username ORDER BY start_dt) AS n
+        FROM flagged)
     GROUP BY gap_seconds, username, n
 )
 SELECT gap_seconds, count(length) AS sessions, count(*) FILTER (length = 120) AS point_sessions,

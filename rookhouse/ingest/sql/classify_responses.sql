@@ -15,6 +15,7 @@ WITH parsed AS (
     FROM parsed
 )
 SELECT seq, method, username, fetched_at, outcome, if(outcome = 'ok', body, NULL) AS payload,
-    CASE outcome WHEN 'failed' THEN error WHEN 'unreadable' THEN 'unreadable' WHEN 'not_found' THEN 'not_found: ' || note
+    CASE outcome WHEN 'failed' THEN error WHEN 'unreadable' THEN 'unreadable'
+        WHEN 'not_found' THEN 'not_found: ' || note
         END AS error
 FROM judged

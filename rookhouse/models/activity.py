@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from rookhouse.functions.text import surrogate_key
-from rookhouse.models.games import IS_LIVE
+from rookhouse.models.games import IS_LIVE, split_by_time_class
 from rookhouse.models.moves import IS_TIMED, backward_timeline, was_played
-from rookhouse.operators.frames import filter_valid, project, union_selected
+from rookhouse.operators.frames import filter_valid, project, union_by_name, union_selected
 from rookhouse.operators.sessions import chain_intervals, merge_intervals, padded_bounds
 
 GAP_SECONDS = 600
@@ -19,13 +19,16 @@ PAD_SECONDS = 60
 _UNCOUNTED_MOVE = "TERMINATION"
 
 
-def _activity(games: DataFrame, moved_as_white: str, moved_as_black: str) -> DataFrame:
-    """Live games as intervals and daily moves as points, from one pass over the games.
+def join_by_side(games: DataFrame, daily_moves: DataFrame) -> DataFrame:
+    """Live games as they are, and each daily round beside the names of its game's two sides."""
+    heads = ["id AS game_id", "username", "time_class", "start_dt", "end_dt", "white_username", "black_username"]
+    daily, live = split_by_time_class(project(games, *heads))
+    return union_by_name([live, daily_moves.join(daily, ["game_id", "username"])])
 
-    Each round already carries its game's players, so no join back to the games is needed, and since
-    a stored game yields each (id, kind) once there are no duplicates to remove.
-    """
-    candidates = backward_timeline(games).selectExpr(
+
+def _activity(rounds: DataFrame, moved_as_white: str, moved_as_black: str) -> DataFrame:
+    """Live games as intervals and daily moves as points. Each (id, kind) arises once, so none repeats."""
+    candidates = rounds.selectExpr(
         "username",
         f"""stack(3,
             {IS_LIVE}, game_id, 'live', start_dt, end_dt,
@@ -37,23 +40,27 @@ def _activity(games: DataFrame, moved_as_white: str, moved_as_black: str) -> Dat
     return project(activity, "id", "kind", "username", "start_dt", "end_dt")
 
 
-def game_activity(games: DataFrame) -> DataFrame:
+def game_activity(games: DataFrame, daily_moves: DataFrame | None = None) -> DataFrame:
     """A player's live games as intervals, and their own daily moves as points in time.
 
     Names must match exactly, and the filler for a last move that black never made counts as a move.
     :func:`corrected_game_activity` does neither.
+
+    With ``daily_moves`` already built, the games' moves are not read at all. Without, the daily
+    games are timed in the same pass, which needs no join.
     """
     as_white = "username = white_username"
     repeats_white = f"coalesce({as_white} AND round_start_dt = round_end_dt, false)"
     as_black = f"username = black_username AND black_move != '{_UNCOUNTED_MOVE}' AND NOT {repeats_white}"
-    return _activity(games, as_white, as_black).drop("kind")
+    rounds = backward_timeline(games) if daily_moves is None else join_by_side(games, daily_moves)
+    return _activity(rounds, as_white, as_black).drop("kind")
 
 
 def corrected_game_activity(games: DataFrame) -> DataFrame:
     """Game activity by ``kind``, matching names in any case and counting only moves really made."""
     as_white = "lower(username) = lower(white_username)"
     as_black = f"lower(username) = lower(black_username) AND {was_played('black_move')}"
-    return _activity(games, as_white, as_black)
+    return _activity(backward_timeline(games), as_white, as_black)
 
 
 def online_intervals(logins: DataFrame, activity: DataFrame) -> DataFrame:

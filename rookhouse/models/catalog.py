@@ -33,12 +33,14 @@ LAYERS = (
         Model("game_archives", ("raw_archives",), archives.game_archives),
     ),
     (
-        Model("live_game_moves", ("typed_games",), moves.live_game_moves),
         Model("daily_game_moves", ("typed_games",), moves.daily_game_moves),
-        Model("game_activity", ("typed_games",), activity.game_activity),
         Model("player_current", ("player_snapshot",), profiles.player_current),
         Model("snapshot_logins", ("player_snapshot",), profiles.snapshot_logins),
     ),
+    (
+        Model("live_game_moves", ("typed_games",), moves.live_game_moves),
+        Model("game_activity", ("typed_games", "daily_game_moves"), activity.game_activity),
+    ),
     (
         Model("game_moves", ("daily_game_moves", "live_game_moves"), moves.game_moves),
         Model("online_sessions", ("snapshot_logins", "game_activity"), _online_sessions),

@@ -97,6 +97,11 @@ def typed_games(raw_games: DataFrame) -> DataFrame:
     return project(parse_games(flagged, moves="all", details=True), *TYPED_GAME_COLUMNS)
 
 
+def split_by_time_class(games: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The daily games and the live games."""
+    return games.where(IS_DAILY), games.where(IS_LIVE)
+
+
 def own_side(column: str) -> str:
     """``white_<column>`` or ``black_<column>``, whichever belongs to the player's ``colour``."""
     return conditional("colour = 'white'", f"white_{column}", f"black_{column}")

@@ -6,7 +6,8 @@ WITH dated AS (
         ingested_at_utc AT TIME ZONE 'UTC' AS ingested_dt,
         archive_url,
         TRY_CAST(
-            nullif(regexp_extract(regexp_extract(archive_url, '(?s)games/(.*)', 1), '^\d{4}/\d\d?$'), '') || '/1' AS DATE
+            nullif(regexp_extract(regexp_extract(archive_url, '(?s)games/(.*)', 1), '^\d{4}/\d\d?$'), '') || '/1'
+                AS DATE
         ) AS archive_month
     FROM listed_archives
 )

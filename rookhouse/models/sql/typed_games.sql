@@ -6,7 +6,8 @@ WITH fields AS (
         doc ->> '$.time_control' AS time_control,
         doc -> '$.parsed_pgn.headers' AS headers,
         TRY_CAST(nullif(regexp_extract(
-            doc ->> '$.parsed_pgn.headers.StartTime', '^([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d+)?$'), '') AS TIME) AS began
+            doc ->> '$.parsed_pgn.headers.StartTime', '^([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d+)?$'), '') AS TIME)
+                AS began
     FROM game_documents
 )
 SELECT

@@ -12,6 +12,8 @@ from rookhouse.functions.text import identifier
 from rookhouse.operators.frames import BEFORE, SO_FAR, filter_valid, over, project, summarize, union_by_name
 from rookhouse.operators.slices import time_slice
 
+_LANES = 1024
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows``, in which a key may be hot, to a table. Null keys match each other, as in a grouping.
@@ -32,9 +34,8 @@ def fan_out(orders: DataFrame, members: DataFrame, member_key: str) -> DataFrame
     Members are dealt into lanes and each order is sent down every lane, so the work is an evenly
     spread equi-join and neither side has to fit in memory.
     """
-    lanes = members.sparkSession.sparkContext.defaultParallelism * 4
-    dealt = project(members, "*", _lane=f"pmod(hash({member_key}), {lanes})")
-    return dealt.join(project(orders, "*", _lane=f"explode(sequence(0, {lanes - 1}))"), "_lane").drop("_lane")
+    dealt = project(members, "*", _lane=f"pmod(hash({member_key}), {_LANES})")
+    return dealt.join(project(orders, "*", _lane=f"explode(sequence(0, {_LANES - 1}))"), "_lane").drop("_lane")
 
 
 def _row_hash(rows: DataFrame) -> str:

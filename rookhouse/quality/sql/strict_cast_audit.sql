@@ -13,7 +13,8 @@ WITH declared(source_table, field, path, form) AS (VALUES
     ('raw_player', 'verified', '$.verified', 'boolean')
 ), found AS (
     SELECT field, doc ->> path AS text FROM declared JOIN game_documents ON source_table = 'raw_games'
-    UNION ALL SELECT field, TRY_CAST(payload AS JSON) ->> path FROM declared JOIN raw_player ON source_table = 'raw_player'
+    UNION ALL SELECT field, TRY_CAST(payload AS JSON) ->> path
+        FROM declared JOIN raw_player ON source_table = 'raw_player'
     UNION ALL SELECT 'clock', clock FROM half_moves
 )
 SELECT source_table, field, count(text) AS present_count,

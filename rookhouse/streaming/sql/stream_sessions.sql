@@ -1,6 +1,7 @@
 -- uses: typed_games, profile_polls
 WITH intervals AS (
-    SELECT username, start_dt, end_dt, true AS is_game FROM typed_games WHERE time_class <> 'daily' AND end_dt >= start_dt
+    SELECT username, start_dt, end_dt, true AS is_game FROM typed_games
+        WHERE time_class <> 'daily' AND end_dt >= start_dt
     UNION ALL
     SELECT username, reported_dt, reported_dt, false FROM profile_polls WHERE reported_dt IS NOT NULL
 ), flagged AS (

@@ -138,3 +138,17 @@ def new_installation(tmp_path_factory):
 )
 def test_a_new_installation_gets_neutral_answers(spark, new_installation, job, columns, expected):
     assert rows_of(job(spark, new_installation), *columns) == expected
+
+
+@pytest.mark.parametrize(
+    "job, is_sound",
+    [
+        (jobs.outcome_model, "least(p_white, p_draw, p_black) > 0 AND abs(p_white + p_draw + p_black - 1) < 1e-9"),
+        (jobs.accuracy_model, "predicted_accuracy BETWEEN 0 AND 100"),
+        (jobs.return_model, "p_return BETWEEN 0 AND 1 AND returned IS NOT NULL"),
+        (jobs.play_style_clusters, "cluster_id BETWEEN 0 AND 4 AND clock_use > 0"),
+        (jobs.opening_recommendations, "eco != '' AND pick_rank BETWEEN 1 AND 5"),
+    ],
+)
+def test_awkward_rows_get_sound_answers(spark, data_dir, job, is_sound):
+    assert set(rows_of(job(spark, data_dir), is_sound)) == {(True,)}

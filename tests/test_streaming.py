@@ -6,6 +6,7 @@ from concurrent.futures import ThreadPoolExecutor, wait
 import pytest
 
 from rookhouse.sources.schemas import LOGS
+from rookhouse.sources.store import Store
 from rookhouse.streaming import jobs
 from tests.awkward import awkward_tables
 from tests.builders import at, delivery, epoch, game, land, poll, stored
@@ -68,3 +69,11 @@ def test_a_stream_that_keeps_running_waits_for_the_next_poll(spark, tmp_path, st
         assert not running.done()
         spark.streams.active[0].stop()
         assert rows_of(running.result()) == [("ann", at("09:00:00"))]
+
+
+def test_a_stream_with_a_new_checkpoint_is_not_mistaken_for_a_replay(spark, tmp_path, store_dir, monkeypatch):
+    for name in ("ann", "bob"):
+        monkeypatch.setattr(Store, "stream_checkpoint", lambda *_, folder=tmp_path / name: str(folder / "checkpoint"))
+        data_dir = land(tmp_path / name, raw_player=[poll(name, at("10:00:00"), {"last_online": 1})])
+        logins = jobs.stream_logins(spark, data_dir, store_dir)
+    assert rows_of(logins, "username") == [("ann",), ("bob",)]

@@ -12,6 +12,8 @@ from rookhouse.operators.ordered import rank_descending
 from rookhouse.operators.runs import collapse_runs
 from rookhouse.session import pin
 
+_PLAYING_ORDER = ("end_dt", "game_url")
+
 
 def meetings(distinct_games: DataFrame) -> DataFrame:
     """Each game between two different known accounts, from both sides: ``account``, ``opponent``, ``score``."""
@@ -48,10 +50,13 @@ def results_rollup(player_games: DataFrame) -> DataFrame:
     return project(cube, "totalled", *dimensions, *totals)
 
 
+def _finished(player_games: DataFrame) -> DataFrame:
+    return project(filter_valid(player_games, ["score", "end_dt"]), "username", *_PLAYING_ORDER, "opponent", "score")
+
+
 def result_streaks(player_games: DataFrame) -> DataFrame:
     """Each player's longest and current streaks, and their mean score right after a win and after a loss."""
-    scored = filter_valid(player_games, ["score", "end_dt"])
-    streaks = collapse_runs(scored, ["username"], ["end_dt", "game_url"], ["score"])
+    streaks = collapse_runs(_finished(player_games), ["username"], _PLAYING_ORDER, ["score"])
 
     def longest(score: int) -> str:
         return f"max(IF(score = {score}, run_length, 0))"
@@ -78,9 +83,9 @@ def result_streaks(player_games: DataFrame) -> DataFrame:
 def rematch_series(player_games: DataFrame) -> DataFrame:
     """One row per run of two or more finished games in a row that a player had against one opponent."""
     series = collapse_runs(
-        filter_valid(player_games, ["score", "end_dt"]),
+        _finished(player_games),
         ["username"],
-        ["end_dt", "game_url"],
+        _PLAYING_ORDER,
         ["opponent"],
         sums={"points": "score"},
         lasts={"last_game_url": "game_url", "last_score": "score"},

@@ -13,7 +13,7 @@ from rookhouse.functions.times import seconds_between, utc_timestamp
 from rookhouse.operators.documents import Field, FieldMapping, typed_projection
 from rookhouse.operators.extremes import flag_latest, pick_row
 from rookhouse.operators.frames import filter_valid, project, select_except, summarize
-from rookhouse.operators.joins import asof_backward, lookup
+from rookhouse.operators.joins import asof_backward, asof_instants, lookup
 from rookhouse.operators.ordered import running_totals
 from rookhouse.operators.runs import collapse_runs
 from rookhouse.operators.slices import time_slice
@@ -71,7 +71,7 @@ def profile_history(raw_player: DataFrame, raw_games: DataFrame, fields: Sequenc
     polls = parse_profiles(raw_player, None if fields is None else [*fields, "reported_online_dt"]).distinct()
     game_ends = project(raw_games, "username", "end_time_utc")
     return project(
-        asof_backward(polls, game_ends, ["username"], "ingested_at_utc", "end_time_utc"),
+        asof_instants(polls, game_ends, ["username"], "ingested_at_utc", "end_time_utc"),
         "*",
         ingested_dt=utc_timestamp("ingested_at_utc"),
         id=surrogate_key("username", "ingested_dt"),

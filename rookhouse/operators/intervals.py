@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame
 
 from rookhouse.functions.times import MICROSECOND, period_number, period_start
 from rookhouse.operators.frames import project, summarize
+from rookhouse.operators.joins import lookup
 from rookhouse.operators.ordered import running_totals
 from rookhouse.operators.slices import time_slice
+from rookhouse.session import pin
 
 
 def periods_touched(seconds: int) -> tuple[str, str]:
@@ -35,16 +37,15 @@ def count_overlaps(intervals: DataFrame, keys: Sequence[str], interval_id: str)
     An interval overlaps those that start before it ends, less those that have ended by its start.
     Both are running counts over the end points, so the cost doesn't depend on how many pairs overlap.
     """
-    points = intervals.where("start_dt < end_dt").selectExpr(
-        *keys, interval_id, "stack(2, start_dt, 1, end_dt, 0) AS (at, is_start)"
-    )
-    amounts = {"started": "is_start", "ended": "1 - is_start"}
-    counted = running_totals(points, keys, ["at", "is_start"], time_slice(points, "at"), amounts)
-    return summarize(
-        counted,
-        [*keys, interval_id],
-        start_dt="min(at)",
-        end_dt="max(at)",
+    span = [*keys, "start_dt", "end_dt"]
+    proper = pin(project(intervals.where("start_dt < end_dt"), *keys, interval_id, "start_dt", "end_dt"))
+    spans = summarize(proper, span, copies="count(*)")
+    points = spans.selectExpr("*", "stack(2, start_dt, 1, end_dt, 0) AS (at, is_start)")
+    amounts = {"started": "copies * is_start", "ended": "copies * (1 - is_start)"}
+    counts = summarize(
+        running_totals(points, keys, ["at", "is_start"], time_slice(points, "at"), amounts),
+        span,
         overlapping="sum(IF(is_start = 1, -ended, started)) - 1",
         running_at_start="sum(is_start * (started - ended)) - 1",
     )
+    return lookup(proper, counts, span)

@@ -6,7 +6,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, VariantType
 
 from rookhouse.functions.text import identifier
 from rookhouse.operators.frames import BEFORE, SO_FAR, filter_valid, over, project, summarize, union_by_name
@@ -38,28 +37,13 @@ def fan_out(orders: DataFrame, members: DataFrame, member_key: str) -> DataFrame
     return dealt.join(project(orders, "*", _lane=f"explode(sequence(0, {_LANES - 1}))"), "_lane").drop("_lane")
 
 
-def _row_hash(rows: DataFrame) -> str:
-    """A hash of all columns that can be hashed."""
-    plain = [field for field in rows.schema if isinstance(field.dataType, AtomicType)]
-    return f"hash({', '.join(identifier(field.name) for field in plain if field.dataType != VariantType())})"
-
-
-def asof_backward(
-    left: DataFrame,
-    right: DataFrame,
-    keys: Sequence[str],
-    left_time: str,
-    right_time: str,
-    inclusive: bool = True,
+def asof_instants(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], left_time: str, right_time: str, inclusive: bool = True
 ) -> DataFrame:
-    """Give each left row the columns of its key's latest right row at or before its time.
-
-    Without ``inclusive`` the right row must be strictly earlier. Right rows with equal times are
-    ranked by their other columns in order, the greatest winning. A left row without a match, or
-    without a time, gets nulls. Both times must be of one type.
+    """:func:`asof_backward` for a left side that has each key and time only once.
 
     The two sides are interleaved per key and time slice, and each slice is seeded with the last
-    right row before it, so no pairs are formed. The left side is scanned twice: pin a costly one.
+    right row before it, so no pairs are formed.
     """
     if left.schema[left_time].dataType != right.schema[right_time].dataType:
         raise TypeError(f"{left_time} and {right_time} must have the same type.")
@@ -67,22 +51,27 @@ def asof_backward(
     dated = filter_valid(right, [*keys, right_time])
     per_instant = summarize(dated, [*keys, right_time], _match=f"max(struct({', '.join(attached)}))")
     facts = project(per_instant, *keys, "_match", _slice=time_slice(right, right_time), _at=right_time)
-    probes = project(
-        left,
-        "*",
-        _slice=time_slice(left, left_time),
-        _at=left_time,
-        _probe="true",
-        # Rows without a time have no slice, and are scattered so that they don't form one.
-        _undated=f"IF({left_time} IS NULL, {_row_hash(left)}, NULL)",
-    )
-    both = union_by_name([probes, facts])
-
-    slices = summarize(both, [*keys, "_slice"], _last="max(_match)", _probed="any(_probe)")
-    seeds = project(slices, *keys, "_slice", "_probed", _match=f"max(_last) {over(keys, ['_slice'], BEFORE)}")
-    seeds = filter_valid(seeds, ["_match"], "_probed")
+    probes = project(left, "*", _slice=time_slice(left, left_time), _at=left_time, _probe="true")
+    both, piece = union_by_name([probes, facts]), [*keys, "_slice"]
+
+    slices = summarize(both, piece, _last="max(_match)", _probed="any(_probe)")
+    seeds = project(slices, *piece, "_probed", _match=f"max(_last) {over(keys, ['_slice'], BEFORE)}")
+    seeded = union_by_name([both, filter_valid(seeds, ["_match"], "_probed")])
 
     order = ["_at NULLS FIRST", "_probe NULLS FIRST" if inclusive else "_probe NULLS LAST"]
-    latest = f"last(_match, true) {over([*keys, '_slice', '_undated'], order, SO_FAR)}"
-    matched = project(union_by_name([both, seeds]), "*", _latest=latest).where("_probe")
+    matched = project(seeded, "*", _latest=f"last(_match, true) {over(piece, order, SO_FAR)}").where("_probe")
     return project(matched, *map(identifier, left.columns), "_latest.*")
+
+
+def asof_backward(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], left_time: str, right_time: str, inclusive: bool = True
+) -> DataFrame:
+    """Give each left row the columns of its key's latest right row at or before its time.
+
+    Without ``inclusive`` the right row must be strictly earlier. Right rows with equal times are
+    ranked by their other columns in order, the greatest winning. A left row without a match, or
+    without a time, gets nulls. The left side is scanned twice: pin a costly one.
+    """
+    instant = [*keys, left_time]
+    matches = asof_instants(project(left, *instant).distinct(), right, keys, left_time, right_time, inclusive)
+    return lookup(left, matches, instant)

@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame
 
 from rookhouse.operators.frames import BEFORE, over, project, summarize
 from rookhouse.operators.joins import lookup
-from rookhouse.operators.slices import magnitude_slice
-from rookhouse.session import pin
+from rookhouse.operators.slices import balanced_slices, magnitude_slice
 
 
 def running_totals(
@@ -20,7 +19,7 @@ def running_totals(
     ``slice_by`` must never fall as ``order`` rises, and keys and amounts must be filled. Each slice
     is summed on its own and then offset by the totals of the slices before it.
     """
-    sliced = pin(project(rows, "*", _slice=slice_by))
+    sliced = balanced_slices(rows, keys, order, slice_by)
     piece = [*keys, "_slice"]
     subtotals = summarize(sliced, piece, **{name: f"sum({amount})" for name, amount in amounts.items()})
     offsets = project(
@@ -37,14 +36,9 @@ def running_totals(
     )
 
 
-def greatest_before(
-    rows: DataFrame, keys: Sequence[str], order: str, slice_by: str, value: str, name: str
-) -> DataFrame:
-    """Add ``name``: the greatest ``value`` on the key's earlier rows, sliced as in :func:`running_totals`.
-
-    ``order`` must be unique within a key. The input is scanned twice: pin a costly one.
-    """
-    sliced, piece = project(rows, "*", _slice=slice_by), [*keys, "_slice"]
+def greatest_before(rows: DataFrame, keys: Sequence[str], order: str, value: str, name: str) -> DataFrame:
+    """Add ``name``: the greatest ``value`` on the key's earlier rows, by a number that is unique within the key."""
+    sliced, piece = balanced_slices(rows, keys, [order], magnitude_slice(order)), [*keys, "_slice"]
     peaks = summarize(sliced, piece, _peak=f"max({value})")
     carried = project(peaks, *piece, _carried=f"max(_peak) {over(keys, ['_slice'], BEFORE)}")
     greatest = f"greatest(_carried, max({value}) {over(piece, [order], BEFORE)})"

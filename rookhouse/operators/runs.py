@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from rookhouse.functions.logic import is_distinct_from
 from rookhouse.operators.frames import SO_FAR, over, project, summarize
-from rookhouse.operators.slices import time_slice
+from rookhouse.operators.slices import balanced_slices, time_slice
 
 
 def collapse_runs(
@@ -33,7 +33,8 @@ def collapse_runs(
     lasts = lasts or {}
     time, value, piece = order[0], f"struct({', '.join(values)})", [*keys, "_slice"]
 
-    sliced = project(rows, "*", _slice=time_slice(rows, time))
+    by_time, times_can_tie = time_slice(rows, time), len(order) > 1
+    sliced = balanced_slices(rows, keys, order, by_time) if times_can_tie else project(rows, "*", _slice=by_time)
     marked = project(
         sliced,
         "*",

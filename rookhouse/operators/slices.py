@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql.types import TimestampType
 
 from rookhouse.functions.times import HOUR, period_number
+from rookhouse.operators.frames import project, summarize
+from rookhouse.session import pin
 
 SLICE_SECONDS = HOUR
 """The most of one key's history that a task has to sort; a year of it makes 8,760 slices."""
 
 _SLICES_PER_E_FOLD = 64
-_SLICES_PER_RANGE = 4096
+_SMALL_SLICE_ROWS = 2000
+_RANGES_PER_TASK = 4
 
 
 def time_slice(rows: DataFrame, column: str, seconds: int = SLICE_SECONDS) -> str:
@@ -27,7 +32,18 @@ def magnitude_slice(number: str) -> str:
     return f"CAST(signum({value}) * log1p(abs({value})) * {_SLICES_PER_E_FOLD} AS BIGINT)"
 
 
-def range_slice(rows: DataFrame, column: str) -> str:
-    """The same for a counter: equal parts of the range that it spans in ``rows``, found by one scan."""
-    least, greatest = rows.selectExpr(f"coalesce(min({column}), 0)", f"coalesce(max({column}), 0)").first()
-    return f"({column} div {(greatest - least) // _SLICES_PER_RANGE + 1})"
+def balanced_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_by: str) -> DataFrame:
+    """Pin the rows with a ``_slice`` that never falls as ``order`` rises, and that no key crowds.
+
+    ``slice_by`` is tried first. If it leaves one slice with over twice a task's fair share, as when a
+    third of the rows have one key and time, the rows are cut at sampled values of the whole order.
+    """
+    sliced = pin(project(rows, "*", _slice=slice_by))
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sizes = summarize(sliced, [*keys, "_slice"], size="count(*)")
+    if not project(
+        sizes, crowded=f"max(size) > greatest({_SMALL_SLICE_ROWS}, 2 * sum(size) / {tasks})"
+    ).first().crowded:
+        return sliced
+    ranges = sliced.drop("_slice").repartitionByRange(_RANGES_PER_TASK * tasks, *keys, *order)
+    return pin(project(ranges, "*", _slice="spark_partition_id()"))

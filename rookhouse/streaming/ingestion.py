@@ -11,7 +11,6 @@ from rookhouse.ingest.snapshots import LOG_COLUMNS, for_logs
 from rookhouse.operators.frames import project, summarize, union_by_name
 from rookhouse.operators.joins import lookup
 from rookhouse.operators.ordered import greatest_before
-from rookhouse.operators.slices import range_slice
 from rookhouse.session import pin, side_by_side
 from rookhouse.sources.schemas import LOGS
 from rookhouse.sources.store import Store, Table
@@ -41,8 +40,8 @@ def response_marks(games: DataFrame, earlier_marks: DataFrame) -> DataFrame:
     Each response counts as a run of its own, in ``seq`` order, starting from ``earlier_marks``.
     """
     newest = f"max(end_time_utc) FILTER (WHERE {HAS_URL} AND end_time_utc <= fetched_at)"
-    responses = pin(summarize(games, ["seq", "username"], newest=newest))
-    in_order = greatest_before(responses, ["username"], "seq", range_slice(responses, "seq"), "newest", "in_batch")
+    responses = summarize(games, ["seq", "username"], newest=newest)
+    in_order = greatest_before(responses, ["username"], "seq", "newest", "in_batch")
     return project(
         lookup(in_order, earlier_marks, ["username"]),
         "seq",

@@ -8,18 +8,17 @@ from itertools import combinations, groupby, pairwise
 
 import pytest
 
-from rookhouse.operators import similarity
+from rookhouse.operators import similarity, slices
 from rookhouse.operators.documents import FieldMapping, MappingError, typed_projection
 from rookhouse.operators.extremes import flag_extremes, flag_latest
 from rookhouse.operators.frames import select_except, summarize, union_distinct
 from rookhouse.operators.frequent import frequent_items
 from rookhouse.operators.intervals import count_overlaps, cut_intervals
 from rookhouse.operators.joins import asof_backward, fan_out, lookup
-from rookhouse.operators.ordered import distribution, exact_percentile, greatest_before, rank_descending
+from rookhouse.operators.ordered import distribution, exact_percentile, greatest_before, rank_descending, running_totals
 from rookhouse.operators.recurrence import replay
 from rookhouse.operators.runs import collapse_runs
 from rookhouse.operators.sessions import chain_intervals, merge_intervals
-from rookhouse.operators.slices import range_slice
 from tests.builders import at, frame
 from tests.comparison import rows_of
 
@@ -122,6 +121,24 @@ def test_runs_continue_across_slices(spark, chance):
     ) == expected
 
 
+def test_a_crowded_instant_is_split_without_changing_any_result(spark, chance, monkeypatch):
+    monkeypatch.setattr(slices, "_SMALL_SLICE_ROWS", 10)
+    times = [chance.choice([moment(chance), at("23:00:00"), at("23:00:00")]) for _ in range(900)]
+    rows = sorted((chance.choice(KEYS), time, str(url), chance.random() < 0.9) for url, time in enumerate(times))
+    table = frame(spark, "key STRING, time TIMESTAMP_NTZ, url STRING, won BOOLEAN", chance.sample(rows, len(rows)))
+    order, by_time = ["time", "url"], slices.time_slice(table, "time")
+
+    sizes = Counter(rows_of(slices.balanced_slices(table, ["key"], order, by_time), "key", "_slice"))
+    assert max(sizes.values()) < len(rows) / 10
+
+    numbered = running_totals(table, ["key"], order, by_time, {"number": "1"})
+    assert rows_of(numbered, *table.columns, "number") == [
+        (*row, number) for _, history in groupby(rows, lambda row: row[0]) for number, row in enumerate(history, 1)
+    ]
+    runs = [(*value, len(list(run))) for value, run in groupby(rows, lambda row: (row[0], row[3]))]
+    assert rows_of(collapse_runs(table, ["key"], order, ["won"]), "key", "won", "run_length") == sorted(runs)
+
+
 def test_ranks_and_percentiles_are_exact(spark, chance):
     rows = [
         (number, chance.choice(KEYS), int(chance.gauss(0, 4) ** 5) // 7, chance.randrange(2)) for number in range(400)
@@ -153,7 +170,7 @@ def test_greatest_before_looks_at_strictly_earlier_rows(spark, chance):
         for seq, key, _ in rows
     ]
     assert rows_of(
-        greatest_before(table, ["key"], "seq", range_slice(table, "seq"), "value", "peak"), "seq", "peak"
+        greatest_before(table, ["key"], "seq", "value", "peak"), "seq", "peak"
     ) == expected
 
 

@@ -41,9 +41,8 @@ def balanced_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str],
     sliced = pin(project(rows, "*", _slice=slice_by))
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sizes = summarize(sliced, [*keys, "_slice"], size="count(*)")
-    if not project(
-        sizes, crowded=f"max(size) > greatest({_SMALL_SLICE_ROWS}, 2 * sum(size) / {tasks})"
-    ).first().crowded:
+    largest, in_all = project(sizes, "coalesce(max(size), 0)", "coalesce(sum(size), 0)").first()
+    if largest <= max(_SMALL_SLICE_ROWS, 2 * in_all / tasks):
         return sliced
     ranges = sliced.drop("_slice").repartitionByRange(_RANGES_PER_TASK * tasks, *keys, *order)
     return pin(project(ranges, "*", _slice="spark_partition_id()"))

@@ -4,7 +4,7 @@ WITH parsed AS (
             doc -> '$.error', doc -> '$.message') AS note_value,
         if(json_type(note_value) = 'VARCHAR', note_value ->> '$', '') AS note
     FROM (SELECT DISTINCT * FROM snapshot_responses)
-), judged AS (
+), classified AS (
     SELECT *, CASE
         WHEN error IS NOT NULL THEN 'failed'
         WHEN body IS NULL OR json_type(doc) = 'NULL' THEN 'empty'
@@ -18,4 +18,4 @@ SELECT seq, method, username, fetched_at, outcome, if(outcome = 'ok', body, NULL
     CASE outcome WHEN 'failed' THEN error WHEN 'unreadable' THEN 'unreadable'
         WHEN 'not_found' THEN 'not_found: ' || note
         END AS error
-FROM judged
+FROM classified

@@ -13,6 +13,7 @@ from rookhouse.session import pin
 _HASHES_PER_BAND = 5
 _MISS_RATE = 0.02
 _TILE_ROWS = 1000
+_FINGERPRINT = "struct(count(*), bit_xor(xxhash64(item)), bit_xor(xxhash64(1, item)))"
 
 
 def _collisions(rows: DataFrame, bucket: str) -> DataFrame:
@@ -37,6 +38,28 @@ def _collisions(rows: DataFrame, bucket: str) -> DataFrame:
     return project(left.join(right, [bucket, "tile_a", "tile_b"]).where("a.owner < b.owner"), "a", "b")
 
 
+def _band_signatures(items: DataFrame, threshold: float) -> DataFrame:
+    """Enough MinHash signatures per set that two sets at the threshold very probably share one."""
+    bands = math.ceil(math.log(_MISS_RATE) / math.log1p(-(threshold**_HASHES_PER_BAND)))
+    tokens = project(items, "owner", "size", token="xxhash64(item)")
+    banded = project(tokens, "*", band=f"explode(sequence(1, {bands}))")
+    minima = ", ".join(f"min(xxhash64(token, band, {row}))" for row in range(_HASHES_PER_BAND))
+    return summarize(banded, ["owner", "size", "band"], signature=f"xxhash64({minima})")
+
+
+def _measure(candidates: DataFrame, members: DataFrame) -> DataFrame:
+    """The exact ``shared`` items and ``similarity`` of each candidate pair (``set_a``, ``set_b``)."""
+    items_of_a = lookup(project(candidates, "*", owner="a.owner"), members, ["owner"], "inner")
+    common = project(items_of_a, "a", "b", "item", owner="b.owner").join(members, ["owner", "item"], "left_semi")
+    return project(
+        summarize(common, ["a", "b"], shared="count(*)"),
+        "shared",
+        similarity="shared / (a.size + b.size - shared)",
+        set_a="a.owner",
+        set_b="b.owner",
+    )
+
+
 def similar_sets(members: DataFrame, threshold: float, min_size: int = 1) -> DataFrame:
     """Pairs ``owner_a`` < ``owner_b`` whose sets of ``item`` have a Jaccard ``similarity`` of at least the threshold.
 
@@ -47,31 +70,18 @@ def similar_sets(members: DataFrame, threshold: float, min_size: int = 1) -> Dat
     if not 0 < threshold < 1:
         raise ValueError("The threshold must lie strictly between 0 and 1.")
     members = pin(project(members, "owner", "item").distinct())
-    fingerprint = "struct(count(*), bit_xor(xxhash64(item)), bit_xor(xxhash64(1, item)))"
-    owners = summarize(members, ["owner"], size="count(*)", fingerprint=fingerprint).where(f"size >= {min_size}")
+    owners = summarize(members, ["owner"], size="count(*)", fingerprint=_FINGERPRINT).where(f"size >= {min_size}")
     owners = pin(lookup(owners, summarize(owners, ["fingerprint"], stand_in="min(owner)"), ["fingerprint"]))
-    items = lookup(members, project(owners.where("owner = stand_in"), "owner", "size"), ["owner"], "inner")
 
-    bands = math.ceil(math.log(_MISS_RATE) / math.log1p(-(threshold**_HASHES_PER_BAND)))
-    minima = ", ".join(f"min(xxhash64(token, band, {row}))" for row in range(_HASHES_PER_BAND))
-    banded = project(
-        project(items, "owner", "size", token="xxhash64(item)"), "*", band=f"explode(sequence(1, {bands}))"
-    )
-    signatures = summarize(banded, ["owner", "size", "band"], signature=f"xxhash64({minima})")
+    stand_ins = project(owners.where("owner = stand_in"), "owner", "size")
+    signatures = _band_signatures(lookup(members, stand_ins, ["owner"], "inner"), threshold)
     comparable = f"least(a.size, b.size) / greatest(a.size, b.size) >= {threshold}"
     candidates = _collisions(signatures, "signature").where(comparable).distinct()
+    similar = _measure(candidates, members).where(f"similarity >= {threshold}")
 
-    items_of_a = lookup(project(candidates, "*", owner="a.owner"), members, ["owner"], "inner")
-    common = project(items_of_a, "a", "b", "item", owner="b.owner").join(members, ["owner", "item"], "left_semi")
-    scored = summarize(common, ["a", "b"], shared="count(*)", similarity="count(*) / (a.size + b.size - count(*))")
-    similar = project(
-        scored.where(f"similarity >= {threshold}"), "shared", "similarity", set_a="a.owner", set_b="b.owner"
-    )
     for side in "ab":
-        similar = lookup(
-            similar, project(owners, f"owner AS {side}", f"stand_in AS set_{side}"), [f"set_{side}"], "inner"
-        )
+        stood_for = project(owners, f"owner AS {side}", f"stand_in AS set_{side}")
+        similar = lookup(similar, stood_for, [f"set_{side}"], "inner")
     equal = project(_collisions(owners, "fingerprint"), shared="a.size", similarity="1D", a="a.owner", b="b.owner")
-    return project(
-        union_by_name([similar, equal]), "least(a, b) AS owner_a", "greatest(a, b) AS owner_b", "shared", "similarity"
-    )
+    pairs = union_by_name([similar, equal])
+    return project(pairs, "least(a, b) AS owner_a", "greatest(a, b) AS owner_b", "shared", "similarity")

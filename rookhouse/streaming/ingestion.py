@@ -55,7 +55,7 @@ def fold_games(batch: Batch, players: DataFrame, games_table: Table, ledger: Tab
     """Upsert a batch of game responses.
 
     Each response's mark goes into the ``ledger`` before any game is written. A replayed batch is
-    thus judged by the same marks, a response delivered again later is recognised and ignored, and
+    thus held to the same marks, a response delivered again later is recognised and ignored, and
     overwriting a player's newest game can never move their mark back.
     """
     responses = lookup(once_each(batch.rows), player_names(players), ["username"], "inner")

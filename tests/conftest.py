@@ -17,19 +17,20 @@ from tests.builders import land
 
 pytest.register_assert_rewrite("tests.comparison")
 
+# The tests run thousands of tiny jobs, on which the optimising compiler and a concurrent collector only cost time.
+JAVA_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -XX:+UseTransparentHugePages"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     """Set to a zone with daylight saving, on which no result may depend."""
     scratch = tmp_path_factory.mktemp("spark")
-    # The tests run thousands of tiny jobs, on which the optimising JIT compiler only costs time.
-    java_options = f"-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Dderby.system.home={scratch}"
     settings = {
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
         "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": java_options,
+        "spark.driver.extraJavaOptions": f"{JAVA_OPTIONS} -Dderby.system.home={scratch}",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings)

@@ -19,6 +19,10 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.location}/{name}"
 
+    def qualified(self) -> str:
+        """The location with its scheme, so that it means the same outside this session."""
+        return self._files.makeQualified(self._path_class(self.location)).toString()
+
     def has(self, name: str) -> bool:
         """Whether there is a file or folder of that name."""
         return self._files.exists(self._path(name))

@@ -7,11 +7,37 @@ that the environment variable ``TOKENIZER_DIR`` names, unless a path is given.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from rookhouse.llm import bpe, token_counts
+from rookhouse.llm import bpe, licenses, mixing, quality, stages, token_counts, url_filters, warc
+from rookhouse.llm.embedding_duplicates import Forest, embedding_components
+from rookhouse.llm.fingerprints import fingerprint_documents
 from rookhouse.llm.inputs import BPE_FILE, PIECES_FILE, read_table, tokenizer_file
-from rookhouse.operators.frames import project
+from rookhouse.llm.near_duplicates import NearDuplicateSearch, near_duplicate_classes
+from rookhouse.operators.frames import literal_rows, project
+from rookhouse.operators.joins import lookup
+from rookhouse.session import scratch_folder
+
+# The standing URL rules: host, path and verdict.
+URL_RULES = (
+    ("com", "/", "allow"),
+    ("example.com", "/en/", "block"),
+    ("www.example.com", "/en/", "allow"),
+    ("net", "/es/", "block"),
+    ("net", "/fr/", "block"),
+)
+
+
+def paragraph_fingerprints(spark: SparkSession, data_dir: str, versions: Sequence[str] = ()) -> DataFrame:
+    """Fingerprint every document, and list the paragraphs in which the texts of the columns ``versions`` differ."""
+    return fingerprint_documents(read_table(spark, data_dir, "documents"), versions)
+
+
+def near_duplicates(spark: SparkSession, data_dir: str, threshold: float = NearDuplicateSearch.threshold) -> DataFrame:
+    """Give every document the class of its copies and near copies, and say which one of each class to keep."""
+    return near_duplicate_classes(read_table(spark, data_dir, "documents"), NearDuplicateSearch(threshold))
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
@@ -21,7 +47,60 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_path: str | Non
     return project(encoded, "doc_id", "n_tokens", ids_sha256="sha2(ids, 256)", decoded_sha256="sha2(decoded, 256)")
 
 
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the licenses whose notices each document holds."""
+    return licenses.scan_licenses(read_table(spark, data_dir, "documents"))
+
+
+def url_verdicts(
+    spark: SparkSession, data_dir: str, rules: Sequence[tuple] = URL_RULES, default: str = "allow"
+) -> DataFrame:
+    """Allow or block every page by the longest rule (host, path, verdict) that fits its URL."""
+    listed = literal_rows(spark, ["host", "path", "verdict"], rules)
+    return url_filters.judge_urls(read_table(spark, data_dir, "pages"), listed, default)
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str, threshold: float = Forest.threshold) -> DataFrame:
+    """Link nearly parallel embeddings with the same label, and keep one of each connected group."""
+    return embedding_components(read_table(spark, data_dir, "embeddings"), Forest(threshold))
+
+
+def quality_scores(spark: SparkSession, data_dir: str, threshold: float = quality.THRESHOLD) -> DataFrame:
+    """Score every document with a classifier that has learned no label of the fifth that is held out."""
+    documents = read_table(spark, data_dir, "documents")
+    scored = quality.score_quality(documents, stages.quality_model(spark, documents, data_dir), threshold)
+    return project(scored, "doc_id", f"{stages.IS_HELD_OUT} AS held_out", "score", "predicted")
+
+
 def unigram_token_counts(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
     """Count the pieces of every document's best segmentation under a scored vocabulary."""
     vocabulary = token_counts.UnigramVocabulary.load(tokenizer_path or tokenizer_file(PIECES_FILE))
     return token_counts.count_tokens(read_table(spark, data_dir, "documents"), vocabulary)
+
+
+def warc_round_trip(
+    spark: SparkSession, data_dir: str, archive_dir: str | None = None, min_revisit_bytes: int = 0
+) -> DataFrame:
+    """Archive every page, storing equal payloads once, and report what reading the archives back finds."""
+    archive_dir = archive_dir or scratch_folder(spark)
+    warc.write_warc(read_table(spark, data_dir, "pages"), archive_dir, min_revisit_bytes=min_revisit_bytes)
+    return warc.resolve_revisits(warc.read_warc(spark, archive_dir, with_payloads=False))
+
+
+def source_mix(
+    spark: SparkSession,
+    data_dir: str,
+    weights: Sequence[float] = stages.SOURCE_WEIGHTS,
+    budget: float = stages.WORD_BUDGET,
+    max_copies: int = stages.MAX_COPIES,
+) -> DataFrame:
+    """Plan how many words to take of each document, for sources that get the weights in turn.
+
+    The sources share ``budget`` times the corpus's words, and no document is taken over ``max_copies`` times.
+    """
+    mix = mixing.Mix(read_table(spark, data_dir, "documents"))
+    weighted = mixing.with_repeating_weights(mix.group_sizes("source"), weights)
+    targets = mixing.with_capped_targets(weighted, budget, max_copies)
+    plan = project(mix.plan({"source": targets}, max_copies), "*", "groups.source", taken="size * copies")
+    described = lookup(plan, project(targets, "target", source="group", source_size="size"), ["source"])
+    return described.select("doc_id", "size", "source_size", "target", "taken", "source", "rate", "copies")

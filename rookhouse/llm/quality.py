@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rookhouse.llm.arrays import GOLDEN, flat_bytes, offsets_of, slabs
+from rookhouse.llm.arrays import GOLDEN, flat_bytes, offsets_of, owners_of, run_offsets, slabs
 from rookhouse.llm.columns import id_and_text
 from rookhouse.llm.selection import broadcast_if_few
 from rookhouse.llm.words import shingle_hashes, word_hashes
@@ -27,8 +27,11 @@ from rookhouse.operators.frames import project, summarize
 THRESHOLD = 0.3
 
 _CLASSES = 2
+# Every example moves the whole output layer, so it takes smaller steps than the table.
+_OUTPUT_PACE = 0.1
 _SLAB_BYTES = 128 << 10
 _OPENING, _CLOSING = "\x02", "\x03"
+_DITTO = np.uint64(1)
 
 _Example = tuple[np.ndarray, np.ndarray, int]
 
@@ -52,11 +55,18 @@ class QualitySettings:
     seed: int = 0
 
     def features(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each kind of n-gram, the texts' table rows and their offsets. Even an empty text has one of each."""
+        """For each kind of n-gram, the texts' table rows and their offsets. Even an empty text has one of each.
+
+        A word that repeats the one before it is read as a ditto mark, so what is learned of repetition
+        holds for every word.
+        """
         shift = np.uint64(64 - self.bucket_bits)
-        words = word_hashes(*flat_bytes(texts))
+        words, word_offsets = word_hashes(*flat_bytes(texts))
+        firsts = run_offsets(words, owners_of(word_offsets))[:-1]
+        marked = np.full(len(words), _DITTO)
+        marked[firsts] = words[firsts]
         for width in self.word_ngrams:
-            hashes, offsets = shingle_hashes(*words, width)
+            hashes, offsets = shingle_hashes(marked, word_offsets, width)
             yield (hashes >> shift).view(np.int64), offsets
 
         widest = max(self.character_ngrams, default=0)
@@ -113,7 +123,7 @@ def _descend(examples: list[_Example], settings: QualitySettings) -> tuple[np.nd
         return embeddings, output, bias
 
     # A mean over thousands of rows hardly moves when each row takes its plain step, so the table gets
-    # a rate of its own at which a typical document's mean moves as fast as the output layer.
+    # a rate of its own at which a typical document's mean takes a full step.
     table_rate = 1 / float(np.median([shares @ shares for _, shares, _ in examples]))
     epochs = max(settings.epochs, math.ceil(settings.min_steps / len(examples)))
     order = np.concatenate([random.permutation(len(examples)) for _ in range(epochs)])
@@ -124,8 +134,8 @@ def _descend(examples: list[_Example], settings: QualitySettings) -> tuple[np.nd
         error = _softmax(mean @ output + bias)
         error[label] -= 1
         embeddings[rows] = vectors - np.outer(shares, rate * min(table_rate, 1 / (shares @ shares)) * (output @ error))
-        output -= rate * np.outer(mean, error) / (1 + mean @ mean)
-        bias -= rate * error
+        output -= _OUTPUT_PACE * rate * np.outer(mean, error) / (1 + mean @ mean)
+        bias -= _OUTPUT_PACE * rate * error
     return embeddings, output, bias
 
 

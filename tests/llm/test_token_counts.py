@@ -4,6 +4,7 @@ import random
 from collections import Counter
 from itertools import product
 from pathlib import Path
+from struct import pack
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,7 +13,7 @@ from tokenizers.models import Unigram
 
 from rookhouse.llm.inputs import PIECES_FILE, tokenizer_file
 from rookhouse.llm.token_counts import SPACE, UnigramVocabulary, count_tokens
-from tests.llm.builders import documents_of, odd_rows, physical_plan
+from tests.llm.builders import ODD_TEXTS, documents_of, odd_rows, physical_plan
 
 
 def assert_counts_equal_the_librarys(spark, vocabulary, rows):
@@ -47,13 +48,15 @@ def test_between_equal_scores_the_longer_last_piece_wins_even_with_more_pieces(s
     assert count_tokens(documents_of(spark, [(1, "abc")]), UnigramVocabulary(scores)).first().n_tokens == 3
 
 
-def test_single_words_agree_with_sentencepiece_reading_the_file_as_unigram(spark, data_root):
-    # A repeated field overrides the earlier one: this sets the trainer's model type to unigram.
-    as_unigram = Path(tokenizer_file(PIECES_FILE)).read_bytes() + b"\x12\x02\x18\x01"
-    texts = pq.read_table(data_root / "sf0.001" / "documents.parquet")["text"].to_pylist()
-    words = sorted({word for text in texts for word in text.split() if word.isascii() and word.isalpha()})
-    counts = count_tokens(documents_of(spark, enumerate(words)), UnigramVocabulary.load(tokenizer_file(PIECES_FILE)))
-    assert dict(counts.collect()) == dict(enumerate(map(len, SentencePieceProcessor(model_proto=as_unigram).encode(words))))
+def test_whole_texts_agree_with_sentencepiece_on_a_unigram_file(spark, data_root, tmp_path):
+    # SentencePiece adds scores in single precision, in which the file's -1e9 for spaces swallows the others,
+    # so they get an ordinary low score. The appended field sets the trainer's model type to unigram.
+    model = Path(tokenizer_file(PIECES_FILE)).read_bytes().replace(pack("<f", -1e9), pack("<f", -32_000))
+    path = tmp_path / "unigram.model"
+    path.write_bytes(model + b"\x12\x02\x18\x01")
+    texts = pq.read_table(data_root / "sf0.001" / "documents.parquet")["text"].to_pylist() + ODD_TEXTS[1:]
+    counts = count_tokens(documents_of(spark, enumerate(texts)), UnigramVocabulary.load(str(path)))
+    assert dict(counts.collect()) == dict(enumerate(map(len, SentencePieceProcessor(str(path)).encode(texts))))
 
 
 def test_pieces_that_span_words_are_refused():

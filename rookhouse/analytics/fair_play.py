@@ -16,7 +16,6 @@ from rookhouse.session import pin
 
 REVIEW_SCORE = 3.0
 
-_MIN_MOVES_FOR_RHYTHM = 10
 # A signal counts half when it rests on this many games or days.
 _HALF_TRUST_EVIDENCE = 5
 # The interquartile range of a normal distribution, in standard deviations.
@@ -36,9 +35,10 @@ def _signals(games: DataFrame, sessions: DataFrame) -> dict[str, DataFrame]:
     rhythms = summarize(
         own_moves(games).where("think_seconds > 0"),
         [*player, "game_url"],
-        moves="count(*)",
+        # The spread of n think times rests on n - 1 differences, and that is a game's weight.
+        weight="count(*) - 1",
         evenness="1 / (1 + stddev_pop(think_seconds) / avg(double(think_seconds)))",
-    ).where(f"moves >= {_MIN_MOVES_FOR_RHYTHM}")
+    )
     climbs = summarize(
         filter_valid(sided, ["rating", "end_dt"]),
         [*player, "time_class"],
@@ -46,7 +46,9 @@ def _signals(games: DataFrame, sessions: DataFrame) -> dict[str, DataFrame]:
         gain="max_by(double(rating), struct(end_dt, game_url)) - min_by(double(rating), struct(end_dt, game_url))",
     )
     return {
-        "think_evenness": summarize(rhythms, player, value="avg(evenness)", evidence="count(*)"),
+        "think_evenness": summarize(
+            rhythms, player, value=safe_ratio("sum(weight * evenness)", "sum(weight)"), evidence="count_if(weight > 0)"
+        ),
         "mean_accuracy": summarize(sided, player, value="avg(double(accuracy))", evidence="count(accuracy)"),
         # Luck alone moves a rating by about the square root of the number of games.
         "rating_climb": summarize(climbs, player, value="sum(gain) / sqrt(sum(games))", evidence="sum(games)"),

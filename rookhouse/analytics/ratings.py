@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 from pyspark.sql import DataFrame
 
 from rookhouse.analytics.results import meetings
@@ -62,8 +63,8 @@ def rating_replay(player_games: DataFrame, block_rows: int = BLOCK_ROWS) -> Data
     games = project(filter_valid(player_games, needed), "username", "game_url", *needed)
     numbered = running_totals(games, series, ["end_dt", "game_url"], time_slice(games, "end_dt"), {"game_no": "1"})
 
-    def after_game(rating: float, score: float, opponent_rating: int) -> float:
-        expected = (1 + math.tanh((rating - opponent_rating) / (2 * POINTS_PER_LOGIT))) / 2
+    def after_game(rating: np.ndarray, score: np.ndarray, opponent_rating: np.ndarray) -> np.ndarray:
+        expected = (1 + np.tanh((rating - opponent_rating) / (2 * POINTS_PER_LOGIT))) / 2
         return rating + K_FACTOR * (score - expected)
 
     replayed = replay(

@@ -2,20 +2,33 @@
 
 from __future__ import annotations
 
+_BLOCK = 64
+
 
 def total(values: str, zero: str) -> str:
-    """The sum of an array, counted from a ``zero`` of its type."""
-    return f"aggregate({values}, {zero}, (so_far, term) -> so_far + term)"
+    """The sum of an array, counted from a ``zero`` of its type; null if it overflows."""
+    return f"aggregate({values}, {zero}, (so_far, term) -> try_add(so_far, term))"
+
+
+def _plus(so_far: str, term: str, too_large: str) -> str:
+    unsummed = f"IF({so_far} IS NULL OR {term} IS NULL, coalesce({so_far}, {term}), {too_large})"
+    return f"coalesce(try_add(nullif({so_far}, {too_large}), {term}), {unsummed})"
+
 
+def running_sums(values: str, too_large: str = "NULL") -> str:
+    """The total of each prefix of an array. Nulls add nothing, and a prefix of nulls gives null.
 
-def running_sums(values: str) -> str:
-    """The total of each prefix of an array. Nulls add nothing, and a prefix of nulls gives null."""
-    last = "try_element_at(sums, -1)"
+    From an overflow on, every total is ``too_large``. Appending copies an array, so totals are gathered in
+    short blocks, each of which starts from the last total of the one before.
+    """
     empty = f"slice(array(get({values}, 0)), 1, 0)"
-    step = f"(sums, value) -> concat(sums, array(coalesce({last} + value, value, {last})))"
-    return f"aggregate({values}, {empty}, {step})"
+    step = f"(sums, term) -> concat(sums, array({_plus('element_at(sums, -1)', 'term', too_large)}))"
+    carried = "array(try_element_at(done, -1))"
+    block = f"slice(aggregate(slice({values}, first, {_BLOCK}), {carried}, {step}), 2, {_BLOCK})"
+    firsts = f"sequence(1, greatest(size({values}), 1), {_BLOCK})"
+    return f"aggregate({firsts}, {empty}, (done, first) -> concat(done, {block}))"
 
 
-def remaining_sums(values: str) -> str:
-    """The total of each suffix of an array, treating nulls as :func:`running_sums` does."""
-    return f"reverse({running_sums(f'reverse({values})')})"
+def remaining_sums(values: str, too_large: str = "NULL") -> str:
+    """The total of each suffix of an array, treating nulls and overflows as :func:`running_sums` does."""
+    return f"reverse({running_sums(f'reverse({values})', too_large)})"

@@ -10,8 +10,8 @@ CLOCK = r"[0-9]+:[0-5][0-9]:[0-5][0-9](\.[0-9]+)?"
 
 
 def _reading(text: str) -> str:
-    """The duration of well-formed ``H:MM:SS[.f]`` text; null for hours beyond any real game."""
-    hours = f"try_cast(substring_index({text}, ':', 1) AS SMALLINT)"
+    """The duration of well-formed ``H:MM:SS[.f]`` text; null for hours that no duration can hold."""
+    hours = f"try_cast(substring_index({text}, ':', 1) AS INT)"
     minutes = f"CAST(substr(substring_index({text}, ':', 2), -2) AS INT)"
     seconds = f"CAST(substring_index({text}, ':', -1) AS DECIMAL(18,6))"
     return f"make_dt_interval(0, {hours}, {minutes}, {seconds})"

@@ -2,29 +2,45 @@
 
 from __future__ import annotations
 
+import secrets
+
 from rookhouse.functions.text import literal
 
 _STANDARD_JSON = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',"
     " 'columnNameOfCorruptRecord', 'misfit')"
 )
+_SEAL = secrets.token_hex(8)
 
 
 def parse_document(text: str, schema: str) -> str:
     """JSON text read as ``schema``: null unless wholly valid, with null for each value that misfits.
 
-    Spark's parsers stop after the first value and keep what precedes a cut, so the text is read
-    inside a wrapper whose closing field is reached only if the document ends where it should.
+    Spark's parsers stop after the first value and keep what precedes a cut, so the text is read between
+    two keys that no document can know. It is one whole value only if they turn out to be neighbours.
     ``from_json`` skips undeclared fields and is the fast path. It gives up on a whole list or map
     over one misfit, so the few documents that have one are read again, value by value, as variants.
     """
-    wrapper = literal(f"document {schema}, closed BOOLEAN, misfit STRING")
-    parsed = f"""from_json(concat('{{"document":', {text}, ',"closed":true}}'), {wrapper}, {_STANDARD_JSON})"""
-    value_by_value = json_path(f"try_parse_json({text})", "$", schema)
-    choice = f"CASE WHEN parsed.closed THEN IF(parsed.misfit IS NULL, parsed.document, {value_by_value}) END"
+    sealed = f"""concat('{{"sealed":{{"a{_SEAL}":', {text}, ',"z{_SEAL}":null}}}}')"""
+
+    def unsealed(members: str) -> str:
+        return f"IF(map_keys({members}) = array('a{_SEAL}', 'z{_SEAL}'), map_values({members})[0], NULL)"
+
+    parsed = f"from_json({sealed}, {literal(f'sealed MAP<STRING, {schema}>, misfit STRING')}, {_STANDARD_JSON})"
+    variants = json_path(f"try_parse_json({sealed})", "$.sealed", "MAP<STRING, VARIANT>")
+    value_by_value = json_path(f"transform(array({variants}), members -> {unsealed('members')})[0]", "$", schema)
+    choice = f"IF(parsed.misfit IS NULL, {unsealed('parsed.sealed')}, {value_by_value})"
     return f"transform(array({parsed}), parsed -> {choice})[0]"
 
 
+def last_per_key(members: str, key_type: str = "STRING") -> str:
+    """A parsed object in which, of members whose keys are equal as ``key_type``, only the last is left."""
+    keys = f"try_cast(map_keys(members) AS ARRAY<{key_type}>)"
+    comes_again = f"array_contains(slice({keys}, place + 2, size(members)), try_cast(member.key AS {key_type}))"
+    lasts = f"map_from_entries(filter(map_entries(members), (member, place) -> {comes_again} IS NOT TRUE))"
+    return f"transform(array({members}), members -> IF(size(array_distinct({keys})) < size(members), {lasts}, members))[0]"
+
+
 def json_path(variant: str, path: str, type_name: str = "STRING") -> str:
     """The value at a path of a variant, or null if it is missing or doesn't convert."""
     return f"try_variant_get({variant}, {literal(path)}, {literal(type_name)})"

@@ -17,6 +17,8 @@ HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
 NO_TIME = "INTERVAL '0 00:00:00' DAY TO SECOND"
+ENDLESS = "INTERVAL '106751991 04:00:54.775807' DAY TO SECOND"
+"""The longest duration that there is, which stands in for a sum that is longer still."""
 MICROSECOND = "INTERVAL '0.000001' SECOND"
 
 _EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
@@ -40,14 +42,19 @@ def duration(seconds: str | float) -> str:
     return f"(INTERVAL '1' SECOND * ({seconds}))"
 
 
+def try_duration(seconds: str) -> str:
+    """The same for a number from a document; null if no duration is that long."""
+    return f"try_multiply(INTERVAL '1' SECOND, {seconds})"
+
+
 def in_seconds(length: str) -> str:
-    """A duration as decimal seconds."""
-    return f"CAST({length} AS DECIMAL(18,6))"
+    """A duration as decimal seconds; null beyond their range of over 30,000 years."""
+    return f"try_cast({length} AS DECIMAL(18,6))"
 
 
 def seconds_between(start: str, end: str) -> str:
     """The signed decimal seconds from one timestamp to another."""
-    return in_seconds(f"{end} - {start}")
+    return in_seconds(f"try_subtract({end}, {start})")
 
 
 def add_seconds(timestamp: str, seconds: str | float) -> str:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from rookhouse.functions.times import seconds_between
 from rookhouse.learning.fitting import with_features
 from rookhouse.models.games import IS_LIVE
-from rookhouse.operators.frames import project, summarize
+from rookhouse.operators.frames import literal_rows, project, summarize
 from rookhouse.session import pin
 
 MIN_GAMES = 5
@@ -28,13 +28,15 @@ def play_styles(games: DataFrame) -> DataFrame:
 
 
 def cluster_styles(styles: DataFrame, clusters: int, location: str) -> DataFrame:
-    """Add ``cluster_id`` by k-means on the standardised traits, saving the scaling and the centres."""
+    """Add ``cluster_id`` by k-means on the standardised traits, saving the scaling and the centres.
+
+    Fewer distinct players than clusters give fewer centres, and no players one at the origin.
+    """
     styles = pin(styles)
-    if len(styles.select(*_TRAITS).distinct().take(2)) < 2:
-        # With nothing to tell apart there is nothing to fit, and k-means would fail.
-        return project(styles, "*", cluster_id="0")
-    points = with_features(styles, {trait: trait for trait in _TRAITS})
+    traits = {trait: trait for trait in _TRAITS}
+    origin = literal_rows(styles.sparkSession, list(_TRAITS), [[0] * len(_TRAITS)])
+    examples = with_features(origin if styles.isEmpty() else styles, traits)
     scaling = StandardScaler(inputCol="features", outputCol="scaled", withMean=True)
     grouping = KMeans(featuresCol="scaled", predictionCol="cluster_id", k=clusters, seed=1, maxIter=50, tol=0.01)
-    Pipeline(stages=[scaling, grouping]).fit(points).save(location)
-    return project(PipelineModel.load(location).transform(points), *styles.columns, "cluster_id")
+    Pipeline(stages=[scaling, grouping]).fit(examples).save(location)
+    return project(PipelineModel.load(location).transform(with_features(styles, traits)), *styles.columns, "cluster_id")

@@ -8,21 +8,24 @@ from rookhouse.functions.chess import archive_month
 from rookhouse.functions.text import surrogate_key
 from rookhouse.functions.times import utc_timestamp
 from rookhouse.operators.documents import explode_array, with_document
-from rookhouse.operators.extremes import flag_latest, pick_row
+from rookhouse.operators.extremes import pick_row
 from rookhouse.operators.frames import project
 
 
+def _chosen_lists(raw_archives: DataFrame, prefer_success: bool) -> DataFrame:
+    precedence = "payload IS NULL" if prefer_success else "payload IS NOT NULL"
+    chosen = pick_row(raw_archives, ["username"], [precedence, "ingested_at_utc DESC"])
+    return with_document(chosen, "STRUCT<archives: ARRAY<STRING>>")
+
+
 def listed_archives(raw_archives: DataFrame, prefer_success: bool) -> DataFrame:
     """One row per element of the list in each player's chosen poll; only that poll is parsed.
 
     With ``prefer_success`` it is the newest poll that returned something. Without, any failed poll
     takes precedence and leaves the player with no archives.
     """
-    precedence = "payload IS NULL" if prefer_success else "payload IS NOT NULL"
-    chosen = pick_row(raw_archives, ["username"], [precedence, "ingested_at_utc DESC"])
-    lists = with_document(chosen, "STRUCT<archives: ARRAY<STRING>>")
     return project(
-        explode_array(lists, "document.archives", "archive_index", "archive_url"),
+        explode_array(_chosen_lists(raw_archives, prefer_success), "document.archives", "archive_index", "archive_url"),
         "username",
         "archive_index",
         "archive_url",
@@ -34,15 +37,18 @@ def listed_archives(raw_archives: DataFrame, prefer_success: bool) -> DataFrame:
 
 def game_archives(raw_archives: DataFrame, prefer_success: bool = False) -> DataFrame:
     """Each player's archives with their months, the most recent one flagged; no month sorts as latest."""
-    archives = project(
-        listed_archives(raw_archives, prefer_success),
-        f"{surrogate_key('username', 'archive_url')} AS id",
+    month, key = archive_month("url"), surrogate_key("username", "url")
+    described = f"struct(-unix_date({month}) AS age, {key} AS id, url, {month} AS month)"
+    newest_first = f"sort_array(transform(document.archives, url -> {described}))"
+    return project(
+        explode_array(_chosen_lists(raw_archives, prefer_success), newest_first, "place", "archive"),
+        "archive.id",
         "username",
-        f"{utc_timestamp('ingested_at_utc')} AS ingested_dt",
-        "archive_url",
-        "archive_month",
+        ingested_dt=utc_timestamp("ingested_at_utc"),
+        archive_url="archive.url",
+        archive_month="archive.month",
+        flag_most_recent_archive="place = 0",
     )
-    return flag_latest(archives, ["username"], ["archive_month DESC NULLS FIRST", "id"], "flag_most_recent_archive")
 
 
 def last_archives(raw_archives: DataFrame, count: int = 2) -> DataFrame:

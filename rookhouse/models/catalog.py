@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from rookhouse.models import activity, archives, games, moves, profiles
 from rookhouse.session import side_by_side, stage
 from rookhouse.sources.files import Inputs
+from rookhouse.sources.store import Notes, Store
 
 
 class Model(NamedTuple):
@@ -49,11 +50,27 @@ LAYERS = (
 """A layer's models depend on earlier layers only."""
 
 MODELS = tuple(model for layer in LAYERS for model in layer)
+_INPUTS_OF = {model.name: model.inputs for model in MODELS}
+
+
+def lineage(name: str) -> set[str]:
+    """A model, and every model and raw table that it is built from."""
+    return {name}.union(*map(lineage, _INPUTS_OF.get(name, ())))
+
+
+def provenance(name: str, inputs: Inputs) -> Notes:
+    """The note for a model that is built now: the state of the raw tables behind it."""
+    return {"built_from": {table: inputs.stamp(table) for table in RAW_INPUTS if table in lineage(name)}}
+
+
+def is_current(name: str, inputs: Inputs, store: Store) -> bool:
+    """Whether the store's model was built from the raw tables as they are now."""
+    return provenance(name, inputs).items() <= store.model(name).notes().items()
 
 
 def read_raw_input(inputs: Inputs, model: Model, name: str) -> DataFrame:
-    """A raw table as the model needs it; only its first input has its documents parsed."""
-    return inputs.documents(name) if name == model.inputs[0] else inputs.table(name)
+    """A raw table as the model needs it; only the games are parsed where they are read."""
+    return inputs.documents(name) if model.name == "typed_games" else inputs.table(name)
 
 
 def derive_models(inputs: Inputs) -> dict[str, DataFrame]:

@@ -1,19 +1,51 @@
-"""Models derived on the fly from the raw tables, for jobs that don't need them written."""
+"""The models as other jobs read them: from the store where they are built, and else derived on the fly."""
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 
+from rookhouse.functions.logic import conditional
+from rookhouse.functions.times import utc_instant
 from rookhouse.models.activity import game_activity, online_intervals
-from rookhouse.models.games import WantedMoves, distinct_games, parse_games, player_games
-from rookhouse.models.profiles import profile_history
+from rookhouse.models.catalog import RAW_INPUTS, is_current, lineage
+from rookhouse.models.games import (
+    ALL_FIELDS,
+    CORE_FIELDS,
+    IS_DAILY,
+    TIMING_FIELDS,
+    WantedMoves,
+    distinct_games,
+    parse_games,
+    player_games,
+)
+from rookhouse.models.profiles import online_history
 from rookhouse.operators.frames import filter_valid, project
 from rookhouse.sources.files import Inputs
 
 
-def read_games(inputs: Inputs, moves: WantedMoves = "none") -> DataFrame:
-    """The stored games, parsed."""
-    return parse_games(inputs.documents("raw_games"), moves)
+def built_model(inputs: Inputs, name: str) -> DataFrame | None:
+    """A model that the folder holds, unless raw tables beside it have changed since it was built."""
+    table = inputs.store.model(name)
+    if not table.exists():
+        return None
+    has_raw_tables = any(map(inputs.has, lineage(name).intersection(RAW_INPUTS)))
+    return table.read() if not has_raw_tables or is_current(name, inputs, inputs.store) else None
+
+
+def as_parsed(typed_games: DataFrame, moves: WantedMoves = "none", fields: Collection[str] = CORE_FIELDS) -> DataFrame:
+    """The written games model in the shape that ``parse_games`` gives."""
+    rounds = {"none": {}, "daily": {"moves": conditional(IS_DAILY, "moves")}, "all": {"moves": "moves"}}[moves]
+    instants = {"end_time_utc": utc_instant("end_dt"), "ingested_at_utc": utc_instant("ingested_dt")}
+    return project(typed_games.drop(*ALL_FIELDS - TIMING_FIELDS.union(fields)), "* EXCEPT (moves)", **instants, **rounds)
+
+
+def read_games(inputs: Inputs, moves: WantedMoves = "none", fields: Collection[str] = CORE_FIELDS) -> DataFrame:
+    """The stored games, typed. No document is parsed if the games model is built."""
+    if (typed := built_model(inputs, "typed_games")) is not None:
+        return as_parsed(typed, moves, fields)
+    return parse_games(inputs.documents("raw_games"), moves, fields)
 
 
 def read_player_games(inputs: Inputs) -> DataFrame:
@@ -23,7 +55,7 @@ def read_player_games(inputs: Inputs) -> DataFrame:
 
 def read_distinct_games(inputs: Inputs) -> DataFrame:
     """Each real game once."""
-    return distinct_games(read_games(inputs))
+    return distinct_games(read_games(inputs, fields=["eco", "tournament_url", "result", "white_elo", "black_elo"]))
 
 
 def intervals_from_raw(games: DataFrame, raw_player: DataFrame, raw_games: DataFrame) -> DataFrame:
@@ -31,12 +63,15 @@ def intervals_from_raw(games: DataFrame, raw_player: DataFrame, raw_games: DataF
 
     A login stays repeated once per poll that reports it, since a repeated point changes no session.
     """
-    polls = filter_valid(profile_history(raw_player, raw_games, fields=[]), ["last_online_dt"])
+    polls = filter_valid(online_history(raw_player, raw_games), ["last_online_dt"])
     logins = project(polls, "username", start_dt="last_online_dt", end_dt="last_online_dt")
     return online_intervals(logins, game_activity(games))
 
 
 def read_intervals(inputs: Inputs, games: DataFrame | None = None) -> DataFrame:
     """The same for a data folder; pass ``games`` if they are already parsed."""
-    games = read_games(inputs, "daily") if games is None else games
+    logins, activity = built_model(inputs, "snapshot_logins"), built_model(inputs, "game_activity")
+    if logins is not None and activity is not None:
+        return online_intervals(logins, activity)
+    games = read_games(inputs, "daily", TIMING_FIELDS) if games is None else games
     return intervals_from_raw(games, inputs.documents("raw_player"), inputs.table("raw_games"))

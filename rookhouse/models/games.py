@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from typing import Literal
 
 from pyspark.sql import DataFrame
 
 from rookhouse.functions.casts import EPOCH
 from rookhouse.functions.chess import infer_start, time_control_increment, time_control_seconds, white_score
-from rookhouse.functions.documents import parse_document
+from rookhouse.functions.documents import last_per_key, parse_document
 from rookhouse.functions.logic import conditional
 from rookhouse.functions.text import surrogate_key
 from rookhouse.functions.times import utc_timestamp
@@ -24,7 +25,7 @@ IS_LIVE = "time_class != 'daily'"
 
 _SIDE = "struct<move: string, clock: string>"
 ROUND_TYPE = f"struct<white: {_SIDE}, black: {_SIDE}>"
-_MOVES = Field("moves", "parsed_pgn.moves", f"map<string, {ROUND_TYPE}>")
+_MOVES = Field("stated_moves", "parsed_pgn.moves", f"map<string, {ROUND_TYPE}>")
 
 _CORE_FIELDS = (
     Field("uuid", "uuid"),
@@ -53,6 +54,13 @@ _DETAIL_FIELDS = (
     Field("final_position", "parsed_pgn.headers.CurrentPosition"),
 )
 
+CORE_FIELDS = frozenset(field.name for field in _CORE_FIELDS)
+ALL_FIELDS = CORE_FIELDS | {field.name for field in _DETAIL_FIELDS}
+TIMING_FIELDS = frozenset(
+    ["uuid", "time_class", "time_control", "stated_start_dt", "start_time_of_day", "white_username", "black_username"]
+)
+"""What timelines and sessions need. These are always read, since the id and the start derive from them."""
+
 TYPED_GAME_COLUMNS = tuple(
     """
     id flag_first_game flag_latest_game start_dt end_dt time_control game_url uuid username event
@@ -69,13 +77,13 @@ PLAYER_GAME_COLUMNS = tuple(
 )
 
 
-def parse_games(raw_games: DataFrame, moves: WantedMoves = "none", details: bool = False) -> DataFrame:
+def parse_games(raw_games: DataFrame, moves: WantedMoves = "none", fields: Collection[str] = CORE_FIELDS) -> DataFrame:
     """Type each stored game on its own: no shuffle, so it serves batches and streams alike.
 
-    The moves are most of a document and take most of the time to read, so a caller says for which
-    games it needs them, and whether it needs descriptive ``details`` such as the positions.
+    A caller names the ``fields`` that it needs. The moves are most of a document and take most of the
+    time to read, so it also says for which games it needs those.
     """
-    fields = [*_CORE_FIELDS, *(_DETAIL_FIELDS if details else ()), *([_MOVES] if moves == "all" else ())]
+    wanted = [field for field in (*_CORE_FIELDS, *_DETAIL_FIELDS) if field.name in TIMING_FIELDS.union(fields)]
     derived = {
         "id": surrogate_key("username", "game_url", "uuid"),
         "end_dt": utc_timestamp("end_time_utc"),
@@ -84,17 +92,20 @@ def parse_games(raw_games: DataFrame, moves: WantedMoves = "none", details: bool
         "time_control_seconds": time_control_seconds("time_control"),
         "time_control_increment_seconds": time_control_increment("time_control"),
     }
+    helpers = "payload, is_object, stated_start_dt, start_time_of_day"
     if moves == "daily":
         document = parse_document("payload", FieldMapping([_MOVES]).schema)
-        derived["moves"] = conditional(IS_DAILY, f"{document}.{_MOVES.path}")
-    parsed = typed_projection(raw_games, FieldMapping(fields))
-    return project(parsed, "* EXCEPT (payload, is_object, stated_start_dt, start_time_of_day)", **derived)
+        derived["moves"] = conditional(IS_DAILY, last_per_key(f"{document}.{_MOVES.path}", "INT"))
+    elif moves == "all":
+        wanted, helpers = [*wanted, _MOVES], f"{helpers}, {_MOVES.name}"
+        derived["moves"] = last_per_key(_MOVES.name, "INT")
+    return project(typed_projection(raw_games, FieldMapping(wanted)), f"* EXCEPT ({helpers})", **derived)
 
 
 def typed_games(raw_games: DataFrame) -> DataFrame:
     """One row per player and game with all its fields, its moves, and first and latest game flags."""
     flagged = flag_extremes(raw_games, ["username"], "end_time_utc", "flag_first_game", "flag_latest_game")
-    return project(parse_games(flagged, moves="all", details=True), *TYPED_GAME_COLUMNS)
+    return project(parse_games(flagged, "all", ALL_FIELDS), *TYPED_GAME_COLUMNS)
 
 
 def split_by_time_class(games: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rookhouse.models import activity, archives, games, logs, moves, profiles
 from rookhouse.models.activity import GAP_SECONDS, PAD_SECONDS
-from rookhouse.models.derived import read_games, read_intervals
+from rookhouse.models.catalog import provenance
+from rookhouse.models.derived import read_distinct_games, read_games, read_intervals, read_player_games
+from rookhouse.models.games import TIMING_FIELDS
 from rookhouse.operators.documents import Field, FieldMapping
 from rookhouse.operators.frames import select_except, union_by_name
 from rookhouse.quality.checks import file_report, quality_report
@@ -20,12 +22,12 @@ from rookhouse.quality.declared import MODEL_CHECKS
 from rookhouse.session import pin, side_by_side
 from rookhouse.sources.files import Inputs
 from rookhouse.sources.schemas import LOGS
-from rookhouse.sources.store import Store
+from rookhouse.sources.store import Notes, Store
 
 
-def _publish(name: str, rows: DataFrame, store_dir: str | None) -> DataFrame:
+def _publish(name: str, rows: DataFrame, store_dir: str | None, notes: Notes | None = None) -> DataFrame:
     store = Store(rows.sparkSession, store_dir)
-    written = store.model(name).replace(rows)
+    written = store.model(name).replace(rows, notes)
     if checks := [check for check in MODEL_CHECKS if check.model == name]:
         file_report(quality_report({name: written}, checks), store.report(name))
     return written
@@ -33,44 +35,43 @@ def _publish(name: str, rows: DataFrame, store_dir: str | None) -> DataFrame:
 
 def typed_games(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """One typed row per player and game. The written table also keeps each game's moves."""
-    typed = games.typed_games(Inputs(spark, data_dir).documents("raw_games"))
-    return select_except(_publish("typed_games", typed, store_dir), ["moves"])
+    inputs = Inputs(spark, data_dir)
+    notes, typed = provenance("typed_games", inputs), games.typed_games(inputs.documents("raw_games"))
+    return select_except(_publish("typed_games", typed, store_dir, notes), ["moves"])
 
 
 def live_game_moves(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """The timeline of every live game, rebuilt forwards from the time left on the clocks."""
-    parsed = read_games(Inputs(spark, data_dir), moves="all")
+    parsed = read_games(Inputs(spark, data_dir), "all", TIMING_FIELDS)
     return _publish("live_game_moves", moves.live_game_moves(parsed), store_dir)
 
 
 def daily_game_moves(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """The timeline of every daily game, rebuilt backwards from the time spent on each move."""
-    parsed = read_games(Inputs(spark, data_dir), moves="daily")
+    parsed = read_games(Inputs(spark, data_dir), "daily", TIMING_FIELDS)
     return _publish("daily_game_moves", moves.daily_game_moves(parsed), store_dir)
 
 
 def game_moves(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """The timelines of live and daily games in one table."""
-    parsed = read_games(Inputs(spark, data_dir), moves="all")
+    parsed = read_games(Inputs(spark, data_dir), "all", TIMING_FIELDS)
     return _publish("game_moves", moves.game_moves_from_games(parsed), store_dir)
 
 
 def player_games(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Each stored game from the tracked player's side: colour, opponent, ratings and score."""
-    parsed = read_games(Inputs(spark, data_dir))
-    return _publish("player_games", games.player_games(parsed), store_dir)
+    return _publish("player_games", read_player_games(Inputs(spark, data_dir)), store_dir)
 
 
 def distinct_games(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """One row per real game, although a game between two tracked players is stored twice."""
-    parsed = read_games(Inputs(spark, data_dir))
-    return _publish("distinct_games", games.distinct_games(parsed), store_dir)
+    return _publish("distinct_games", read_distinct_games(Inputs(spark, data_dir)), store_dir)
 
 
 def player_snapshot(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Typed profile history, with each last-online time raised to the latest game end as of that poll."""
     inputs = Inputs(spark, data_dir)
-    snapshots = profiles.player_snapshot(inputs.documents("raw_player"), inputs.table("raw_games"))
+    snapshots = profiles.player_snapshot(inputs.table("raw_player"), inputs.table("raw_games"))
     return _publish("player_snapshot", snapshots, store_dir)
 
 
@@ -84,7 +85,7 @@ def player_current(spark: SparkSession, data_dir: str, store_dir: str | None = N
 def snapshot_logins(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """One login per player and last-online time, however many polls reported it."""
     inputs = Inputs(spark, data_dir)
-    history = profiles.profile_history(inputs.documents("raw_player"), inputs.table("raw_games"), fields=[])
+    history = profiles.online_history(inputs.documents("raw_player"), inputs.table("raw_games"))
     return _publish("snapshot_logins", profiles.snapshot_logins(history), store_dir)
 
 
@@ -102,13 +103,13 @@ def games_with_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def game_activity(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Live games as intervals and the player's own daily moves as points in time."""
-    parsed = read_games(Inputs(spark, data_dir), moves="daily")
+    parsed = read_games(Inputs(spark, data_dir), "daily", TIMING_FIELDS)
     return _publish("game_activity", activity.game_activity(parsed), store_dir)
 
 
 def corrected_game_activity(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Game activity that matches names in any case and counts only daily moves really made."""
-    parsed = read_games(Inputs(spark, data_dir), moves="daily")
+    parsed = read_games(Inputs(spark, data_dir), "daily", TIMING_FIELDS)
     return _publish("corrected_game_activity", activity.corrected_game_activity(parsed), store_dir)
 
 

@@ -3,6 +3,8 @@
 A game's rounds arrive together in one document, so everything that depends on their order is
 computed on arrays inside the game's row and only then exploded. The largest tables of the
 warehouse are thus built without a shuffle, and the same code runs on streams.
+
+Clocks and time controls may be of any size. A value is null only where its type can't hold it.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from rookhouse.functions.arrays import remaining_sums, running_sums, total
 from rookhouse.functions.chess import clock_to_duration, clock_to_seconds, seconds_to_clock
 from rookhouse.functions.logic import conditional
 from rookhouse.functions.text import surrogate_key
-from rookhouse.functions.times import NO_TIME, duration, in_seconds, seconds_between
+from rookhouse.functions.times import ENDLESS, NO_TIME, in_seconds, seconds_between, try_duration
 from rookhouse.models.games import IS_DAILY, IS_LIVE, ROUND_TYPE
 from rookhouse.operators.frames import project, union_by_name
 
@@ -48,10 +50,9 @@ _NUMBERED_ROUNDS = (
 ORDERED_ROUNDS = f"filter(sort_array({_NUMBERED_ROUNDS}), played -> played.round IS NOT NULL)"
 """A game's ``moves`` as an array of (round, sides) in numeric order."""
 
-# A time control of over 68 years is read as unknown, which keeps all sums of durations in range.
-_BASE_TIME = duration("try_cast(time_control_seconds AS INT)")
-_INCREMENT = duration("try_cast(time_control_increment_seconds AS INT)")
-_ROUND_THINKS = "zip_with(white_thinks, black_thinks, (white, black) -> white + black)"
+_BASE_TIME = try_duration("time_control_seconds")
+_INCREMENT = try_duration("time_control_increment_seconds")
+_ROUND_THINKS = "zip_with(white_thinks, black_thinks, (white, black) -> try_add(white, black))"
 
 
 def was_played(move: str) -> str:
@@ -69,12 +70,14 @@ def _readings(side: str) -> str:
 
 def _round_start(place: str, time_before: str) -> str:
     """When a live game's round began; unknown if it is the first on record but not the first played."""
-    return f"CASE WHEN {place} > 0 THEN start_dt + {time_before} WHEN get(rounds, 0).round <= 1 THEN start_dt END"
+    later = f"try_add(start_dt, nullif({time_before}, {ENDLESS}))"
+    return f"CASE WHEN {place} > 0 THEN {later} WHEN get(rounds, 0).round <= 1 THEN start_dt END"
 
 
 def _clock_losses(side: str) -> str:
     before = f"IF(rounds[place].round = 1, base_time, get({side}_left, place - 1))"
-    return f"transform({side}_left, (after, place) -> coalesce({before} - after + increment, {NO_TIME}))"
+    loss = f"try_add(try_subtract({before}, after), increment)"
+    return f"transform({side}_left, (after, place) -> coalesce({loss}, {NO_TIME}))"
 
 
 class _Timing(NamedTuple):
@@ -102,9 +105,9 @@ def _forwards() -> _Timing:
         "white_thinks": _clock_losses("white"),
         "black_thinks": _clock_losses("black"),
         "round_thinks": _ROUND_THINKS,
-        "elapsed": running_sums("round_thinks"),
+        "elapsed": running_sums("round_thinks", ENDLESS),
         # Stated apart from the running sums, which reports that only need durations can then skip.
-        "last_round_length": f"end_dt - {last_round_start}",
+        "last_round_length": f"try_subtract(end_dt, {last_round_start})",
     }
 
     is_unread = "flag_last_round AND played.sides.black.clock IS NULL"
@@ -112,10 +115,11 @@ def _forwards() -> _Timing:
     ran_down_to = f"{clock_to_seconds('black_clock_before_last')} - black_move_duration_seconds"
     imputed_seconds = f"CAST({conditional(had_no_time, '0', ran_down_to)} AS DECIMAL(18,6))"
     imputed_clock = conditional(had_no_time, f"'{STOPPED_CLOCK}'", seconds_to_clock("black_remaining_seconds"))
-    black_think = conditional("flag_last_round", "last_round_length - white_thinks[place]", "black_thinks[place]")
+    left_over = "try_subtract(last_round_length, white_thinks[place])"
+    black_think = conditional("flag_last_round", left_over, "black_thinks[place]")
     per_round = {
         "round_start_dt": _round_start("place", "elapsed[place - 1]"),
-        "round_end_dt": conditional("flag_last_round", "end_dt", "round_start_dt + round_thinks[place]"),
+        "round_end_dt": conditional("flag_last_round", "end_dt", "try_add(round_start_dt, round_thinks[place])"),
         "round_duration_seconds": seconds_between("round_start_dt", "round_end_dt"),
         "white_move_duration_seconds": in_seconds("white_thinks[place]"),
         "black_move_duration_seconds": in_seconds(black_think),
@@ -135,11 +139,11 @@ def _backwards() -> _Timing:
         "white_thinks": _readings("white"),
         "black_thinks": f"transform({_readings('black')}, spent -> coalesce(spent, {NO_TIME}))",
         "round_thinks": _ROUND_THINKS,
-        "until_end": remaining_sums("round_thinks"),
+        "until_end": remaining_sums("round_thinks", ENDLESS),
     }
     per_round = {
-        "round_start_dt": "end_dt - until_end[place]",
-        "round_end_dt": "round_start_dt + round_thinks[place]",
+        "round_start_dt": f"try_subtract(end_dt, nullif(until_end[place], {ENDLESS}))",
+        "round_end_dt": "try_add(round_start_dt, round_thinks[place])",
         "round_duration_seconds": in_seconds("round_thinks[place]"),
         "white_move_duration_seconds": in_seconds("white_thinks[place]"),
         "black_move_duration_seconds": in_seconds("black_thinks[place]"),

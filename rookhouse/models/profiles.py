@@ -62,16 +62,14 @@ def newest_polls(log: DataFrame) -> DataFrame:
     return pick_row(log, ["username"], ["ingested_at_utc DESC"])
 
 
-def profile_history(raw_player: DataFrame, raw_games: DataFrame, fields: Sequence[str] | None = None) -> DataFrame:
-    """Every poll once, parsed, with ``id``, ``ingested_dt`` and ``last_online_dt``.
-
-    The site's last-online time lags behind play, so it is raised to the end of the player's latest
-    game as of the poll. Only the games' player and end time are read.
-    """
-    polls = parse_profiles(raw_player, None if fields is None else [*fields, "reported_online_dt"]).distinct()
+def _with_game_ends(polls: DataFrame, raw_games: DataFrame) -> DataFrame:
     game_ends = project(raw_games, "username", "end_time_utc")
+    return asof_instants(polls, game_ends, ["username"], "ingested_at_utc", "end_time_utc")
+
+
+def _dated(polls: DataFrame) -> DataFrame:
     return project(
-        asof_instants(polls, game_ends, ["username"], "ingested_at_utc", "end_time_utc"),
+        polls,
         "*",
         ingested_dt=utc_timestamp("ingested_at_utc"),
         id=surrogate_key("username", "ingested_dt"),
@@ -79,11 +77,31 @@ def profile_history(raw_player: DataFrame, raw_games: DataFrame, fields: Sequenc
     )
 
 
+def online_history(raw_player: DataFrame, raw_games: DataFrame) -> DataFrame:
+    """Every poll once, with ``id``, ``ingested_dt`` and ``last_online_dt`` but without the profile.
+
+    The site's last-online time lags behind play, so it is raised to the end of the player's latest
+    game as of the poll. Only the games' player and end time are read.
+    """
+    return _dated(_with_game_ends(parse_profiles(raw_player, ["reported_online_dt"]).distinct(), raw_games))
+
+
 def player_snapshot(raw_player: DataFrame, raw_games: DataFrame) -> DataFrame:
-    """One typed row per row of the log, failed and repeated ones included, with each player's newest flagged."""
-    logged = flag_latest(project(raw_player, *POLL_KEY), ["username"], ["ingested_at_utc DESC"], "flag_latest_snapshot")
-    history = project(profile_history(raw_player, raw_games), "*", country=COUNTRY)
-    return project(lookup(logged, history, POLL_KEY, "inner"), *SNAPSHOT_COLUMNS)
+    """One typed row per row of the log, failed and repeated ones included, with each player's newest flagged.
+
+    Flags and game ends are found on keys alone. Each distinct answer then crosses one shuffle to meet them.
+    """
+    answer = [*POLL_KEY, "answer"]
+    polls = project(raw_player, *POLL_KEY, "payload", answer="xxhash64(payload)")
+    documents = project(polls, "payload", _answer=f"struct({', '.join(answer)})").dropDuplicates(["_answer"])
+
+    def with_profiles(keys: DataFrame) -> DataFrame:
+        timed = project(_with_game_ends(keys, raw_games), "*", _answer=f"struct({', '.join(answer)})")
+        return _dated(typed_projection(timed.join(documents, "_answer"), FieldMapping(PROFILE_FIELDS)))
+
+    newest_first = ["ingested_at_utc DESC"]
+    flagged = flag_latest(polls.select(*answer), ["username"], newest_first, "flag_latest_snapshot", with_profiles)
+    return project(project(flagged, "*", country=COUNTRY), *SNAPSHOT_COLUMNS)
 
 
 def player_current(snapshots: DataFrame) -> DataFrame:
@@ -93,9 +111,8 @@ def player_current(snapshots: DataFrame) -> DataFrame:
 
 def current_from_raw(raw_player: DataFrame, raw_games: DataFrame) -> DataFrame:
     """The same without the snapshots, parsing only each player's newest poll."""
-    newest = project(
-        profile_history(newest_polls(raw_player), raw_games), "*", country=COUNTRY, flag_latest_snapshot="true"
-    )
+    polls = typed_projection(_with_game_ends(newest_polls(raw_player), raw_games), FieldMapping(PROFILE_FIELDS))
+    newest = project(_dated(polls), "*", country=COUNTRY, flag_latest_snapshot="true")
     return player_current(project(newest, *SNAPSHOT_COLUMNS))
 
 

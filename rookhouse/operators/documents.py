@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from rookhouse.functions.casts import EPOCH, JSON, lenient_cast, strict_cast
-from rookhouse.functions.documents import parse_document
+from rookhouse.functions.documents import last_per_key, parse_document
 from rookhouse.functions.text import identifier
 from rookhouse.operators.frames import project
 
@@ -52,11 +52,12 @@ class FieldMapping:
 
     def columns(self, document: str) -> dict[str, str]:
         """The expression of every field, given a column parsed with :attr:`schema`."""
-        cast = strict_cast if self.strict else lenient_cast
-        return {
-            field.name: cast(".".join([document, *map(identifier, field.path.split("."))]), field.type)
-            for field in self.fields
-        }
+        cast, columns = strict_cast if self.strict else lenient_cast, {}
+        for field in self.fields:
+            value = ".".join([document, *map(identifier, field.path.split("."))])
+            text = f"CAST({value} AS STRING)" if _DECIMAL_TYPE.fullmatch(field.type) else value
+            columns[field.name] = cast(text, field.type)
+        return columns
 
     @staticmethod
     def _checked(entry: Sequence[str]) -> Field:
@@ -70,12 +71,12 @@ class FieldMapping:
             raise MappingError(f"The type of {field.name} is unknown: {field.type!r}.")
         return field
 
-    def _parsed_as(self, field: Field) -> str:
-        """Scalars are parsed as text, so quoted numbers convert; decimals directly, to keep all digits."""
-        if field.type == JSON:
+    @staticmethod
+    def _parsed_as(field: Field) -> str:
+        """Scalars are parsed as text, so quoted numbers convert; decimals as variants, which keep all digits."""
+        if field.type == JSON or _DECIMAL_TYPE.fullmatch(field.type):
             return "variant"
-        direct = _NESTED_TYPE.fullmatch(field.type) or (_DECIMAL_TYPE.fullmatch(field.type) and not self.strict)
-        return field.type if direct else "string"
+        return field.type if _NESTED_TYPE.fullmatch(field.type) else "string"
 
     @classmethod
     def _struct(cls, leaves: list[tuple[list[str], str]]) -> str:
@@ -97,8 +98,6 @@ def with_document(rows: DataFrame, schema: str, text: str = "payload") -> DataFr
     Spark copies a projected expression into every filter on it. Emitting the document from a
     one-row generator prevents that, while filters on the other columns still reach the scan.
     """
-    # A key repeated in one object then means its last value, as it does to every other JSON reader.
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return project(rows, "*", document=f"explode(array({parse_document(text, schema)}))")
 
 
@@ -114,5 +113,5 @@ def explode_array(rows: DataFrame, array: str, index: str, element: str) -> Data
 
 
 def explode_object(rows: DataFrame, members: str, key: str, value: str) -> DataFrame:
-    """One row per member of an object that was parsed as a map; a null or empty one gives none."""
-    return rows.selectExpr("*", f"explode({members}) AS ({key}, {value})")
+    """One row per member of an object that was parsed as a map, the last if its key is repeated."""
+    return rows.selectExpr("*", f"explode({last_per_key(members)}) AS ({key}, {value})")

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from rookhouse.operators.frames import filter_valid, over, project, summarize
-from rookhouse.operators.joins import lookup
-from rookhouse.session import pin, stage
+from rookhouse.operators.frames import filter_valid, over, project, summarize, union_by_name
+from rookhouse.operators.iteration import write_step
+from rookhouse.operators.joins import is_few, lookup
+from rookhouse.session import stage
+
+_COPIES_AT_ONCE = 1000
+_MAX_FILTER_WORDS = 1 << 22
 
 
 def top_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int, rank: str) -> DataFrame:
@@ -25,23 +30,53 @@ def pick_row(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Data
     return top_rows(rows, keys, order, 1, "_rank").drop("_rank")
 
 
-def flag_latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str], flag: str) -> DataFrame:
-    """Keep all rows, and flag the one of each key that sorts first, even among identical copies."""
-    numbered = pin(project(rows, "*", _row="monotonically_increasing_id()"))
-    winners = project(pick_row(numbered, keys, [*order, "_row"]), "_row", _won="true")
-    return project(numbered.join(winners, "_row", "left"), "* EXCEPT (_row, _won)", **{flag: "_won IS NOT NULL"})
+def flag_latest(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    flag: str,
+    enrich: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
+    """Keep all rows, and flag the one of each key that sorts first, even among identical copies.
+
+    Copies are counted before any shuffle and repeated at the end. ``enrich`` may add columns in between.
+    """
+    distinct = summarize(rows, rows.columns, _copies="count(*)")
+    winners = project(pick_row(rows, keys, [*order, *rows.columns]), "*", _won="true")
+    marked = enrich(lookup(distinct, winners, rows.columns))
+    batches = project(marked, "*", _first=f"explode(sequence(1L, _copies, {_COPIES_AT_ONCE}))")
+    copies = project(batches, "*", _copy=f"explode(sequence(_first, least(_first + {_COPIES_AT_ONCE - 1}, _copies)))")
+    return project(copies, "* EXCEPT (_copies, _won, _first, _copy)", **{flag: "_won IS NOT NULL AND _copy = 1"})
+
+
+def _may_be_among(listed: DataFrame, columns: Sequence[str], row_count: int) -> Column:
+    """A Bloom filter of at most 32 MB: true for all rows that equal a listed one, and for few others."""
+    words, hashed = min(row_count, _MAX_FILTER_WORDS), f"xxhash64({', '.join(columns)})"
+    word = f"CAST(pmod({hashed} >> 18, {words}) AS INT)"
+    bits = " | ".join(f"shiftleft(1L, CAST({hashed} >> {shift} & 63 AS INT))" for shift in (0, 6, 12))
+    blanks = project(listed.sparkSession.range(words), word="CAST(id AS INT)", bits="0L")
+    filled = summarize(union_by_name([project(listed, word=word, bits=bits), blanks]), ["word"], bits="bit_or(bits)")
+    table = stage(summarize(filled, [], words="sort_array(collect_list(struct(word, bits))).bits")).scalar()
+    return F.get(table, F.expr(word)).bitwiseAND(F.expr(bits)) == F.expr(bits)
 
 
 def flag_extremes(rows: DataFrame, keys: Sequence[str], time: str, first: str, last: str) -> DataFrame:
     """Flag the rows at each key's least and greatest time. Ties are all flagged; no time gives null.
 
-    If the bounds are too many to broadcast, they are joined back on key and time together, which
-    spreads a busy key over the cluster.
+    The rows stay where they are if the bounds are few enough to broadcast. Otherwise a Bloom filter
+    picks the handful that can be flagged, and only those are shuffled for the join.
     """
+    instant = [*keys, time]
     bounds = summarize(filter_valid(rows, [time]), keys, _least=f"min({time})", _greatest=f"max({time})")
     marks = project(bounds, "*", **{time: "explode(array_distinct(array(_least, _greatest)))"})
+    marks, measured = write_step(marks, count="count(*)")
+    if is_few(measured["count"]):
+        marked = lookup(rows, F.broadcast(marks), instant)
+    else:
+        is_candidate = _may_be_among(marks, instant, measured["count"])
+        marked = union_by_name([lookup(rows.where(is_candidate), marks, instant), rows.where(~is_candidate)])
     flags = {
         first: f"IF({time} IS NULL, NULL, {time} <=> _least)",
         last: f"IF({time} IS NULL, NULL, {time} <=> _greatest)",
     }
-    return project(lookup(rows, stage(marks), [*keys, time]), "* EXCEPT (_least, _greatest)", **flags)
+    return project(marked, "* EXCEPT (_least, _greatest)", **flags)

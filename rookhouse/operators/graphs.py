@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from itertools import count, cycle
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from rookhouse.operators.frames import project, summarize, union_by_name
 from rookhouse.operators.iteration import fixed_point, write_step
@@ -48,14 +49,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def shortest_hops(edges: DataFrame, origins: DataFrame) -> DataFrame:
     """Each ``node`` reachable from an origin, its ``hops``, and its least neighbour one hop nearer (``via``).
 
-    ``edges`` must hold both directions and is scanned once per hop: pass a written table. A new
-    level can only touch the two before it, so the nodes visited earlier are not read again.
+    ``edges`` must hold both directions and is scanned once per hop: pass a written table. Whenever half
+    of them leave nodes that are settled, those are dropped, so a long chain is followed through the few
+    edges that remain. A new level can only touch the two before it, so earlier ones are not read again.
     """
     levels = scratch_folder(edges.sparkSession)
     frontier = stage(project(origins, "node", via="nullif(node, node)"), f"{levels}/hops=0")
-    behind = frontier
+    behind, edge_count, settled_edges = frontier, edges.count(), 0
     for hops in count(1):
         leaving = lookup(edges, project(frontier, source="node"), ["source"], "left_semi")
+        tally = Observation()
+        leaving = leaving.observe(tally, F.count("*").alias("edges"))
         touched = union_by_name([project(leaving, node="target", via="source", is_new="true"), frontier, behind])
         reached = summarize(touched, ["node"], via="min(via)", is_new="every(is_new <=> true)")
         behind = frontier
@@ -64,6 +68,11 @@ def shortest_hops(edges: DataFrame, origins: DataFrame) -> DataFrame:
         )
         if not measured["nodes"]:
             break
+        settled_edges += tally.get["edges"]
+        if 2 * settled_edges >= edge_count:
+            settled = project(edges.sparkSession.read.parquet(levels).where(f"hops < {hops}"), source="node")
+            edges = stage(lookup(edges, settled, ["source"], "left_anti"))
+            edge_count, settled_edges = edge_count - settled_edges, 0
     return project(edges.sparkSession.read.parquet(levels), "node", "CAST(hops AS INT) AS hops", "via")
 
 

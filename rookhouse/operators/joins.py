@@ -8,10 +8,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rookhouse.functions.text import identifier
-from rookhouse.operators.frames import BEFORE, SO_FAR, filter_valid, over, project, summarize, union_by_name
-from rookhouse.operators.slices import time_slice
+from rookhouse.operators.frames import SO_FAR, filter_valid, project, summarize, union_by_name
+from rookhouse.operators.slices import Histories
 
 _LANES = 1024
+_BROADCAST_ROWS = 250_000
+
+
+def is_few(row_count: int) -> bool:
+    """Whether that many rows of a few short columns may be broadcast."""
+    return row_count <= _BROADCAST_ROWS
+
+
+def broadcast_if_few(table: DataFrame, row_count: int) -> DataFrame:
+    """A narrow table whose rows were counted: marked for broadcast if they are few, and else left to a shuffle."""
+    return F.broadcast(table) if is_few(row_count) else table
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -42,25 +53,20 @@ def asof_instants(
 ) -> DataFrame:
     """:func:`asof_backward` for a left side that has each key and time only once.
 
-    The two sides are interleaved per key and time slice, and each slice is seeded with the last
-    right row before it, so no pairs are formed.
+    The two sides are interleaved per key, so no pairs are formed. A crowded key is cut into slices, each
+    of which is seeded with the last right row before it.
     """
     if left.schema[left_time].dataType != right.schema[right_time].dataType:
         raise TypeError(f"{left_time} and {right_time} must have the same type.")
     attached = [right_time, *(column for column in right.columns if column not in (*keys, right_time))]
     dated = filter_valid(right, [*keys, right_time])
     per_instant = summarize(dated, [*keys, right_time], _match=f"max(struct({', '.join(attached)}))")
-    facts = project(per_instant, *keys, "_match", _slice=time_slice(right, right_time), _at=right_time)
-    probes = project(left, "*", _slice=time_slice(left, left_time), _at=left_time, _probe="true")
-    both, piece = union_by_name([probes, facts]), [*keys, "_slice"]
-
-    slices = summarize(both, piece, _last="max(_match)", _probed="any(_probe)")
-    seeds = project(slices, *piece, "_probed", _match=f"max(_last) {over(keys, ['_slice'], BEFORE)}")
-    seeded = union_by_name([both, filter_valid(seeds, ["_match"], "_probed")])
-
-    order = ["_at NULLS FIRST", "_probe NULLS FIRST" if inclusive else "_probe NULLS LAST"]
-    matched = project(seeded, "*", _latest=f"last(_match, true) {over(piece, order, SO_FAR)}").where("_probe")
-    return project(matched, *map(identifier, left.columns), "_latest.*")
+    facts = project(per_instant, *keys, "_match", _at=right_time, _turn="0" if inclusive else "2")
+    probes = project(left, "*", _at=left_time, _turn="1")
+    histories = Histories(union_by_name([probes, facts]), keys, ["_at", "_turn"])
+    seeded = histories.carry(histories.rows, "_seed", "max", "_match")
+    matched = project(seeded, "*", _latest=f"coalesce(last(_match, true) {histories.over(SO_FAR)}, _seed)")
+    return project(matched.where("_turn = 1"), *map(identifier, left.columns), "_latest.*")
 
 
 def asof_backward(

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DoubleType, StructField, StructType
@@ -22,13 +22,14 @@ def replay(
     keys: Sequence[str],
     number: str,
     initial: str,
-    step: Callable[..., float],
+    step: Callable[..., np.ndarray],
     arguments: Sequence[str],
     result: str,
     block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
     """Add ``result``: ``initial`` on a key's row ``number`` 1, then ``step(previous result, *arguments)``.
 
+    ``step`` takes arrays: a task advances all its histories together, one row at a time.
     Long histories are cut into blocks that run in parallel, at first from a guess and then from
     where the block before them ended, until no block's start changes. The outcome then equals a
     sequential replay bit for bit. If the recurrence forgets its start, that takes about two passes.
@@ -37,21 +38,27 @@ def replay(
     blocked, measured = write_step(project(rows, "*", _block=f"({number} - 1) div {block_rows}"), last="max(_block)")
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        value = math.nan
+        """The rows come ordered by their place in the block, and then by the block's lane."""
+        place, done = 0, []
         for batch in batches:
-            columns = [batch[name].to_pylist() for name in (number, "_start", initial, *arguments)]
-            values = []
-            for place, start, guess, *inputs in zip(*columns):
-                if (place - 1) % block_rows == 0:
-                    value = start
-                value = float(guess) if value is None else step(value, *inputs)
-                values.append(value)
-            yield batch.append_column(result, pa.array(values, pa.float64()))
+            places, lanes = batch["_place"].to_numpy(), batch["_lane"].to_numpy()
+            starts, guesses, *inputs = (np.asarray(batch[name], np.float64) for name in ("_start", initial, *arguments))
+            values = np.empty(len(batch))
+            edges = np.flatnonzero(np.diff(places, prepend=-1, append=-1))
+            for here in map(slice, edges, edges[1:]):
+                if places[here.start] != place:
+                    place, before, done = places[here.start], list(map(np.concatenate, zip(*done))), []
+                previous = before[1][np.searchsorted(before[0], lanes[here])] if place else starts[here]
+                stepped = step(previous, *(column[here] for column in inputs))
+                values[here] = stepped if place else np.where(np.isnan(previous), guesses[here], stepped)
+                done.append((lanes[here], values[here]))
+            yield batch.append_column(result, pa.array(values))
 
     def run(part: DataFrame, starts: DataFrame | None) -> DataFrame:
         started = project(part, "*", _start="CAST(NULL AS DOUBLE)") if starts is None else lookup(part, starts, block)
-        schema = StructType([*started.schema, StructField(result, DoubleType())])
-        return started.repartition(*block).sortWithinPartitions(*keys, number).mapInArrow(scan, schema)
+        placed = project(started, "*", _place=f"({number} - 1) % {block_rows}", _lane=f"xxhash64({', '.join(block)})")
+        schema = StructType([*placed.schema, StructField(result, DoubleType())])
+        return placed.repartition(*block).sortWithinPartitions("_place", "_lane").mapInArrow(scan, schema)
 
     starts = None
     if measured["last"]:
@@ -62,4 +69,4 @@ def replay(
             ends = run(feeding, starts).where(f"{number} % {block_rows} = 0")
             previous, starts = starts, stage(project(ends, *keys, _block="_block + 1", _start=result))
             settled = previous is not None and starts.exceptAll(previous).isEmpty()
-    return run(blocked, starts).drop("_block", "_start")
+    return run(blocked, starts).drop("_block", "_start", "_place", "_lane")

@@ -1,7 +1,7 @@
 """Grouping intervals (``start_dt``, ``end_dt``) into sessions separated by idle gaps.
 
-Both rules first collapse intervals into fragments of sessions, in parallel over time. Only the
-fragments meet per key, and their number follows the length of the calendar, not the key's traffic.
+Both rules first aggregate the intervals that start together, and then read each key's history in order.
+A crowded key is read in slices, whatever the times of its intervals, and only one row per slice meets.
 """
 
 from __future__ import annotations
@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 
 from rookhouse.functions.logic import is_distinct_from
 from rookhouse.functions.times import add_seconds, duration, period_number, seconds_between
-from rookhouse.operators.frames import BEFORE, SO_FAR, over, project, summarize
-from rookhouse.operators.slices import time_slice
+from rookhouse.operators.frames import BEFORE, SO_FAR, project, summarize
+from rookhouse.operators.slices import Histories
 
 
 def _opens(previous_end: str, gap_seconds: str | float) -> str:
@@ -22,6 +22,17 @@ def _opens(previous_end: str, gap_seconds: str | float) -> str:
     return f"CAST({is_distinct_from(connects, 'true')} AS INT)"
 
 
+def _hull(sums: Sequence[str]) -> dict[str, str]:
+    return {"start_dt": "min(start_dt)", "end_dt": "max(end_dt)", **{name: f"sum({name})" for name in sums}}
+
+
+def _roll_up(histories: Histories, flagged: DataFrame, keys: Sequence[str], sums: Sequence[str] = ()) -> DataFrame:
+    """One row per session, numbered by the sessions ``_opened`` so far."""
+    carried = histories.carry(flagged, "_opened_before", "sum", "_opened")
+    numbered = project(carried, "*", session_no=f"coalesce(_opened_before, 0) + sum(_opened) {histories.over(SO_FAR)}")
+    return summarize(numbered, [*keys, "session_no"], **_hull(sums))
+
+
 def chain_intervals(intervals: DataFrame, keys: Sequence[str], gap_seconds: float) -> DataFrame:
     """Sessions in which each interval starts within the gap of the end of the one just before it.
 
@@ -29,32 +40,13 @@ def chain_intervals(intervals: DataFrame, keys: Sequence[str], gap_seconds: floa
     before an interval, so equal starts share a session. Since only the neighbour counts, a point
     inside a long interval can end a session early, and sessions can overlap.
     """
-    piece = [*keys, "_slice"]
-    distinct = summarize(intervals, [*keys, "start_dt", "end_dt"], _copies="count(*)")
-    sliced = project(distinct, "*", _slice=time_slice(distinct, "start_dt"))
-    in_order = over(piece, ["start_dt", "end_dt"])
-    linked = project(sliced, "*", _previous_end=f"lag(end_dt) {in_order}", _next_start=f"lead(start_dt) {in_order}")
-    # Every copy but the first follows its twin, which opens a session if it ends long before it starts.
-    opened_by_copies = f"(_copies - 1) * {_opens('end_dt', gap_seconds)}"
-    opens_in_slice = f"IF(_previous_end IS NULL, 0, {_opens('_previous_end', gap_seconds)}) + {opened_by_copies}"
-    fragments = summarize(
-        project(linked, "*", _fragment=f"sum({opens_in_slice}) {over(piece, ['start_dt'])}"),
-        [*piece, "_fragment"],
-        start_dt="min(start_dt)",
-        end_dt="max(end_dt)",
-        _slice_end="max(end_dt) FILTER (WHERE _next_start IS NULL)",
-        _openers=f"sum({opens_in_slice})",
-        _heads_slice="any(_previous_end IS NULL)",
-    )
-
-    opens_slice = _opens(f"lag(_slice_end) {over(keys, ['start_dt'])}", gap_seconds)
-    stitched = project(fragments, "*", _opened=f"_openers + IF(_heads_slice, {opens_slice}, 0)")
-    numbered = project(stitched, "*", session_no=f"sum(_opened) {over(keys, ['start_dt'], SO_FAR)}")
-    return summarize(numbered, [*keys, "session_no"], start_dt="min(start_dt)", end_dt="max(end_dt)")
-
-
-def _hull(sums: Sequence[str]) -> dict[str, str]:
-    return {"start_dt": "min(start_dt)", "end_dt": "max(end_dt)", **{name: f"sum({name})" for name in sums}}
+    # Among equal starts, an interval that ends long before it starts makes the next one an opener.
+    inner_openers = f"sum({_opens('end_dt', gap_seconds)}) - {_opens('max(end_dt)', gap_seconds)}"
+    starts = summarize(intervals, [*keys, "start_dt"], _inner=inner_openers, end_dt="max(end_dt)")
+    histories = Histories(starts, keys, ["start_dt"])
+    carried = histories.carry(histories.rows, "_last", "max", "struct(start_dt, end_dt)")
+    previous_end = f"coalesce(lag(end_dt) {histories.over()}, _last.end_dt)"
+    return _roll_up(histories, project(carried, "*", _opened=f"_inner + {_opens(previous_end, gap_seconds)}"), keys)
 
 
 def merge_intervals(
@@ -74,14 +66,14 @@ def merge_intervals(
 def merge_fragments(
     fragments: DataFrame, keys: Sequence[str], gap_seconds: str | float, sums: Sequence[str] = ()
 ) -> DataFrame:
-    """The second half of :func:`merge_intervals`, for intervals that are already spaced out in time.
+    """The second half of :func:`merge_intervals`, for intervals whose starts all differ.
 
     The gap may be a column among the keys.
     """
-    reach = f"max(end_dt) {over(keys, ['start_dt'], BEFORE)}"
-    flagged = project(fragments, *keys, "start_dt", "end_dt", *sums, _opened=_opens(reach, gap_seconds))
-    numbered = project(flagged, "*", session_no=f"sum(_opened) {over(keys, ['start_dt'], SO_FAR)}")
-    return summarize(numbered, [*keys, "session_no"], **_hull(sums))
+    histories = Histories(project(fragments, *keys, "start_dt", "end_dt", *sums), keys, ["start_dt"])
+    carried = histories.carry(histories.rows, "_reached", "max", "end_dt")
+    reach = f"greatest(_reached, max(end_dt) {histories.over(BEFORE)})"
+    return _roll_up(histories, project(carried, "*", _opened=_opens(reach, gap_seconds)), keys, sums)
 
 
 def padded_bounds(pad_seconds: float) -> dict[str, str]:

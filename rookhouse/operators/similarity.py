@@ -13,6 +13,7 @@ from rookhouse.session import pin
 _HASHES_PER_BAND = 5
 _MISS_RATE = 0.02
 _TILE_ROWS = 1000
+_ITEMS_PER_PART = 1000
 _FINGERPRINT = "struct(count(*), bit_xor(xxhash64(item)), bit_xor(xxhash64(1, item)))"
 
 
@@ -39,11 +40,16 @@ def _collisions(rows: DataFrame, bucket: str) -> DataFrame:
 
 
 def _band_signatures(items: DataFrame, threshold: float) -> DataFrame:
-    """Enough MinHash signatures per set that two sets at the threshold very probably share one."""
+    """Enough MinHash signatures per set that two sets at the threshold very probably share one.
+
+    Minima are taken over arrays, so only sets are repeated per band and not items. A large set comes in parts.
+    """
     bands = math.ceil(math.log(_MISS_RATE) / math.log1p(-(threshold**_HASHES_PER_BAND)))
-    tokens = project(items, "owner", "size", token="xxhash64(item)")
-    banded = project(tokens, "*", band=f"explode(sequence(1, {bands}))")
-    minima = ", ".join(f"min(xxhash64(token, band, {row}))" for row in range(_HASHES_PER_BAND))
+    tokens = project(items, "owner", "size", token="xxhash64(item)", part=f"pmod(token, ceil(size / {_ITEMS_PER_PART}))")
+    parts = summarize(tokens, ["owner", "size", "part"], tokens="collect_list(token)")
+    banded = project(parts, "*", band=f"explode(sequence(1, {bands}))")
+    hashes = (f"transform(tokens, token -> xxhash64(token, band, {row}))" for row in range(_HASHES_PER_BAND))
+    minima = ", ".join(f"min(array_min({hashed}))" for hashed in hashes)
     return summarize(banded, ["owner", "size", "band"], signature=f"xxhash64({minima})")
 
 

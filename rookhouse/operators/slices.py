@@ -5,10 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
 from rookhouse.functions.times import HOUR, period_number
-from rookhouse.operators.frames import project, summarize
+from rookhouse.operators.frames import BEFORE, over, project, summarize
 from rookhouse.session import pin
 
 SLICE_SECONDS = HOUR
@@ -32,17 +33,46 @@ def magnitude_slice(number: str) -> str:
     return f"CAST(signum({value}) * log1p(abs({value})) * {_SLICES_PER_E_FOLD} AS BIGINT)"
 
 
-def balanced_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_by: str) -> DataFrame:
-    """Pin the rows with a ``_slice`` that never falls as ``order`` rises, and that no key crowds.
-
-    ``slice_by`` is tried first. If it leaves one slice with over twice a task's fair share, as when a
-    third of the rows have one key and time, the rows are cut at sampled values of the whole order.
-    """
+def _balance(rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_by: str) -> tuple[DataFrame, bool]:
     sliced = pin(project(rows, "*", _slice=slice_by))
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sizes = summarize(sliced, [*keys, "_slice"], size="count(*)")
     largest, in_all = project(sizes, "coalesce(max(size), 0)", "coalesce(sum(size), 0)").first()
     if largest <= max(_SMALL_SLICE_ROWS, 2 * in_all / tasks):
-        return sliced
+        return sliced, False
     ranges = sliced.drop("_slice").repartitionByRange(_RANGES_PER_TASK * tasks, *keys, *order)
-    return pin(project(ranges, "*", _slice="spark_partition_id()"))
+    return pin(project(ranges, "*", _slice="spark_partition_id()")), True
+
+
+def balanced_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_by: str) -> DataFrame:
+    """Pin the rows with a ``_slice`` that never falls as ``order`` rises, and that no key crowds.
+
+    ``slice_by`` is tried first. If it leaves one slice with over twice a task's fair share, as when a
+    third of the rows have one key and time, the rows are cut at sampled values of the whole order.
+    """
+    return _balance(rows, keys, order, slice_by)[0]
+
+
+class Histories:
+    """Each key's ``rows``, pinned and, if any key is crowded, cut at sampled values of the order.
+
+    A running aggregate is the one :meth:`over` a slice, combined with what :meth:`carry` brings into it.
+    """
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]):
+        self._keys, self._order = keys, order
+        self.rows, self._is_cut = _balance(rows, keys, order, "0")
+
+    def over(self, frame: str = "") -> str:
+        """The window of a row's slice, in order."""
+        return over([*self._keys, "_slice"] if self._is_cut else self._keys, self._order, frame)
+
+    def carry(self, rows: DataFrame, name: str, aggregate: str, value: str) -> DataFrame:
+        """Add ``name``: the ``sum`` or ``max`` of the value over the key's earlier slices, null without any."""
+        if not self._is_cut:
+            return project(rows, "*", **{name: f"IF(false, {value}, NULL)"})
+        piece = [*self._keys, "_slice"]
+        totals = summarize(rows, piece, _total=f"{aggregate}({value})")
+        before = f"{aggregate}(_total) {over(self._keys, ['_slice'], BEFORE)}"
+        carried = project(totals, _piece=f"struct({', '.join(piece)})", **{name: before})
+        return rows.join(carried, F.struct(*piece) == F.col("_piece")).drop("_piece")

@@ -17,7 +17,7 @@ from rookhouse.functions.logic import is_distinct_from
 from rookhouse.functions.times import seconds_between
 from rookhouse.models.activity import online_sessions
 from rookhouse.models.derived import intervals_from_raw
-from rookhouse.models.games import parse_games
+from rookhouse.models.games import TIMING_FIELDS, parse_games
 from rookhouse.models.moves import MOVE_COLUMNS, timed_rounds
 from rookhouse.models.profiles import POLL_KEY
 from rookhouse.operators.frames import filter_valid, project, summarize, union_distinct
@@ -31,6 +31,7 @@ ROUNDS = "current_game_moves"
 
 _GAME_VERSION = (*GAME_KEY, "ingested_at_utc", "end_time_utc")
 _ROW_HASH = f"xxhash64({', '.join(_GAME_VERSION)})"
+_MEASURED_FROM = "measured_from"
 _SESSION_KEY = ["id", "username", "session_id"]
 
 
@@ -50,7 +51,7 @@ def _player_fingerprints(raw_games: DataFrame, raw_player: DataFrame) -> DataFra
 
 
 def _sessions(raw_games: DataFrame, raw_player: DataFrame) -> DataFrame:
-    return online_sessions(intervals_from_raw(parse_games(raw_games, moves="daily"), raw_player, raw_games))
+    return online_sessions(intervals_from_raw(parse_games(raw_games, "daily", TIMING_FIELDS), raw_player, raw_games))
 
 
 def session_changes(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
@@ -65,14 +66,14 @@ def session_changes(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
     return filter_valid(compared, ["change_type"])
 
 
-def apply_session_changes(table: Table, changes: DataFrame) -> None:
-    """Apply all inserts, updates and deletes in one step. Applying them again changes nothing."""
+def apply_session_changes(table: Table, changes: DataFrame, side: str = "new") -> None:
+    """Apply all changes in one step, or with the ``old`` side undo them. Doing either again changes nothing."""
     sessions = project(
-        changes.where("change_type != 'delete'"),
+        filter_valid(changes, [f"{side}_start_dt"]),
         *_SESSION_KEY,
-        session_start_dt="new_start_dt",
-        session_end_dt="new_end_dt",
-        session_duration_seconds=seconds_between("new_start_dt", "new_end_dt"),
+        session_start_dt=f"{side}_start_dt",
+        session_end_dt=f"{side}_end_dt",
+        session_duration_seconds=seconds_between("session_start_dt", "session_end_dt"),
     )
     table.exchange(project(changes, "id"), sessions)
 
@@ -87,14 +88,18 @@ def refresh_sessions(store: Store, raw_games: DataFrame, raw_player: DataFrame)
     """Bring the stored sessions up to date, and write and return what changed.
 
     Sessions are numbered per player, and one late game can merge or renumber any of that player's
-    sessions but nobody else's, so the player is the unit of refresh.
+    sessions but nobody else's, so the player is the unit of refresh. A refresh that was stopped is undone
+    first, so that its changes are reported again.
     """
-    table, fingerprints = store.model(SESSIONS), _player_fingerprints(raw_games, raw_player)
-    with _outdated_keys(fingerprints, ["username"], store.control(f"{SESSIONS}_inputs")) as players:
+    table, report, ledger = store.model(SESSIONS), store.report("session_changes"), store.control(f"{SESSIONS}_inputs")
+    origin = {_MEASURED_FROM: [table.position().generation, ledger.position().version]}
+    if report.notes() == origin:
+        apply_session_changes(table, report.read(), "old")
+    with _outdated_keys(_player_fingerprints(raw_games, raw_player), ["username"], ledger) as players:
         stored, games, polls = (
             lookup(rows, players, ["username"], "left_semi") for rows in (table.read(), raw_games, raw_player)
         )
-        changes = store.report("session_changes").replace(session_changes(stored, _sessions(games, polls)))
+        changes = report.replace(session_changes(stored, _sessions(games, polls)), origin)
         apply_session_changes(table, changes)
     return changes
 
@@ -103,5 +108,5 @@ def refresh_game_moves(store: Store, raw_games: DataFrame) -> DataFrame:
     """Time the games that are new or were overwritten, replace their stored rounds, and return all rounds."""
     fingerprints = project(raw_games, *GAME_KEY, fingerprint=_ROW_HASH)
     with _outdated_keys(fingerprints, GAME_KEY, store.control(f"{ROUNDS}_inputs")) as games:
-        parsed = parse_games(lookup(raw_games, games, GAME_KEY, "left_semi"), moves="all")
+        parsed = parse_games(lookup(raw_games, games, GAME_KEY, "left_semi"), "all", TIMING_FIELDS)
         return store.model(ROUNDS).exchange(games, project(timed_rounds(parsed), "game_url", *MOVE_COLUMNS))

@@ -3,19 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rookhouse.functions.text import literal
-from rookhouse.functions.times import seconds_between, utc_date, utc_timestamp
+from rookhouse.functions.times import add_seconds, seconds_between, timestamp_literal, utc_date, utc_timestamp
 from rookhouse.ingest.snapshots import POLL_SECONDS
 from rookhouse.models.archives import listed_archives
 from rookhouse.models.logs import distinct_polls
-from rookhouse.operators.frames import filter_valid, over, project, summarize, union_by_name, union_selected
-from rookhouse.operators.joins import lookup
-from rookhouse.operators.ordered import distribution, exact_percentile
+from rookhouse.operators.frames import SO_FAR, filter_valid, over, project, summarize, union_by_name, union_selected
+from rookhouse.operators.ordered import distribution, exact_percentile, running_totals
 from rookhouse.operators.runs import collapse_runs
-from rookhouse.session import stage
+from rookhouse.operators.slices import Histories
 
 
 def poll_outages(logs: Mapping[str, DataFrame]) -> DataFrame:
@@ -84,8 +85,10 @@ def backfill_plan(raw_archives: DataFrame, raw_games: DataFrame, players: DataFr
     return project(missing, "*", priority=f"row_number() {over(['username'], ['archive_month DESC'])}")
 
 
-def source_freshness(logs: Mapping[str, DataFrame], players: DataFrame, max_age_seconds: int) -> DataFrame:
-    """Per tracked player and log, the last answer and its age at that log's newest poll of anyone.
+def source_freshness(
+    logs: Mapping[str, DataFrame], players: DataFrame, max_age_seconds: int, as_of: datetime | None = None
+) -> DataFrame:
+    """Per tracked player and log, the last answer and its age ``as_of`` a time, by default the newest poll of any log.
 
     The ``status`` is ``fresh``, ``stale`` beyond the allowed age, ``never_answered`` or ``never_polled``.
     """
@@ -98,32 +101,56 @@ def source_freshness(logs: Mapping[str, DataFrame], players: DataFrame, max_age_
         last_poll_at="max(ingested_at_utc)",
         last_answer_at="max(ingested_at_utc) FILTER (WHERE answered)",
     )
+    newest = summarize(polls, [], newest=utc_timestamp("max(ingested_at_utc)")).scalar()
     return project(
-        lookup(feeds.where("tracked"), summarize(polls, ["log_name"], newest_at="max(ingested_at_utc)"), ["log_name"]),
-        "* EXCEPT (tracked, newest_at)",
-        age_seconds=seconds_between(utc_timestamp("last_answer_at"), utc_timestamp("newest_at")),
+        feeds.where("tracked").withColumn("as_of", F.expr(timestamp_literal(as_of)) if as_of else newest),
+        "* EXCEPT (tracked, as_of)",
+        age_seconds=seconds_between(utc_timestamp("last_answer_at"), "as_of"),
         status=f"""CASE WHEN last_poll_at IS NULL THEN 'never_polled' WHEN last_answer_at IS NULL THEN 'never_answered'
                         WHEN age_seconds > {max_age_seconds} THEN 'stale' ELSE 'fresh' END""",
     )
 
 
-def stats_reconciliation(player_stats: DataFrame, games: DataFrame) -> DataFrame:
-    """Per player and time class, how far the site's own tally of games grew against the games stored.
-
-    The period runs from the first complete statistics poll, excluded, to the last. A positive
-    ``missing_games`` points at games that a high-water mark skipped.
-    """
-    series = ["username", "time_class"]
-    tallies = filter_valid(project(player_stats, "*", tally="try_add(try_add(wins, losses), draws)"), ["tally"])
+def _tally_periods(player_stats: DataFrame, series: list[str]) -> DataFrame:
+    """The stretches of complete statistics polls over which a tally never drops, and how far it grew in each."""
+    tallies = project(player_stats, *series, "ingested_dt", tally="try_add(try_add(wins, losses), draws)")
+    polls = Histories(filter_valid(tallies, ["tally"]), series, ["ingested_dt"])
+    carried = polls.carry(polls.rows, "_last", "max", "struct(ingested_dt, tally)")
+    drops = project(carried, "*", drop=f"IF(tally < coalesce(lag(tally) {polls.over()}, _last.tally), 1, 0)")
+    period = f"coalesce(_drops, 0) + sum(drop) {polls.over(SO_FAR)}"
     periods = summarize(
-        tallies,
-        series,
+        project(polls.carry(drops, "_drops", "sum", "drop"), "*", period=period),
+        [*series, "period"],
         from_dt="min(ingested_dt)",
         until_dt="max(ingested_dt)",
-        reported_games="try_subtract(max_by(tally, ingested_dt), min_by(tally, ingested_dt))",
+        reported_games="try_subtract(max(tally), min(tally))",
+    )
+    return periods.where("from_dt < until_dt").drop("period")
+
+
+def stats_reconciliation(player_stats: DataFrame, games: DataFrame, stale_seconds: int) -> DataFrame:
+    """Per player, time class and period, how far the site's own tally of games grew against the games stored.
+
+    A period runs from a complete statistics poll, excluded, to the last one before the tally drops, as it
+    does after a reset. ``missing_games`` is the growth less the games stored. An answer may be some
+    seconds stale, so the first poll may not have counted the games just before it. ``skipped_games`` is
+    what is missing even so: games that a high-water mark has passed over.
+    """
+    series = ["username", "time_class"]
+    periods = _tally_periods(player_stats, series)
+    probes = project(periods, "*", at=f"explode(array({add_seconds('from_dt', -stale_seconds)}, from_dt, until_dt))")
+    ended = project(filter_valid(games, ["time_class", "end_dt"]), *series, at="end_dt")
+    ends = summarize(ended, [*series, "at"], games="count(*)")
+    counted = running_totals(union_by_name([probes, ends]), series, ["at"], "0", {"so_far": "coalesce(games, 0)"})
+    reconciled = summarize(
+        filter_valid(counted, ["from_dt"]),
+        periods.columns,
+        stored_games="max(so_far) - max(so_far) FILTER (WHERE at = from_dt)",
+        countable="max(so_far) - min(so_far)",
+    )
+    return project(
+        reconciled,
+        "* EXCEPT (countable)",
+        missing_games="reported_games - stored_games",
+        skipped_games="greatest(reported_games - countable, 0)",
     )
-    periods = stage(periods.where("from_dt < until_dt"))
-    ends = project(games, *series, "end_dt")
-    within = lookup(ends, periods, series, "inner").where("end_dt > from_dt AND end_dt <= until_dt")
-    counted = summarize(union_by_name([within, periods]), periods.columns, stored_games="count(end_dt)")
-    return project(counted, "*", missing_games="reported_games - stored_games")

@@ -4,25 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from rookhouse.functions.times import seconds_between
+from rookhouse.functions.documents import is_json_object, json_path
+from rookhouse.functions.times import seconds_between, utc_timestamp
 from rookhouse.models.moves import IS_TIMED, forward_timeline
 from rookhouse.models.profiles import POLL_KEY
+from rookhouse.operators.documents import with_document
 from rookhouse.operators.frames import project, summarize, union_selected
-from rookhouse.operators.joins import lookup
+from rookhouse.operators.iteration import write_step
+from rookhouse.operators.joins import broadcast_if_few, lookup
 from rookhouse.quality.checks import check_not_null, check_unique
 from rookhouse.session import pin
 from rookhouse.sources.schemas import GAME_KEY
 
-_SHARED_FIELDS = (
-    "uuid",
-    "end_dt",
-    "time_class",
-    "result",
-    "white_elo",
-    "black_elo",
-    "white_accuracy",
-    "black_accuracy",
-)
+_MOVES = "parsed_pgn.moves"
 
 
 def failing_keys(games: DataFrame, raw_player: DataFrame, raw_archives: DataFrame) -> DataFrame:
@@ -62,17 +56,33 @@ def timeline_audit(games: DataFrame) -> DataFrame:
     return project(per_game, "* EXCEPT (game_seconds, finished)", is_sound=is_sound)
 
 
-def copy_conflicts(games: DataFrame, raw_games: DataFrame) -> DataFrame:
+def _leaves(name: str, value: str, depth: int) -> str:
+    """The (field, value) pairs of a variant, with objects opened to that depth and the moves as one hash."""
+    text = f"IF({name} = '{_MOVES}', md5(CAST({value} AS STRING)), CAST({value} AS STRING))"
+    whole = f"array(struct({name} AS field, {text} AS value))"
+    if not depth:
+        return whole
+    member, members = f"member_{depth}", f"map_entries({json_path(value, '$', 'MAP<STRING, VARIANT>')})"
+    inner = _leaves(f"concat_ws('.', nullif({name}, '$'), {member}.key)", f"{member}.value", depth - 1)
+    opened = f"flatten(transform({members}, {member} -> {inner}))"
+    return f"IF({is_json_object(value)} AND {name} != '{_MOVES}', {opened}, {whole})"
+
+
+def copy_conflicts(raw_games: DataFrame) -> DataFrame:
     """One row per real game and field on which its stored copies disagree, a missing value included.
 
-    The raw table's keys tell which of the parsed ``games`` are stored more than once.
+    The fields are the stored end time and all that the documents hold, declared or not, named by their
+    dotted paths. Only games whose copies differ in their text or end time are parsed.
     """
-    values = ", ".join(f"'{field}', CAST({field} AS STRING)" for field in _SHARED_FIELDS)
-    repeated = lookup(games, check_unique(raw_games, ["game_url"]), ["game_url"], "left_semi")
+    content = "xxhash64(payload, end_time_utc)"
+    stored = summarize(raw_games, ["game_url"], copies="count(*)", differ=f"min({content}) != max({content})")
+    disputed, measured = write_step(stored.where("differ"), games="count(*)")
+    copies = lookup(raw_games, broadcast_if_few(disputed, measured["games"]), ["game_url"], "inner")
+    end_time = f"struct('end_time_utc' AS field, CAST({utc_timestamp('end_time_utc')} AS STRING) AS value)"
+    fields = f"""array_append({_leaves("'$'", "document", depth=3)}, {end_time})"""
     compared = summarize(
-        repeated.selectExpr("game_url", f"stack({len(_SHARED_FIELDS)}, {values}) AS (field, value)"),
-        ["game_url", "field"],
-        copies="count(*)",
+        with_document(copies, "VARIANT").selectExpr("game_url", "copies", f"inline_outer({fields})"),
+        ["game_url", "field", "copies"],
         copies_with_value="count(value)",
         least_value="min(value)",
         greatest_value="max(value)",

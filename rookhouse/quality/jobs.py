@@ -5,12 +5,15 @@ Those with a ``store_dir`` write their findings there (to a scratch folder if it
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
-from rookhouse.functions.times import DAY
+from rookhouse.functions.times import DAY, HOUR
 from rookhouse.ingest.roster import tracked_players
 from rookhouse.models.catalog import derive_models
 from rookhouse.models.derived import read_games
+from rookhouse.models.games import TIMING_FIELDS
 from rookhouse.models.logs import typed_player_stats
 from rookhouse.quality import checks, feeds, games, payloads
 from rookhouse.quality.declared import GAME_RATIO_CHECKS, MODEL_CHECKS
@@ -37,14 +40,14 @@ def ratio_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def failing_keys(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Write the keys behind failed not-null and uniqueness checks, for inspection."""
     inputs = Inputs(spark, data_dir)
-    typed = read_games(inputs)
+    typed = read_games(inputs, fields=TIMING_FIELDS)
     keys = games.failing_keys(typed, inputs.table("raw_player"), inputs.table("raw_archives"))
     return Store(spark, store_dir).report("failing_keys").replace(keys)
 
 
 def timeline_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the rebuilt timeline of each live game can be trusted."""
-    return games.timeline_audit(read_games(Inputs(spark, data_dir), moves="all"))
+    return games.timeline_audit(read_games(Inputs(spark, data_dir), "all", TIMING_FIELDS))
 
 
 def strict_cast_audit(
@@ -84,19 +87,24 @@ def backfill_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.backfill_plan(inputs.table("raw_archives"), inputs.table("raw_games"), players)
 
 
-def source_freshness(spark: SparkSession, data_dir: str, max_age_seconds: int = 7 * DAY) -> DataFrame:
+def source_freshness(
+    spark: SparkSession, data_dir: str, max_age_seconds: int = 7 * DAY, as_of: datetime | None = None
+) -> DataFrame:
     """Which feeds of which tracked players have gone stale, or have never delivered."""
     inputs = Inputs(spark, data_dir)
-    return feeds.source_freshness(inputs.logs(), tracked_players(inputs.table("roster")), max_age_seconds)
+    return feeds.source_freshness(inputs.logs(), tracked_players(inputs.table("roster")), max_age_seconds, as_of)
+
 
+def stats_reconciliation(spark: SparkSession, data_dir: str, stale_seconds: int = HOUR) -> DataFrame:
+    """The growth of the site's own game tallies against the games stored, to find skipped games.
 
-def stats_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The growth of the site's own game tallies against the games stored, to find missed games."""
+    The tallies come from the table ``tally_polls`` where there is one, and else from the statistics log.
+    """
     inputs = Inputs(spark, data_dir)
-    return feeds.stats_reconciliation(typed_player_stats(inputs.table("raw_player_stats")), read_games(inputs))
+    polls = typed_player_stats(inputs.table("tally_polls" if inputs.has("tally_polls") else "raw_player_stats"))
+    return feeds.stats_reconciliation(polls, read_games(inputs, fields=TIMING_FIELDS), stale_seconds)
 
 
 def copy_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the copies of a game between two tracked players disagree."""
-    inputs = Inputs(spark, data_dir)
-    return games.copy_conflicts(read_games(inputs), inputs.table("raw_games"))
+    return games.copy_conflicts(Inputs(spark, data_dir).documents("raw_games"))

@@ -11,5 +11,4 @@ WITH feeds AS (
 SELECT feeds.*, CAST((epoch_us(newest_at) - epoch_us(last_answer_at)) * 0.000001 AS DECIMAL(18,6)) AS age_seconds,
     CASE WHEN age_seconds <= 604800 THEN 'fresh' WHEN age_seconds IS NOT NULL THEN 'stale'
         WHEN last_poll_at IS NOT NULL THEN 'never_answered' ELSE 'never_polled' END AS status
-FROM feeds LEFT JOIN (SELECT log_name, max(ingested_at_utc) AS newest_at FROM logged_polls GROUP BY ALL)
-    USING (log_name)
+FROM feeds, (SELECT max(ingested_at_utc) AS newest_at FROM logged_polls)

@@ -16,7 +16,11 @@ Result = TypeVar("Result")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# A key repeated in one JSON object then means its last value, as it does to every other JSON reader.
+REQUIRED_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+
 RECOMMENDED_SETTINGS = {
+    **REQUIRED_SETTINGS,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -42,13 +46,20 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def prepared(spark: SparkSession) -> SparkSession:
+    """Give a session that was started elsewhere the settings on which results depend, as a job begins."""
+    for setting, value in REQUIRED_SETTINGS.items():
+        spark.conf.set(setting, value)
+    return spark
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a single-machine session may leave it unset."""
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="rookhouse-"))
     return context.getCheckpointDir()

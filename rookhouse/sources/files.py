@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rookhouse.operators.frames import no_rows
+from rookhouse.session import prepared
 from rookhouse.sources.paths import Folder
-from rookhouse.sources.schemas import LOGS, TABLES
+from rookhouse.sources.schemas import LOGS, RAW_TABLES, TABLES
 from rookhouse.sources.store import Store, Table
 
 _FORMAT_OPTIONS = {
@@ -29,13 +30,18 @@ class Inputs:
     """
 
     def __init__(self, spark: SparkSession, data_dir: str):
-        self.spark = spark
+        self.spark = prepared(spark)
+        self.store = Store(spark, data_dir)
         self._folder = Folder(spark, data_dir)
 
     def has(self, name: str) -> bool:
         """Whether the folder holds the table."""
         return bool(self._format(name) or self._stored(name))
 
+    def is_store(self) -> bool:
+        """Whether the raw tables are those that ingestion writes, as opposed to files that land."""
+        return any(self._stored(f"raw_{name}") for name in RAW_TABLES)
+
     def table(self, name: str) -> DataFrame:
         """All rows of a table."""
         if kind := self._format(name):
@@ -94,8 +100,7 @@ class Inputs:
         return next((kind for kind in _FORMAT_OPTIONS if self._folder.has(f"{name}.{kind}")), None)
 
     def _stored(self, name: str) -> Table | None:
-        store = Store(self.spark, self._folder.location)
-        table = store.raw(name.removeprefix("raw_")) if name.startswith("raw_") else store.control(name)
+        table = self.store.raw(name.removeprefix("raw_")) if name.startswith("raw_") else self.store.control(name)
         return table if table.exists() else None
 
 

@@ -43,6 +43,14 @@ class Folder:
         modified = self._files.getFileStatus(path).getModificationTime()
         return f"{content.getLength()}:{content.getFileCount()}:{modified}"
 
+    def size(self, name: str) -> int:
+        """The bytes in a file, or in all files below a folder."""
+        return self._files.getContentSummary(self._path(name)).getLength()
+
+    def create(self, name: str) -> None:
+        """Make sure that there is a folder of that name."""
+        self._files.mkdirs(self._path(name))
+
     def size_of(self, file_uri: str) -> int:
         """The length in bytes of a file on this file system, as named by ``DataFrame.inputFiles``."""
         return self._files.getFileStatus(self._path_class(unquote(file_uri))).getLen()

@@ -42,6 +42,7 @@ TABLES = {
         spread_by="game_url",
     ),
     **{f"raw_{log}": _LOG for log in LOGS},
+    "tally_polls": _LOG,
     "events": TableSpec(
         "event_id BIGINT, ts TIMESTAMP_NTZ, user_id BIGINT, event_type STRING, value DOUBLE, props STRING"
     ),

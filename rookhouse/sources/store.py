@@ -1,8 +1,8 @@
-"""Written tables: Parquet files, and a list that says which of them are current.
+"""Written tables: folders of Parquet files, and a list that says which of them are current.
 
 Overwriting a Parquet folder destroys it before the new rows exist, and appending shows half a
 batch. Here every write goes to a new folder and takes effect by publishing the next numbered list
-of files, so a stopped job leaves the previous table intact. Nothing is ever deleted. A table
+of folders, so a stopped job leaves the previous table intact. Nothing is ever deleted. A table
 takes one writer at a time.
 """
 
@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Mapping, Sequence
+from copy import copy
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,44 +19,78 @@ from pyspark.sql.types import StructType
 
 from rookhouse.operators.frames import no_rows, project, summarize
 from rookhouse.operators.iteration import write_step
-from rookhouse.operators.joins import lookup
+from rookhouse.operators.joins import broadcast_if_few, lookup
 from rookhouse.session import scratch_folder
 from rookhouse.sources.paths import Folder
 from rookhouse.sources.schemas import TABLES
 
 Notes = Mapping[str, Any]
+_Parts = dict[str, list[int]]
+"""The folders that writes have made, each with those of its partitions that count."""
 
-_SMALL_FILE_BYTES = 16 * 1024 * 1024
+_PARTITIONS = range(8, 1025)
+_SMALL_PART_BYTES = 64 * 1024 * 1024
 
 
 class ConstraintError(ValueError):
     """Rows break a table's required columns or its key; the table was left as it was."""
 
 
+class Position(NamedTuple):
+    """How far a table has come: its latest ``version``, and the one that last replaced it (0 if none)."""
+
+    generation: int
+    version: int
+
+
 class _Version(NamedTuple):
-    number: int
-    schema: dict | None
-    paths: list[str]
-    notes: dict
+    number: int = 0
+    generation: int = 0
+    schema: str | None = None
+    partition: str | None = None
+    """The expression that gives a row's partition. Without one, a folder is the single partition 0."""
+    parts: _Parts = {}
+    notes: dict = {}
+
+    def path(self, folder: str, partition: int) -> str:
+        return f"{folder}/_partition={partition}" if self.partition else folder
+
+    def paths(self) -> list[str]:
+        return [self.path(folder, partition) for folder, partitions in self.parts.items() for partition in partitions]
 
+    def split(self, paths: set[str]) -> tuple[_Version, _Version]:
+        """The version cut down to the given paths, and to all others."""
+        sides: dict[bool, _Parts] = {True: {}, False: {}}
+        for folder, partitions in self.parts.items():
+            for partition in partitions:
+                sides[self.path(folder, partition) in paths].setdefault(folder, []).append(partition)
+        return self._replace(parts=sides[True]), self._replace(parts=sides[False])
 
-def _relative(file: str) -> str:
-    """A data file's path within its table."""
-    return "/".join(file.split("/")[-2:])
+    def within(self, partitions: set[int]) -> _Version:
+        return self.split({self.path(folder, partition) for folder in self.parts for partition in partitions})[0]
 
 
 class Table:
-    """One table of the store.
+    """One table of the store, optionally partitioned by a hash of the column ``spread_by``.
 
     Every write can carry ``notes``, which are published together with its rows. Jobs note what
     they have applied there, and that is what makes them safe to repeat.
     """
 
-    def __init__(self, spark: SparkSession, location: str, required: Sequence[str] = (), key: Sequence[str] = ()):
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        required: Sequence[str] = (),
+        key: Sequence[str] = (),
+        spread_by: str | None = None,
+        declared: str | None = None,
+    ):
+        self.key = key
         self._spark = spark
         self._folder = Folder(spark, location)
-        self._required = required
-        self._key = key
+        self._required, self._spread_by, self._declared = required, spread_by, declared
+        self._known, self._is_frozen = _Version(), False
 
     def exists(self) -> bool:
         """Whether anything was ever published."""
@@ -65,17 +100,41 @@ class Table:
         """What the writers since the last replacement have noted."""
         return self._current().notes
 
+    def position(self) -> Position:
+        """Where the table stands now."""
+        current = self._current()
+        return Position(current.generation, current.number)
+
     def stamp(self) -> str:
         """Text that changes with every write."""
         current = self._current()
-        return f"{current.number}:{current.paths[-1]}" if current.number else "absent"
+        return f"{current.number}:{max(current.parts, default='')}" if current.number else "absent"
+
+    def frozen(self) -> Table:
+        """A view for reading that stays as the table is now, whatever is written later."""
+        view = copy(self)
+        view._known, view._is_frozen = self._current(), True
+        return view
+
+    def versions(self) -> DataFrame:
+        """A stream with a row for every write, by which a job can follow the table."""
+        self._folder.create("_versions")
+        return self._spark.readStream.text(self._folder / "_versions/*.json")
 
-    def read(self) -> DataFrame:
-        """The current rows. Later writes don't affect the returned DataFrame."""
+    def read(self, since: int = 0) -> DataFrame:
+        """The current rows, or those of them written after the version ``since``. Later writes don't affect them.
+
+        A table that was never written has no rows if its schema is ``declared``, and is otherwise an error.
+        """
         current = self._current()
-        if not current.number:
-            raise FileNotFoundError(f"No table has been written at {self._folder.location}.")
-        return self._scan(current)
+        if not since:
+            return self._scan(current).drop("_written")
+        newer = {folder: parts for folder, parts in current.parts.items() if int(folder.split("-")[1]) > since}
+        return self._scan(current._replace(parts=newer)).where(f"_written > {since}").drop("_written")
+
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """The current rows of only those partitions into which ``rows`` would fall."""
+        return self._scan(self._near(self._current(), rows)).drop("_written")
 
     def read_or_empty(self, schema: StructType) -> DataFrame:
         """The current rows, or none in the given schema if nothing has been written yet."""
@@ -83,109 +142,146 @@ class Table:
 
     def replace(self, rows: DataFrame, notes: Notes | None = None) -> DataFrame:
         """Make ``rows`` the whole table, discarding its earlier schema and notes, and read it back."""
-        blank = _Version(self._current().number, None, [], {})
-        return self._publish(self._with_rows(blank, rows), notes)
+        number = self._current().number
+        return self._publish(self._added(_Version(number, number + 1), rows), notes)
 
     def append(self, rows: DataFrame, notes: Notes | None = None) -> DataFrame:
         """Add ``rows``, all of them or none, and read the table back."""
         self._require_no_key()
-        return self._publish(self._with_rows(self._current(), rows), notes)
+        current = self._current()
+        return self._publish(self._added(current, rows), notes, current.parts)
 
     def upsert(self, rows: DataFrame, notes: Notes | None = None) -> DataFrame:
         """Add ``rows`` in place of the stored rows with the same key, and read the table back."""
-        if not self._key:
+        if not self.key:
             raise ConstraintError("Only a table with a key can be upserted.")
         current = self._current()
-        batch = self._with_rows(current._replace(paths=[]), rows)
-        kept = self._paths_without(current, self._scan(batch).select(*self._key))
-        return self._publish(batch._replace(paths=kept + batch.paths), notes)
+        batch = self._added(current, rows)
+        nearby = current.within(set().union(*batch.parts.values()))
+        return self._publish(batch, notes, self._parts_without(current, nearby, self._scan(batch).select(*self.key)))
 
     def exchange(self, outgoing: DataFrame, incoming: DataFrame, notes: Notes | None = None) -> DataFrame:
         """In one step, remove the rows that equal a row of ``outgoing`` in its columns and add ``incoming``."""
         self._require_no_key()
         current = self._current()
-        remainder = current._replace(paths=self._paths_without(current, outgoing))
-        return self._publish(self._with_rows(remainder, incoming), notes)
+        kept = self._parts_without(current, self._near(current, outgoing), outgoing)
+        return self._publish(self._added(current, incoming), notes, kept)
 
     def compact(self) -> DataFrame:
-        """Merge the small files that frequent writes leave behind. Rows, notes and large files stay."""
+        """Merge the small files that frequent writes leave behind. Rows, notes and large writes stay."""
         current = self._current()
-        sized = project(self.read(), file="_metadata.file_path", size="_metadata.file_size")
-        large = {_relative(row.file) for row in sized.where(f"size >= {_SMALL_FILE_BYTES}").distinct().collect()}
-        small = sorted(self._files(current) - large)
+        small = {
+            folder: partitions
+            for folder, partitions in current.parts.items()
+            if self._folder.size(current.path(folder, partitions[0])) < _SMALL_PART_BYTES
+        }
         if len(small) < 2:
-            return self._scan(current)
-        merged = self._write(current, self._scan(current._replace(paths=small)).hint("rebalance"))
-        return self._publish(current._replace(paths=[*sorted(large), merged]), None)
+            return self.read()
+        merged = self._write(current, self._scan(current._replace(parts=small)), rebalance=True)
+        large = {folder: partitions for folder, partitions in current.parts.items() if folder not in small}
+        return self._publish(current._replace(parts=merged), None, large)
 
     def unused_folders(self) -> list[str]:
         """Folders without a current row, which an operator may expire while no job is running."""
-        used = {path.split("/")[0] for path in self._current().paths}
-        return [self._folder / name for name in self._folder.names("rows-*") if name not in used]
+        current = self._current()
+        retired = [
+            current.path(folder, partition)
+            for folder, partitions in current.parts.items()
+            for partition in sorted(set(self._partitions_in(current, folder)) - set(partitions))
+        ]
+        unlisted = [folder for folder in self._folder.names("rows-*") if folder not in current.parts]
+        return [self._folder / path for path in (*unlisted, *retired)]
 
     def _current(self) -> _Version:
-        name = self._folder.last_name("_versions/*.json")
-        if name is None:
-            return _Version(0, None, [], {})
-        return _Version(**json.loads(self._folder.read_text(f"_versions/{name}")))
+        """Versions are numbered without gaps, so a few probes find the last however many there are."""
+        if self._is_frozen:
+            return self._known
+        number, stride = self._known.number, 1
+        while stride:
+            is_there = self._folder.has(f"_versions/{number + stride:08d}.json")
+            number, stride = (number + stride, 2 * stride) if is_there else (number, stride // 2)
+        if number != self._known.number:
+            self._known = _Version(**json.loads(self._folder.read_text(f"_versions/{number:08d}.json")))
+        return self._known
 
     def _scan(self, version: _Version) -> DataFrame:
-        reader = self._spark.read.schema(StructType.fromJson(version.schema))
-        return reader.parquet(*(self._folder / path for path in version.paths))
-
-    def _files(self, version: _Version) -> set[str]:
-        return set(map(_relative, self._scan(version).inputFiles()))
-
-    def _write(self, base: _Version, rows: DataFrame) -> str:
-        """Write rows to a new folder, where no reader sees them yet, and return its name."""
-        name = f"rows-{base.number + 1:08d}-{uuid.uuid4().hex[:12]}"
-        rows.write.parquet(self._folder / name)
-        return name
-
-    def _with_rows(self, base: _Version, rows: DataFrame) -> _Version:
-        """An unpublished version that also holds ``rows``, provided that they meet the constraints."""
-        schema = base.schema or rows.schema.jsonValue()
-        expected = {field.name: field.dataType.simpleString() for field in StructType.fromJson(schema)}
-        if dict(rows.dtypes) != expected:
-            raise ConstraintError(f"{self._folder.location} has the columns {expected}, not {rows.dtypes}.")
-        added = base._replace(schema=schema, paths=[self._write(base, rows)])
-        if self._required or self._key:
+        """A version's rows, each with the number of the version that wrote it."""
+        if not (version.schema or self._declared):
+            raise FileNotFoundError(f"No table has been written at {self._folder.location}.")
+        schema = f"{version.schema or self._declared}, _written BIGINT"
+        paths = [self._folder / path for path in version.paths()]
+        return self._spark.read.schema(schema).parquet(*paths) if paths else no_rows(self._spark, schema)
+
+    def _near(self, version: _Version, rows: DataFrame) -> _Version:
+        if not version.partition:
+            return version
+        return version.within({row[0] for row in project(rows, version.partition).distinct().collect()})
+
+    def _partitions_in(self, version: _Version, folder: str) -> list[int]:
+        if not version.partition:
+            return [0]
+        return [int(name.partition("=")[2]) for name in self._folder.names(f"{folder}/_partition=*")]
+
+    def _write(self, base: _Version, rows: DataFrame, rebalance: bool = False) -> _Parts:
+        """Write rows to a new folder, where no reader sees them yet."""
+        folder = f"rows-{base.number + 1:08d}-{uuid.uuid4().hex[:12]}"
+        by = {"_partition": base.partition} if base.partition else {}
+        placed = project(rows, "*", **by) if by else rows
+        (placed.hint("rebalance", *by) if rebalance else placed).write.parquet(self._folder / folder, None, list(by))
+        partitions = self._partitions_in(base, folder)
+        return {folder: partitions} if partitions else {}
+
+    def _added(self, base: _Version, rows: DataFrame) -> _Version:
+        """An unpublished version that holds only ``rows``, provided that they meet the constraints."""
+        is_first = base.schema is None
+        if is_first:
+            count = min(max(self._spark.sparkContext.defaultParallelism, _PARTITIONS[0]), _PARTITIONS[-1])
+            partition = self._spread_by and f"pmod(xxhash64({self._spread_by}), {count})"
+            base = base._replace(schema=rows.schema.toNullable().toDDL(), partition=partition)
+        elif dict(rows.dtypes) != {field.name: field.dataType.simpleString() for field in StructType.fromDDL(base.schema)}:
+            raise ConstraintError(f"{self._folder.location} has the columns {base.schema}, not {rows.dtypes}.")
+        dated = project(rows, "*", _written=f"{base.number + 1}L")
+        added = base._replace(parts=self._write(base, dated, rebalance=is_first and bool(base.partition)))
+        if self._required or self.key:
             self._enforce_constraints(self._scan(added))
-        return added._replace(paths=base.paths + added.paths)
+        return added
 
-    def _paths_without(self, version: _Version, outgoing: DataFrame) -> list[str]:
-        """Where the version's rows are once those matching ``outgoing`` are gone.
+    def _parts_without(self, version: _Version, nearby: _Version, outgoing: DataFrame) -> _Parts:
+        """Where the version's rows are once those matching ``outgoing``, all of which lie ``nearby``, are gone.
 
-        One scan of the matching columns finds the files that hold such a row. Only they are rewritten.
+        One scan of the matching columns finds the partitions that hold such a row. Only they are rewritten.
         """
-        if not version.paths:
-            return []
-        keys = outgoing.columns
-        stored = project(self._scan(version), *keys, _file="_metadata.file_path")
-        matched, found = write_step(lookup(stored, outgoing, keys, "left_semi"), files="to_json(collect_set(_file))")
-        touched = set(map(_relative, json.loads(found["files"])))
-        if not touched:
-            return version.paths
-        survivors = lookup(self._scan(version._replace(paths=sorted(touched))), matched, keys, "left_anti")
-        return [*sorted(self._files(version) - touched), self._write(version, survivors)]
-
-    def _publish(self, draft: _Version, notes: Notes | None) -> DataFrame:
-        version = draft._replace(number=draft.number + 1, notes={**draft.notes, **(notes or {})})
+        if not nearby.parts:
+            return version.parts
+        keys, path = outgoing.columns, "regexp_extract(_metadata.file_path, '.*/(rows-.*)/')"
+        stored = project(self._scan(nearby), *keys, _path=path)
+        matched, found = write_step(
+            lookup(stored, outgoing, keys, "left_semi"), paths="to_json(collect_set(_path))", rows="count(*)"
+        )
+        touched, untouched = version.split(set(json.loads(found["paths"])))
+        if not touched.parts:
+            return version.parts
+        survivors = lookup(self._scan(touched), broadcast_if_few(matched, found["rows"]), keys, "left_anti")
+        return untouched.parts | self._write(version, survivors)
+
+    def _publish(self, draft: _Version, notes: Notes | None, kept: _Parts | None = None) -> DataFrame:
+        parts, notes = (kept or {}) | draft.parts, {**draft.notes, **(notes or {})}
+        version = draft._replace(number=draft.number + 1, parts=parts, notes=notes)
         self._folder.publish_text(f"_versions/{version.number:08d}.json", json.dumps(version._asdict()))
-        return self._scan(version)
+        return self._scan(version).drop("_written")
 
     def _require_no_key(self) -> None:
-        if self._key:
+        if self.key:
             raise ConstraintError("A table with a key is changed by upsert, which keeps the key unique.")
 
     def _enforce_constraints(self, written: DataFrame) -> None:
-        unfilled = " OR ".join(f"{column} IS NULL" for column in (*self._required, *self._key))
-        if self._key:
-            offending = summarize(written, self._key, broken=f"count(*) > 1 OR any({unfilled})").where("broken")
+        unfilled = " OR ".join(f"{column} IS NULL" for column in (*self._required, *self.key))
+        if self.key:
+            offending = summarize(written, self.key, broken=f"count(*) > 1 OR any({unfilled})").where("broken")
         else:
             offending = written.where(unfilled).select(*self._required)
         if example := offending.take(1):
-            rule = f"required {list(self._required)}, unique {list(self._key)}"
+            rule = f"required {list(self._required)}, unique {list(self.key)}"
             raise ConstraintError(f"Refused rows for {self._folder.location} ({rule}), such as {example[0]}.")
 
 
@@ -197,21 +293,22 @@ class Store:
         self.location = str(location or scratch_folder(spark)).rstrip("/")
 
     def raw(self, name: str) -> Table:
-        """The games table or one of the five logs, with its constraints."""
+        """The games table, which is partitioned by player, or one of the five logs, with its constraints."""
         spec = TABLES[f"raw_{name}"]
-        return Table(self.spark, f"{self.location}/raw/{name}", spec.required, spec.key)
+        spread_by = "username" if spec.key else None
+        return Table(self.spark, f"{self.location}/raw/{name}", spec.required, spec.key, spread_by, spec.schema)
 
-    def model(self, name: str, key: Sequence[str] = ()) -> Table:
+    def model(self, name: str, key: Sequence[str] = (), spread_by: str | None = None) -> Table:
         """A table derived from the raw ones; it needs a ``key`` only to be upserted."""
-        return Table(self.spark, f"{self.location}/models/{name}", key=key)
+        return Table(self.spark, f"{self.location}/models/{name}", key=key, spread_by=spread_by)
 
-    def report(self, name: str) -> Table:
-        """The findings of a check, kept for inspection."""
-        return Table(self.spark, f"{self.location}/reports/{name}")
+    def report(self, name: str, declared: str | None = None) -> Table:
+        """Findings, summaries and standing reports, kept for inspection."""
+        return Table(self.spark, f"{self.location}/reports/{name}", declared=declared)
 
-    def control(self, name: str) -> Table:
+    def control(self, name: str, declared: str | None = None) -> Table:
         """A table that steers ingestion, such as the roster."""
-        return Table(self.spark, f"{self.location}/control/{name}")
+        return Table(self.spark, f"{self.location}/control/{name}", declared=declared)
 
     def tables(self) -> dict[str, Table]:
         """Every table that has been written, by its path within the store."""
@@ -225,7 +322,7 @@ class Store:
         """Where a stream keeps its progress and state."""
         return f"{self.location}/streams/{name}"
 
-    def new_artifact(self, name: str) -> str:
-        """An unused path for a fitted estimator; earlier fits stay beside it, in numbered order."""
-        earlier = Folder(self.spark, self.location).last_name(f"fitted/{name}/[0-9]*")
-        return f"{self.location}/fitted/{name}/{int(earlier or 0) + 1:08d}"
+    def new_artifact(self, name: str, area: str = "fitted") -> str:
+        """An unused path for a fitted estimator or an export; earlier ones stay beside it, in numbered order."""
+        earlier = Folder(self.spark, self.location).last_name(f"{area}/{name}/[0-9]*")
+        return f"{self.location}/{area}/{name}/{int(earlier or 0) + 1:08d}"

@@ -2,20 +2,28 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 
-from rookhouse.functions.text import literal
-from rookhouse.ingest.games import HAS_URL, high_water_marks, is_in_range, player_names, shape_game_rows
-from rookhouse.ingest.responses import classify_responses, flatten_months, once_each
+from rookhouse.ingest.games import ingest_summary, is_in_range, stored_marks
+from rookhouse.ingest.responses import classify_responses
+from rookhouse.ingest.runs import OUT_OF_ORDER_LOG, RUN_LOG, GamesRun, absorbed, ledger_of
 from rookhouse.ingest.snapshots import LOG_COLUMNS, for_logs
 from rookhouse.operators.frames import project, summarize, union_by_name
+from rookhouse.operators.iteration import write_step
 from rookhouse.operators.joins import lookup
 from rookhouse.operators.ordered import greatest_before
-from rookhouse.session import pin, side_by_side
+from rookhouse.session import pin, side_by_side, stage
 from rookhouse.sources.schemas import LOGS
-from rookhouse.sources.store import Store, Table
+from rookhouse.sources.store import Store
 from rookhouse.streaming.sinks import Batch
 
+_BEFORE_ALL = f"{-(2**63)}L"
+_TAKEN_IN = "taken_in"
+
+_log = logging.getLogger(__name__)
+
 
 def log_rows(responses: DataFrame) -> DataFrame:
     """Every response of the five polled endpoints as a log row, dated by when it was fetched."""
@@ -34,43 +42,56 @@ def append_to_logs(batch: Batch, store: Store) -> None:
     side_by_side(store.spark, append, LOGS)
 
 
-def response_marks(games: DataFrame, earlier_marks: DataFrame) -> DataFrame:
-    """Per response, the ``high_water_mark`` that applies to it and the mark ``reached`` after it.
+def _progress(store: Store) -> DataFrame:
+    """Per player, the ``starting_mark``, the ``last_seq`` absorbed and the mark ``reached`` with it.
 
-    Each response counts as a run of its own, in ``seq`` order, starting from ``earlier_marks``.
+    The table starts from the stored games, and then takes in only what the ledger has gained.
     """
-    newest = f"max(end_time_utc) FILTER (WHERE {HAS_URL} AND end_time_utc <= fetched_at)"
-    responses = summarize(games, ["seq", "username"], newest=newest)
-    in_order = greatest_before(responses, ["username"], "seq", "newest", "in_batch")
-    return project(
-        lookup(in_order, earlier_marks, ["username"]),
-        "seq",
-        "username",
-        high_water_mark="greatest(high_water_mark, in_batch)",
-        reached="greatest(high_water_mark, in_batch, newest)",
+    table, generation = store.control("stream_progress"), store.raw("games").position().generation
+    noted_generation, since = table.notes().get(_TAKEN_IN, (None, 0))
+    notes = {_TAKEN_IN: [generation, ledger_of(store).position().version]}
+    if table.notes() == notes:
+        return table.read()
+    if noted_generation == generation:
+        known = table.read()
+    else:
+        known, since = project(stored_marks(store), "username", starting_mark="high_water_mark"), 0
+    gained = project(absorbed(store, since), "username", last_seq="seq", reached="latest_end")
+    merged = summarize(
+        union_by_name([known, gained]),
+        ["username"],
+        starting_mark="max(starting_mark)",
+        last_seq=f"coalesce(max(last_seq), {_BEFORE_ALL})",
+        reached="max(greatest(starting_mark, reached))",
     )
+    return table.replace(merged, notes)
 
 
-def fold_games(batch: Batch, players: DataFrame, games_table: Table, ledger: Table) -> None:
-    """Upsert a batch of game responses.
+def fold_games(batch: Batch, players: DataFrame, store: Store) -> None:
+    """Upsert a batch of game responses, each as a run of its own.
 
-    Each response's mark goes into the ``ledger`` before any game is written. A replayed batch is
-    thus held to the same marks, a response delivered again later is recognised and ignored, and
-    overwriting a player's newest game can never move their mark back.
+    A response's mark comes from the starting table and from the player's responses of lower ``seq``, so it
+    doesn't depend on batches and never moves back. A response that arrives after one of a higher ``seq`` is
+    judged in the same way, but can't take back what that one wrote, so it is also reported.
     """
-    responses = lookup(once_each(batch.rows), player_names(players), ["username"], "inner")
-    games = pin(flatten_months(responses))
-    this_batch = literal(f"{batch.stream_id}/{batch.number}")
-
-    if not batch.is_in(ledger):
-        unseen, ends = games, [project(games_table.read(), "username", "end_time_utc")]
-        if ledger.exists():
-            unseen = lookup(games, project(ledger.read(), "seq"), ["seq"], "left_anti")
-            ends.append(project(ledger.read(), "username", end_time_utc="reached"))
-        marks = response_marks(unseen, high_water_marks(union_by_name(ends)))
-        ledger.append(project(marks, "*", batch=this_batch), batch.receipt)
-
-    if not batch.is_in(games_table):
-        marks = project(ledger.read().where(f"batch = {this_batch}"), "seq", "high_water_mark")
-        accepted = lookup(games, marks, ["seq"], "inner").where(is_in_range())
-        games_table.upsert(shape_game_rows(accepted), batch.receipt)
+    run = GamesRun(store, batch.rows, players)
+    if run.is_idle:
+        return
+    heads, progress = run.responses, _progress(store)
+    arrivals, measured = write_step(lookup(heads, progress, ["username"]), overtaken="count_if(seq < last_seq)")
+    history = [
+        project(arrivals, "username", seq=_BEFORE_ALL, latest_end="starting_mark"),
+        project(arrivals.where("last_seq IS NOT NULL"), "username", seq="last_seq", latest_end="reached"),
+    ]
+    logged = {}
+    if measured["overtaken"]:
+        _log.warning("%d response(s) arrived out of order; see reports/%s.", measured["overtaken"], OUT_OF_ORDER_LOG)
+        overtaken = logged[OUT_OF_ORDER_LOG] = project(arrivals.where("seq < last_seq"), "seq", "username", "last_seq")
+        earlier = lookup(absorbed(store), project(overtaken, "username").distinct(), ["username"], "left_semi")
+        history.append(earlier.select(*heads.columns))
+
+    known = summarize(union_by_name(history), ["seq", "username"], latest_end="max(latest_end)")
+    responses = union_by_name([known, project(arrivals, *heads.columns, is_new="true")])
+    marks = greatest_before(responses, ["username"], "seq", "latest_end", "high_water_mark").where("is_new")
+    in_range = stage(lookup(run.games, project(marks, "seq", "high_water_mark"), ["seq"]).where(is_in_range()))
+    run.commit(run.written(in_range), logged | {RUN_LOG: ingest_summary(in_range, players)})

@@ -4,24 +4,46 @@ Each reads the landing files in ``data_dir`` and keeps a table in ``store_dir``
 it is left out) current. By default it drains what has landed, ends, and returns the table; started
 again with the same store, it goes on where it stopped. ``keep_running`` makes it look for new files
 every five minutes instead, and ``files_per_batch`` bounds the work per micro-batch.
+
+For the six models, ``data_dir`` may also be a store. They then follow what ingestion writes there,
+overwritten games included.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from rookhouse.ingest.admin import seed_raw_tables
 from rookhouse.ingest.games import with_accuracy_flag
 from rookhouse.ingest.roster import tracked_players
 from rookhouse.ingest.snapshots import LOG_COLUMNS
-from rookhouse.models.games import parse_games
+from rookhouse.models.games import TIMING_FIELDS, parse_games
 from rookhouse.models.moves import MOVE_COLUMNS, timed_rounds
 from rookhouse.operators.frames import project, union_selected
 from rookhouse.sources.files import Inputs
-from rookhouse.sources.schemas import LOGS
+from rookhouse.sources.schemas import LOGS, RAW_TABLES
 from rookhouse.sources.store import Store
-from rookhouse.streaming import ingestion, polls, sessions
-from rookhouse.streaming.sinks import Batch, run_stream, stream_to_model
+from rookhouse.streaming import following, ingestion, polls, sessions
+from rookhouse.streaming.sinks import Batch, await_streams, start_stream, stream_to_model
+
+
+def _start_snapshots(inputs: Inputs, store: Store, keep_running: bool, files_per_batch: int | None) -> StreamingQuery:
+    rows = ingestion.log_rows(inputs.document_stream("snapshot_responses", files_per_batch))
+    return start_stream(rows, store, "snapshots", lambda batch: ingestion.append_to_logs(batch, store), keep_running)
+
+
+def _start_games(inputs: Inputs, store: Store, keep_running: bool, files_per_batch: int | None) -> StreamingQuery:
+    def fold(batch: Batch) -> None:
+        ingestion.fold_games(batch, tracked_players(inputs.table("roster")), store)
+
+    return start_stream(inputs.document_stream("game_responses", files_per_batch), store, "games", fold, keep_running)
+
+
+def _follow(model: following.Streamed, inputs: Inputs, store: Store, keep_running: bool) -> DataFrame:
+    following.catch_up(inputs.store, store, [model])
+    await_streams(following.start_following(inputs.store, store, [model], keep_running))
+    return model.table(store).read()
 
 
 def stream_snapshots(
@@ -33,9 +55,8 @@ def stream_snapshots(
 ) -> DataFrame:
     """Append classified poll responses to the five snapshot logs as they land."""
     store = Store(spark, store_dir)
-    rows = ingestion.log_rows(Inputs(spark, data_dir).document_stream("snapshot_responses", files_per_batch))
-    run_stream(rows, store, "snapshots", lambda batch: ingestion.append_to_logs(batch, store), keep_running)
-    logs = {log: Inputs(spark, store.location).table_or_empty(f"raw_{log}") for log in LOGS}
+    await_streams(_start_snapshots(Inputs(spark, data_dir), store, keep_running, files_per_batch))
+    logs = {log: store.raw(log).read() for log in LOGS}
     return project(union_selected(logs, LOG_COLUMNS, "log_name"), "log_name", *LOG_COLUMNS)
 
 
@@ -49,12 +70,7 @@ def stream_games(
     """Fold landed games into the games table, advancing each player's mark response by response."""
     inputs, store = Inputs(spark, data_dir), Store(spark, store_dir)
     seed_raw_tables(store, inputs, ["games"])
-
-    def fold(batch: Batch) -> None:
-        players = tracked_players(inputs.table("roster"))
-        ingestion.fold_games(batch, players, store.raw("games"), store.control("response_marks"))
-
-    run_stream(inputs.document_stream("game_responses", files_per_batch), store, "games", fold, keep_running)
+    await_streams(_start_games(inputs, store, keep_running, files_per_batch))
     return with_accuracy_flag(store.raw("games").read())
 
 
@@ -66,13 +82,18 @@ def stream_sessions(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep online sessions current as games and profile polls arrive, merging those that late rows bridge."""
-    inputs, store = Inputs(spark, data_dir), Store(spark, store_dir)
-    table = store.model("live_sessions")
+    inputs, store, model = Inputs(spark, data_dir), Store(spark, store_dir), following.SESSIONS
+    if inputs.is_store():
+        return _follow(model, inputs, store, keep_running)
     signs = sessions.signs_of_life(
         inputs.document_stream("raw_games", files_per_batch), inputs.document_stream("raw_player", files_per_batch)
     )
-    run_stream(signs, store, "live_sessions", lambda batch: sessions.merge_into_sessions(batch, table), keep_running)
-    return table.read_or_empty(sessions.padded(signs).schema)
+
+    def merge(batch: Batch) -> None:
+        sessions.merge_into_sessions(batch, model.table(store))
+
+    await_streams(start_stream(signs, store, model.name, merge, keep_running))
+    return model.table(store).read_or_empty(sessions.padded(signs).schema)
 
 
 def stream_game_moves(
@@ -83,9 +104,11 @@ def stream_game_moves(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Extend the table of timed rounds as games arrive, with the player named on every round."""
-    games = parse_games(Inputs(spark, data_dir).document_stream("raw_games", files_per_batch), moves="all")
-    rounds = project(timed_rounds(games), *MOVE_COLUMNS)
-    return stream_to_model(rounds, Store(spark, store_dir), "named_game_moves", keep_running)
+    inputs, store, model = Inputs(spark, data_dir), Store(spark, store_dir), following.ROUNDS
+    if inputs.is_store():
+        return project(_follow(model, inputs, store, keep_running), *MOVE_COLUMNS)
+    games = parse_games(inputs.document_stream("raw_games", files_per_batch), "all", TIMING_FIELDS)
+    return stream_to_model(project(timed_rounds(games), *MOVE_COLUMNS), store, model.name, keep_running)
 
 
 def stream_player_current(
@@ -96,8 +119,11 @@ def stream_player_current(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep every player's newest good profile and polling state current as polls arrive."""
-    state = polls.player_state(Inputs(spark, data_dir).document_stream("raw_player", files_per_batch))
-    return stream_to_model(state, Store(spark, store_dir), "player_state", keep_running, keys=["username"])
+    inputs, store, model = Inputs(spark, data_dir), Store(spark, store_dir), following.PLAYER_STATE
+    if inputs.is_store():
+        return _follow(model, inputs, store, keep_running)
+    state = polls.player_state(inputs.document_stream("raw_player", files_per_batch))
+    return stream_to_model(state, store, model.name, keep_running, model.key)
 
 
 def stream_logins(
@@ -108,8 +134,11 @@ def stream_logins(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Emit each login once, in the batch whose profile poll first reveals it."""
-    logins = polls.reported_logins(Inputs(spark, data_dir).document_stream("raw_player", files_per_batch))
-    return stream_to_model(logins, Store(spark, store_dir), "login_feed", keep_running)
+    inputs, store, model = Inputs(spark, data_dir), Store(spark, store_dir), following.LOGINS
+    if inputs.is_store():
+        return _follow(model, inputs, store, keep_running)
+    logins = polls.reported_logins(inputs.document_stream("raw_player", files_per_batch))
+    return stream_to_model(logins, store, model.name, keep_running)
 
 
 def stream_poll_health(
@@ -120,9 +149,11 @@ def stream_poll_health(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep the failure rate of each endpoint over sliding one-hour periods current."""
-    inputs = Inputs(spark, data_dir)
+    inputs, store, model = Inputs(spark, data_dir), Store(spark, store_dir), following.POLL_HEALTH
+    if inputs.is_store():
+        return _follow(model, inputs, store, keep_running)
     health = polls.poll_health({log: inputs.stream(f"raw_{log}", files_per_batch) for log in LOGS})
-    return stream_to_model(health, Store(spark, store_dir), "poll_health", keep_running, ["log_name", "period_start"])
+    return stream_to_model(health, store, model.name, keep_running, model.key)
 
 
 def stream_game_confirmation(
@@ -133,8 +164,28 @@ def stream_game_confirmation(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Match the game and profile feeds, to see whether polls soon after a game show the player online."""
-    inputs = Inputs(spark, data_dir)
+    inputs, store, model = Inputs(spark, data_dir), Store(spark, store_dir), following.CONFIRMATIONS
+    if inputs.is_store():
+        return _follow(model, inputs, store, keep_running)
     matches = polls.game_confirmations(
         inputs.stream("raw_games", files_per_batch), inputs.document_stream("raw_player", files_per_batch)
     )
-    return stream_to_model(matches, Store(spark, store_dir), "game_confirmations", keep_running)
+    return stream_to_model(matches, store, model.name, keep_running)
+
+
+def stream_end_to_end(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    keep_running: bool = False,
+    files_per_batch: int | None = None,
+) -> DataFrame:
+    """Stream landed responses into the raw tables with all six models following, and total those per player."""
+    inputs, store = Inputs(spark, data_dir), Store(spark, store_dir)
+    seed_raw_tables(store, inputs, RAW_TABLES)
+    following.catch_up(store, store, following.MODELS)
+    feeds = [start(inputs, store, keep_running, files_per_batch) for start in (_start_games, _start_snapshots)]
+    if not keep_running:
+        await_streams(*feeds)
+    await_streams(*feeds, following.start_following(store, store, following.MODELS, keep_running))
+    return following.player_totals(store)

@@ -16,14 +16,25 @@ CONFIRMATION_SECONDS = 10 * MINUTE
 """How long after a game's end a poll still says something about that game."""
 
 
-def player_state(raw_player: DataFrame) -> DataFrame:
-    """Per player, the newest poll and the newest profile, which a later failed poll doesn't erase."""
+def player_state(raw_player: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """Per player, the newest poll and the newest profile, which a later failed poll doesn't erase.
+
+    With the ``earlier`` state of these players, only the polls since then are needed.
+    """
     fields = ["name", "league", "status", "followers"]
-    newest = summarize(
+    polls = project(
         parse_profiles(raw_player, fields),
+        "username",
+        *fields,
+        last_poll_at="ingested_at_utc",
+        last_poll_failed="failed",
+        profile_at="IF(is_object, ingested_at_utc, NULL)",
+    )
+    newest = summarize(
+        polls if earlier is None else polls.unionByName(earlier),
         ["username"],
-        poll="max(struct(ingested_at_utc AS last_poll_at, failed AS last_poll_failed))",
-        profile=f"max(IF(is_object, struct(ingested_at_utc AS profile_at, {', '.join(fields)}), NULL))",
+        poll="max(struct(last_poll_at, last_poll_failed))",
+        profile=f"max(IF(profile_at IS NULL, NULL, struct(profile_at, {', '.join(fields)})))",
     )
     return project(newest, "username", "poll.*", "profile.*")
 
@@ -35,8 +46,11 @@ def reported_logins(raw_player: DataFrame) -> DataFrame:
 
 
 def poll_health(logs: Mapping[str, DataFrame]) -> DataFrame:
-    """Polls and failures per log over one-hour periods that start every quarter of an hour."""
-    polls = distinct_polls(logs, "payload IS NULL AS failed")
+    """Polls and failures per log over one-hour periods that start every quarter of an hour.
+
+    A repeated row counts once, and different answers at one instant count each.
+    """
+    polls = distinct_polls(logs, "payload IS NULL AS failed", "xxhash64(payload, error) AS answer")
     periods = polls.withColumn("period_start", F.window("ingested_at_utc", "1 hour", "15 minutes").start)
     return summarize(
         periods,

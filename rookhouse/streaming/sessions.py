@@ -1,7 +1,7 @@
 """Online sessions that are kept current as games and polls arrive in any order.
 
 A session is itself an interval, and merging it with new intervals gives what merging all the
-originals would. The written table is therefore all the state that the stream needs.
+originals would. As long as rows are only added, the written table is therefore all the state needed.
 """
 
 from __future__ import annotations
@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame
 
 from rookhouse.functions.times import add_seconds
 from rookhouse.models.activity import GAP_SECONDS, PAD_SECONDS
-from rookhouse.models.games import IS_LIVE, parse_games
+from rookhouse.models.games import IS_LIVE, TIMING_FIELDS, parse_games
 from rookhouse.models.profiles import parse_profiles
-from rookhouse.operators.frames import project, union_by_name
-from rookhouse.operators.joins import lookup
+from rookhouse.operators.frames import project, summarize, union_by_name
+from rookhouse.operators.iteration import write_step
+from rookhouse.operators.joins import broadcast_if_few, lookup
 from rookhouse.operators.sessions import merge_intervals
 from rookhouse.session import pin
 from rookhouse.sources.store import Table
@@ -23,13 +24,40 @@ SESSION_KEY = ["username", "session_start_dt"]
 
 
 def signs_of_life(raw_games: DataFrame, raw_player: DataFrame) -> DataFrame:
-    """Live games as intervals that count one game, and reported last-online times as points."""
-    played = project(parse_games(raw_games).where(IS_LIVE), "username", "start_dt", "end_dt", games="1L")
+    """Live games as intervals that count one game, and reported last-online times as points without a URL."""
+    live = parse_games(raw_games, fields=TIMING_FIELDS).where(IS_LIVE)
+    played = project(live, "username", "game_url", "start_dt", "end_dt", games="1L")
     polls = parse_profiles(raw_player, ["reported_online_dt"])
     seen = project(polls, "username", start_dt="reported_online_dt", end_dt="reported_online_dt", games="0L")
     return union_by_name([played, seen]).where("end_dt >= start_dt")
 
 
+def within_reach(rows: DataFrame, start: str, end: str, intervals: DataFrame, seconds: float) -> DataFrame:
+    """The rows from ``start`` to ``end`` that come within some seconds of the span of their player's intervals.
+
+    The span of all the intervals is also a filter of its own, by which older files are skipped.
+    """
+    reach = {"_from": add_seconds("min(start_dt)", -seconds), "_until": add_seconds("max(end_dt)", seconds)}
+    spans, overall = write_step(
+        summarize(intervals, ["username"], **reach),
+        players="count(*)",
+        first="string(min(_from))",
+        last="string(max(_until))",
+    )
+    if not overall["players"]:
+        return rows.where("false")
+    recent = rows.where(f"{end} >= TIMESTAMP_NTZ'{overall['first']}' AND {start} <= TIMESTAMP_NTZ'{overall['last']}'")
+    spanned = lookup(recent, broadcast_if_few(spans, overall["players"]), ["username"], "inner")
+    return spanned.where(f"{end} >= _from AND {start} <= _until").drop(*reach)
+
+
+def sessions_near(sessions: DataFrame, intervals: DataFrame) -> DataFrame:
+    """The stored sessions that the intervals could extend or bridge, pinned, as intervals without the padding."""
+    near = within_reach(sessions, "session_start_dt", "session_end_dt", intervals, GAP_SECONDS - PAD_SECONDS)
+    start, end = add_seconds("session_start_dt", PAD_SECONDS), add_seconds("session_end_dt", -PAD_SECONDS)
+    return pin(project(near, "username", "games", start_dt=start, end_dt=end))
+
+
 def padded(sessions: DataFrame) -> DataFrame:
     """Merged intervals in the shape of the written table."""
     return project(
@@ -41,23 +69,18 @@ def padded(sessions: DataFrame) -> DataFrame:
     )
 
 
+def sessions_of(intervals: DataFrame) -> DataFrame:
+    """The rows of the written table that these intervals make up."""
+    return padded(merge_intervals(intervals, ["username"], GAP_SECONDS, ["games"]))
+
+
 def merge_into_sessions(batch: Batch, table: Table) -> None:
-    """Replace the stored sessions that a batch's intervals extend or bridge, and add the new ones."""
+    """Replace the stored sessions near a batch's intervals by what they and the intervals make up together."""
     if batch.is_in(table):
         return
     if not table.exists():
-        table.replace(padded(merge_intervals(batch.rows, ["username"], GAP_SECONDS, ["games"])), batch.receipt)
+        table.replace(sessions_of(batch.rows), batch.receipt)
         return
-    arrived = pin(project(batch.rows, "*", arrivals="1"))
-    stored = lookup(table.read(), project(arrived, "username").distinct(), ["username"], "left_semi")
-    bare = project(
-        stored,
-        "username",
-        "games",
-        start_dt=add_seconds("session_start_dt", PAD_SECONDS),
-        end_dt=add_seconds("session_end_dt", -PAD_SECONDS),
-        arrivals="0",
-    )
-    merged = pin(merge_intervals(union_by_name([arrived, bare]), ["username"], GAP_SECONDS, ["games", "arrivals"]))
-    superseded = project(stored, *SESSION_KEY).join(padded(merged.where("arrivals = 0")), SESSION_KEY, "left_anti")
-    table.exchange(pin(superseded), padded(merged.where("arrivals > 0")), batch.receipt)
+    arrived = pin(batch.rows.drop("game_url"))
+    near = sessions_near(table.read(), arrived)
+    table.exchange(project(padded(near), *SESSION_KEY), sessions_of(union_by_name([arrived, near])), batch.receipt)

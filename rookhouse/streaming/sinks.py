@@ -6,6 +6,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
 from rookhouse.ingest.snapshots import POLL_SECONDS
 from rookhouse.sources.store import Notes, Store, Table
@@ -29,10 +30,10 @@ class Batch:
         return table.notes().get(f"stream {self.stream_id}", -1) >= self.number
 
 
-def run_stream(
+def start_stream(
     rows: DataFrame, store: Store, name: str, apply: Callable[[Batch], None], keep_running: bool, mode: str = "append"
-) -> None:
-    """Apply what has landed and return, or with ``keep_running`` go on doing so at the polling interval."""
+) -> StreamingQuery:
+    """Start applying what has landed, and with ``keep_running`` go on doing so at the polling interval."""
 
     def on_batch(batch_rows: DataFrame, number: int) -> None:
         stream_id = batch_rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
@@ -40,7 +41,17 @@ def run_stream(
 
     trigger = {"processingTime": f"{POLL_SECONDS} seconds"} if keep_running else {"availableNow": True}
     writer = rows.writeStream.outputMode(mode).foreachBatch(on_batch).trigger(**trigger)
-    writer.start(checkpointLocation=store.stream_checkpoint(name)).awaitTermination()
+    return writer.start(checkpointLocation=store.stream_checkpoint(name))
+
+
+def await_streams(*streams: StreamingQuery) -> None:
+    """Wait until all have ended. If one fails, the others are stopped and its error is raised."""
+    try:
+        while not all([stream.awaitTermination(1) for stream in streams]):
+            pass
+    finally:
+        for stream in streams:
+            stream.stop()
 
 
 def stream_to_model(
@@ -58,5 +69,5 @@ def stream_to_model(
         else:
             table.append(batch.rows, batch.receipt)
 
-    run_stream(rows, store, name, write, keep_running, "update" if keys else "append")
+    await_streams(start_stream(rows, store, name, write, keep_running, "update" if keys else "append"))
     return table.read_or_empty(rows.schema)

@@ -1,11 +1,11 @@
 """The general operators against brute force, on rows in which one key dominates."""
 
-import math
 import random
 from collections import Counter, defaultdict
 from datetime import timedelta
 from itertools import combinations, groupby, pairwise
 
+import numpy as np
 import pytest
 
 from rookhouse.operators import similarity, slices
@@ -216,7 +216,7 @@ def test_a_replay_in_blocks_equals_a_sequential_one(spark, chance):
     ]
 
     def step(previous, value):
-        return math.cos(previous) / 2 + value
+        return np.cos(previous) / 2 + value
 
     expected = []
     for key, number, value in rows:

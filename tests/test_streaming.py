@@ -15,7 +15,7 @@ from tests.faults import stop_before_writing
 
 STREAMS = {
     "stream_snapshots": (["snapshot_responses"], "raw/player"),
-    "stream_games": (["game_responses"], "control/response_marks"),
+    "stream_games": (["game_responses"], "control/absorbed_responses"),
     "stream_sessions": (["raw_games", "raw_player"], "models/live_sessions"),
     "stream_game_moves": (["raw_games"], "models/named_game_moves"),
     "stream_player_current": (["raw_player"], "models/player_state"),

@@ -75,6 +75,7 @@ class BpeVocabulary:
         content = Path(path).read_text(encoding="utf-8")
         settings, tokenizer = json.loads(content), Tokenizer.from_str(content)
         _require_supported(settings)
+        _require_cuts_at_spaces(tokenizer)
         ids, suffix = settings["model"]["vocab"], settings["model"].get("end_of_word_suffix") or ""
         special_ids = {token["content"]: token["id"] for token in settings["added_tokens"]}
 
@@ -114,6 +115,13 @@ def _require_supported(settings: dict) -> None:
             raise ValueError(f"The added token {token['content']!r} must match literally and hold no space.")
 
 
+def _require_cuts_at_spaces(tokenizer: Tokenizer) -> None:
+    chunks = ["It's", " 12", " o'clock, ", " (they)", " say!\n", " Yes"]
+    whole, *parts = (tokenizer.encode(text, add_special_tokens=False).ids for text in ("".join(chunks), *chunks))
+    if whole != sum(parts, []):
+        raise ValueError("The tokenizer must encode a text as it does its words, each with the space before it.")
+
+
 class _PairIndex:
     """Words as doubly linked lists of token ids, with the positions of each rank's pair."""
 

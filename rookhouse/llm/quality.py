@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 
 from rookhouse.llm.arrays import GOLDEN, flat_bytes, offsets_of, owners_of, run_offsets, slabs
 from rookhouse.llm.columns import id_and_text
-from rookhouse.llm.selection import broadcast_if_few
 from rookhouse.llm.words import shingle_hashes, word_hashes
 from rookhouse.operators.frames import project, summarize
+from rookhouse.operators.joins import broadcast_if_few
 
 THRESHOLD = 0.3
 

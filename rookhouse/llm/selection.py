@@ -3,22 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from rookhouse.functions.text import identifier
 from rookhouse.llm.columns import unused_name
 from rookhouse.operators.frames import project, summarize
 from rookhouse.operators.iteration import write_step
+from rookhouse.operators.joins import broadcast_if_few
 
-_BROADCAST_ROWS = 250_000
 _COPIES_AT_ONCE = 1000
 
 
-def broadcast_if_few(table: DataFrame, row_count: int) -> DataFrame:
-    """A table of a few numbers per row, marked for broadcast if it was counted small, and else left to a shuffle."""
-    return F.broadcast(table) if row_count <= _BROADCAST_ROWS else table
-
-
 def row_hash(*columns: str) -> str:
     """What tells rows with the same ``doc_id`` apart: a hash of the columns on which a decision rests."""
     return f"xxhash64({', '.join(f'{name} IS NULL, {name}' for name in map(identifier, columns))})"

@@ -37,6 +37,8 @@ def cluster_styles(styles: DataFrame, clusters: int, location: str) -> DataFrame
     origin = literal_rows(styles.sparkSession, list(_TRAITS), [[0] * len(_TRAITS)])
     examples = with_features(origin if styles.isEmpty() else styles, traits)
     scaling = StandardScaler(inputCol="features", outputCol="scaled", withMean=True)
-    grouping = KMeans(featuresCol="scaled", predictionCol="cluster_id", k=clusters, seed=1, maxIter=50, tol=0.01)
+    # The default solver fails if it finds fewer centres than it was asked for.
+    search = {"k": clusters, "seed": 1, "maxIter": 50, "tol": 0.01, "solver": "row"}
+    grouping = KMeans(featuresCol="scaled", predictionCol="cluster_id", **search)
     Pipeline(stages=[scaling, grouping]).fit(examples).save(location)
     return project(PipelineModel.load(location).transform(with_features(styles, traits)), *styles.columns, "cluster_id")

@@ -93,11 +93,10 @@ def player_snapshot(raw_player: DataFrame, raw_games: DataFrame) -> DataFrame:
     """
     answer = [*POLL_KEY, "answer"]
     polls = project(raw_player, *POLL_KEY, "payload", answer="xxhash64(payload)")
-    documents = project(polls, "payload", _answer=f"struct({', '.join(answer)})").dropDuplicates(["_answer"])
 
     def with_profiles(keys: DataFrame) -> DataFrame:
-        timed = project(_with_game_ends(keys, raw_games), "*", _answer=f"struct({', '.join(answer)})")
-        return _dated(typed_projection(timed.join(documents, "_answer"), FieldMapping(PROFILE_FIELDS)))
+        answered = _with_game_ends(keys, raw_games).join(polls.dropDuplicates(answer), answer)
+        return _dated(typed_projection(answered, FieldMapping(PROFILE_FIELDS)))
 
     newest_first = ["ingested_at_utc DESC"]
     flagged = flag_latest(polls.select(*answer), ["username"], newest_first, "flag_latest_snapshot", with_profiles)

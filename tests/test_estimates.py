@@ -118,3 +118,6 @@ def test_screening_singles_out_a_metronome_with_perfect_accuracy(spark, tmp_path
     screened = rows_of(jobs.fair_play_screening(spark, data_dir), "needs_review", "username")
     assert [username for needs_review, username in screened if needs_review] == ["metronome"]
     assert len(screened) == 22
+
+    short_games = land(tmp_path / "short", raw_games=[played("brief", 0, [3] * 4, 50, 1500)], raw_player=[])
+    assert rows_of(jobs.fair_play_screening(spark, short_games), "think_evenness") == [(1,)]

@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
 
 from rookhouse.learning import jobs
 from rookhouse.learning.jobs import CUTOFF
@@ -140,6 +141,13 @@ def test_a_new_installation_gets_neutral_answers(spark, new_installation, job, c
     assert rows_of(job(spark, new_installation), *columns) == expected
 
 
+def test_styles_are_saved_even_for_one_player_or_none(spark, new_installation, empty_dir, store_dir):
+    for number, (folder, players) in enumerate([(new_installation, 1), (empty_dir, 0)], 1):
+        assert jobs.play_style_clusters(spark, folder, store_dir).count() == players
+        scaling, grouping = PipelineModel.load(f"{store_dir}/fitted/play_styles/{number:08d}").stages
+        assert scaling.mean[2] == players and len(grouping.clusterCenters()) == 1
+
+
 @pytest.mark.parametrize(
     "job, is_sound",
     [

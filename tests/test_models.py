@@ -67,6 +67,33 @@ def test_a_daily_game_is_timed_backwards(spark):
     ]
 
 
+def test_huge_clocks_and_time_controls_are_null_only_where_their_type_overflows(spark):
+    def timed(control, *clocks, time_class="daily"):
+        document = {**DAILY, "time_class": time_class, "time_control": control, "parsed_pgn": {"moves": rounds(*clocks)}}
+        table = moves.timed_rounds(parsed(spark, stored("ann", document | {"start_time": 1})))
+        return rows_of(table, "white_move_duration_seconds", "white_remaining_seconds", "round_start_dt IS NOT NULL")
+
+    assert timed("1/3000000000", ("32768:00:00",)) == [(117_964_800, 2_882_035_200, True)]
+    assert timed("3000000000+3000000000", ("32768:00:00",), time_class="rapid") == [(5_882_035_200, 117_964_800, True)]
+    assert timed(f"1/{2**63 - 1}", ("1:00:00",)) == [(3600, None, True)]
+    assert timed("1/60", *[("2000000000:00:00",)] * 3) == [(None, None, False)] * 2 + [(None, None, True)]
+    assert len(timed("60+9000000000000", *[("1:00:00", "2000000000:00:00")] * 4, time_class="rapid")) == 4
+
+
+def test_of_a_round_stated_twice_the_last_counts(spark):
+    row = stored("ann", game("g", at("12:00:30"), began="12:00:00", moves=rounds(*OPENING, ("0:02:00",))))
+    for repeated_key in ('"1":', '"01":'):
+        games = parsed(spark, {**row, "payload": row["payload"].replace('"3":', repeated_key)})
+        assert rows_of(moves.live_game_moves(games), "round", "white_move") == [(1, "w3"), (2, "w2")]
+
+
+def test_different_polls_at_one_instant_stay_apart_and_share_one_flag(spark):
+    polls = [poll("ann", at("10:00:00"), {"name": name}) for name in ("A", "B", "B")]
+    snapshots = profiles.player_snapshot(frame(spark, "raw_player", polls), frame(spark, "raw_games", []))
+    assert rows_of(snapshots, "name") == [("A",), ("B",), ("B",)]
+    assert rows_of(snapshots, "flag_latest_snapshot") == [(False,), (False,), (True,)]
+
+
 def test_plain_and_corrected_activity_differ_in_case_and_unmade_moves(spark):
     games = parsed(spark, stored("Ann", DAILY), stored("bob", DAILY))
     assert rows_of(activity.game_activity(games), "username", "start_dt") == [
@@ -101,7 +128,7 @@ def test_the_two_session_rules_differ_on_nested_intervals(spark):
 
 def test_last_online_rises_to_a_game_end_from_that_instant_on(spark):
     polls = [poll("ann", at(clock), {"last_online": epoch(at("11:00:00"))}) for clock in ("12:00:29", "12:00:30")]
-    history = profiles.profile_history(frame(spark, "raw_player", polls), frame(spark, "raw_games", [live_game("g")]))
+    history = profiles.online_history(frame(spark, "raw_player", polls), frame(spark, "raw_games", [live_game("g")]))
     assert rows_of(history, "ingested_dt", "last_online_dt") == [
         (at("12:00:29"), at("11:00:00")),
         (at("12:00:30"), at("12:00:30")),

@@ -8,7 +8,7 @@ from itertools import combinations, groupby, pairwise
 import numpy as np
 import pytest
 
-from rookhouse.operators import similarity, slices
+from rookhouse.operators import joins, sessions, similarity, slices
 from rookhouse.operators.documents import FieldMapping, MappingError, typed_projection
 from rookhouse.operators.extremes import flag_extremes, flag_latest
 from rookhouse.operators.frames import select_except, summarize, union_distinct
@@ -30,13 +30,19 @@ def chance():
     return random.Random(7)
 
 
+@pytest.fixture(params=["whole keys", "crowded keys cut"])
+def either_layout(request, monkeypatch):
+    if request.param == "crowded keys cut":
+        monkeypatch.setattr(slices, "_SMALL_SLICE_ROWS", 1)
+
+
 def moment(chance):
     """A time within ten hours, coarse enough for ties."""
     return at("20:00:00") + timedelta(minutes=5 * chance.randrange(120))
 
 
 @pytest.mark.parametrize("inclusive", [True, False])
-def test_asof_join_equals_the_inequality_join(spark, chance, inclusive):
+def test_asof_join_equals_the_inequality_join(spark, chance, inclusive, either_layout):
     left = [
         (number, chance.choice([*KEYS, "alone", None]), chance.choice([moment(chance)] * 9 + [None]))
         for number in range(300)
@@ -74,7 +80,7 @@ def test_fan_out_reaches_every_member_once(spark):
     ]
 
 
-def test_both_session_rules_on_copies_ties_and_inverted_intervals(spark, chance):
+def test_both_session_rules_on_copies_ties_and_inverted_intervals(spark, chance, either_layout):
     starts = [moment(chance) for _ in range(90)]
     lengths = [timedelta(minutes=minutes) for minutes in (-30, -5, 0, 0, 0, 5, 5, 70)]
     rows = [(chance.choice(KEYS), start, start + chance.choice(lengths)) for start in starts]
@@ -83,14 +89,14 @@ def test_both_session_rules_on_copies_ties_and_inverted_intervals(spark, chance)
     for key, group in groupby(sorted(rows), lambda row: row[0]):
         history = [row[1:] for row in group]
         openers = [history[0][0], *(start for (_, end), (start, _) in pairwise(history) if start - end > gap)]
-        sessions = []
+        found = []
         for start, end in history:
             chained[key, sum(opener <= start for opener in openers)].append((start, end))
-            if start <= end and sessions and start - sessions[-1][1] <= gap:
-                sessions[-1][1] = max(sessions[-1][1], end)
+            if start <= end and found and start - found[-1][1] <= gap:
+                found[-1][1] = max(found[-1][1], end)
             elif start <= end:
-                sessions.append([start, end])
-        merged += [(key, number, *bounds) for number, bounds in enumerate(sessions, 1)]
+                found.append([start, end])
+        merged += [(key, number, *bounds) for number, bounds in enumerate(found, 1)]
 
     table = frame(spark, "key STRING, start_dt TIMESTAMP_NTZ, end_dt TIMESTAMP_NTZ", rows)
     assert rows_of(merge_intervals(table, ["key"], 600)) == merged
@@ -99,6 +105,32 @@ def test_both_session_rules_on_copies_ties_and_inverted_intervals(spark, chance)
     ]
 
 
+@pytest.mark.parametrize("case", ["burst", "inverted intervals", "no gap", "as-of join"])
+def test_no_task_sorts_a_crowded_key_whole(spark, monkeypatch, case):
+    largest = []
+
+    class Measured(slices.Histories):
+        def __init__(self, *arguments):
+            super().__init__(*arguments)
+            largest.append(self.rows.selectExpr(f"row_number() {self.over()}").groupBy().max().first()[0])
+
+    monkeypatch.setattr(sessions, "Histories", Measured)
+    monkeypatch.setattr(joins, "Histories", Measured)
+    # A third of the rows belong to one key, and all fall within five minutes.
+    start = "TIMESTAMP_NTZ'2024-03-01 10:00:00' + id * INTERVAL '0.01' SECOND AS start_dt"
+    points = spark.range(30_000).selectExpr("IF(id % 3 = 0, -1, id) AS key", start, "start_dt AS end_dt")
+    inverted = points.selectExpr("key", "start_dt", "start_dt - INTERVAL '1' HOUR AS end_dt")
+    facts = points.selectExpr("key", "start_dt AS seen")
+    result, expected_rows = {
+        "burst": lambda: (chain_intervals(points, ["key"], 600), 1),
+        "inverted intervals": lambda: (chain_intervals(inverted, ["key"], 600), 10_000),
+        "no gap": lambda: (merge_intervals(points, ["key"], 0), 10_000),
+        "as-of join": lambda: (asof_backward(points, facts, ["key"], "start_dt", "seen", False).dropna(), 9_999),
+    }[case]()
+    assert result.where("key = -1").count() == expected_rows
+    assert 0 < max(largest) < 2_500
+
+
 def test_runs_continue_across_slices(spark, chance):
     history = sorted({(chance.choice(KEYS), moment(chance)) for _ in range(250)})
     rows = [(key, time, chance.choice(["a"] * 8 + ["", None]), number) for number, (key, time) in enumerate(history)]
@@ -195,7 +227,9 @@ def test_an_interval_that_ends_on_a_boundary_adds_nothing_beyond_it(spark):
     assert pieces == [(at("10:30:00"), at("11:00:00")), (at("11:00:00"), at("12:00:00"))]
 
 
-def test_flags_on_ties_copies_and_nulls(spark):
+@pytest.mark.parametrize("broadcast_rows", [100, 0])
+def test_flags_on_ties_copies_and_nulls(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(joins, "_BROADCAST_ROWS", broadcast_rows)
     table = frame(spark, "key STRING, time INT", [("a", 1), ("a", 2), ("a", 3), ("a", 3), ("a", None), ("b", 5)])
     assert rows_of(flag_extremes(table, ["key"], "time", "first", "last"), "time", "first", "last") == [
         (1, True, False),

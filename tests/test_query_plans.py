@@ -3,14 +3,18 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from rookhouse.analytics import jobs as analytics
-from rookhouse.models import activity, moves
+from rookhouse.ingest.runs import ingest_games
+from rookhouse.models import activity, archives, moves, profiles
 from rookhouse.models.derived import read_intervals
-from rookhouse.models.games import parse_games
+from rookhouse.models.games import parse_games, typed_games
+from rookhouse.operators import extremes, joins, slices
 from rookhouse.operators.frames import summarize
 from rookhouse.operators.joins import lookup
 from rookhouse.sources.files import Inputs
+from rookhouse.sources.store import Store
 
 
 def final_plan(rows, run=False):
@@ -27,12 +31,62 @@ def test_timelines_need_one_parse_and_no_shuffle_join_or_python(spark, data_dir,
     assert not re.search("Exchange|Join|Window|Python", plan)
 
 
-def test_sessions_parse_each_table_once_and_join_nothing(spark, data_dir):
-    plan = final_plan(activity.online_sessions(read_intervals(Inputs(spark, data_dir))), run=True)
+@pytest.fixture
+def at_scale(spark, data_dir, monkeypatch):
+    """The sample tables as large ones are read: nothing is dealt out to idle cores or broadcast unasked."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr(Inputs, "documents", Inputs.table)
+    return Inputs(session, data_dir)
+
+
+@pytest.fixture
+def computed(monkeypatch):
+    """The DataFrames that have been written, or pinned to be sliced."""
+    found, pin, parquet = [], slices.pin, DataFrameWriter.parquet
+    monkeypatch.setattr(slices, "pin", lambda rows: found.append(rows.select("*")) or pin(rows))
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda to, *given: found.append(to._df) or parquet(to, *given))
+    return found
+
+
+def shuffles_with(column, *tables):
+    """How many shuffles in the tables' plans carry the column."""
+    plans = (rows._sc._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted") for rows in tables)
+    return sum(len(re.findall(rf"\) Exchange\nInput .*[ \[]{column}#", plan)) for plan in plans)
+
+
+def test_sessions_parse_each_table_once_and_join_nothing(at_scale, computed):
+    sessions = activity.online_sessions(read_intervals(at_scale))
+    plan = "".join(map(final_plan, [*computed, sessions]))
     assert len(re.findall(r"FileScan parquet \[[^]]*payload", plan)) == 2
     assert not re.search("Join|Cartesian|Python", plan)
 
 
+def test_typing_the_games_shuffles_no_document_but_those_that_may_be_flagged(at_scale, monkeypatch):
+    raw_games = at_scale.table("raw_games")
+    assert shuffles_with("payload", typed_games(raw_games)) == 0
+
+    joined = []
+    monkeypatch.setattr(joins, "_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(extremes, "lookup", lambda rows, *rest: joined.append(rows.count()) or lookup(rows, *rest))
+    flagged = typed_games(raw_games).where("flag_first_game OR flag_latest_game").count()
+    assert flagged <= joined[0] < flagged + raw_games.count() / 50
+
+
+def test_profiles_cross_one_shuffle(at_scale, computed):
+    snapshots = profiles.player_snapshot(at_scale.table("raw_player"), at_scale.table("raw_games"))
+    assert shuffles_with("(?:payload|first|avatar)", snapshots, *computed) == 1
+    assert final_plan(archives.game_archives(at_scale.table("raw_archives"))).count("Exchange") == 1
+
+
+def test_landed_documents_cross_one_shuffle(at_scale, computed, store_dir):
+    store = Store(at_scale.spark, store_dir)
+    store.raw("games").replace(at_scale.table("raw_games"))
+    computed.clear()
+    ingest_games(at_scale, store)
+    assert shuffles_with("(?:body|payload|first)", *computed) == 1
+
+
 def test_reports_on_stored_columns_never_read_payloads(spark, data_dir):
     for report in (analytics.rolling_active_players, analytics.retention_cohorts):
         assert not re.search("payload|Cartesian|NestedLoop", final_plan(report(spark, data_dir)))

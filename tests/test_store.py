@@ -3,15 +3,19 @@
 import json
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
+from rookhouse.ingest.games import stored_marks
+from rookhouse.ingest.runs import ingest_games
 from rookhouse.plans.jobs import store_maintenance
 from rookhouse.session import shared_folder
 from rookhouse.sources.files import Inputs
+from rookhouse.sources.followers import Follower
 from rookhouse.sources.paths import Folder
 from rookhouse.sources.store import ConstraintError, Store, Table
-from tests.builders import at, frame, poll
+from tests.builders import at, delivery, frame, game, land, poll, stored
 from tests.comparison import rows_of
 
 PAIRS = "key STRING, value INT"
@@ -41,6 +45,46 @@ def test_an_upsert_rewrites_only_the_files_it_touches(spark, tmp_path):
     assert table.unused_folders()
 
 
+def test_a_one_game_landing_reads_only_its_players_partition(spark, tmp_path, store_dir):
+    games = [stored(f"player {number}", game("g", at("10:00:00"))) for number in range(40)]
+    data_dir = land(tmp_path / "data", roster=[(1, "player 0", None, None)], raw_games=games, game_responses=[])
+    inputs, store = Inputs(spark, data_dir), Store(spark, store_dir)
+    ingest_games(inputs, store)
+    own = set(store.raw("games").read_near(frame(spark, "username STRING", [("player 0",)])).inputFiles())
+    others = {Path(urlparse(file).path) for file in set(store.raw("games").read().inputFiles()) - own}
+    contents = {file: file.read_bytes() for file in others}
+    assert len(others) > 4
+
+    # Deliberately corrupted, so that any read of another partition fails.
+    for file in others:
+        file.write_bytes(b"not Parquet")
+    land(data_dir, game_responses=[delivery(1, "player 0", at("12:00:00"), game("g", at("11:00:00")))])
+    ingest_games(inputs, store)
+    assert ("player 0", at("11:00:00")) in rows_of(stored_marks(store))
+    for file, content in contents.items():
+        file.write_bytes(content)
+    assert rows_of(store.raw("games").read(), "end_time_utc") == [(at("10:00:00"),)] * 39 + [(at("11:00:00"),)]
+
+
+def test_a_follower_sees_each_write_once_whatever_is_rewritten(spark, store_dir):
+    source, target = Table(spark, f"{store_dir}/source", key=["key"], spread_by="key"), Table(spark, f"{store_dir}/to")
+
+    def follow():
+        step = Follower(target, pairs=source)
+        step.write(step.new_rows("pairs"))
+        return step.starts_over, rows_of(step.new_rows("pairs"))
+
+    source.upsert(frame(spark, PAIRS, [(str(number), 0) for number in range(30)]))
+    assert follow()[0]
+    source.upsert(frame(spark, PAIRS, [("1", 1), ("2", 1)]))
+    source.upsert(frame(spark, PAIRS, [("2", 2)]))
+    assert source.compact().count() == 30
+    assert follow() == (False, [("1", 1), ("2", 2)])
+    assert Follower(target, pairs=source).is_current
+    source.replace(frame(spark, PAIRS, [("new", 0)]))
+    assert follow() == (True, rows_of(target.read())) == (True, [("new", 0)])
+
+
 def test_maintenance_merges_small_files_and_keeps_rows_and_notes(spark, store_dir):
     table = Store(spark, store_dir).control("pairs")
     for number in range(3):

@@ -5,11 +5,11 @@ from concurrent.futures import ThreadPoolExecutor, wait
 
 import pytest
 
-from rookhouse.sources.schemas import LOGS
+from rookhouse.sources.schemas import LOGS, RAW_TABLES
 from rookhouse.sources.store import Store
-from rookhouse.streaming import jobs
+from rookhouse.streaming import following, jobs
 from tests.awkward import awkward_tables
-from tests.builders import at, delivery, epoch, game, land, poll, stored
+from tests.builders import at, delivery, epoch, frame, game, land, poll, rounds, stored
 from tests.comparison import assert_matches_definition, rows_of
 from tests.faults import stop_before_writing
 
@@ -54,6 +54,63 @@ def test_marks_never_move_back_and_a_response_delivered_again_is_ignored(spark,
     assert rows_of(table, "game_url", "ingested_at_utc") == [("newest", at("13:05:00"))]
 
 
+@pytest.mark.parametrize("files_per_batch, reported", [(None, False), (1, True)])
+def test_a_response_that_arrives_out_of_order_keeps_its_own_mark(spark, tmp_path, store_dir, files_per_batch, reported):
+    first = delivery(1, "ann", at("11:30:00"), game("earlier", at("11:00:00")), game("later", None))
+    second = delivery(2, "ann", at("13:00:00"), game("later", at("12:00:00")))
+    data_dir = land(tmp_path, roster=[(1, "ann", None, None)], game_responses=[second])
+    table = jobs.stream_games(spark, land(data_dir, game_responses=[first]), store_dir, files_per_batch=files_per_batch)
+    assert rows_of(table, "game_url", "end_time_utc") == [("earlier", at("11:00:00")), ("later", at("12:00:00"))]
+    assert Store(spark, store_dir).report("out_of_order_responses").exists() == reported
+
+
+def test_the_models_follow_a_store_through_appends_and_overwrites(spark, tmp_path, store_dir):
+    store, tables = Store(spark, store_dir), awkward_tables(seed=2)
+    final = {f"raw_{name}": random.Random(2).sample(rows := tables[f"raw_{name}"], len(rows)) for name in RAW_TABLES}
+    games, third = final["raw_games"], len(final["raw_games"]) // 3
+    # A third of the games are first stored with another game's document and end.
+    drafts = [
+        {**row, "payload": other["payload"], "end_time_utc": other["end_time_utc"]}
+        for row, other in zip(games[third : 2 * third], games)
+    ]
+    for half, batch in enumerate([games[:third] + drafts, games[third:]]):
+        store.raw("games").upsert(frame(spark, "raw_games", batch))
+        for log in LOGS:
+            store.raw(log).append(frame(spark, f"raw_{log}", final[f"raw_{log}"][half::2]))
+        following.catch_up(store, store, following.MODELS)
+
+    data_dir = land(tmp_path / "final", **final)
+    for name in set(STREAMS) - {"stream_snapshots", "stream_games"}:
+        assert_matches_definition(getattr(jobs, name)(spark, store_dir, store_dir), name, data_dir)
+
+
+def test_nothing_remains_of_an_overwritten_game(spark, tmp_path, store_dir):
+    def played(url, start, end, round_count=1):
+        return game(url, at(f"{end}:00"), began=f"{start}:00", moves=rounds(*[("0:03:00", "0:03:00")] * round_count))
+
+    bridged = [played("a", "10:00", "10:05"), played("bridge", "10:10", "10:20", 3), played("c", "10:25", "10:30")]
+    answers = [(seq, "get_player", "ann", at("12:06:00"), f'{{"last_online": {seq}}}', None) for seq in (1, 2)]
+    data_dir = land(
+        tmp_path / "data",
+        roster=[(1, "ann", None, None)],
+        raw_games=[stored("ann", document) for document in bridged],
+        raw_player=[poll("ann", at("10:21:00"), {}), poll("bob", at("10:21:00"), None)],
+        game_responses=[delivery(1, "ann", at("13:00:00"), played("bridge", "12:00", "12:05"))],
+        snapshot_responses=answers,
+    )
+    with stop_before_writing("control/absorbed_responses", just_after=True):
+        jobs.stream_end_to_end(spark, data_dir, store_dir)
+    store = Store(spark, store_dir)
+    assert rows_of(following.SESSIONS.table(store).read()) == [("ann", at("09:59:00"), at("10:31:00"), 3)]
+
+    assert rows_of(jobs.stream_end_to_end(spark, data_dir, store_dir)) == [
+        ("ann", 3, 3, 900, 4, 3 * 420 + 121, 3, 2, 1, at("12:06:00"), at("12:06:00")),
+        ("bob", 0, 0, 0, 0, 0, 0, 0, 0, at("10:21:00"), None),
+    ]
+    assert rows_of(following.CONFIRMATIONS.table(store).read(), "game_url", "polled_at") == [("bridge", at("12:06:00"))]
+    assert set(rows_of(following.POLL_HEALTH.table(store).read(), "polls")) == {(2,)}
+
+
 def test_a_stream_with_nothing_landed_returns_an_empty_table(spark, tmp_path):
     (tmp_path / "raw_player.parquet").mkdir()
     logins = jobs.stream_logins(spark, str(tmp_path))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import re
 import zlib
 from collections.abc import Iterator, Mapping
 from typing import NamedTuple
@@ -16,7 +17,8 @@ _PLAIN_MAGIC = b"WARC/1."
 _GZIP_MAGIC = b"\x1f\x8b\x08"
 _GZIP = 16 + zlib.MAX_WBITS
 _READ_BYTES = 4 << 10
-_HEADER_SIZES = (_READ_BYTES, 1 << 20)
+_VERSION_LINE = re.compile(rb"WARC/1\.[0-9]\r\n")
+_FIELD_LINES = re.compile(rb"(?:(?:[ \t]|[^\s:]+:)[^\r\n]*\r\n)*")
 
 
 class Record(NamedTuple):
@@ -41,16 +43,22 @@ def format_record(fields: Mapping[str, object], block: bytes, gzip_level: int |
     """A whole record, as a gzip member if a level is given. Fields without a value are left out."""
     lines = [f"{name}: {value}" for name, value in fields.items() if value is not None]
     header = "\r\n".join(["WARC/1.1", *lines, f"Content-Length: {len(block)}"]).encode()
-    if len(header) + len(BLANK_LINE) > _HEADER_SIZES[-1]:
-        raise ValueError(f"A record's header may not exceed {_HEADER_SIZES[-1]} bytes.")
     record = b"".join([header, BLANK_LINE, block, BLANK_LINE])
     return record if gzip_level is None else zlib.compress(record, gzip_level, _GZIP)
 
 
+def _is_cut_header(head: bytes) -> bool:
+    """Whether ``head`` ends inside what is a well-formed header so far."""
+    version = _VERSION_LINE.match(head)
+    return bool(version) and head.find(b"\n", _FIELD_LINES.match(head, version.end()).end()) < 0
+
+
 def _parse_header(head: bytes) -> tuple[dict[str, str], int, int] | None:
     """The fields, and where the block starts and ends, if ``head`` opens with a whole header."""
-    size = head.find(BLANK_LINE)
-    if size < 0 or not head.startswith(_PLAIN_MAGIC):
+    if not (version := _VERSION_LINE.match(head)):
+        return None
+    size = _FIELD_LINES.match(head, version.end()).end() - len(b"\r\n")
+    if not head.startswith(BLANK_LINE, size):
         return None
     unfolded = head[:size].decode(errors="replace").replace("\r\n ", " ").replace("\r\n\t", " ")
     pairs = (line.partition(":") for line in unfolded.split("\r\n")[1:])
@@ -86,9 +94,10 @@ class ArchiveRange:
         return self._held[at : at + count] if at + count <= len(self._held) else self._file.read_at(count, offset)
 
     def _plain_record(self, offset: int, with_block: bool) -> Record | None:
-        heads = (self._read(offset, size) for size in _HEADER_SIZES)
-        header = _parse_header(next((head for head in heads if BLANK_LINE in head), b""))
-        if header is None:
+        head = self._read(offset, _READ_BYTES)
+        while _is_cut_header(head) and offset + len(head) < self._size:
+            head = self._read(offset, 4 * len(head))
+        if (header := _parse_header(head)) is None:
             return None
         fields, first, end = header
         if self._read(offset + end, len(BLANK_LINE)) != BLANK_LINE:
@@ -97,7 +106,7 @@ class ArchiveRange:
         return Record(fields, block, offset + end + len(BLANK_LINE))
 
     def _gzip_record(self, offset: int, with_block: bool) -> Record | None:
-        inflater, parts, size = zlib.decompressobj(_GZIP), [], 0
+        inflater, parts, size, is_wanted = zlib.decompressobj(_GZIP), [], 0, True
         while not inflater.eof:
             if not (compressed := self._read(offset, _READ_BYTES)):
                 return None
@@ -105,9 +114,10 @@ class ArchiveRange:
                 part = inflater.decompress(compressed)
             except zlib.error:
                 return None
-            if with_block or size < _HEADER_SIZES[-1]:
-                parts.append(part)
             offset, size = offset + len(compressed), size + len(part)
+            if is_wanted:
+                parts.append(part)
+                is_wanted = with_block or BLANK_LINE not in b"".join(parts[-2:])
         content = b"".join(parts)
         header = _parse_header(content)
         if header is None or header[2] + len(BLANK_LINE) != size:

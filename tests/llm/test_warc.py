@@ -37,7 +37,7 @@ def test_pages_come_back_with_equal_payloads_stored_once(spark, tmp_path, gzip_l
         ((None, "", "same é"), 9),
         ((2, "http://c/", None), 3),
         ((3, "http://d/", ""), None),
-        ((4, "http://e/" + "x" * 10_000, nested), None),
+        ((4, "http://e/" + "x" * 2_000_000, nested + "WARC/1.1\r\n" * 20_000), None),
         ((5, "http://f/", long), None),
         ((None, "http://g/", "\r\n\r\n"), None),
     ]
@@ -45,7 +45,7 @@ def test_pages_come_back_with_equal_payloads_stored_once(spark, tmp_path, gzip_l
     written = write_warc(pages_of(spark, [page for page, _ in cases]), folder, gzip_level=gzip_level)
     assert sum(row.records for row in written.collect()) == len(cases)
 
-    records = read_warc(spark, folder, range_bytes=9000)
+    records = read_warc(spark, folder, range_bytes=9000 if gzip_level else 300_000)
     expected = [(page[0], *measures(page[2]), "revisit" if to else "response", to) for page, to in cases]
     assert Counter(map(tuple, resolve_revisits(records).collect())) == Counter(expected)
     stored = [(page[0], b"" if to else (page[2] or "").encode(), f"sha1:{measures(page[2])[1]}") for page, to in cases]

@@ -144,7 +144,7 @@ def fit_quality_model(
 ) -> QualityModel:
     """Learn ``labels.quality`` (0 or 1) from the texts of a sample of the documents, joined by ``doc_id``.
 
-    Null ids, other label values and ids with contradicting labels are ignored, and repeated rows count once.
+    Null ids, other label values and ids with contradicting labels are ignored, and a repeated id counts once.
     Without any example, the model scores everything 0.5. The same rows always give the same model.
     """
     stated = project(labels.where("quality IN (0, 1)"), "quality", doc_id="CAST(doc_id AS BIGINT)")
@@ -153,7 +153,8 @@ def fit_quality_model(
     present = agreed.where("agreed").join(texts.select("doc_id").distinct(), "doc_id")
     drawn = project(present, "doc_id", "label", draw=f"xxhash64(doc_id, {settings.seed})")
     sample = broadcast_if_few(drawn.orderBy("draw").limit(settings.max_examples), settings.max_examples)
-    examples = texts.join(sample, "doc_id").distinct().repartition(1).sortWithinPartitions("draw", "text")
+    sampled = summarize(texts.join(sample, "doc_id"), ["draw", "label"], text="min(text)")
+    examples = sampled.repartition(1).sortWithinPartitions("draw")
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights = _descend(list(_examples(batches, settings)), settings)

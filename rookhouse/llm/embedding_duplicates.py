@@ -6,6 +6,7 @@ shuffle. Vectors that share a leaf are compared exactly, and their links are uni
 
 Pairs never become rows. Equal vectors collapse first, a crowded leaf is cut into tiles, and a pair counts
 only in the first leaf that its two vectors share, so a tile reports one count and one link per member.
+Vectors within half the threshold's angle of one centre are all linked, so such a core is only counted.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from statistics import NormalDist
 
 import numpy as np
@@ -21,7 +23,9 @@ from pyspark.sql import DataFrame
 
 from rookhouse.llm.arrays import list_array, offsets_of, scramble, sorted_groups
 from rookhouse.llm.components import components, least_connected, with_first_of_component
-from rookhouse.operators.frames import project, summarize
+from rookhouse.llm.tiles import deal, map_tiles, plan_blocks
+from rookhouse.operators.extremes import pick_row
+from rookhouse.operators.frames import project, summarize, union_by_name
 from rookhouse.operators.iteration import write_step
 from rookhouse.operators.joins import broadcast_if_few, lookup
 from rookhouse.session import stage
@@ -31,7 +35,8 @@ _DIRECTIONS = 1024
 _VALUES_AT_ONCE = 1 << 20
 _VECTORS_AT_ONCE = 1024
 _LEAVES_AT_ONCE = 1024
-_TILE = ("cohort", "dimensions", "leaf", "low", "high")
+_LEAF = ["cohort", "dimensions", "leaf"]
+_ROUNDING = 1e-9
 _IS_USABLE = (
     "label IS NOT NULL AND exists(embedding, x -> x != 0)"
     " AND forall(embedding, x -> x IS NOT NULL AND abs(x) < DOUBLE('inf'))"
@@ -125,11 +130,11 @@ def _met_earlier(trees: _Trees, vectors: np.ndarray, leaf: int) -> np.ndarray:
 
 
 def _compare_tile(tile: pa.RecordBatch, planted: _Planted, threshold: float) -> pa.RecordBatch | None:
-    """For each member with links that no earlier leaf has counted: their number, and a node it is connected to."""
-    vectors, blocks = _unit_vectors(tile), tile["block"].to_numpy()
+    """For each member with links that no core or earlier leaf has counted: their number, and a connected node."""
+    vectors, blocks, cores = _unit_vectors(tile), tile["block"].to_numpy(), tile["component"].to_numpy()
     depth, leaf, low, high = (tile[name][0].as_py() for name in ("depth", "leaf", "low", "high"))
     lows, highs = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
-    close = vectors[lows] @ vectors[highs].T >= threshold
+    close = (vectors[lows] @ vectors[highs].T >= threshold) & (cores[lows, None] != cores[highs])
     left, right = np.nonzero(np.triu(close, 1) if low == high else close)
     if not len(left):
         return None
@@ -164,21 +169,48 @@ def _with_leaves(points: DataFrame, forest: Forest) -> DataFrame:
     return stage(sized.mapInArrow(descend, f"{sized.schema.toNullable().toDDL()}, leaves ARRAY<BIGINT>"))
 
 
-def _leaf_links(points: DataFrame, forest: Forest) -> DataFrame:
-    placed = project(_with_leaves(points, forest), "* EXCEPT (leaves)", leaf="explode(leaves)")
-    leaf = list(_TILE[:3])
-    sizes = summarize(placed, leaf, blocks=f"ceil(count(*) / {forest.block_size})")
-    crowded, measured = write_step(sizes.where("blocks > 1"), count="count(*)")
-    dealt = placed.join(broadcast_if_few(crowded, measured["count"]), leaf, "left").fillna({"blocks": 1})
-    sent = project(dealt, "*", block="pmod(xxhash64(node), blocks)", partner="explode(sequence(0L, blocks - 1))")
-    tiles = project(sent, *placed.columns, "block", low="least(block, partner)", high="greatest(block, partner)")
+def _cores(crowd: DataFrame, threshold: float) -> DataFrame:
+    """The vectors that lie close around the centre of their most crowded leaf, as links within those cores."""
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        planted = _Planted(forest)
-        return filter(None, (_compare_tile(tile, planted, forest.threshold) for tile in sorted_groups(batches, *_TILE)))
+    def dot(left: str, right: str) -> str:
+        return f"aggregate(zip_with({left}, {right}, (x, y) -> x * y), 0D, (total, term) -> total + term)"
 
-    ordered = tiles.repartition(*_TILE).sortWithinPartitions(*_TILE)
-    return stage(ordered.mapInArrow(compare, "source BIGINT, target BIGINT, links BIGINT"))
+    homes = project(
+        pick_row(crowd, ["node"], ["leaf_size DESC", "leaf"]),
+        *_LEAF,
+        "node",
+        "copies",
+        scale="greatest(array_max(embedding), -array_min(embedding))",
+        vector="transform(embedding, x -> double(x) / scale)",
+    )
+    homes = stage(homes)
+    sums = summarize(homes.selectExpr(*_LEAF, "posexplode(vector)"), [*_LEAF, "pos"], total="sum(col)")
+    centres = summarize(sums, _LEAF, centre="sort_array(collect_list(struct(pos, total))).total")
+    cosine = f"try_divide({dot('vector', 'centre')}, sqrt({dot('vector', 'vector')} * {dot('centre', 'centre')}))"
+    is_close = f"{cosine} >= {math.sqrt((1 + threshold) / 2) + _ROUNDING}D"
+    members = stage(lookup(homes, centres, _LEAF, "inner").where(is_close).select(*_LEAF, "node", "copies"))
+    cores = summarize(members, _LEAF, target="min(node)", rows="sum(copies)")
+    return stage(project(lookup(members, cores, _LEAF, "inner"), "node AS source", "target", links="rows - copies"))
+
+
+def _links(points: DataFrame, forest: Forest) -> DataFrame:
+    """Rows that connect a ``source`` to a ``target`` node, and whose ``links`` add up to the source's direct ones."""
+    planted, found = _with_leaves(points, forest), []
+    placed = project(planted, "* EXCEPT (leaves)", component="node", leaf="explode(leaves)")
+    sizes = summarize(placed, _LEAF, leaf_size="count(*)")
+    crowded, measured = write_step(sizes.where(f"leaf_size > {forest.block_size}"), count="count(*)")
+    if measured["count"]:
+        crowded = broadcast_if_few(crowded, measured["count"])
+        found.append(_cores(placed.join(crowded, _LEAF), forest.threshold))
+        labelled = planted.join(project(found[0], "target", node="source"), "node", "left")
+        placed = project(labelled, *points.columns, "depth", component="nvl(target, node)", leaf="explode(leaves)")
+        plans = plan_blocks(placed.join(crowded, _LEAF, "left_semi"), _LEAF, "1", forest.block_size)
+        dealt = deal(placed, broadcast_if_few(plans, measured["count"]), _LEAF)
+    else:
+        dealt = project(placed, "*", block="0", partners="array(0)")
+
+    compare = partial(_compare_tile, planted=_Planted(forest), threshold=forest.threshold)
+    return union_by_name([*found, stage(map_tiles(dealt, _LEAF, compare, "source LONG, target LONG, links LONG"))])
 
 
 def embedding_components(embeddings: DataFrame, forest: Forest = Forest()) -> DataFrame:
@@ -200,7 +232,7 @@ def embedding_components(embeddings: DataFrame, forest: Forest = Forest()) -> Da
     described = {"node": "monotonically_increasing_id()", "cohort": "xxhash64(label)", "dimensions": "size(embedding)"}
     points = stage(project(distinct, "* EXCEPT (label)", **described))
 
-    links = _leaf_links(points.drop("digest", "vec_id"), forest)
+    links = _links(points.drop("digest", "vec_id"), forest)
     totals = summarize(project(links, "links", node="source"), ["node"], links="sum(links)")
     classed = with_first_of_component(points.select("node", "digest", "vec_id", "copies"), components(links), "vec_id")
     answers = project(

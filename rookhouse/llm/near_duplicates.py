@@ -14,16 +14,18 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from xxhash import xxh3_128_digest
 
-from rookhouse.llm.arrays import flat_bytes, offsets_of, ranges, sorted_groups
+from rookhouse.llm.arrays import flat_bytes, offsets_of, ranges
 from rookhouse.llm.components import components, with_first_of_component
 from rookhouse.llm.selection import repeat_rows, row_hash
 from rookhouse.llm.shingle_weights import Vectors, counted_shingles, read_vectors
+from rookhouse.llm.tiles import deal, map_tiles, plan_blocks
 from rookhouse.llm.weighted_minhash import WeightedMinHash, bands_needed
 from rookhouse.operators.frames import project, summarize, union_by_name
 from rookhouse.operators.iteration import write_step
@@ -32,7 +34,6 @@ from rookhouse.session import stage
 
 _ROUNDING = 1e-12
 _FEATURES_PER_PLACE = 512
-_TILE = ("anchor", "low", "high")
 _SKETCH = pa.struct({"bands": pa.list_(pa.int64()), "size": pa.int64(), "features": pa.binary(), "weights": pa.binary()})
 _PROFILES = (
     "node BIGINT, doc_id BIGINT, row_hash BIGINT, rarity DOUBLE, digest BINARY,"
@@ -107,17 +108,9 @@ def _link_tile(tile: pa.RecordBatch, threshold: float) -> pa.RecordBatch:
     return pa.record_batch({"source": known[labels != known], "target": labels[labels != known]})
 
 
-def _verified_links(members: DataFrame, sketches: DataFrame, threshold: float) -> DataFrame:
-    """Send each member to the tiles of its ``block`` and each of its ``partners``, and link them there."""
-
-    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return filter(len, (_link_tile(tile, threshold) for tile in sorted_groups(batches, *_TILE)))
-
-    sent = project(members.join(sketches, "node"), "*", partner="explode(partners)")
-    kept = ("anchor", "block", "component", "bands", "features", "weights")
-    tiles = project(sent, *kept, low="least(block, partner)", high="greatest(block, partner)")
-    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return tiles.repartition(tasks, *_TILE).sortWithinPartitions(*_TILE).mapInArrow(link, "source LONG, target LONG")
+def _verified_links(dealt: DataFrame, sketches: DataFrame, threshold: float) -> DataFrame:
+    members = dealt.select("anchor", "node", "component", "block", "partners").join(sketches, "node")
+    return map_tiles(members, ["anchor"], partial(_link_tile, threshold=threshold), "source BIGINT, target BIGINT")
 
 
 def _neighbourhoods(texts: DataFrame) -> DataFrame:
@@ -146,28 +139,12 @@ def _components(members: DataFrame, sketches: DataFrame, search: NearDuplicateSe
         return labels
 
     labelled = members.join(crowded, "anchor", "left_semi").join(labels, "node", "left")
-    rest = _verified_links(_against_largest_class(labelled, search.block_size), sketches, search.threshold)
+    labelled = stage(project(labelled, *members.columns, component="coalesce(component, node)"))
+    dealt = deal(labelled, plan_blocks(labelled, ["anchor"], "places", search.block_size), ["anchor"])
+    rest = _verified_links(dealt, sketches, search.threshold)
     return components(union_by_name([rest, project(labels, source="node", target="component")]))
 
 
-def _against_largest_class(labelled: DataFrame, block_size: int) -> DataFrame:
-    """Deal neighbourhoods anew, so that all pairs meet except those within the largest class."""
-    members = stage(project(labelled, "anchor", "node", "places", component="coalesce(component, node)"))
-    layouts = summarize(
-        summarize(members, ["anchor", "component"], places="sum(places)"),
-        ["anchor"],
-        largest="max(struct(places, component)).component",
-        inner=f"ceil(max(places) / {block_size})",
-        outer=f"ceil((sum(places) - max(places)) / {block_size})",
-    )
-    return project(
-        lookup(members, layouts.where("outer > 0"), ["anchor"], "inner"),
-        *members.columns,
-        block="IF(component = largest, outer + pmod(xxhash64(node), inner), pmod(xxhash64(node), outer))",
-        partners="sequence(0L, outer + IF(component = largest, 0, inner) - 1)",
-    )
-
-
 def _classes(documents: DataFrame, search: NearDuplicateSearch) -> DataFrame:
     bands = bands_needed(search.threshold, search.band_rows, search.miss_probability)
     if not 0 < search.idf_floor <= 1 or search.shingle_words < 1 or search.block_size < 1:

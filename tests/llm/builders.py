@@ -4,8 +4,12 @@ from __future__ import annotations
 
 import random
 from collections.abc import Iterable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
+from pytest import MonkeyPatch
+
+from rookhouse.llm.tiles import map_tiles
 
 ODD_TEXTS = [
     None,
@@ -55,5 +59,17 @@ def least_reachable(size: int, links: Iterable[tuple[int, int]]) -> list[int]:
     return labels
 
 
+def rows_sent_to_tiles(monkeypatch: MonkeyPatch, operator: ModuleType) -> list[int]:
+    """A list that receives the number of rows each time the operator shuffles members to their tiles."""
+    sent = []
+
+    def counting(dealt: DataFrame, *arguments: object) -> DataFrame:
+        sent.append(dealt.selectExpr("explode(partners)").count())
+        return map_tiles(dealt, *arguments)
+
+    monkeypatch.setattr(operator, "map_tiles", counting)
+    return sent
+
+
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()

@@ -5,8 +5,9 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from rookhouse.llm import embedding_duplicates
 from rookhouse.llm.embedding_duplicates import Forest, embedding_components
-from tests.llm.builders import least_reachable, with_clashing_columns
+from tests.llm.builders import least_reachable, rows_sent_to_tiles, with_clashing_columns
 
 
 def embeddings_of(spark, rows):
@@ -18,7 +19,7 @@ def test_links_and_components_are_those_of_all_pairs(spark, forest):
     draw = np.random.default_rng(7)
     centres = draw.standard_normal((300, 24))
     around_threshold = np.repeat(centres, 3, axis=0) + 0.27 * draw.standard_normal((900, 24))
-    crowd = centres[0] + 0.2 * draw.standard_normal((300, 24))
+    crowd = centres[0] + draw.uniform(0, 0.3, (300, 1)) * draw.standard_normal((300, 24))
     vectors = np.vstack([around_threshold, crowd, np.repeat(crowd[:2], 150, axis=0)])
     draw.shuffle(vectors)
     labels = draw.integers(0, 2, len(vectors))
@@ -32,6 +33,15 @@ def test_links_and_components_are_those_of_all_pairs(spark, forest):
     assert sorted(map(tuple, embedding_components(embeddings_of(spark, rows), forest).collect())) == expected
 
 
+def test_a_large_group_of_near_copies_is_counted_and_not_compared(spark, monkeypatch):
+    draw, sent = np.random.default_rng(15), rows_sent_to_tiles(monkeypatch, embedding_duplicates)
+    vectors = np.vstack([1 + 0.03 * draw.standard_normal((5000, 24)), draw.standard_normal((20, 24))])
+    rows = [(number, vector, 1) for number, vector in enumerate(vectors.tolist())]
+    found = embedding_components(embeddings_of(spark, rows), Forest(block_size=50)).collect()
+    assert Counter((row.n_links, row.kept) for row in found) == {(4999, True): 1, (4999, False): 4999, (0, True): 20}
+    assert sum(sent) < 20 * len(rows)
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [1.0, float("inf")]]
     rows = [(number, vector, 1) for number, vector in enumerate(unusable * 2, 100)]

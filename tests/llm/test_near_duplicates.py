@@ -9,9 +9,10 @@ import numpy as np
 import pytest
 
 from rookhouse.llm import components as components_module
+from rookhouse.llm import near_duplicates
 from rookhouse.llm.near_duplicates import NearDuplicateSearch, drop_near_duplicates, near_duplicate_classes
 from rookhouse.llm.weighted_minhash import WeightedMinHash, bands_needed
-from tests.llm.builders import documents_of, edited, least_reachable, odd_rows, prose
+from tests.llm.builders import documents_of, edited, least_reachable, odd_rows, prose, rows_sent_to_tiles
 
 
 def brute_force_classes(texts, search):
@@ -62,6 +63,16 @@ def test_classes_are_those_of_all_pairs(spark, texts, search):
     assert 30 < len(set(expected)) < len(texts) - 60
 
 
+def test_a_family_that_is_a_third_of_the_corpus_costs_its_size(spark, monkeypatch):
+    draw, sent = random.Random(16), rows_sent_to_tiles(monkeypatch, near_duplicates)
+    original = prose(draw, 200)
+    corpus = [edited(draw, original, 1) for _ in range(1500)] + [prose(draw, 20) for _ in range(3000)]
+    documents = documents_of(spark, enumerate(map(" ".join, corpus)))
+    found = near_duplicate_classes(documents, NearDuplicateSearch(block_size=30)).collect()
+    assert sorted(row.class_id for row in found) == [0] * 1500 + list(range(1500, 4500))
+    assert sum(sent) < 2 * 1500
+
+
 def test_one_row_of_each_class_stays_with_all_its_columns(spark):
     rows = [*odd_rows(), *[(7, "a third of all rows")] * 2500, (None, "a third of all rows"), (8, "THIS")]
     documents = documents_of(spark, rows)

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
 from rookhouse.functions.times import HOUR, period_number
-from rookhouse.operators.frames import BEFORE, over, project, summarize
+from rookhouse.operators.frames import BEFORE, named, over, project, summarize
 from rookhouse.session import pin
 
 SLICE_SECONDS = HOUR
@@ -18,6 +18,8 @@ SLICE_SECONDS = HOUR
 _SLICES_PER_E_FOLD = 64
 _SMALL_SLICE_ROWS = 2000
 _RANGES_PER_TASK = 4
+# A sketch of this size notices every slice with over a thousandth of the rows.
+_TRACKED_SLICES = 4096
 
 
 def time_slice(rows: DataFrame, column: str, seconds: int = SLICE_SECONDS) -> str:
@@ -34,11 +36,12 @@ def magnitude_slice(number: str) -> str:
 
 
 def _balance(rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_by: str) -> tuple[DataFrame, bool]:
-    sliced = pin(project(rows, "*", _slice=slice_by))
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sizes = summarize(sliced, [*keys, "_slice"], size="count(*)")
-    largest, in_all = project(sizes, "coalesce(max(size), 0)", "coalesce(sum(size), 0)").first()
-    if largest <= max(_SMALL_SLICE_ROWS, 2 * in_all / tasks):
+    sizes = Observation()
+    largest = f"get(approx_top_k(xxhash64({', '.join(keys)}, _slice), 1, {_TRACKED_SLICES}), 0).count"
+    measures = named({"largest": f"coalesce({largest}, 0)", "in_all": "count(*)"})
+    sliced = pin(project(rows, "*", _slice=slice_by).observe(sizes, *map(F.expr, measures)))
+    tasks, measured = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), sizes.get
+    if measured["largest"] <= max(_SMALL_SLICE_ROWS, 2 * measured["in_all"] / tasks):
         return sliced, False
     ranges = sliced.drop("_slice").repartitionByRange(_RANGES_PER_TASK * tasks, *keys, *order)
     return pin(project(ranges, "*", _slice="spark_partition_id()")), True

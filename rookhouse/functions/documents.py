@@ -38,7 +38,8 @@ def last_per_key(members: str, key_type: str = "STRING") -> str:
     keys = f"try_cast(map_keys(members) AS ARRAY<{key_type}>)"
     comes_again = f"array_contains(slice({keys}, place + 2, size(members)), try_cast(member.key AS {key_type}))"
     lasts = f"map_from_entries(filter(map_entries(members), (member, place) -> {comes_again} IS NOT TRUE))"
-    return f"transform(array({members}), members -> IF(size(array_distinct({keys})) < size(members), {lasts}, members))[0]"
+    has_repeats = f"size(array_distinct({keys})) < size(members)"
+    return f"transform(array({members}), members -> IF({has_repeats}, {lasts}, members))[0]"
 
 
 def json_path(variant: str, path: str, type_name: str = "STRING") -> str:

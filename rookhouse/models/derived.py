@@ -38,7 +38,8 @@ def as_parsed(typed_games: DataFrame, moves: WantedMoves = "none", fields: Colle
     """The written games model in the shape that ``parse_games`` gives."""
     rounds = {"none": {}, "daily": {"moves": conditional(IS_DAILY, "moves")}, "all": {"moves": "moves"}}[moves]
     instants = {"end_time_utc": utc_instant("end_dt"), "ingested_at_utc": utc_instant("ingested_dt")}
-    return project(typed_games.drop(*ALL_FIELDS - TIMING_FIELDS.union(fields)), "* EXCEPT (moves)", **instants, **rounds)
+    unwanted = ALL_FIELDS - TIMING_FIELDS.union(fields)
+    return project(typed_games.drop(*unwanted), "* EXCEPT (moves)", **instants, **rounds)
 
 
 def read_games(inputs: Inputs, moves: WantedMoves = "none", fields: Collection[str] = CORE_FIELDS) -> DataFrame:

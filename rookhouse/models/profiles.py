@@ -13,7 +13,7 @@ from rookhouse.functions.times import seconds_between, utc_timestamp
 from rookhouse.operators.documents import Field, FieldMapping, typed_projection
 from rookhouse.operators.extremes import flag_latest, pick_row
 from rookhouse.operators.frames import filter_valid, project, select_except, summarize
-from rookhouse.operators.joins import asof_backward, asof_instants, lookup
+from rookhouse.operators.joins import asof_backward, asof_instants
 from rookhouse.operators.ordered import running_totals
 from rookhouse.operators.runs import collapse_runs
 from rookhouse.operators.slices import time_slice

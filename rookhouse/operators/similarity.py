@@ -45,7 +45,8 @@ def _band_signatures(items: DataFrame, threshold: float) -> DataFrame:
     Minima are taken over arrays, so only sets are repeated per band and not items. A large set comes in parts.
     """
     bands = math.ceil(math.log(_MISS_RATE) / math.log1p(-(threshold**_HASHES_PER_BAND)))
-    tokens = project(items, "owner", "size", token="xxhash64(item)", part=f"pmod(token, ceil(size / {_ITEMS_PER_PART}))")
+    part = f"pmod(token, ceil(size / {_ITEMS_PER_PART}))"
+    tokens = project(items, "owner", "size", token="xxhash64(item)", part=part)
     parts = summarize(tokens, ["owner", "size", "part"], tokens="collect_list(token)")
     banded = project(parts, "*", band=f"explode(sequence(1, {bands}))")
     hashes = (f"transform(tokens, token -> xxhash64(token, band, {row}))" for row in range(_HASHES_PER_BAND))

@@ -238,7 +238,7 @@ class Table:
             count = min(max(self._spark.sparkContext.defaultParallelism, _PARTITIONS[0]), _PARTITIONS[-1])
             partition = self._spread_by and f"pmod(xxhash64({self._spread_by}), {count})"
             base = base._replace(schema=rows.schema.toNullable().toDDL(), partition=partition)
-        elif dict(rows.dtypes) != {field.name: field.dataType.simpleString() for field in StructType.fromDDL(base.schema)}:
+        elif dict(rows.dtypes) != dict(no_rows(self._spark, base.schema).dtypes):
             raise ConstraintError(f"{self._folder.location} has the columns {base.schema}, not {rows.dtypes}.")
         dated = project(rows, "*", _written=f"{base.number + 1}L")
         added = base._replace(parts=self._write(base, dated, rebalance=is_first and bool(base.partition)))

@@ -29,13 +29,13 @@ from rookhouse.streaming.sinks import start_stream
 _SIGN = [*GAME_KEY, "start_dt", "end_dt", "games"]
 
 
-def _around(rows: DataFrame, instant: str, others: DataFrame, other_instant: str, seconds: int) -> DataFrame:
-    """The rows within some seconds of the others' range of time, as a filter by which files are skipped."""
+def _around(instant: str, others: DataFrame, other_instant: str, seconds: int) -> str:
+    """Whether an instant is within some seconds of the others' range of time: a filter by which files are skipped."""
     first, last = project(others, f"unix_micros(min({other_instant}))", f"unix_micros(max({other_instant}))").first()
     if first is None:
-        return rows.where("false")
+        return "false"
     margin = seconds * 1_000_000
-    return rows.where(f"{instant} BETWEEN timestamp_micros({first - margin}) AND timestamp_micros({last + margin})")
+    return f"{instant} BETWEEN timestamp_micros({first - margin}) AND timestamp_micros({last + margin})"
 
 
 def _rounds(step: Follower, store: Store) -> None:
@@ -62,7 +62,8 @@ def _poll_health(step: Follower, store: Store) -> None:
     health = polls.poll_health(new_polls)
     if not step.starts_over:
         periods = stage(project(health, *step.target.key))
-        logs = {log: _around(step.sources[log].read(), "ingested_at_utc", periods, "period_start", HOUR) for log in LOGS}
+        is_near = _around("ingested_at_utc", periods, "period_start", HOUR)
+        logs = {log: step.sources[log].read().where(is_near) for log in LOGS}
         health = polls.poll_health(logs).join(periods, periods.columns)
     step.write(health)
 
@@ -72,9 +73,9 @@ def _confirmations(step: Follower, store: Store) -> None:
     columns, seconds = [*GAME_KEY, "end_time_utc"], polls.CONFIRMATION_SECONDS
     games, log = project(step.new_rows("games"), *columns), step.new_rows("player")
     if not step.starts_over:
-        recent = _around(step.sources["games"].read(), "end_time_utc", log, "ingested_at_utc", seconds)
+        recent = step.sources["games"].read().where(_around("end_time_utc", log, "ingested_at_utc", seconds))
         games = stage(union_distinct([games, project(polls.game_confirmations(recent, log), *columns)]))
-        log = _around(step.sources["player"].read(), "ingested_at_utc", games, "end_time_utc", seconds)
+        log = step.sources["player"].read().where(_around("ingested_at_utc", games, "end_time_utc", seconds))
     matches = pick_row(polls.game_confirmations(games, log), [*GAME_KEY, "polled_at"], ["seen_after_game DESC"])
     step.write(matches, project(games, *GAME_KEY))
 

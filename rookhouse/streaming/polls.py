@@ -2,20 +2,30 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rookhouse.functions.times import MINUTE, shift_instant, utc_timestamp
-from rookhouse.models.logs import distinct_polls
 from rookhouse.models.profiles import POLL_KEY, parse_profiles
-from rookhouse.operators.frames import filter_valid, project, summarize
+from rookhouse.operators.frames import filter_valid, project, summarize, union_selected
 
 CONFIRMATION_SECONDS = 10 * MINUTE
 """How long after a game's end a poll still says something about that game."""
 
 
+def _once_each(rows: DataFrame) -> DataFrame:
+    """The distinct rows. A stream would send all copies of a row to one task, so each task thins its own first."""
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return (rows.mapInArrow(thin, rows.schema.toNullable()) if rows.isStreaming else rows).distinct()
+
+
 def player_state(raw_player: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
     """Per player, the newest poll and the newest profile, which a later failed poll doesn't erase.
 
@@ -42,7 +52,7 @@ def player_state(raw_player: DataFrame, earlier: DataFrame | None = None) -> Dat
 def reported_logins(raw_player: DataFrame) -> DataFrame:
     """Each last-online time that a player's profile has ever shown, once."""
     polls = parse_profiles(raw_player, ["reported_online_dt"])
-    return filter_valid(project(polls, "username", login_dt="reported_online_dt"), ["login_dt"]).distinct()
+    return _once_each(filter_valid(project(polls, "username", login_dt="reported_online_dt"), ["login_dt"]))
 
 
 def poll_health(logs: Mapping[str, DataFrame]) -> DataFrame:
@@ -50,7 +60,8 @@ def poll_health(logs: Mapping[str, DataFrame]) -> DataFrame:
 
     A repeated row counts once, and different answers at one instant count each.
     """
-    polls = distinct_polls(logs, "payload IS NULL AS failed", "xxhash64(payload, error) AS answer")
+    columns = [*POLL_KEY, "payload IS NULL AS failed", "xxhash64(payload, error) AS answer"]
+    polls = _once_each(union_selected(logs, columns, "log_name"))
     periods = polls.withColumn("period_start", F.window("ingested_at_utc", "1 hour", "15 minutes").start)
     return summarize(
         periods,
@@ -74,7 +85,7 @@ def game_confirmations(raw_games: DataFrame, raw_player: DataFrame) -> DataFrame
     games = project(raw_games, "username", "game_url", "end_time_utc", cell=cell("end_time_utc"))
     answered = parse_profiles(raw_player.where("payload IS NOT NULL"), ["reported_online_dt"])
     polls = project(
-        project(answered, *POLL_KEY, "reported_online_dt").distinct(),
+        _once_each(project(answered, *POLL_KEY, "reported_online_dt")),
         "*",
         cell=f"explode(array({cell('ingested_at_utc')} - 1, {cell('ingested_at_utc')}))",
     )

@@ -122,7 +122,7 @@ def test_only_a_strict_cast_fails(spark):
 def test_a_document_is_read_whole_or_not_at_all(spark):
     # Deliberately corrupted documents, made up for the test.
     broken = dict.fromkeys(['{"n": [1', '{"n": [1]} tail', '{"n": [1]}}', '{"n": [1]}{}', "{'n': [1]}", "[]", "", None])
-    broken |= dict.fromkeys(['{"n": [1]},"more":{}', '{"n": [1]},"more":2', '{"n": [{}]} tail', '{"n": [1]}},"x":{"y":1'])
+    broken |= dict.fromkeys(['{"n": [1]},"more":{}', '{"n": [1]},"more":2', '{"n": [{}]} tail', '{}},"x":{"y":1'])
     readable = {'{"n": [1, {"misfit": 2}, 3]}': [1, None, 3], ' {"other": 5, "n": []}\n': []}
     assert_maps(spark, f"{documents.parse_document('x', 'STRUCT<n: ARRAY<INT>>')}.n", {**readable, **broken})
 

@@ -69,7 +69,7 @@ def test_a_daily_game_is_timed_backwards(spark):
 
 def test_huge_clocks_and_time_controls_are_null_only_where_their_type_overflows(spark):
     def timed(control, *clocks, time_class="daily"):
-        document = {**DAILY, "time_class": time_class, "time_control": control, "parsed_pgn": {"moves": rounds(*clocks)}}
+        document = game("g", at("12:00:00"), moves=rounds(*clocks), time_class=time_class, time_control=control)
         table = moves.timed_rounds(parsed(spark, stored("ann", document | {"start_time": 1})))
         return rows_of(table, "white_move_duration_seconds", "white_remaining_seconds", "round_start_dt IS NOT NULL")
 

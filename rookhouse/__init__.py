@@ -7,4 +7,4 @@ profiles and online sessions (``models``), checked (``quality``) and analysed (`
 function from DataFrames to a DataFrame.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

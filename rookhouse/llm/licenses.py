@@ -25,6 +25,7 @@ MAX_CATALOGUE_CHARACTERS = 200_000
 
 _PIECE = 4
 _WINDOW = 2 * _PIECE
+_AFFORDABLE_HASHES = 128
 
 
 def _with_shingles(rows: DataFrame, *kept: str, only: str = "true") -> DataFrame:
@@ -35,10 +36,18 @@ def _with_shingles(rows: DataFrame, *kept: str, only: str = "true") -> DataFrame
     return project(split, *kept, shingles=f"explode(array(filter({shingles}, shingle -> {only})))")
 
 
-def _band_keys(window: str, bands: int) -> str:
-    """One key per band. A band is a single MinHash, as a match may be a single shingle of its window."""
-    minimum = f"array_min(transform({window}, shingle -> xxhash64(shingle, band)))"
-    return f"transform(sequence(1, {bands}), band -> {minimum})"
+def band_settings(similarity: float, miss_probability: float) -> tuple[int, int]:
+    """The bands, and the most rows per band that are affordable, with which that similarity is so rarely missed.
+
+    A catalogue with a notice of a single shingle gets one row; one of longer notices gets sharper bands.
+    """
+    choices = [(bands_needed(similarity, rows, miss_probability), rows) for rows in (4, 3, 2, 1)]
+    return next((choice for choice in choices if math.prod(choice) <= _AFFORDABLE_HASHES), choices[-1])
+
+
+def _band_keys(window: str, bands: int, rows: int) -> str:
+    minima = (f"array_min(transform({window}, shingle -> xxhash64(shingle, band, {row})))" for row in range(rows))
+    return f"transform(sequence(1, {bands}), band -> xxhash64({', '.join(minima)}))"
 
 
 def least_window_similarity(template_shingles: int, containment: float) -> float:
@@ -78,7 +87,7 @@ def scan_licenses(
     if not all(catalogue):
         raise ValueError(f"A notice needs at least {SHINGLE_WORDS} words.")
     similarity = min(least_window_similarity(len(shingles), containment) for shingles in catalogue)
-    keys = _band_keys("window", bands_needed(similarity, 1, miss_probability))
+    keys = _band_keys("window", *band_settings(similarity, miss_probability))
     starts = f"sequence(1, greatest(size(shingles), 1), {_PIECE})"
     pieces = project(templates, "template", window=f"explode(transform({starts}, at -> slice(shingles, at, {_PIECE})))")
     index = project(pieces, "template", key=f"explode({keys})")
@@ -99,11 +108,11 @@ def scan_licenses(
     verified = project(candidates.join(F.broadcast(templates), "template", "left"), "*", share=share)
     match = f"IF(template IS NOT NULL AND share >= {containment}D, struct(-share AS rank, license, family), NULL)"
     matched = summarize(verified, document, matches=f"array_sort(collect_set({match}))")
-    unbeaten = "filter(matches, one -> NOT exists(matches, other -> other.family = one.family AND other.rank < one.rank))"
+    is_beaten = "exists(matches, other -> other.family = one.family AND other.rank < one.rank)"
     return project(
         matched,
         "doc_id",
-        licenses=f"array_distinct({unbeaten}.license)",
+        licenses=f"array_distinct(filter(matches, one -> NOT {is_beaten}).license)",
         license="get(matches, 0).license",
         containment="coalesce(-get(matches, 0).rank, 0)",
     )

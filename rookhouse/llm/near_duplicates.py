@@ -34,7 +34,9 @@ from rookhouse.session import stage
 
 _ROUNDING = 1e-12
 _FEATURES_PER_PLACE = 512
-_SKETCH = pa.struct({"bands": pa.list_(pa.int64()), "size": pa.int64(), "features": pa.binary(), "weights": pa.binary()})
+_SKETCH = pa.struct(
+    {"bands": pa.list_(pa.int64()), "size": pa.int64(), "features": pa.binary(), "weights": pa.binary()}
+)
 _PROFILES = (
     "node BIGINT, doc_id BIGINT, row_hash BIGINT, rarity DOUBLE, digest BINARY,"
     " bands ARRAY<BIGINT>, size BIGINT, features BINARY, weights BINARY"

@@ -90,9 +90,8 @@ def _with_response_ids(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
         payload="CAST(coalesce(html, '') AS BINARY)",
     )
     keyed = project(rows, "*", content="unhex(sha2(payload, 256))")
-    groups = summarize(
-        keyed.where(f"length(payload) >= {min_revisit_bytes}"), ["content"], response_id="max(page_id)", pages="count(*)"
-    )
+    eligible = keyed.where(f"length(payload) >= {min_revisit_bytes}")
+    groups = summarize(eligible, ["content"], response_id="max(page_id)", pages="count(*)")
     repeated, measured = write_step(groups.where("pages > 1").drop("pages"), payloads="count(*)")
     return keyed.join(broadcast_if_few(repeated, measured["payloads"]), "content", "left").drop("content")
 
@@ -158,7 +157,7 @@ def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lasts = np.where(starts[following] == successors, following, np.arange(len(starts)))
         while ((jumped := lasts[lasts]) != lasts).any():
             lasts = jumped
-        yield pa.record_batch({"path": pa.repeat(span["path"], len(starts)), "start": starts, "exit": successors[lasts]})
+        yield pa.record_batch({"path": [span["path"]] * len(starts), "start": starts, "exit": successors[lasts]})
 
 
 def _reachable(candidates: DataFrame, most_ranges: int) -> DataFrame:

@@ -1,6 +1,7 @@
-"""Improved consistent weighted sampling, after Ioffe, "Improved Consistent Sampling, Weighted Minhash and L1 Sketching".
+"""Weighted MinHash by improved consistent weighted sampling.
 
 Two vectors draw the same sample with a probability equal to their weighted Jaccard similarity.
+See Ioffe, "Improved Consistent Sampling, Weighted Minhash and L1 Sketching".
 """
 
 from __future__ import annotations

@@ -23,7 +23,7 @@ ODD_TEXTS = [
 ]
 
 # Names that the operators give to their results and to their working columns.
-CLASHING = ["score", "size", "node", "ids", "kept", "copies", "key", "content", "rule", "digest", "_key", "_ORDER", "a.b"]
+CLASHING = "score size node ids kept copies key content rule digest host path row_hash x _key _ORDER a.b".split()
 
 
 def with_clashing_columns(rows: DataFrame) -> DataFrame:

@@ -15,9 +15,10 @@ from rookhouse.llm.inputs import BPE_FILE, tokenizer_file
 from tests.llm.builders import documents_of, odd_rows, physical_plan
 
 FRAGMENTS = [
-    *("<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "<|end", "'s", "'LL", "'", "don't", "aaaa", "a", "ha", "!!!"),
+    *("<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "<|end", "'s", "'LL", "'"),
+    *("don't", "aaaa", "a", "ha", "!!!", "</w>", "the", "The"),
     *(" ", " ", "  ", "\n", "\t", "\u00a0", "\u2003", "\u3000", "\u1680", "\x85", "\x1f", "\u200b", "\u0301", "\u0338"),
-    *("Σ", "İ", "ß", "é", "2024", "²", "東", "😀", "각", "\u1100\u1161", "</w>", "the", "The", "…", "\U0001e4d0"),
+    *("Σ", "İ", "ß", "é", "2024", "²", "東", "😀", "각", "\u1100\u1161", "…", "\U0001e4d0"),
 ]
 
 

@@ -49,7 +49,7 @@ def test_odd_vectors(spark):
     loners = [(vec_id, 0, vec_id, True) for vec_id, _, _ in rows]
     rows += [(1, [1.0, 2.0], 1), (1, [1.0, 2.0], 1), (2, [1e300, 2e300], 1), (None, [1e-300, 2e-300], 1)]
     rows += [(3, [1.0], 1), (4, [1.0], 1)]
-    linked = [(1, 3, 1, True), (1, 3, 1, True), (2, 3, 1, False), (None, 3, 1, False), (3, 1, 3, True), (4, 1, 3, False)]
+    linked = [(1, 3, 1, True)] * 2 + [(2, 3, 1, False), (None, 3, 1, False), (3, 1, 3, True), (4, 1, 3, False)]
     assert Counter(map(tuple, embedding_components(embeddings_of(spark, rows)).collect())) == Counter(loners + linked)
 
 

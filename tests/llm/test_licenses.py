@@ -6,7 +6,7 @@ import pytest
 import regex
 
 from rookhouse.llm.license_notices import NOTICES, Notice
-from rookhouse.llm.licenses import scan_licenses
+from rookhouse.llm.licenses import band_settings, least_window_similarity, scan_licenses
 from tests.llm.builders import documents_of, edited, odd_rows, physical_plan, prose
 
 
@@ -35,6 +35,18 @@ def test_every_contained_notice_is_found_and_nothing_else(spark):
     assert {row.doc_id: row[1:] for row in found} == dict(enumerate(map(brute_force, texts)))
 
 
+def test_long_notices_get_sharper_bands_and_are_found_despite_edits(spark):
+    draw = random.Random(17)
+    wordings = [prose(draw, 202) for _ in range(40)]
+    bands, rows = band_settings(similarity := least_window_similarity(200, 0.8), 1e-4)
+    assert rows > 1 and (1 - similarity**rows) ** bands <= 1e-4
+
+    notices = [Notice(str(number), str(number), " ".join(words)) for number, words in enumerate(wordings)]
+    texts = [" ".join(prose(draw, 100) + edited(draw, words, edits)) for edits in (13, 60) for words in wordings]
+    found = sorted(scan_licenses(documents_of(spark, enumerate(texts)), notices).collect())
+    assert [row.license for row in found] == [notice.license for notice in notices] + [None] * 40
+
+
 def test_similar_licenses_are_told_apart(spark):
     cases = {
         "Licensed under CC BY-NC 4.0.": ["CC-BY-NC-4.0"],

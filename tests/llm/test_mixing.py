@@ -10,7 +10,8 @@ from tests.llm.builders import documents_of
 
 
 def targets_of(spark, **targets):
-    return spark.createDataFrame([(name, float(words)) for name, words in targets.items()], "group STRING, target DOUBLE")
+    rows = [(name, float(words)) for name, words in targets.items()]
+    return spark.createDataFrame(rows, "group STRING, target DOUBLE")
 
 
 def test_weights_repeat_in_code_point_order_with_null_last(spark):
@@ -59,7 +60,8 @@ def test_a_target_beyond_the_cap_is_an_error(spark):
 
 
 def test_the_mixed_corpus_repeats_rows_with_all_their_columns(spark):
-    rows = [(1, "same row", "a")] * 1500 + [(1, "same row", "b"), (None, "x\u00a0y\x0bz", None), (3, None, "a"), (4, "", "c")]
+    rows = [(1, "same row", "a")] * 1500 + [(1, "same row", "b")]
+    rows += [(None, "x\u00a0y\x0bz", None), (3, None, "a"), (4, "", "c")]
     documents = documents_of(spark, rows, ", source STRING")
     targets = spark.createDataFrame([("a", 4500.0), ("b", 0.0), ("c", 0.0), (None, 4.0)], "group STRING, target DOUBLE")
     mix = Mix(documents)

@@ -38,8 +38,8 @@ def model(training):
 
 def test_held_out_documents_of_both_classes_are_recognised(spark, data_root):
     data_dir = str(data_root / "sf0.1")
-    scored = jobs.quality_scores(spark, data_dir).where("held_out").join(read_table(spark, data_dir, "labels"), "doc_id")
-    passed = dict(scored.groupBy("quality").avg("predicted").collect())
+    scored = jobs.quality_scores(spark, data_dir).join(read_table(spark, data_dir, "labels"), "doc_id")
+    passed = dict(scored.where("held_out").groupBy("quality").avg("predicted").collect())
     assert passed[1] > 0.99
     assert passed[0] < 0.05
 

@@ -53,7 +53,11 @@ def test_many_rules_against_trying_each(spark):
     urls = [address(4) for _ in range(2000)]
 
     def expected(host, path):
-        fitting = [(len(h + p), len(h), v, h + p) for h, p, v in rules if f".{host}".endswith(f".{h}") and path.startswith(p)]
+        fitting = [
+            (len(domain + prefix), len(domain), verdict, domain + prefix)
+            for domain, prefix, verdict in rules
+            if f".{host}".endswith(f".{domain}") and path.startswith(prefix)
+        ]
         return max(fitting)[:1:-1] if fitting else (None, "block")
 
     rows = [(number, f"http://{host}{path}") for number, (host, path) in enumerate(urls)]

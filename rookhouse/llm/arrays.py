@@ -13,6 +13,8 @@ import pyarrow.compute as pc
 
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 """2**64 over the golden ratio: an odd multiplier whose multiples spread evenly."""
+ROW_BYTES = 256
+"""What a row counts for in a slab besides its text, so that a slab of short rows is bounded too."""
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
@@ -78,14 +80,18 @@ def flat_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def slabs(batches: Iterable[pa.RecordBatch], max_bytes: int, *columns: str) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that the named columns hold at most ``max_bytes``, or one longer row, which stays whole.
+    """Regroup batches so that the named columns hold at most ``max_bytes``, or one longer row, which stays whole.
 
-    Spark sizes batches by their rows, so it is this that bounds a task's memory.
+    Spark sizes batches mostly by their rows, so it is this that bounds a task's memory.
     """
-    for batch in batches:
-        sizes = sum(pc.binary_length(batch[name]).fill_null(0).to_numpy().astype(np.int64) + 1 for name in columns)
-        for first, end in portions(offsets_of(sizes), max_bytes):
-            yield batch.slice(first, end - first)
+    rest = None
+    for batch in filter(len, batches):
+        batch = batch if rest is None else pa.concat_batches([rest, batch])
+        sizes = sum(pc.binary_length(batch[name]).fill_null(0).to_numpy().astype(np.int64) for name in columns)
+        *full, rest = (batch[first:end] for first, end in portions(offsets_of(sizes + ROW_BYTES), max_bytes))
+        yield from full
+    if rest is not None:
+        yield rest
 
 
 def sorted_groups(batches: Iterable[pa.RecordBatch], *keys: str) -> Iterator[pa.RecordBatch]:

@@ -41,9 +41,11 @@ from rookhouse.operators.frames import project
 ID_TYPE = np.dtype("<u4")
 
 _INDEXED_BYTES = 16 << 20
-_DECODED_BYTES = 2 << 20
-_CHUNKS_AT_ONCE = 1 << 17
+_BYTES_AT_ONCE = 1 << 20
+_CHUNKS_AT_ONCE = 1 << 16
 _NONE = -1
+# A special token is handled as a word of one letter, from this code point on.
+_FIRST_SPECIAL = 0x200
 
 # Byte-level vocabularies spell a visible Latin-1 byte as itself, and the others as U+0100 onwards.
 _VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -60,7 +62,7 @@ class BpeVocabulary:
 
     normalizer: Normalizer | None
     splitter: PreTokenizer
-    special_ids: dict[str, int]
+    special_tokens: list[str]
     letter_ids: np.ndarray
     """By code point: a letter's id inside a word (row 0) and at its end (row 1)."""
     merges: np.ndarray
@@ -87,7 +89,8 @@ class BpeVocabulary:
         if (made_at[merges[:, :2]].max(axis=1) >= np.arange(len(merges))).any():
             raise ValueError("Every merge must come after those that make its parts.")
 
-        letter_ids = np.zeros((2, max(_BYTE_OF_LETTER) + 1), np.int32)
+        letter_ids = np.zeros((2, _FIRST_SPECIAL + len(special_ids)), np.int32)
+        letter_ids[:, _FIRST_SPECIAL:] = list(special_ids.values())
         for letter in _BYTE_OF_LETTER:
             letter_ids[:, letter] = ids[chr(letter)], ids[chr(letter) + suffix]
 
@@ -97,7 +100,8 @@ class BpeVocabulary:
 
         spellings = pa.array([spell(tokens.get(number, "")) for number in range(len(made_at))], pa.binary())
         separator = b"" if settings["decoder"] else b" "
-        return cls(tokenizer.normalizer, tokenizer.pre_tokenizer, special_ids, letter_ids, merges, spellings, separator)
+        steps = tokenizer.normalizer, tokenizer.pre_tokenizer
+        return cls(*steps, list(special_ids), letter_ids, merges, spellings, separator)
 
 
 def _require_supported(settings: dict) -> None:
@@ -134,7 +138,7 @@ class _PairIndex:
         self._next = np.arange(1, len(tokens) + 1, dtype=np.int32)
         self._previous = self._next - 2
         self._next[offsets[1:] - 1] = self._previous[offsets[:-1]] = _NONE
-        self._positions: dict[int, list[np.ndarray]] = {}
+        self._positions: dict[int, bytearray] = {}
         self._active: list[int] = []
         for first in range(0, len(tokens), _CHUNKS_AT_ONCE):
             self._file(np.arange(first, min(first + _CHUNKS_AT_ONCE, len(tokens)), dtype=np.int32))
@@ -154,17 +158,17 @@ class _PairIndex:
         known = self._keys[slots] == keys
         ranks, lefts = self._ranks[slots[known]], lefts[known]
         order = np.argsort(ranks)
-        ranks, lefts = ranks[order], lefts[order]
+        ranks, positions = ranks[order], lefts[order].data
         edges = run_offsets(ranks).tolist()
         for rank, first, end in zip(ranks[edges[:-1]].tolist(), edges, edges[1:]):
             if rank not in self._positions:
-                self._positions[rank] = []
+                self._positions[rank] = bytearray()
                 heapq.heappush(self._active, rank)
-            self._positions[rank].append(lefts[first:end])
+            self._positions[rank] += positions[first:end]
 
     def _merge(self, rank: int) -> None:
         left, right, merged = self._merges[rank].tolist()
-        listed = np.concatenate(self._positions.pop(rank))
+        listed = np.frombuffer(self._positions.pop(rank), np.int32)
         # Entries that an earlier merge has overtaken are weeded out here, and not at the time.
         partners = self._next[listed]
         lefts = listed[(self._tokens[listed] == left) & (partners != _NONE) & (self._tokens[partners] == right)]
@@ -179,7 +183,8 @@ class _PairIndex:
         self._next[lefts] = after
         self._previous[after[after != _NONE]] = lefts[after != _NONE]
         before = self._previous[lefts]
-        self._file(np.union1d(before[before != _NONE], lefts))
+        affected = np.sort(np.concatenate([before[before != _NONE], lefts]))
+        self._file(affected[run_offsets(affected)[:-1]])
 
     def _without_overlaps(self, lefts: np.ndarray) -> np.ndarray:
         """In a run of one token, every second pair from the left merges."""
@@ -188,36 +193,31 @@ class _PairIndex:
         return lefts[(places - np.maximum.accumulate(np.where(continues, 0, places))) % 2 == 0]
 
 
-def _chunks(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """Cut texts before each space that leads into a word, where every splitter cuts too."""
+def _chunks(texts: pa.Array) -> tuple[pa.BinaryArray, np.ndarray]:
+    """Cut texts before each space that leads into a word, where every splitter cuts too, and count their chunks."""
     data, offsets = flat_bytes(texts)
     is_cut = np.append(data == 0x20, False)
     is_cut[:-2] &= ~_MAY_OPEN_SPACE[data[1:]]
     is_cut[offsets[1:] - 1] = False
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
-    return binary_array(data, cuts).dictionary_encode(), np.searchsorted(cuts, offsets)
+    return binary_array(data, cuts), np.diff(np.searchsorted(cuts, offsets))
 
 
-def _words(vocabulary: BpeVocabulary, chunks: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
-    """The chunks' distinct words, and each chunk as a list of numbers: special tokens first, then those words."""
-    specials = {token: number for number, token in enumerate(vocabulary.special_ids)}
+def _words(vocabulary: BpeVocabulary, chunks: pa.Array) -> pa.ListArray:
+    """Each chunk's words, normalised and spelt in the vocabulary's letters."""
+    specials = {token: chr(number) for number, token in enumerate(vocabulary.special_tokens, _FIRST_SPECIAL)}
     alternatives = "|".join(map(re.escape, sorted(specials, key=len, reverse=True))) or "(?!)"
     around_specials = re.compile(f"({alternatives})").split
     normalize = vocabulary.normalizer.normalize_str if vocabulary.normalizer is not None else str
     split = vocabulary.splitter.pre_tokenize_str
 
-    words: dict[str, int] = {}
-    numbers, offsets = [], [0]
+    words, offsets = [], [0]
     for chunk in chunks.to_pylist():
         for part in around_specials(chunk.decode(errors="replace")):
-            if part in specials:
-                numbers.append(specials[part])
-                continue
-            for word, _ in split(normalize(part)):
-                numbers.append(words.setdefault(word, len(specials) + len(words)))
-        offsets.append(len(numbers))
-    return list(words), np.array(numbers, np.int32), np.array(offsets)
+            words += [specials[part]] if part in specials else [word for word, _ in split(normalize(part))]
+        offsets.append(len(words))
+    return list_array(pa.array(words, pa.string()), np.array(offsets))
 
 
 def _spell_out(
@@ -229,22 +229,28 @@ def _spell_out(
     return ids[ranges(starts, lengths)], offsets_of(lengths)[part_offsets]
 
 
-def _encode_chunks(vocabulary: BpeVocabulary, chunks: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    words, numbers, number_offsets = _words(vocabulary, chunks)
-    letters = np.frombuffer("".join(words).encode("utf-16-le"), "<u2")
-    offsets = offsets_of(np.fromiter(map(len, words), np.int64))
-    tokens = vocabulary.letter_ids[0, letters]
-    tokens[offsets[1:] - 1] = vocabulary.letter_ids[1, letters[offsets[1:] - 1]]
+def _letters(vocabulary: BpeVocabulary, words: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of each word's letters, and their offsets."""
+    letters = np.frombuffer(flat_bytes(words)[0].tobytes().decode().encode("utf-32-le"), "<u4")
+    offsets = offsets_of(pc.utf8_length(words).to_numpy())
+    tokens = vocabulary.letter_ids[0][letters]
+    tokens[offsets[1:] - 1] = vocabulary.letter_ids[1][letters[offsets[1:] - 1]]
+    return tokens, offsets
+
 
-    specials = np.fromiter(vocabulary.special_ids.values(), np.int32)
-    all_offsets = np.concatenate([np.arange(len(specials)), offsets + len(specials)])
-    ids, id_offsets = _PairIndex(vocabulary.merges, np.concatenate([specials, tokens]), all_offsets).merge_all()
-    return _spell_out(ids.astype(ID_TYPE), id_offsets, numbers, number_offsets)
+def _encode_chunks(vocabulary: BpeVocabulary, chunks: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    firsts = range(0, len(chunks) + 1, _CHUNKS_AT_ONCE)
+    word_lists = pa.concat_arrays([_words(vocabulary, chunks[first : first + _CHUNKS_AT_ONCE]) for first in firsts])
+    words = word_lists.flatten().dictionary_encode()
+    ids, id_offsets = _PairIndex(vocabulary.merges, *_letters(vocabulary, words.dictionary)).merge_all()
+    return _spell_out(ids.astype(ID_TYPE), id_offsets, words.indices.to_numpy(), word_lists.offsets.to_numpy())
 
 
 def _encode_slab(vocabulary: BpeVocabulary, slab: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    chunks, chunk_offsets = _chunks(slab["text"])
+    chunks, counts = zip(*(_chunks(part["text"]) for part in slabs([slab], _BYTES_AT_ONCE, "text")))
+    chunks = pa.chunked_array(chunks).dictionary_encode().combine_chunks()
     chunk_ids, numbers = _encode_chunks(vocabulary, chunks.dictionary), chunks.indices.to_numpy()
+    chunk_offsets = offsets_of(np.concatenate(counts))
     for first, end in portions(chunk_offsets, _CHUNKS_AT_ONCE):
         bounds = chunk_offsets[first : end + 1]
         ids, offsets = _spell_out(*chunk_ids, numbers[bounds[0] : bounds[-1]], bounds - bounds[0])
@@ -287,7 +293,7 @@ def decode_documents(encoded: DataFrame, vocabulary: BpeVocabulary) -> DataFrame
     """
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for slab in slabs(batches, _DECODED_BYTES, "ids"):
+        for slab in slabs(batches, _BYTES_AT_ONCE, "ids"):
             yield pa.record_batch({"doc_id": slab["doc_id"], "decoded": _decode(vocabulary, slab["ids"])})
 
     return project(encoded, "ids", doc_id="CAST(doc_id AS BIGINT)").mapInArrow(decode, "doc_id BIGINT, decoded STRING")

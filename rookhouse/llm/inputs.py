@@ -9,9 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 BPE_FILE = "word_bpe_49k.json"
 PIECES_FILE = "piece_bpe_32k.model"
 
+RECOMMENDED_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+"""A batch of documents is copied several times outside the heap on its way to Python, so it is kept small."""
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """All rows and columns of the Parquet file or folder ``<name>.parquet``."""
+    """All rows and columns of the Parquet file or folder ``<name>.parquet``.
+
+    This is where a job begins, so the session gets those recommended settings that it doesn't state itself.
+    """
+    for setting, value in RECOMMENDED_SETTINGS.items():
+        spark.conf.set(setting, spark.conf.get(setting, value))
     return spark.read.parquet(f"{str(data_dir).rstrip('/')}/{name}.parquet")
 
 

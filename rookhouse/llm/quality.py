@@ -99,8 +99,12 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
     return powers / powers.sum(axis=-1, keepdims=True)
 
 
+def _shares(counts: np.ndarray) -> np.ndarray:
+    return np.divide(counts, counts.sum(), dtype=np.float32)
+
+
 def _examples(batches: Iterator[pa.RecordBatch], settings: QualitySettings) -> Iterator[_Example]:
-    """Each sampled document's distinct table rows, their shares of its n-grams, and its label."""
+    """Each sampled document's distinct table rows, how many of its n-grams each has, and its label."""
     room = settings.max_example_bytes
     for slab in slabs(batches, _SLAB_BYTES, "text"):
         if room <= 0:
@@ -109,7 +113,7 @@ def _examples(batches: Iterator[pa.RecordBatch], settings: QualitySettings) -> I
         for row in np.flatnonzero(offsets_of(sizes)[:-1] < room):
             ngrams = np.concatenate([buckets[offsets[row] : offsets[row + 1]] for buckets, offsets in kinds])
             rows, counts = np.unique(ngrams.astype(np.int32), return_counts=True)
-            yield rows, (counts / len(ngrams)).astype(np.float32), slab["label"][row].as_py()
+            yield rows, counts.astype(np.min_scalar_type(counts.max())), slab["label"][row].as_py()
         room -= int(sizes.sum())
 
 
@@ -124,12 +128,12 @@ def _descend(examples: list[_Example], settings: QualitySettings) -> tuple[np.nd
 
     # A mean over thousands of rows hardly moves when each row takes its plain step, so the table gets
     # a rate of its own at which a typical document's mean takes a full step.
-    table_rate = 1 / float(np.median([shares @ shares for _, shares, _ in examples]))
+    table_rate = 1 / float(np.median([np.square(_shares(counts)).sum() for _, counts, _ in examples]))
     epochs = max(settings.epochs, math.ceil(settings.min_steps / len(examples)))
     order = np.concatenate([random.permutation(len(examples)) for _ in range(epochs)])
     for number, rate in zip(order, np.linspace(settings.learning_rate, 0, len(order), endpoint=False).tolist()):
-        rows, shares, label = examples[number]
-        vectors = embeddings.take(rows, axis=0)
+        rows, counts, label = examples[number]
+        vectors, shares = embeddings.take(rows, axis=0), _shares(counts)
         mean = shares @ vectors
         error = _softmax(mean @ output + bias)
         error[label] -= 1

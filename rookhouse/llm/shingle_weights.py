@@ -24,7 +24,16 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from rookhouse.llm.arrays import binary_array, flat_bytes, offsets_of, owners_of, run_offsets, slabs, sorted_groups
+from rookhouse.llm.arrays import (
+    ROW_BYTES,
+    binary_array,
+    flat_bytes,
+    offsets_of,
+    owners_of,
+    run_offsets,
+    slabs,
+    sorted_groups,
+)
 from rookhouse.llm.selection import row_hash
 from rookhouse.llm.words import shingle_hashes, word_hashes
 from rookhouse.operators.frames import project
@@ -36,7 +45,7 @@ _HASH_BITS = np.uint64(48)
 _COUNTED = np.uint64(1 << 15)
 _NUMBER = _COUNTED - np.uint64(1)
 
-_SLAB_BYTES = 12 << 20
+_SLAB_BYTES = int(_NUMBER) * ROW_BYTES
 _HASHED_BYTES = 128 << 10
 _TEXT_BYTES_PER_BUCKET = 6 << 20
 
@@ -156,9 +165,7 @@ def counted_shingles(documents: DataFrame, shingle_words: int) -> tuple[DataFram
     buckets = max(4 * tasks, size // _TEXT_BYTES_PER_BUCKET)
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = int(_NUMBER)
-        parts = (slab[at : at + rows] for slab in slabs(batches, _SLAB_BYTES, "text") for at in range(0, len(slab), rows))
-        for slab_id, slab in enumerate(parts, TaskContext.get().partitionId() << 20):
+        for slab_id, slab in enumerate(slabs(batches, _SLAB_BYTES, "text"), TaskContext.get().partitionId() << 20):
             yield from _post(slab_id, slab, shingle_words, buckets)
 
     # Sorting makes a task that is run again after the loss of an executor cut the very same slabs.

@@ -38,7 +38,7 @@ _SKETCH = pa.struct(
     {"bands": pa.list_(pa.int64()), "size": pa.int64(), "features": pa.binary(), "weights": pa.binary()}
 )
 _PROFILES = (
-    "node BIGINT, doc_id BIGINT, row_hash BIGINT, rarity DOUBLE, digest BINARY,"
+    "node BIGINT, doc_id BIGINT, row_hash BIGINT, rarity DOUBLE, isolated_at BIGINT, digest BINARY,"
     " bands ARRAY<BIGINT>, size BIGINT, features BINARY, weights BINARY"
 )
 
@@ -62,18 +62,21 @@ class NearDuplicateSearch:
 def _profile(vectors: Vectors, sampler: WeightedMinHash, threshold: float) -> pa.RecordBatch:
     """Every row's digest and, once per distinct vector that could match another, its bands and entries.
 
-    A document's similarity to any other is at most the part of its weight that it shares at all.
+    A document's similarity to another is at most the part of its weight that they can share. If too much
+    lies on its rarest shingles, it is ``isolated_at`` the number of copies that accounts for all of those.
     """
+    needs_rarest = vectors.commoner_share < threshold - _ROUNDING
+    isolated_at = np.where(needs_rarest, vectors.least_frequency, np.iinfo(np.int64).max)
     digests, sketches, seen = [], [], set()
-    for first, end, shared in zip(vectors.offsets, vectors.offsets[1:], vectors.shared):
+    for first, end, is_alone in zip(vectors.offsets, vectors.offsets[1:], isolated_at == 1):
         features, weights = vectors.features[first:end], vectors.weights[first:end]
         entries = features.tobytes(), weights.tobytes()
         digests.append(xxh3_128_digest(b"".join(entries)))
-        is_wanted = shared >= threshold - _ROUNDING and digests[-1] not in seen
+        is_wanted = not is_alone and digests[-1] not in seen
         sketches.append((sampler.band_keys(features, weights), end - first, *entries) if is_wanted else None)
         seen.add(digests[-1])
     columns = {"node": vectors.nodes, "doc_id": vectors.doc_ids, "row_hash": vectors.row_hashes}
-    columns |= {"rarity": vectors.rarity, "digest": pa.array(digests, pa.binary())}
+    columns |= {"rarity": vectors.rarity, "isolated_at": isolated_at, "digest": pa.array(digests, pa.binary())}
     return pa.record_batch(columns | dict(zip(_SKETCH.names, pa.array(sketches, _SKETCH).flatten())))
 
 
@@ -160,9 +163,10 @@ def _classes(documents: DataFrame, search: NearDuplicateSearch) -> DataFrame:
 
     profiles = stage(counted.mapInArrow(profile, _PROFILES))
     facts = {name: f"first({name}, true)" for name in ("bands", "size", "rarity")}
+    facts["may_match"] = "count(*) < max(isolated_at)"
     texts = summarize(profiles, ["digest"], node="min(IF(size > 0, node, NULL))", **facts).where("node IS NOT NULL")
     texts, sketches = stage(texts), profiles.where("size > 0").select("node", "bands", "features", "weights")
-    labels = _components(_neighbourhoods(texts), sketches, search)
+    labels = _components(_neighbourhoods(texts.where("may_match")), sketches, search)
 
     classes = project(texts.join(labels, "node", "left"), "digest", component="coalesce(component, node)")
     row_labels = lookup(profiles.select("node", "digest"), classes, ["digest"], "inner").drop("digest")

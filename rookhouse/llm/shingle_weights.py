@@ -66,8 +66,10 @@ class Vectors(NamedTuple):
     features: np.ndarray
     weights: np.ndarray
     offsets: np.ndarray
-    shared: np.ndarray
-    """The part of each document's weight that lies on shingles found in other documents too."""
+    least_frequency: np.ndarray
+    """In how many documents each document's rarest shingles occur."""
+    commoner_share: np.ndarray
+    """The part of each document's weight that lies on all its other shingles."""
     rarity: np.ndarray
     """The mean IDF of each document's shingles."""
 
@@ -142,7 +144,7 @@ def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ordered = postings[order]
         runs = run_offsets(ordered >> _TAIL_BITS)
         totals = np.add.reduceat(np.where(ordered & _COUNTED, ordered & _NUMBER, 1), runs[:-1])
-        frequencies = np.empty(len(postings), "<f4")
+        frequencies = np.empty(len(postings), "<i8")
         frequencies[order] = np.repeat(totals, np.diff(runs))
 
         is_shared = frequencies > 1
@@ -177,7 +179,7 @@ def counted_shingles(documents: DataFrame, shingle_words: int) -> tuple[DataFram
 def _shared_occurrences(own: pa.StructArray, answers: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """A posting and a document frequency for every occurrence of a shingle that several documents have."""
     postings, _ = _unpack(answers["postings"])
-    frequencies = flat_bytes(answers["frequencies"])[0].view("<f4")
+    frequencies = flat_bytes(answers["frequencies"])[0].view("<i8")
     is_counted = (postings & _COUNTED) != 0
     counted = np.append(postings[is_counted] >> _TAIL_BITS, np.uint64(1) << _HASH_BITS)
     kept, _ = _unpack(own.drop_null())
@@ -197,7 +199,7 @@ def read_vectors(batches: Iterator[pa.RecordBatch], document_count: int, idf_flo
     for messages in sorted_groups(batches, "slab"):
         doc_ids, row_hashes, shingles, contents = messages["documents"][0].values.flatten()
         postings, frequencies = _shared_occurrences(messages["postings"][:1], messages[1:])
-        idf = 1 - (1 - idf_floor) * np.log(frequencies, dtype=np.float64) / math.log(max(document_count, 2))
+        idf = 1 - (1 - idf_floor) * np.log(frequencies) / math.log(max(document_count, 2))
         owners = (postings & _NUMBER).view(np.int64)
         private = shingles.to_numpy() - np.bincount(owners, minlength=len(doc_ids))
         loners = np.flatnonzero(private)
@@ -210,6 +212,9 @@ def read_vectors(batches: Iterator[pa.RecordBatch], document_count: int, idf_flo
         weights = np.concatenate([idf, private[loners]])[firsts] * np.diff(runs)
         offsets = run_offsets(keys[firsts] >> _HASH_BITS)
         totals = np.add.reduceat(weights, offsets[:-1])
+        holders = np.concatenate([frequencies, np.ones_like(loners)])[firsts]
+        least = np.minimum.reduceat(holders, offsets[:-1])
+        commoner = np.add.reduceat(weights * (holders > least[owners_of(offsets)]), offsets[:-1]) / totals
         nodes = (messages["slab"][0].as_py() << int(_TAIL_BITS)) + np.arange(len(doc_ids))
-        shared, rarity = 1 - private / totals, totals / shingles.to_numpy()
-        yield Vectors(nodes, doc_ids, row_hashes, features[firsts], weights, offsets, shared, rarity)
+        rarity = totals / shingles.to_numpy()
+        yield Vectors(nodes, doc_ids, row_hashes, features[firsts], weights, offsets, least, commoner, rarity)

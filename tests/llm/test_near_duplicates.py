@@ -48,6 +48,7 @@ def texts():
     for _ in range(15):
         chain.append(edited(draw, chain[-1], 2))
     corpus += [*chain, *(boilerplate + prose(draw, 40) for _ in range(10))]
+    corpus += draw.sample(corpus, 40)
     corpus += [["ha"] * 100, ["ha"] * 90, ["ha"] * 20, long := prose(draw, 30_000), long[:-500], long[:15_000]]
     draw.shuffle(corpus)
     return [*map(" ".join, corpus), None, "", " \n", "Two  words", "two\twords", "two words more"]
@@ -73,6 +74,15 @@ def test_a_family_that_is_a_third_of_the_corpus_costs_its_size(spark, monkeypatc
     assert sum(sent) < 2 * 1500
 
 
+def test_copies_that_share_only_boilerplate_are_never_compared(spark, monkeypatch):
+    draw, sent = random.Random(18), rows_sent_to_tiles(monkeypatch, near_duplicates)
+    boilerplate = prose(draw, 100)
+    pages = [" ".join(boilerplate + prose(draw, 20)) for _ in range(300)]
+    found = near_duplicate_classes(documents_of(spark, enumerate(pages * 2))).collect()
+    assert sorted(row[:2] for row in found) == [(doc_id, doc_id % 300) for doc_id in range(600)]
+    assert sent == [0]
+
+
 def test_one_row_of_each_class_stays_with_all_its_columns(spark):
     rows = [*odd_rows(), *[(7, "a third of all rows")] * 2500, (None, "a third of all rows"), (8, "THIS")]
     documents = documents_of(spark, rows)

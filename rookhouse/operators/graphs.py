@@ -16,6 +16,8 @@ from rookhouse.operators.iteration import fixed_point, write_step
 from rookhouse.operators.joins import lookup
 from rookhouse.session import scratch_folder, stage
 
+_SCANS_PER_REWRITE = 3
+
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Move the low end of each link on to that node's own least neighbour."""
@@ -49,13 +51,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def shortest_hops(edges: DataFrame, origins: DataFrame) -> DataFrame:
     """Each ``node`` reachable from an origin, its ``hops``, and its least neighbour one hop nearer (``via``).
 
-    ``edges`` must hold both directions and is scanned once per hop: pass a written table. Whenever half
-    of them leave nodes that are settled, those are dropped, so a long chain is followed through the few
-    edges that remain. A new level can only touch the two before it, so earlier ones are not read again.
+    ``edges`` must hold both directions and is scanned once per hop: pass a written table. The edges of
+    settled nodes are dropped once rereading them has cost as much as a rewrite, so a long chain is followed
+    through the few that remain. A new level can only touch the two before it, so only those are read.
     """
     levels = scratch_folder(edges.sparkSession)
     frontier = stage(project(origins, "node", via="nullif(node, node)"), f"{levels}/hops=0")
-    behind, edge_count, settled_edges = frontier, edges.count(), 0
+    behind, edge_count, settled_edges, reread = frontier, edges.count(), 0, 0
     for hops in count(1):
         leaving = lookup(edges, project(frontier, source="node"), ["source"], "left_semi")
         tally = Observation()
@@ -68,11 +70,11 @@ def shortest_hops(edges: DataFrame, origins: DataFrame) -> DataFrame:
         )
         if not measured["nodes"]:
             break
-        settled_edges += tally.get["edges"]
-        if 2 * settled_edges >= edge_count:
+        reread, settled_edges = reread + settled_edges, settled_edges + tally.get["edges"]
+        if reread >= _SCANS_PER_REWRITE * edge_count:
             settled = project(edges.sparkSession.read.parquet(levels).where(f"hops < {hops}"), source="node")
             edges = stage(lookup(edges, settled, ["source"], "left_anti"))
-            edge_count, settled_edges = edge_count - settled_edges, 0
+            edge_count, settled_edges, reread = edge_count - settled_edges, 0, 0
     return project(edges.sparkSession.read.parquet(levels), "node", "CAST(hops AS INT) AS hops", "via")
 
 

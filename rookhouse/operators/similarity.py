@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rookhouse.operators.frames import project, summarize, union_by_name
 from rookhouse.operators.joins import lookup
@@ -48,9 +51,17 @@ def _band_signatures(items: DataFrame, threshold: float) -> DataFrame:
     part = f"pmod(token, ceil(size / {_ITEMS_PER_PART}))"
     tokens = project(items, "owner", "size", token="xxhash64(item)", part=part)
     parts = summarize(tokens, ["owner", "size", "part"], tokens="collect_list(token)")
-    banded = project(parts, "*", band=f"explode(sequence(1, {bands}))")
-    hashes = (f"transform(tokens, token -> xxhash64(token, band, {row}))" for row in range(_HASHES_PER_BAND))
-    minima = ", ".join(f"min(array_min({hashed}))" for hashed in hashes)
+    multipliers = np.random.default_rng(0).integers(1 << 62, size=bands * _HASHES_PER_BAND) * 2 + 1
+
+    @F.arrow_udf("array<bigint>")
+    def minima_of(lists: pa.Array) -> pa.Array:
+        flat, lengths = lists.flatten().to_numpy(), lists.value_lengths().to_numpy()
+        least = np.stack([np.minimum.reduceat(flat * factor, np.cumsum(lengths) - lengths) for factor in multipliers])
+        return pa.ListArray.from_arrays(np.arange(len(lists) + 1) * len(multipliers), least.T.ravel())
+
+    sketched = parts.select("owner", "size", minima_of("tokens").alias("minima"))
+    banded = project(sketched, "*", band=f"explode(sequence(0, {bands - 1}))")
+    minima = ", ".join(f"min(minima[band * {_HASHES_PER_BAND} + {row}])" for row in range(_HASHES_PER_BAND))
     return summarize(banded, ["owner", "size", "band"], signature=f"xxhash64({minima})")
 
 

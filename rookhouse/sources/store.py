@@ -12,6 +12,7 @@ import json
 import uuid
 from collections.abc import Mapping, Sequence
 from copy import copy
+from functools import partial
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +21,7 @@ from pyspark.sql.types import StructType
 from rookhouse.operators.frames import no_rows, project, summarize
 from rookhouse.operators.iteration import write_step
 from rookhouse.operators.joins import broadcast_if_few, lookup
-from rookhouse.session import scratch_folder
+from rookhouse.session import scratch_folder, together
 from rookhouse.sources.paths import Folder
 from rookhouse.sources.schemas import TABLES
 
@@ -143,13 +144,13 @@ class Table:
     def replace(self, rows: DataFrame, notes: Notes | None = None) -> DataFrame:
         """Make ``rows`` the whole table, discarding its earlier schema and notes, and read it back."""
         number = self._current().number
-        return self._publish(self._added(_Version(number, number + 1), rows), notes)
+        return self._publish(self._checked(self._added(_Version(number, number + 1), rows)), notes)
 
     def append(self, rows: DataFrame, notes: Notes | None = None) -> DataFrame:
         """Add ``rows``, all of them or none, and read the table back."""
         self._require_no_key()
         current = self._current()
-        return self._publish(self._added(current, rows), notes, current.parts)
+        return self._publish(self._checked(self._added(current, rows)), notes, current.parts)
 
     def upsert(self, rows: DataFrame, notes: Notes | None = None) -> DataFrame:
         """Add ``rows`` in place of the stored rows with the same key, and read the table back."""
@@ -157,15 +158,22 @@ class Table:
             raise ConstraintError("Only a table with a key can be upserted.")
         current = self._current()
         batch = self._added(current, rows)
-        nearby = current.within(set().union(*batch.parts.values()))
-        return self._publish(batch, notes, self._parts_without(current, nearby, self._scan(batch).select(*self.key)))
+        nearby, keys = current.within(set().union(*batch.parts.values())), self._scan(batch).select(*self.key)
+        batch, kept = together(
+            self._spark, partial(self._checked, batch), partial(self._parts_without, current, nearby, keys)
+        )
+        return self._publish(batch, notes, kept)
 
     def exchange(self, outgoing: DataFrame, incoming: DataFrame, notes: Notes | None = None) -> DataFrame:
         """In one step, remove the rows that equal a row of ``outgoing`` in its columns and add ``incoming``."""
         self._require_no_key()
         current = self._current()
-        kept = self._parts_without(current, self._near(current, outgoing), outgoing)
-        return self._publish(self._added(current, incoming), notes, kept)
+        batch, kept = together(
+            self._spark,
+            lambda: self._checked(self._added(current, incoming)),
+            lambda: self._parts_without(current, self._near(current, outgoing), outgoing),
+        )
+        return self._publish(batch, notes, kept)
 
     def compact(self) -> DataFrame:
         """Merge the small files that frequent writes leave behind. Rows, notes and large writes stay."""
@@ -232,7 +240,7 @@ class Table:
         return {folder: partitions} if partitions else {}
 
     def _added(self, base: _Version, rows: DataFrame) -> _Version:
-        """An unpublished version that holds only ``rows``, provided that they meet the constraints."""
+        """An unpublished version that holds only ``rows``."""
         is_first = base.schema is None
         if is_first:
             count = min(max(self._spark.sparkContext.defaultParallelism, _PARTITIONS[0]), _PARTITIONS[-1])
@@ -241,10 +249,7 @@ class Table:
         elif dict(rows.dtypes) != dict(no_rows(self._spark, base.schema).dtypes):
             raise ConstraintError(f"{self._folder.location} has the columns {base.schema}, not {rows.dtypes}.")
         dated = project(rows, "*", _written=f"{base.number + 1}L")
-        added = base._replace(parts=self._write(base, dated, rebalance=is_first and bool(base.partition)))
-        if self._required or self.key:
-            self._enforce_constraints(self._scan(added))
-        return added
+        return base._replace(parts=self._write(base, dated, rebalance=is_first and bool(base.partition)))
 
     def _parts_without(self, version: _Version, nearby: _Version, outgoing: DataFrame) -> _Parts:
         """Where the version's rows are once those matching ``outgoing``, all of which lie ``nearby``, are gone.
@@ -274,7 +279,10 @@ class Table:
         if self.key:
             raise ConstraintError("A table with a key is changed by upsert, which keeps the key unique.")
 
-    def _enforce_constraints(self, written: DataFrame) -> None:
+    def _checked(self, added: _Version) -> _Version:
+        if not (self._required or self.key):
+            return added
+        written = self._scan(added)
         unfilled = " OR ".join(f"{column} IS NULL" for column in (*self._required, *self.key))
         if self.key:
             offending = summarize(written, self.key, broken=f"count(*) > 1 OR any({unfilled})").where("broken")
@@ -283,6 +291,7 @@ class Table:
         if example := offending.take(1):
             rule = f"required {list(self._required)}, unique {list(self.key)}"
             raise ConstraintError(f"Refused rows for {self._folder.location} ({rule}), such as {example[0]}.")
+        return added
 
 
 class Store:

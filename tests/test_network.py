@@ -59,7 +59,7 @@ def test_components_span_a_long_chain(spark):
 
 
 def test_distances_from_the_busiest_account(spark):
-    games = made_up_games(chain_length=5)
+    games = made_up_games(chain_length=9)
     neighbours = neighbours_in(games)
     hops = hops_from("hub", neighbours)
 

@@ -23,6 +23,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rookhouse.llm.arrays import (
     ROW_BYTES,
@@ -46,6 +47,8 @@ _COUNTED = np.uint64(1 << 15)
 _NUMBER = _COUNTED - np.uint64(1)
 
 _SLAB_BYTES = int(_NUMBER) * ROW_BYTES
+# A prime, so that slab numbers spread evenly over any number of tasks.
+_SLABS_PER_PARTITION = 1_000_003
 _HASHED_BYTES = 128 << 10
 _TEXT_BYTES_PER_BUCKET = 6 << 20
 
@@ -167,13 +170,18 @@ def counted_shingles(documents: DataFrame, shingle_words: int) -> tuple[DataFram
     buckets = max(4 * tasks, size // _TEXT_BYTES_PER_BUCKET)
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for slab_id, slab in enumerate(slabs(batches, _SLAB_BYTES, "text"), TaskContext.get().partitionId() << 20):
+        first_id = TaskContext.get().partitionId() * _SLABS_PER_PARTITION
+        for slab_id, slab in enumerate(slabs(batches, _SLAB_BYTES, "text"), first_id):
             yield from _post(slab_id, slab, shingle_words, buckets)
 
+    def deliver(messages: DataFrame, address: str) -> DataFrame:
+        """Addresses are few and alike in size, so they are dealt in turn: hashing would clump them."""
+        return messages.repartitionById(tasks, F.expr(f"CAST(pmod({address}, {tasks}) AS INT)"))
+
     # Sorting makes a task that is run again after the loss of an executor cut the very same slabs.
     posted = texts.sortWithinPartitions("doc_id", "row_hash").mapInArrow(post, _MESSAGES)
-    answered = posted.repartition(tasks, "bucket").sortWithinPartitions("bucket").mapInArrow(_answer, _MESSAGES)
-    return answered.repartition(tasks, "slab").sortWithinPartitions("slab", "bucket"), count
+    answered = deliver(posted, "bucket").sortWithinPartitions("bucket").mapInArrow(_answer, _MESSAGES)
+    return deliver(answered, "slab").sortWithinPartitions("slab", "bucket"), count
 
 
 def _shared_occurrences(own: pa.StructArray, answers: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:

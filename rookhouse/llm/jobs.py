@@ -73,9 +73,13 @@ def quality_scores(spark: SparkSession, data_dir: str, threshold: float = qualit
 
 
 def unigram_token_counts(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
-    """Count the pieces of every document's best segmentation under a scored vocabulary."""
+    """Count the pieces of every document's best segmentation under a scored vocabulary.
+
+    For a vocabulary that was trained as BPE, the pieces that its merges give are counted as well.
+    """
     vocabulary = token_counts.UnigramVocabulary.load(tokenizer_path or tokenizer_file(PIECES_FILE))
-    return token_counts.count_tokens(read_table(spark, data_dir, "documents"), vocabulary)
+    documents = read_table(spark, data_dir, "documents")
+    return token_counts.count_tokens(documents, vocabulary, with_merges=vocabulary.has_merge_ranks)
 
 
 def warc_round_trip(

@@ -4,22 +4,28 @@ An Aho-Corasick automaton lists the vocabulary's matches in the order in which t
 recurrence then carries only the best score and its number of pieces, so there is no lattice to keep
 and no path to trace back. No piece reaches across the start of a word, so each distinct word is
 solved once per task. Nothing is shuffled.
+
+A vocabulary that was trained as BPE doesn't segment by the best sum of scores. Its own counts come from
+the same matches, by a recurrence that carries the final piece in place of the score.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
+from functools import lru_cache, partial
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
 from rookhouse.llm.arrays import slabs
 from rookhouse.llm.columns import id_and_text
+from rookhouse.llm.merge_order import MergeOrder
 
 SPACE = "▁"
 """How vocabularies spell a space."""
@@ -30,6 +36,7 @@ UNKNOWN_PENALTY = 10.0
 _WORDS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 _SLAB_BYTES = 1 << 20
 _REMEMBERED_LETTERS = 8_000_000
+_REMEMBERED_PAIRS = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -49,16 +56,17 @@ class UnigramVocabulary:
 
     @classmethod
     def load(cls, path: str) -> UnigramVocabulary:
-        """The ordinary pieces, scores and normaliser of a SentencePiece model file.
-
-        They are always read as a unigram model. For a file that was trained as BPE, counts are those of
-        its best-scoring segmentation, which need not be the one that its merges reach.
-        """
+        """The ordinary pieces, scores and normaliser of a SentencePiece model file."""
         model = SentencePieceProcessor(model_file=path)
         ids, reserved = range(len(model)), (model.is_control, model.is_unknown, model.is_unused, model.is_byte)
         scores = {model.id_to_piece(i): model.get_score(i) for i in ids if not any(test(i) for test in reserved)}
         return cls(scores, any(map(model.is_byte, ids)), model)
 
+    @property
+    def has_merge_ranks(self) -> bool:
+        """Whether the scores are whole numbers, as BPE training leaves them, and not log probabilities."""
+        return all(score == round(score) for score in self.scores.values())
+
     def normalize(self, text: str) -> str:
         """The text as the pieces spell it."""
         if self.normalizer is not None:
@@ -66,38 +74,49 @@ class UnigramVocabulary:
         return text and SPACE + text.replace(" ", SPACE)
 
 
-class _PieceCounts(dict):
+class _WordCounts(dict):
     """The number of pieces of any word, computed on first use and remembered within a fixed budget."""
 
-    def __init__(self, vocabulary: UnigramVocabulary):
+    def __init__(self, count: Callable[[str], int]):
         super().__init__()
-        self._byte_fallback = vocabulary.byte_fallback
-        self._unknown_score = min(vocabulary.scores.values()) - UNKNOWN_PENALTY
-        self._alphabet = {piece for piece in vocabulary.scores if len(piece) == 1}
-        self._letters_held = 0
-        self._automaton = ahocorasick.Automaton()
-        for piece, score in vocabulary.scores.items():
-            self._automaton.add_word(piece, (len(piece), score))
-        self._automaton.make_automaton()
+        self._count, self._letters_held = count, 0
 
     def __missing__(self, word: str) -> int:
         if self._letters_held > _REMEMBERED_LETTERS:
             self.clear()
             self._letters_held = 0
         self._letters_held += len(word)
-        self[word] = count = self._viterbi(word)
+        self[word] = count = self._count(word)
         return count
 
-    def _viterbi(self, word: str) -> int:
-        """Matches with the same end come longest first, and only a higher score displaces one."""
-        matches, unknown_score = self._automaton.iter(word), self._unknown_score
-        if not self._alphabet.issuperset(word):
-            gaps = [(at, (1, unknown_score)) for at, letter in enumerate(word) if letter not in self._alphabet]
-            matches = sorted([*matches, *gaps], key=lambda match: match[0])
 
+class _Segmenter:
+    """Recurrences over the vocabulary's matches in one word."""
+
+    def __init__(self, vocabulary: UnigramVocabulary):
+        self._byte_fallback = vocabulary.byte_fallback
+        self._unknown_score = min(vocabulary.scores.values()) - UNKNOWN_PENALTY
+        self._alphabet = {piece for piece in vocabulary.scores if len(piece) == 1}
+        self._may_follow = lru_cache(_REMEMBERED_PAIRS)(MergeOrder(vocabulary.scores).may_follow)
+        self._automaton = ahocorasick.Automaton()
+        for piece, score in vocabulary.scores.items():
+            self._automaton.add_word(piece, (piece, len(piece), score))
+        self._automaton.make_automaton()
+
+    def _matches(self, word: str) -> Iterable[tuple[int, tuple[str, int, float]]]:
+        """The place of each match's last letter with its piece, length and score: by place, then longest first."""
+        matches = self._automaton.iter(word)
+        if self._alphabet.issuperset(word):
+            return matches
+        unknown = set(word) - self._alphabet
+        gaps = [(at, (letter, 1, self._unknown_score)) for at, letter in enumerate(word) if letter in unknown]
+        return sorted([*matches, *gaps], key=lambda match: match[0])
+
+    def by_score(self, word: str) -> int:
+        """Viterbi's recurrence. Only a higher score displaces a match, so ties go to the longest."""
         best, pieces = [0.0] + [-math.inf] * len(word), [0] * (len(word) + 1)
-        unknown_until = None
-        for last, (length, score) in matches:
+        unknown_score, unknown_until = self._unknown_score, None
+        for last, (piece, length, score) in self._matches(word):
             end = last + 1
             total = best[end - length] + score
             if total <= best[end]:
@@ -106,25 +125,47 @@ class _PieceCounts(dict):
             if score != unknown_score:
                 pieces[end] = pieces[end - length] + 1
             elif self._byte_fallback:
-                pieces[end] = pieces[last] + len(word[last].encode())
+                pieces[end] = pieces[last] + len(piece.encode())
+            else:
+                pieces[end], unknown_until = pieces[last] + (unknown_until != last), end
+        return pieces[-1]
+
+    def by_merges(self, word: str) -> int:
+        """Of the matches that end at a place, exactly one may follow the final piece of the text before it."""
+        finals, pieces = [""] * (len(word) + 1), [0] * (len(word) + 1)
+        may_follow, unknown_score, unknown_until = self._may_follow, self._unknown_score, None
+        for last, (piece, length, score) in self._matches(word):
+            end = last + 1
+            if finals[end] or not may_follow(finals[end - length], piece):
+                continue
+            finals[end] = piece
+            if score != unknown_score:
+                pieces[end] = pieces[end - length] + 1
+            elif self._byte_fallback:
+                pieces[end] = pieces[last] + len(piece.encode())
             else:
                 pieces[end], unknown_until = pieces[last] + (unknown_until != last), end
         return pieces[-1]
 
 
-def count_tokens(documents: DataFrame, vocabulary: UnigramVocabulary) -> DataFrame:
+def count_tokens(documents: DataFrame, vocabulary: UnigramVocabulary, with_merges: bool = False) -> DataFrame:
     """One row per input row: ``doc_id`` and the ``n_tokens`` of its whole text's best segmentation.
 
     Scores add up in double precision, and between equal scores the longer last piece wins, as in the
-    unigram model of the tokenizers library. A null or empty text has no tokens. Repeated rows stay,
-    null ids pass through and other columns are left out.
+    unigram model of the tokenizers library. ``with_merges`` adds ``n_merged_tokens``, the pieces that
+    SentencePiece gives if the vocabulary was trained as BPE.
+
+    A null or empty text has no tokens. Repeated rows stay, null ids pass through and other columns are left out.
     """
+    rules = {"n_tokens": _Segmenter.by_score} | ({"n_merged_tokens": _Segmenter.by_merges} if with_merges else {})
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces_of, normalize = _PieceCounts(vocabulary).__getitem__, vocabulary.normalize
+        segmenter = _Segmenter(vocabulary)
+        counters = [_WordCounts(partial(rule, segmenter)).__getitem__ for rule in rules.values()]
         for slab in slabs(batches, _SLAB_BYTES, "text"):
             texts = (text.decode(errors="replace") for text in slab["text"].cast(pa.binary()).to_pylist())
-            counts = [sum(map(pieces_of, _WORDS.findall(normalize(text)))) for text in texts]
-            yield pa.record_batch({"doc_id": slab["doc_id"], "n_tokens": pa.array(counts, pa.int64())})
+            split = (_WORDS.findall(vocabulary.normalize(text)) for text in texts)
+            counts = np.array([[sum(map(counter, words)) for counter in counters] for words in split], np.int64)
+            yield pa.record_batch({"doc_id": slab["doc_id"], **dict(zip(rules, counts.T))})
 
-    return id_and_text(documents).mapInArrow(count, "doc_id BIGINT, n_tokens BIGINT")
+    return id_and_text(documents).mapInArrow(count, ", ".join(f"{name} BIGINT" for name in ("doc_id", *rules)))

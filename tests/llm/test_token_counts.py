@@ -1,8 +1,8 @@
-"""Count-only Viterbi, against the unigram models of two tokenizer libraries."""
+"""Count-only Viterbi, against the unigram models of two tokenizer libraries, and counts of merged pieces."""
 
 import random
 from collections import Counter
-from itertools import product
+from itertools import groupby, pairwise, product
 from pathlib import Path
 from struct import pack
 
@@ -11,6 +11,7 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers.models import Unigram
 
+from rookhouse.llm import jobs
 from rookhouse.llm.inputs import PIECES_FILE, tokenizer_file
 from rookhouse.llm.token_counts import SPACE, UnigramVocabulary, count_tokens
 from tests.llm.builders import ODD_TEXTS, documents_of, odd_rows, physical_plan
@@ -59,6 +60,44 @@ def test_whole_texts_agree_with_sentencepiece_on_a_unigram_file(spark, data_root
     assert dict(counts.collect()) == dict(enumerate(map(len, SentencePieceProcessor(str(path)).encode(texts))))
 
 
+def test_merged_counts_of_whole_texts_are_those_of_sentencepiece(spark, data_root, tmp_path):
+    texts = pq.read_table(data_root / "sf0.01" / "documents.parquet")["text"].to_pylist()
+    rows = [*enumerate(texts + [f"a{' ' * gap}gap{' ' * gap}" for gap in range(40)]), *odd_rows(10_000)]
+    documents_of(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    library = SentencePieceProcessor(tokenizer_file(PIECES_FILE))
+    expected = Counter((doc_id, len(library.encode(text or ""))) for doc_id, text in rows)
+    counts = jobs.unigram_token_counts(spark, str(tmp_path)).collect()
+    assert Counter((row.doc_id, row.n_merged_tokens) for row in counts) == expected
+
+
+def merged_pieces(text, scores):
+    parts = list(text)
+    while merges := [(-scores[a + b], at) for at, (a, b) in enumerate(pairwise(parts)) if a + b in scores]:
+        _, at = min(merges)
+        parts[at : at + 2] = [parts[at] + parts[at + 1]]
+    return parts
+
+
+@pytest.mark.parametrize("byte_fallback", [False, True])
+def test_merges_with_ties_unknown_characters_and_pieces_that_never_form(spark, byte_fallback):
+    draw = random.Random(5)
+    spellings = ["".join(letters) for length in (1, 2, 3, 4, 5) for letters in product("abé", repeat=length)]
+    pieces = [start + piece for piece in spellings for start in ("", SPACE) if piece != "é" and draw.random() < 0.6]
+    vocabulary = UnigramVocabulary({piece: -draw.randrange(6) for piece in [*pieces, SPACE, SPACE * 2]}, byte_fallback)
+    texts = ["".join(draw.choices("aaabbbé東 ", k=draw.randrange(30))) for _ in range(2000)]
+
+    def expected(text):
+        runs = groupby(merged_pieces(vocabulary.normalize(text), vocabulary.scores), vocabulary.scores.__contains__)
+        return sum(len([*run]) if known else len("".join(run).encode()) if byte_fallback else 1 for known, run in runs)
+
+    counts = count_tokens(documents_of(spark, enumerate(texts)), vocabulary, with_merges=True)
+    assert dict(counts.drop("n_tokens").collect()) == dict(enumerate(map(expected, texts)))
+
+
+def test_log_probabilities_are_not_taken_for_merge_ranks():
+    assert not UnigramVocabulary({"a": -1.0, "b": -2.5}).has_merge_ranks
+
+
 def test_pieces_that_span_words_are_refused():
     with pytest.raises(ValueError):
         UnigramVocabulary({f"of{SPACE}the": -1.0})

@@ -1,4 +1,4 @@
-"""Which pieces can stand side by side in a text that was segmented by merging.
+"""The pieces that merging leaves of a word, chosen from the vocabulary's matches without merging it.
 
 SentencePiece's BPE joins the two neighbours that spell the best-scoring piece, the leftmost among equals,
 until none spell a piece. A row of pieces is that outcome exactly if each two neighbours are the outcome for
@@ -8,11 +8,13 @@ their own letters. See Berglund and van der Merwe, "Formalizing BPE Tokenization
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from functools import cache, lru_cache
 from itertools import pairwise
 from typing import NamedTuple
 
 _NEVER = -math.inf
+_REMEMBERED_PAIRS = 1 << 17
 
 
 class _Step(NamedTuple):
@@ -28,22 +30,47 @@ class MergeOrder:
 
     def __init__(self, scores: Mapping[str, float]):
         self._scores = scores
-        self._histories: dict[str, list[_Step]] = {}
+        self._history, self._shorter = cache(self._history), cache(self._shorter)
+        self._may_follow = lru_cache(_REMEMBERED_PAIRS)(self._may_follow)
+
+    def pieces(self, longest: Sequence[str]) -> list[str]:
+        """A word's pieces, given the longest piece that starts at each of its letters, or else the letter.
+
+        The longest piece that may follow is taken, and given back at a dead end. Only one row of pieces
+        leads to each place, so no place is visited twice.
+        """
+        may_follow, shorter, size = self._may_follow, self._shorter, len(longest)
+        taken, at, piece = [""], 0, longest[0]
+        while True:
+            while not piece:
+                at -= len(taken[-1])
+                piece = shorter(taken.pop())
+            if not may_follow(taken[-1], piece):
+                piece = shorter(piece)
+                continue
+            taken.append(piece)
+            at += len(piece)
+            if at == size:
+                return taken[1:]
+            piece = longest[at]
+
+    def _shorter(self, piece: str) -> str:
+        """The longest other piece or letter with which the piece starts; empty for a letter."""
+        start = piece[:-1]
+        return start if len(start) < 2 or start in self._scores else self._shorter(start)
 
     def _history(self, piece: str) -> list[_Step]:
         """The steps by which the piece's letters merge when they stand alone."""
-        if piece in self._histories:
-            return self._histories[piece]
         parts, steps = list(piece), []
         while True:
             scores = [self._scores.get(left + right, _NEVER) for left, right in pairwise(parts)]
             steps.append(_Step(parts[0], parts[-1], max(scores, default=_NEVER)))
             if steps[-1].score == _NEVER:
-                return self._histories.setdefault(piece, steps)
+                return steps
             at = scores.index(steps[-1].score)
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
 
-    def may_follow(self, before: str, piece: str) -> bool:
+    def _may_follow(self, before: str, piece: str) -> bool:
         """Whether merging forms ``piece`` without reaching into the piece ``before``, which is empty at the start."""
         history = self._history(piece)
         is_formed = history[-1].first == piece

@@ -6,16 +6,18 @@ and no path to trace back. No piece reaches across the start of a word, so each
 solved once per task. Nothing is shuffled.
 
 A vocabulary that was trained as BPE doesn't segment by the best sum of scores. Its own counts come from
-the same matches, by a recurrence that carries the final piece in place of the score.
+the same matches, by the rule of :mod:`rookhouse.llm.merge_order`.
 """
 
 from __future__ import annotations
 
+import heapq
 import math
 import re
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Collection, Iterator, Mapping
 from dataclasses import dataclass
-from functools import lru_cache, partial
+from itertools import pairwise
+from operator import itemgetter
 
 import ahocorasick
 import numpy as np
@@ -36,7 +38,7 @@ UNKNOWN_PENALTY = 10.0
 _WORDS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 _SLAB_BYTES = 1 << 20
 _REMEMBERED_LETTERS = 8_000_000
-_REMEMBERED_PAIRS = 1 << 18
+_COUNT_BITS = 32
 
 
 @dataclass(frozen=True)
@@ -74,78 +76,69 @@ class UnigramVocabulary:
         return text and SPACE + text.replace(" ", SPACE)
 
 
-class _WordCounts(dict):
-    """The number of pieces of any word, computed on first use and remembered within a fixed budget."""
+class _PieceCounts(dict):
+    """The number of pieces of any word, computed on first use and remembered within a fixed budget.
 
-    def __init__(self, count: Callable[[str], int]):
+    The number by merges lies in the upper half of the same integer, so that one sum adds up both.
+    """
+
+    def __init__(self, vocabulary: UnigramVocabulary, with_merges: bool):
         super().__init__()
-        self._count, self._letters_held = count, 0
+        self._byte_fallback = vocabulary.byte_fallback
+        self._unknown_score = min(vocabulary.scores.values()) - UNKNOWN_PENALTY
+        self._alphabet = {piece for piece in vocabulary.scores if len(piece) == 1}
+        self._merge_order = MergeOrder(vocabulary.scores) if with_merges else None
+        self._letters_held = 0
+        self._automaton = ahocorasick.Automaton()
+        for piece, score in vocabulary.scores.items():
+            self._automaton.add_word(piece, (piece, len(piece), score))
+        self._automaton.make_automaton()
 
     def __missing__(self, word: str) -> int:
         if self._letters_held > _REMEMBERED_LETTERS:
             self.clear()
             self._letters_held = 0
         self._letters_held += len(word)
-        self[word] = count = self._count(word)
+        unknown = () if self._alphabet.issuperset(word) else set(word) - self._alphabet
+        count, longest = self._viterbi(word, unknown)
+        if self._merge_order:
+            count += self._tokens_in(self._merge_order.pieces(longest), unknown) << _COUNT_BITS
+        self[word] = count
         return count
 
+    def _viterbi(self, word: str, unknown: Collection[str]) -> tuple[int, list[str]]:
+        """The number of pieces of the best segmentation, and the longest match that starts at each letter.
 
-class _Segmenter:
-    """Recurrences over the vocabulary's matches in one word."""
+        Matches with the same end come longest first, and only a higher score displaces one.
+        """
+        matches, unknown_score = self._automaton.iter(word), self._unknown_score
+        if unknown:
+            gaps = ((at, (letter, 1, unknown_score)) for at, letter in enumerate(word) if letter in unknown)
+            matches = heapq.merge(matches, gaps, key=itemgetter(0))
 
-    def __init__(self, vocabulary: UnigramVocabulary):
-        self._byte_fallback = vocabulary.byte_fallback
-        self._unknown_score = min(vocabulary.scores.values()) - UNKNOWN_PENALTY
-        self._alphabet = {piece for piece in vocabulary.scores if len(piece) == 1}
-        self._may_follow = lru_cache(_REMEMBERED_PAIRS)(MergeOrder(vocabulary.scores).may_follow)
-        self._automaton = ahocorasick.Automaton()
-        for piece, score in vocabulary.scores.items():
-            self._automaton.add_word(piece, (piece, len(piece), score))
-        self._automaton.make_automaton()
-
-    def _matches(self, word: str) -> Iterable[tuple[int, tuple[str, int, float]]]:
-        """The place of each match's last letter with its piece, length and score: by place, then longest first."""
-        matches = self._automaton.iter(word)
-        if self._alphabet.issuperset(word):
-            return matches
-        unknown = set(word) - self._alphabet
-        gaps = [(at, (letter, 1, self._unknown_score)) for at, letter in enumerate(word) if letter in unknown]
-        return sorted([*matches, *gaps], key=lambda match: match[0])
-
-    def by_score(self, word: str) -> int:
-        """Viterbi's recurrence. Only a higher score displaces a match, so ties go to the longest."""
         best, pieces = [0.0] + [-math.inf] * len(word), [0] * (len(word) + 1)
-        unknown_score, unknown_until = self._unknown_score, None
-        for last, (piece, length, score) in self._matches(word):
+        longest, unknown_until = [""] * len(word), None
+        for last, (piece, length, score) in matches:
             end = last + 1
-            total = best[end - length] + score
+            start = end - length
+            longest[start], total = piece, best[start] + score
             if total <= best[end]:
                 continue
             best[end] = total
             if score != unknown_score:
-                pieces[end] = pieces[end - length] + 1
+                pieces[end] = pieces[start] + 1
             elif self._byte_fallback:
-                pieces[end] = pieces[last] + len(piece.encode())
+                pieces[end] = pieces[start] + len(piece.encode())
             else:
-                pieces[end], unknown_until = pieces[last] + (unknown_until != last), end
-        return pieces[-1]
-
-    def by_merges(self, word: str) -> int:
-        """Of the matches that end at a place, exactly one may follow the final piece of the text before it."""
-        finals, pieces = [""] * (len(word) + 1), [0] * (len(word) + 1)
-        may_follow, unknown_score, unknown_until = self._may_follow, self._unknown_score, None
-        for last, (piece, length, score) in self._matches(word):
-            end = last + 1
-            if finals[end] or not may_follow(finals[end - length], piece):
-                continue
-            finals[end] = piece
-            if score != unknown_score:
-                pieces[end] = pieces[end - length] + 1
-            elif self._byte_fallback:
-                pieces[end] = pieces[last] + len(piece.encode())
-            else:
-                pieces[end], unknown_until = pieces[last] + (unknown_until != last), end
-        return pieces[-1]
+                pieces[end], unknown_until = pieces[start] + (unknown_until != start), end
+        return pieces[-1], longest
+
+    def _tokens_in(self, pieces: list[str], unknown: Collection[str]) -> int:
+        if not unknown:
+            return len(pieces)
+        if self._byte_fallback:
+            return sum(len(piece.encode()) if piece in unknown else 1 for piece in pieces)
+        return len(pieces) - sum(left in unknown and right in unknown for left, right in pairwise(pieces))
 
 
 def count_tokens(documents: DataFrame, vocabulary: UnigramVocabulary, with_merges: bool = False) -> DataFrame:
@@ -157,15 +150,14 @@ def count_tokens(documents: DataFrame, vocabulary: UnigramVocabulary, with_merge
 
     A null or empty text has no tokens. Repeated rows stay, null ids pass through and other columns are left out.
     """
-    rules = {"n_tokens": _Segmenter.by_score} | ({"n_merged_tokens": _Segmenter.by_merges} if with_merges else {})
+    shifts = {"n_tokens": 0, "n_merged_tokens": _COUNT_BITS} if with_merges else {"n_tokens": 0}
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        segmenter = _Segmenter(vocabulary)
-        counters = [_WordCounts(partial(rule, segmenter)).__getitem__ for rule in rules.values()]
+        pieces_of, normalize = _PieceCounts(vocabulary, with_merges).__getitem__, vocabulary.normalize
         for slab in slabs(batches, _SLAB_BYTES, "text"):
             texts = (text.decode(errors="replace") for text in slab["text"].cast(pa.binary()).to_pylist())
-            split = (_WORDS.findall(vocabulary.normalize(text)) for text in texts)
-            counts = np.array([[sum(map(counter, words)) for counter in counters] for words in split], np.int64)
-            yield pa.record_batch({"doc_id": slab["doc_id"], **dict(zip(rules, counts.T))})
+            sums = np.array([sum(map(pieces_of, _WORDS.findall(normalize(text)))) for text in texts], np.int64)
+            counts = {name: (sums >> shift) % (1 << _COUNT_BITS) for name, shift in shifts.items()}
+            yield pa.record_batch({"doc_id": slab["doc_id"], **counts})
 
-    return id_and_text(documents).mapInArrow(count, ", ".join(f"{name} BIGINT" for name in ("doc_id", *rules)))
+    return id_and_text(documents).mapInArrow(count, ", ".join(f"{name} BIGINT" for name in ("doc_id", *shifts)))

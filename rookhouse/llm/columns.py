@@ -13,8 +13,8 @@ def id_and_text(documents: DataFrame) -> DataFrame:
 
 
 def unused_name(rows: DataFrame, name: str) -> str:
-    """A variant of ``name`` that no column has, for work on rows whose columns must all survive."""
-    taken = {column.lower() for column in rows.columns}
-    while name in taken:
+    """A variant of ``name`` in which no column's name ends, for work on rows whose columns must all survive."""
+    taken = [column.lower() for column in rows.columns]
+    while any(column.endswith(name) for column in taken):
         name += "_"
     return name

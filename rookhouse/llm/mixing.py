@@ -15,15 +15,17 @@ from itertools import cycle, islice
 from pyspark.sql import DataFrame
 
 from rookhouse.functions.text import identifier
+from rookhouse.llm.columns import unused_name
 from rookhouse.llm.selection import repeat_rows, row_hash
 from rookhouse.operators.frames import project, summarize
 from rookhouse.operators.iteration import write_step
-from rookhouse.operators.joins import lookup
+from rookhouse.operators.joins import broadcast_if_few, lookup
 from rookhouse.operators.ordered import running_totals
 from rookhouse.session import stage
 
 WORD = r"[^\x20\x09-\x0D]+"
 
+_HAS_WORDS = f"text RLIKE r'{WORD}'"
 _TOLERANCE = 1e-9
 _MAX_STEPS = 500
 _SLICES = 64
@@ -35,8 +37,9 @@ class Mix:
     A null text has size 0, and null is a group like any other. Repeated rows count as often as they occur.
     """
 
-    def __init__(self, documents: DataFrame, columns: Sequence[str] = ("source",)):
+    def __init__(self, documents: DataFrame, columns: Sequence[str] = ("source",), seed: int = 0):
         self._documents, self._hashed = documents, row_hash("text", *columns)
+        self._draw = f"(shiftrightunsigned(xxhash64(CAST(doc_id AS BIGINT), {seed}), 12) + 0.5D) / {2**52}"
         self._margins = {column: f"group_{number}" for number, column in enumerate(columns)}
         self._sizes = stage(
             project(
@@ -53,7 +56,7 @@ class Mix:
         """Each ``group`` (a value of the column) with its ``size``."""
         return summarize(project(self._cells, "size", group=self._margins[column]), ["group"], size="sum(size)")
 
-    def plan(self, targets: Mapping[str, DataFrame], max_copies: int, seed: int = 0) -> DataFrame:
+    def plan(self, targets: Mapping[str, DataFrame], max_copies: int) -> DataFrame:
         """One row per input row: ``doc_id``, ``row_hash``, ``groups`` (a struct), ``size``, ``rate``, ``copies``.
 
         ``targets`` gives for each column a table of ``group`` and ``target`` words; a group that isn't
@@ -65,13 +68,30 @@ class Mix:
         """
         margins = list(self._margins.values())
         rates = _balanced_rates(self._cells, {self._margins[name]: rows for name, rows in targets.items()}, max_copies)
-        rounded = _round_into_copies(lookup(self._sizes, rates, margins), margins[0], seed)
+        rounded = _round_into_copies(lookup(self._sizes, rates, margins), margins[0], self._draw)
         groups = ", ".join(f"{margin} AS {identifier(column)}" for column, margin in self._margins.items())
         return project(rounded, "doc_id", "row_hash", f"struct({groups}) AS groups", "size", "rate", "copies")
 
     def documents(self, plan: DataFrame) -> DataFrame:
-        """The mixed corpus: each row as often as the plan says, with all its columns, whatever their names."""
-        return repeat_rows(self._documents, plan, self._hashed)
+        """The mixed corpus: each row as often as the plan says, with all its columns, whatever their names.
+
+        Among documents of the same groups, those with the lowest draws are rounded up. So a row works out its
+        copies from one rule per combination of groups, and the texts aren't joined to the plan. Only rows that
+        tie at a rule's last draw, or that the plan treats otherwise, are looked up one by one.
+        """
+        cell, rule, foreseen = (unused_name(self._documents, name) for name in ("_cell", "_rule", "_foreseen"))
+        plan = stage(project(plan, "* EXCEPT (groups)", **{cell: "xxhash64(groups)"}))
+        found = f"struct(floor(max(rate)) AS whole, max(IF(copies > floor(rate), {self._draw}, 0)) AS last_draw)"
+        rules, measured = write_step(summarize(plan, [cell], **{rule: found}), count="count(*)")
+
+        def with_foreseen(rows: DataFrame, has_words: str) -> DataFrame:
+            ruled = lookup(rows, broadcast_if_few(rules, measured["count"]), [cell])
+            copies = f"IF({has_words}, {rule}.whole + IF({self._draw} <= {rule}.last_draw, 1, 0), 0)"
+            return project(ruled, "*", **{foreseen: copies}).drop(cell, rule)
+
+        groups = f"struct({', '.join(map(identifier, self._margins))})"
+        documents = with_foreseen(project(self._documents, "*", **{cell: f"xxhash64({groups})"}), _HAS_WORDS)
+        return repeat_rows(documents, with_foreseen(plan, "size > 0"), self._hashed, foreseen)
 
 
 def with_repeating_weights(groups: DataFrame, weights: Sequence[float]) -> DataFrame:
@@ -133,7 +153,7 @@ def _balanced_rates(cells: DataFrame, targets: Mapping[str, DataFrame], max_copi
     raise ValueError(f"The targets can't all be met with at most {max_copies} copies of a document.")
 
 
-def _round_into_copies(rated: DataFrame, margin: str, seed: int) -> DataFrame:
+def _round_into_copies(rated: DataFrame, margin: str, draw: str) -> DataFrame:
     """Round down, then round up in a random order (Pareto sampling) until the group's missing words are made up."""
     drawn = project(
         rated,
@@ -141,7 +161,7 @@ def _round_into_copies(rated: DataFrame, margin: str, seed: int) -> DataFrame:
         _group=f"struct({margin})",
         _row="monotonically_increasing_id()",
         _part="rate - floor(rate)",
-        _draw=f"(shiftrightunsigned(xxhash64(doc_id, {seed}), 12) + 0.5D) / {2**52}",
+        _draw=draw,
         _turn="_draw * (1 - _part) / (_draw * (1 - _part) + (1 - _draw) * _part)",
     )
     amounts = {"_reach": "size", "_missing": "CAST(size * _part AS DECIMAL(28,9))"}

@@ -8,7 +8,7 @@ from rookhouse.functions.text import identifier
 from rookhouse.llm.columns import unused_name
 from rookhouse.operators.frames import project, summarize
 from rookhouse.operators.iteration import write_step
-from rookhouse.operators.joins import broadcast_if_few
+from rookhouse.operators.joins import broadcast_if_few, lookup
 
 _COPIES_AT_ONCE = 1000
 
@@ -18,27 +18,34 @@ def row_hash(*columns: str) -> str:
     return f"xxhash64({', '.join(f'{name} IS NULL, {name}' for name in map(identifier, columns))})"
 
 
-def repeat_rows(documents: DataFrame, plan: DataFrame, hashed: str) -> DataFrame:
+def repeat_rows(documents: DataFrame, plan: DataFrame, hashed: str, foreseen: str | None = None) -> DataFrame:
     """Each row, with all its columns, as often as ``plan`` says: never, once or several times.
 
     The plan has ``doc_id``, ``row_hash`` (the expression ``hashed``) and ``copies`` for every input row.
-    Only its exceptions are joined. Rows that share an id and a hash are interchangeable, so they are
-    collapsed before any shuffle and one of them is repeated for all.
+    Only its exceptions are joined: the rows that don't get one copy or, if both tables have a column
+    ``foreseen``, as many as that says. The result is without that column.
+
+    Rows that share an id and a hash are interchangeable, so one of them is repeated for all, in many tasks.
     """
-    totals = summarize(plan, ["doc_id", "row_hash"], given="count(*)", wanted="sum(copies)").where("given != wanted")
-    exceptions, measured = write_step(totals, listed="count(*)", repeated="count_if(given > 1 AND wanted > 0)")
+    usual = foreseen or "1"
+    totals = summarize(plan, ["doc_id", "row_hash"], given="count(*)", wanted="sum(copies)", usual=f"sum({usual})")
+    is_repeated = "given > 1 AND wanted > 0"
+    exceptions, measured = write_step(totals.where("usual != wanted"), listed="count(*)", repeats=f"any({is_repeated})")
     order, key, turn = (unused_name(documents, name) for name in ("_order", "_key", "_turn"))
-    orders = project(exceptions, **{key: "struct(doc_id, row_hash)", order: "struct(given, wanted)"})
-    orders, columns = broadcast_if_few(orders, measured["listed"]), list(map(identifier, documents.columns))
+    columns = [identifier(column) for column in documents.columns if column != foreseen]
     keyed = project(documents, "*", **{key: f"struct(CAST(doc_id AS BIGINT) AS doc_id, {hashed} AS row_hash)"})
 
+    def with_orders(listed: DataFrame, how: str) -> DataFrame:
+        orders = project(listed, **{key: "struct(doc_id, row_hash)", order: "struct(given, wanted)"})
+        return lookup(keyed, broadcast_if_few(orders, measured["listed"]), [key], how)
+
     def repeated(rows: DataFrame, times: str) -> DataFrame:
         return project(rows, *columns, **{key: f"explode(array_repeat(0, CAST({times} AS INT)))"}).drop(key)
 
-    times = f"CASE WHEN {order} IS NULL THEN 1 WHEN {order}.given = 1 THEN {order}.wanted ELSE 0 END"
-    result = repeated(keyed.join(orders, key, "left"), times)
-    if not measured["repeated"]:
+    times = f"CASE WHEN {order} IS NULL THEN {usual} WHEN {order}.given = 1 THEN {order}.wanted ELSE 0 END"
+    result = repeated(with_orders(exceptions, "left"), times)
+    if not measured["repeats"]:
         return result
-    models = keyed.dropDuplicates([key]).join(orders.where(f"{order}.given > 1 AND {order}.wanted > 0"), key)
+    models = with_orders(exceptions.where(is_repeated), "inner").dropDuplicates([key])
     turns = project(models, "*", **{turn: f"explode(sequence(0L, {order}.wanted - 1, {_COPIES_AT_ONCE}))"})
     return result.union(repeated(turns.repartition(key, turn), f"least({order}.wanted - {turn}, {_COPIES_AT_ONCE})"))

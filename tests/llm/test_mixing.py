@@ -6,7 +6,8 @@ from collections import Counter
 import pytest
 
 from rookhouse.llm.mixing import Mix, with_capped_targets, with_repeating_weights
-from tests.llm.builders import documents_of
+from rookhouse.operators import joins
+from tests.llm.builders import documents_of, physical_plan
 
 
 def targets_of(spark, **targets):
@@ -68,3 +69,24 @@ def test_the_mixed_corpus_repeats_rows_with_all_their_columns(spark):
     mixed = mix.documents(mix.plan({"source": targets}, 2))
     assert mixed.dtypes == documents.dtypes
     assert Counter(row[:3] for row in mixed.collect()) == {rows[0]: 2250, rows[-3]: 2}
+
+
+@pytest.mark.parametrize(("broadcast_rows", "shuffles"), [(10, False), (0, True)])
+def test_texts_stay_where_they_are_while_the_sources_are_few(spark, monkeypatch, broadcast_rows, shuffles):
+    monkeypatch.setattr(joins, "_BROADCAST_ROWS", broadcast_rows)
+    session, draw = spark.newSession(), random.Random(3)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = [(number, "w " * draw.randrange(9), draw.choice("aaabc")) for number in range(2000)]
+    mix = Mix(documents_of(session, rows, ", source STRING"), seed=4)
+    plan = mix.plan({"source": targets_of(session, a=1500, b=2700)}, 2)
+    mixed = mix.documents(plan)
+    assert ("Exchange hashpartitioning" in physical_plan(mixed)) == shuffles
+    assert Counter(row.doc_id for row in mixed.collect()) == Counter({row.doc_id: row.copies for row in plan.collect()})
+
+
+def test_a_plan_that_was_edited_is_followed_too(spark):
+    documents = documents_of(spark, [(number, "w", "a", 1) for number in range(40)], ", source STRING, _cell INT")
+    mix = Mix(documents.withColumnRenamed("x", "_lookup__key"))
+    plan = mix.plan({"source": targets_of(spark, a=60)}, 2).selectExpr("* EXCEPT (copies)", "doc_id % 4 AS copies")
+    found = Counter((row.doc_id, row["_cell"], row["_lookup__key"]) for row in mix.documents(plan).collect())
+    assert found == Counter({(number, 1, "mine"): number % 4 for number in range(40)})

@@ -1,11 +1,13 @@
-"""Stopping a job at a chosen point, as a lost machine would."""
+"""Stopping a job at a chosen point, and taking its shuffle output away, as a lost machine would."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from threading import Event, Thread
 
 import pytest
+from pyspark.sql import SparkSession
 
 from rookhouse.sources.paths import Folder
 
@@ -25,3 +27,28 @@ def stop_before_writing(table: str, just_after: bool = False) -> Iterator[None]:
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
         patch.setattr(Folder, "publish_text", publish_or_stop)
         yield
+
+
+@contextmanager
+def losing_shuffle_output(spark: SparkSession) -> Iterator[None]:
+    """Tell the scheduler, whenever a new Spark job is seen, that all shuffle output so far went with its machine.
+
+    The tasks that wrote it then run again if it is still needed.
+    """
+    context, finished, losses = spark.sparkContext._jsc.sc(), Event(), []
+    scheduler, host = context.dagScheduler(), context.env().blockManager().blockManagerId().host()
+
+    def lose(jobs_seen: int) -> None:
+        while not finished.wait(0.02):
+            if (jobs := scheduler.numTotalJobs()) > jobs_seen:
+                scheduler.workerRemoved("worker", host, "lost by the test")
+                losses.append(jobs_seen := jobs)
+
+    saboteur = Thread(target=lose, args=[scheduler.numTotalJobs()])
+    saboteur.start()
+    try:
+        yield
+    finally:
+        finished.set()
+        saboteur.join()
+    assert losses

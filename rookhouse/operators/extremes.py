@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rookhouse.operators.frames import filter_valid, over, project, summarize, union_by_name
+from rookhouse.operators.frames import filter_valid, over, project, spread, summarize, union_by_name
 from rookhouse.operators.iteration import write_step
 from rookhouse.operators.joins import is_few, lookup
 from rookhouse.session import stage
@@ -39,12 +39,15 @@ def flag_latest(
 ) -> DataFrame:
     """Keep all rows, and flag the one of each key that sorts first, even among identical copies.
 
-    Copies are counted before any shuffle and repeated at the end. ``enrich`` may add columns in between.
+    Copies are counted before any shuffle and repeated at the end, a large group by many tasks. ``enrich``
+    may add columns in between.
     """
-    distinct = summarize(rows, rows.columns, _copies="count(*)")
-    winners = project(pick_row(rows, keys, [*order, *rows.columns]), "*", _won="true")
+    distinct, measured = write_step(summarize(rows, rows.columns, _copies="count(*)"), most="coalesce(max(_copies), 0)")
+    winners = project(pick_row(distinct, keys, [*order, *rows.columns]), *rows.columns, _won="true")
     marked = enrich(lookup(distinct, winners, rows.columns))
     batches = project(marked, "*", _first=f"explode(sequence(1L, _copies, {_COPIES_AT_ONCE}))")
+    if measured["most"] > _COPIES_AT_ONCE:
+        batches = spread(batches, [*keys, "_first"])
     copies = project(batches, "*", _copy=f"explode(sequence(_first, least(_first + {_COPIES_AT_ONCE - 1}, _copies)))")
     return project(copies, "* EXCEPT (_copies, _won, _first, _copy)", **{flag: "_won IS NOT NULL AND _copy = 1"})
 

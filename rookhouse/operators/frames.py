@@ -35,6 +35,11 @@ def over(keys: Sequence[str], order: Sequence[str] = (), frame: str = "") -> str
     return f"OVER (PARTITION BY {', '.join(keys)}{ordering})"
 
 
+def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Deal rows whose work far exceeds their bytes to a stated number of tasks, which Spark then won't merge."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def select_except(rows: DataFrame, excluded: Sequence[str]) -> DataFrame:
     """All columns but the excluded ones, in their order. Unlike ``drop``, a misspelt name is an error."""
     unknown = set(excluded) - set(rows.columns)

@@ -294,6 +294,15 @@ def test_similar_sets_are_exact_and_nearly_complete_with_crowded_buckets(spark,
     assert len(found) >= 0.95 * len(expected)
 
 
+def test_many_copies_of_one_row_are_repeated_by_many_tasks_and_flagged_once(spark):
+    rows = spark.range(50_500).selectExpr("'ann' AS owner", "IF(id < 3, id, 3) AS seen")
+    flagged = flag_latest(rows, ["owner"], ["seen DESC"], "latest").selectExpr("*", "spark_partition_id() AS task")
+    found = flagged.groupBy("task", "seen", "latest").count().collect()
+    assert sum(row["count"] for row in found) == 50_500
+    assert [(row.seen, row["count"]) for row in found if row.latest] == [(3, 1)]
+    assert max(row["count"] for row in found) < 50_500 / 3
+
+
 def test_a_mapping_projects_in_order_and_without_excluded_fields(spark):
     fields = [("seen", "at.last", "epoch"), ("api", "@id", "string"), ("size", "at.size", "bigint")]
     documents = frame(spark, "payload STRING", [('{"@id": "x", "at": {"last": 1709251200, "size": "3"}}',)])

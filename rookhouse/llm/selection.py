@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from rookhouse.functions.text import identifier
 from rookhouse.llm.columns import unused_name
-from rookhouse.operators.frames import project, summarize
+from rookhouse.operators.frames import project, spread, summarize
 from rookhouse.operators.iteration import write_step
 from rookhouse.operators.joins import broadcast_if_few, lookup
 
@@ -48,4 +48,4 @@ def repeat_rows(documents: DataFrame, plan: DataFrame, hashed: str, foreseen: st
         return result
     models = with_orders(exceptions.where(is_repeated), "inner").dropDuplicates([key])
     turns = project(models, "*", **{turn: f"explode(sequence(0L, {order}.wanted - 1, {_COPIES_AT_ONCE}))"})
-    return result.union(repeated(turns.repartition(key, turn), f"least({order}.wanted - {turn}, {_COPIES_AT_ONCE})"))
+    return result.union(repeated(spread(turns, [key, turn]), f"least({order}.wanted - {turn}, {_COPIES_AT_ONCE})"))

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from rookhouse.llm.arrays import sorted_groups
-from rookhouse.operators.frames import project, summarize
+from rookhouse.operators.frames import project, spread, summarize
 from rookhouse.operators.joins import lookup
 
 
@@ -49,6 +49,4 @@ def map_tiles(
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return filter(None, map(work, sorted_groups(batches, *tile)))
 
-    # The work far exceeds the bytes, so the number of tasks is stated, or Spark would merge them.
-    tasks = int(dealt.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return tiles.repartition(tasks, *tile).sortWithinPartitions(*tile).mapInArrow(apply, schema)
+    return spread(tiles, tile).sortWithinPartitions(*tile).mapInArrow(apply, schema)

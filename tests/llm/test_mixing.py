@@ -69,6 +69,7 @@ def test_the_mixed_corpus_repeats_rows_with_all_their_columns(spark):
     mixed = mix.documents(mix.plan({"source": targets}, 2))
     assert mixed.dtypes == documents.dtypes
     assert Counter(row[:3] for row in mixed.collect()) == {rows[0]: 2250, rows[-3]: 2}
+    assert mixed.selectExpr("doc_id", "spark_partition_id()").where("doc_id = 1").distinct().count() > 1
 
 
 @pytest.mark.parametrize(("broadcast_rows", "shuffles"), [(10, False), (0, True)])

@@ -19,7 +19,7 @@ from rookhouse.models.moves import MOVE_COLUMNS, timed_rounds
 from rookhouse.operators.extremes import pick_row
 from rookhouse.operators.frames import project, summarize, union_by_name, union_distinct
 from rookhouse.operators.joins import lookup
-from rookhouse.session import side_by_side, stage
+from rookhouse.session import fine_splits, side_by_side, stage
 from rookhouse.sources.followers import Follower
 from rookhouse.sources.schemas import GAME_KEY, LOGS
 from rookhouse.sources.store import Store, Table
@@ -41,7 +41,7 @@ def _around(instant: str, others: DataFrame, other_instant: str, seconds: int) -
 def _rounds(step: Follower, store: Store) -> None:
     games = step.new_rows("games")
     rounds = project(timed_rounds(parse_games(games, "all", TIMING_FIELDS)), *MOVE_COLUMNS, "game_url")
-    step.write(rounds, project(games, *GAME_KEY))
+    step.write(rounds, project(games, *GAME_KEY), rewrite=False)
 
 
 def _logins(step: Follower, store: Store) -> None:
@@ -114,14 +114,14 @@ class Streamed(NamedTuple):
     sources: Sequence[str]
     step: Callable[[Follower, Store], None]
     key: Sequence[str] = ()
-    spread_by: str | None = None
+    plain: bool = False
 
     def table(self, store: Store) -> Table:
         """The model's table in a store."""
-        return store.model(self.name, self.key, self.spread_by)
+        return store.model(self.name, self.key, plain=self.plain)
 
 
-ROUNDS = Streamed("named_game_moves", ["games"], _rounds, spread_by="username")
+ROUNDS = Streamed("named_game_moves", ["games"], _rounds, plain=True)
 SESSIONS = Streamed("live_sessions", ["games", "player"], _sessions)
 LOGINS = Streamed("login_feed", ["player"], _logins)
 CONFIRMATIONS = Streamed("game_confirmations", ["games", "player"], _confirmations)
@@ -138,7 +138,8 @@ def catch_up(source: Store, store: Store, models: Sequence[Streamed]) -> None:
         if not step.is_current:
             model.step(step, store)
 
-    side_by_side(store.spark, advance, models)
+    with fine_splits(store.spark):
+        side_by_side(store.spark, advance, models)
 
 
 def start_following(source: Store, store: Store, models: Sequence[Streamed], keep_running: bool) -> StreamingQuery:
@@ -152,9 +153,12 @@ def start_following(source: Store, store: Store, models: Sequence[Streamed], kee
 def player_totals(store: Store) -> DataFrame:
     """One row per player in the games table or the player log, with what the streamed models hold of them."""
     length = "CAST(session_end_dt - session_start_dt AS DECIMAL(38,6))"
+    rounds = summarize(
+        ROUNDS.table(store).read(), ["username"], rounds="count(*)", round_seconds="sum(round_duration_seconds)"
+    )
     parts = [
         project(store.raw("games").read(), "username", stored_games="1"),
-        project(ROUNDS.table(store).read(), "username", rounds="1", round_seconds="round_duration_seconds"),
+        rounds,
         project(SESSIONS.table(store).read(), "username", sessions="1", online_seconds=length, session_games="games"),
         project(LOGINS.table(store).read(), "username", logins="1"),
         project(project(CONFIRMATIONS.table(store).read(), *GAME_KEY).distinct(), "username", matched_games="1"),

@@ -57,6 +57,20 @@ def test_blacks_last_clock_is_imputed_from_the_time_left_over(spark):
     ]
 
 
+def test_only_a_game_with_a_gap_in_its_clocks_is_summed_round_by_round(spark):
+    def timed(*clocks):
+        played = rounds(*clocks, ("0:02:50", "0:02:50"), ("0:02:40",))
+        document = game("g", at("12:01:00"), began="12:00:00", moves=played)
+        timeline = moves.forward_timeline(parsed(spark, stored("ann", document)))
+        return rows_of(timeline, "round_start_dt", "elapsed IS NOT NULL")
+
+    starts = [at(f"12:00:{seconds}") for seconds in ("00", "02.5", "14.5", "32")]
+    assert timed(*OPENING) == [(start, False) for start in starts]
+    # A deliberately garbled clock, made up for the test.
+    starts = [at(f"12:00:{seconds}") for seconds in ("00", "02.5", "07.5", "17.5")]
+    assert timed(OPENING[0], ("0:02:58", "?")) == [(start, True) for start in starts]
+
+
 def test_a_daily_game_is_timed_backwards(spark):
     timeline = moves.daily_game_moves(parsed(spark, stored("ann", DAILY)))
     assert rows_of(

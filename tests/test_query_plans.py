@@ -15,6 +15,8 @@ from rookhouse.operators.frames import summarize
 from rookhouse.operators.joins import lookup
 from rookhouse.sources.files import Inputs
 from rookhouse.sources.store import Store
+from rookhouse.streaming import following
+from tests.builders import at, frame, game, rounds, stored
 
 
 def final_plan(rows, run=False):
@@ -87,6 +89,20 @@ def test_landed_documents_cross_one_shuffle(at_scale, computed, store_dir):
     assert shuffles_with("(?:body|payload|first)", *computed) == 1
 
 
+def test_followed_rounds_are_neither_shuffled_nor_rewritten_for_an_overwritten_game(spark, computed, store_dir):
+    def follow(round_count, *urls):
+        played = [game(url, at("10:00:00"), moves=rounds(*[("0:03:00", "0:03:00")] * round_count)) for url in urls]
+        store.raw("games").upsert(frame(spark, "raw_games", [stored("ann", document) for document in played]))
+        following.catch_up(store, store, [following.ROUNDS])
+        return following.ROUNDS.table(store).read()
+
+    store = Store(spark, store_dir)
+    before, after = follow(3, "kept", "overwritten"), follow(1, "overwritten")
+    assert (before.count(), after.count()) == (6, 4)
+    assert set(before.inputFiles()) < set(after.inputFiles())
+    assert shuffles_with("white_clock", *computed) == 0
+
+
 def test_reports_on_stored_columns_never_read_payloads(spark, data_dir):
     for report in (analytics.rolling_active_players, analytics.retention_cohorts):
         assert not re.search("payload|Cartesian|NestedLoop", final_plan(report(spark, data_dir)))

@@ -9,8 +9,9 @@ import pytest
 
 from rookhouse.ingest.games import stored_marks
 from rookhouse.ingest.runs import ingest_games
+from rookhouse.operators import joins
 from rookhouse.plans.jobs import store_maintenance
-from rookhouse.session import shared_folder
+from rookhouse.session import fine_splits, shared_folder
 from rookhouse.sources.files import Inputs
 from rookhouse.sources.followers import Follower
 from rookhouse.sources.paths import Folder
@@ -66,6 +67,34 @@ def test_a_one_game_landing_reads_only_its_players_partition(spark, tmp_path, st
     assert rows_of(store.raw("games").read(), "end_time_utc") == [(at("10:00:00"),)] * 39 + [(at("11:00:00"),)]
 
 
+def test_superseded_rows_are_gone_at_once_and_their_files_are_rewritten_later(spark, store_dir):
+    table = Table(spark, store_dir)
+    first = set(table.replace(frame(spark, PAIRS, [("a", 1), ("a", 2), ("b", 3), (None, 4)]).coalesce(1)).inputFiles())
+    for value in (5, 6):
+        incoming = frame(spark, PAIRS, [("a", value), (None, value), ("new", value)])
+        result = table.supersede(incoming.select("key"), incoming, {"run": value})
+        assert rows_of(result, "value") == [(3,)] + [(value,)] * 3
+        assert first < set(result.inputFiles())
+    assert rows_of(table.read(since=1), "value") == [(6,)] * 3
+
+    table.exchange(frame(spark, "key STRING", [("new",)]), frame(spark, PAIRS, [("a", 7)]))
+    expected = [(3,), (6,), (6,), (7,)]
+    assert rows_of(table.read(), "value") == rows_of(table.compact(), "value") == expected
+    assert rows_of(spark.read.parquet(*table.read().inputFiles()), "value") == expected
+    assert table.notes() == {"run": 6}
+    assert sum("withdrawn-" in folder for folder in table.unused_folders()) == 2
+
+
+def test_superseding_rewrites_once_its_list_is_too_long_or_of_other_columns(spark, store_dir, monkeypatch):
+    monkeypatch.setattr(joins, "_BROADCAST_ROWS", 1)
+    table, nothing = Table(spark, store_dir, spread_by="key"), frame(spark, PAIRS, [])
+    table.replace(frame(spark, PAIRS, [("a", 1), ("b", 2), ("c", 3), ("c", 4)]))
+    table.supersede(frame(spark, PAIRS, [("c", 4)]), nothing)
+    table.supersede(frame(spark, "key STRING", [("a",)]), frame(spark, PAIRS, [("a", 5)]))
+    result = table.supersede(frame(spark, "key STRING", [("b",)]), nothing)
+    assert rows_of(result) == rows_of(spark.read.parquet(*result.inputFiles()), "key", "value") == [("a", 5), ("c", 3)]
+
+
 def test_a_follower_sees_each_write_once_whatever_is_rewritten(spark, store_dir):
     source, target = Table(spark, f"{store_dir}/source", key=["key"], spread_by="key"), Table(spark, f"{store_dir}/to")
 
@@ -132,6 +161,17 @@ def test_inputs_come_from_any_supported_format_or_from_a_store(spark, tmp_path):
         inputs.table("raw_games")
 
 
+def test_fine_splits_leave_the_session_as_it_was(spark):
+    session, setting = spark.newSession(), "spark.sql.files.minPartitionNum"
+    with fine_splits(session):
+        assert int(session.conf.get(setting)) > session.sparkContext.defaultParallelism
+    assert session.conf.get(setting, None) is None
+    session.conf.set(setting, 3)
+    with fine_splits(session):
+        assert session.conf.get(setting) == "3"
+    assert session.conf.get(setting) == "3"
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def cluster(settings):
         return SimpleNamespace(

@@ -2,8 +2,10 @@
 
 import pytest
 
-from rookhouse.quality import jobs
-from rookhouse.quality.checks import Check, ChecksFailed, check_ratios, file_report, quality_report
+from rookhouse.operators import joins
+from rookhouse.quality import checks as checking
+from rookhouse.quality import jobs, screening
+from rookhouse.quality.checks import Check, ChecksFailed, check_ratios, file_report, quality_report, tally
 from rookhouse.quality.payloads import BadValuesError
 from rookhouse.sources.store import Store
 from tests.builders import at, frame, game, land, poll, rounds, stored
@@ -25,6 +27,30 @@ def test_seeded_faults_are_counted_and_only_errors_raise(spark, store_dir):
     ]
 
 
+def test_screening_lists_only_the_keys_that_repeat_wherever_their_copies_lie(spark, monkeypatch):
+    monkeypatch.setattr(screening, "_ROWS_AT_ONCE", 1)
+    key = "CASE WHEN id % 3 = 0 THEN 'common' WHEN id = 1 THEN NULL ELSE string(id % 44996) END AS key"
+    evidence = spark.range(0, 45_000, 1, 3).selectExpr("7 AS number", "id < 10 AS bad", key)
+    screened = screening.screen(evidence)
+    assert rows_of(screened, "sum(seen)", "sum(bad)", "sum(filled)") == [(45_000, 10, 44_999)]
+    repeated = evidence.where("key IN ('common', '2')").select("key").distinct()
+    assert rows_of(screened.where("hash IS NOT NULL"), "hash") == rows_of(repeated, "xxhash64(key)")
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, 100])
+def test_keys_under_suspicion_are_compared_in_full(spark, monkeypatch, broadcast_rows):
+    def suspicious(evidence):
+        everything = evidence.where("key IS NOT NULL").selectExpr("number", "xxhash64(key) AS hash").distinct()
+        return screening.screen(evidence).where("hash IS NULL").unionByName(everything, allowMissingColumns=True)
+
+    monkeypatch.setattr(joins, "_BROADCAST_ROWS", broadcast_rows)
+    monkeypatch.setattr(checking, "screen", suspicious)
+    things = frame(spark, "id STRING", [("a",), ("a",), ("a",), ("b",), ("c",), (None,), (None,)])
+    tables = {"things": things, "nothing": things.where("false")}
+    tallies = tally(tables, [Check(name, "unique", "id") for name in tables])
+    assert rows_of(tallies, "total_count", "distinct_keys", "repeated_keys") == [(0, 0, 0), (7, 3, 1)]
+
+
 def test_a_ratio_must_be_strictly_over_its_limit(spark):
     checks = [
         Check("numbers", "ratio", "one in a hundred", condition="id < 1"),

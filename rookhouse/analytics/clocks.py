@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from rookhouse.functions.logic import safe_ratio
+from rookhouse.functions.logic import conditional, safe_ratio
+from rookhouse.functions.times import in_seconds
 from rookhouse.models.games import own_side, with_player_side
-from rookhouse.models.moves import IS_TIMED, forward_timeline, was_played
+from rookhouse.models.moves import IS_TIMED, earlier_thinks, forward_timeline, was_played
 from rookhouse.operators.extremes import top_rows
 from rookhouse.operators.frames import filter_valid, project, summarize
 
@@ -16,10 +17,10 @@ _PERCENTS = (50, 90, 99)
 _PERCENTILE_ACCURACY = 1000
 
 
-def own_moves(games: DataFrame) -> DataFrame:
+def own_moves(games: DataFrame, **per_game: str) -> DataFrame:
     """The tracked player's moves in live games: ``move``, ``think_seconds`` and ``seconds_left``."""
     rounds = project(
-        forward_timeline(with_player_side(games)),
+        forward_timeline(with_player_side(games), **per_game),
         "*",
         move=own_side("move"),
         think_seconds=own_side("move_duration_seconds"),
@@ -30,14 +31,16 @@ def own_moves(games: DataFrame) -> DataFrame:
 
 def time_trouble(games: DataFrame) -> DataFrame:
     """Per player and time class: how often under a tenth of the base time was left, and what it cost."""
-    moves = filter_valid(own_moves(games), ["score", "seconds_left"], "time_control_seconds > 0")
+    # Worked out once per game and in the type of the clocks, which keeps wide decimals out of the work per move.
+    limited = project(games, "*", trouble_seconds="try_cast(time_control_seconds * 0.1 AS DECIMAL(18,6))")
+    moves = filter_valid(own_moves(limited), ["score", "seconds_left"], "time_control_seconds > 0")
     per_game = summarize(
         moves,
         ["username", "time_class", "game_url", "score"],
         moves="count(*)",
         timed="count(think_seconds)",
         thought="sum(double(think_seconds))",
-        in_trouble="any(seconds_left * 10 < time_control_seconds)",
+        in_trouble="any(trouble_seconds IS NULL OR seconds_left < trouble_seconds)",
     )
     return summarize(
         per_game,
@@ -52,8 +55,13 @@ def time_trouble(games: DataFrame) -> DataFrame:
 
 
 def longest_thinks(games: DataFrame, count: int = 5) -> DataFrame:
-    """Each player's longest thinks, and where they were played."""
-    thinks = own_moves(games).where("think_seconds > 0")
+    """Each player's longest thinks, and where they were played.
+
+    A think that ``count`` others of its own game surpass can't be among them, and is dropped before the sort.
+    """
+    white, black = (f"get(sort_array({earlier_thinks(side)}, false), {count - 1})" for side in ("white", "black"))
+    own = own_moves(games, think_to_match=in_seconds(conditional("colour = 'white'", white, black)))
+    thinks = own.where("think_seconds > 0 AND (think_seconds < think_to_match) IS NOT TRUE")
     longest = top_rows(thinks, ["username"], ["think_seconds DESC", "game_url", "round"], count, "think_rank")
     return project(longest, "username", "think_rank", "game_url", "round", "move", "think_seconds")
 

@@ -7,6 +7,8 @@ from rookhouse.functions.text import matches
 from rookhouse.functions.times import DAY, HOUR, NO_TIME, TIME_OF_DAY, duration, in_seconds
 
 CLOCK = r"[0-9]+:[0-5][0-9]:[0-5][0-9](\.[0-9]+)?"
+# Under ten hours, the parts of a clock stand at fixed places and need not be searched for.
+_SHORT_CLOCK = r"[0-9]:[0-5][0-9]:[0-5][0-9](?:\.[0-9]+)?"
 
 
 def _reading(text: str) -> str:
@@ -19,7 +21,9 @@ def _reading(text: str) -> str:
 
 def clock_to_duration(clock: str) -> str:
     """A clock such as ``0:02:55.5`` or ``71:00:00`` as a duration; null if unreadable."""
-    return conditional(matches(clock, CLOCK), _reading(clock))
+    parts = f"ascii({clock}) - 48, CAST(substr({clock}, 3, 2) AS INT), CAST(substr({clock}, 6) AS DECIMAL(18,6))"
+    of_any_length = conditional(matches(clock, CLOCK), _reading(clock))
+    return conditional(matches(clock, _SHORT_CLOCK), f"make_dt_interval(0, {parts})", of_any_length)
 
 
 def clock_to_seconds(clock: str) -> str:
